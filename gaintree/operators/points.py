@@ -48,6 +48,11 @@ def training_set(
     )
 
 
+def usual_width(points: DataFrame) -> int:
+    """The most common number of features; of equally common numbers the lowest, and 0 without points."""
+    return points.agg(F.mode(F.array_size("features"), deterministic=True)).first()[0] or 0
+
+
 def usable_points(points: DataFrame, width: int) -> DataFrame:
     """The points fit for a binary tree: `width` finite features, target 0 or 1, and a valid weight."""
     return points.where(is_usable(width))
