@@ -17,7 +17,8 @@ from gaintree.functions.arrays import literal
 from gaintree.functions.points import feature, goes_right
 from gaintree.model import ROOT, Tree
 
-MAX_CASE_SPLITS = 80
+# The JVM does not compile a method with many more tests than this to machine code.
+MAX_CASE_SPLITS = 32
 
 LeafOutputs = Mapping[int, int | None]
 
@@ -62,15 +63,19 @@ def own_tree_prediction(nodes: Column) -> Column:
 def _route(trees: Sequence[Tree], outputs: Sequence[LeafOutputs]) -> Column:
     if sum(len(tree.splits) for tree in trees) > MAX_CASE_SPLITS:
         return _walk(trees, outputs)
-    return F.array(*(_case(tree, leaves, ROOT) for tree, leaves in zip(trees, outputs))).cast("array<int>")
+    cases = ", ".join(_case(tree, leaves, ROOT) for tree, leaves in zip(trees, outputs))
+    return F.expr(f"array({cases})" if trees else "CAST(array() AS array<int>)")
 
 
-def _case(tree: Tree, outputs: LeafOutputs, node_no: int) -> Column:
+def _case(tree: Tree, outputs: LeafOutputs, node_no: int) -> str:
     node = tree.nodes[node_no]
     if node.is_leaf:
-        return F.lit(outputs[node_no]).cast("int")
-    test = goes_right(feature(node.feature_index), node.threshold)
-    return F.when(test, _case(tree, outputs, 2 * node_no + 1)).otherwise(_case(tree, outputs, 2 * node_no))
+        return "CAST(NULL AS INT)" if outputs[node_no] is None else f"{outputs[node_no]:d}"
+    left = _case(tree, outputs, 2 * node_no)
+    if node.feature_index is None or node.threshold is None:
+        return left
+    test = f"nanvl(get(features, {node.feature_index:d}), double('-inf')) > double('{float(node.threshold)}')"
+    return f"CASE WHEN {test} THEN {_case(tree, outputs, 2 * node_no + 1)} ELSE {left} END"
 
 
 def _walk(trees: Sequence[Tree], outputs: Sequence[LeafOutputs]) -> Column:

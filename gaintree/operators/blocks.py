@@ -23,8 +23,6 @@ from gaintree.operators.samples import Block, Members, Sampling
 # Tasks receive this module's code with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MAX_BIN_BITS = 12
-
 # One point in this many is also kept in a form that Spark SQL can read, for profiling.
 SPECIMEN_STRIDE = 37
 
@@ -66,9 +64,9 @@ class Routes(NamedTuple):
 
 
 class Bins(NamedTuple):
-    """Tally probe p in 2 ** bits[p] bins, laid out around the `center` of each feature by its `spread`."""
+    """Tally each probe in 2 ** bits bins, laid out around the `center` of its feature by its `spread`."""
 
-    bits: np.ndarray
+    bits: int
     center: np.ndarray
     spread: np.ndarray
 
@@ -81,7 +79,7 @@ class Ranges(NamedTuple):
 
 
 class _Reading(NamedTuple):
-    """One feature of one block: its value for each point, and the members for which a probe wants it."""
+    """One feature of one block: its value for each point, and each member's probe, or -1 for none."""
 
     feature_index: int
     column: np.ndarray
@@ -115,14 +113,17 @@ def partial_cells(
             regions, members = _route(block, *sampling(block), routes)
             for index in probed_features:
                 probe, wanted = probes[index].take(regions), members
-                if probe.min(initial=0) < 0:
+                # Carrying a few members along for nothing is cheaper than picking out the others.
+                if 2 * np.count_nonzero(probe >= 0) < len(probe):
                     positions = np.flatnonzero(probe >= 0)
                     probe, wanted = probe.take(positions), members.take(positions)
                 yield _Reading(index, block.values[index], probe, wanted)
 
-    tally = _tally_bins if isinstance(grid, Bins) else _tally_ranges
-    arrays = blocks.select(*_ARRAY_TYPES)
-    return arrays.mapInArrow(lambda batches: tally(readings(batches), grid), from_arrow_schema(_CELL_SCHEMA))
+    def tally_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tally = _tally_bins if isinstance(grid, Bins) else _tally_ranges
+        return tally(readings(batches), probes.max() + 1, grid)
+
+    return blocks.select(*_ARRAY_TYPES).mapInArrow(tally_all, from_arrow_schema(_CELL_SCHEMA))
 
 
 def _pack(batch: pa.RecordBatch, sampling: Sampling) -> dict:
@@ -190,51 +191,51 @@ class _Totals:
 
 
 class _Histograms:
-    """A histogram per probe, which also keeps the least and the greatest value of each bin."""
+    """A histogram per probe, which also keeps the least and the greatest value of each bin.
+
+    A spare histogram at the end takes whatever is added for probe -1.
+    """
 
-    def __init__(self, n_bins: np.ndarray) -> None:
-        self.first_cell = n_bins.cumsum() - n_bins
-        self.totals = _Totals(n_bins.sum())
-        self.lowest = np.full(n_bins.sum(), np.inf)
+    def __init__(self, n_probes: int, n_bins: int) -> None:
+        self.n_bins = n_bins
+        self.totals = _Totals((n_probes + 1) * n_bins)
+        self.lowest = np.full((n_probes + 1) * n_bins, np.inf)
         self.highest = -self.lowest
 
     def add(self, probe: np.ndarray, bins: np.ndarray, values: np.ndarray, members: Members) -> None:
-        cells = self.first_cell.take(probe) + bins
+        cells = probe * self.n_bins + bins
         self.totals.add(cells, members)
         np.minimum.at(self.lowest, cells, values)
         np.maximum.at(self.highest, cells, values)
 
     def cells(self) -> pa.RecordBatch:
-        used = np.flatnonzero(self.lowest <= self.highest)
-        probe = np.searchsorted(self.first_cell, used, side="right") - 1
+        used = np.flatnonzero((self.lowest <= self.highest)[: -self.n_bins])
         fields = (field[used] for field in (self.lowest, self.highest, *self.totals.columns()))
-        return pa.record_batch([probe, used - self.first_cell[probe], *fields], schema=_CELL_SCHEMA)
+        return pa.record_batch([*np.divmod(used, self.n_bins), *fields], schema=_CELL_SCHEMA)
 
 
-def _tally_bins(readings: Iterable[_Reading], bins: Bins) -> Iterator[pa.RecordBatch]:
-    histograms = _Histograms(1 << bins.bits)
-    spare_bits = MAX_BIN_BITS - bins.bits
+def _tally_bins(readings: Iterable[_Reading], n_probes: int, bins: Bins) -> Iterator[pa.RecordBatch]:
+    histograms = _Histograms(n_probes, 2**bins.bits)
     for index, column, probe, members in readings:
         # Bins widen with the distance from the center, so any tail fits. Each step keeps the values' order.
         with np.errstate(over="ignore"):
             offset = column - bins.center[index]
             reach = np.copysign(1 - 1 / (1 + np.abs(offset) / bins.spread[index]), offset)
-        finest = ((1 + reach) * (2 ** (MAX_BIN_BITS - 1) - 0.25)).astype(np.intp)
-        coarsened = finest.take(members.point) >> spare_bits.take(probe)
-        histograms.add(probe, coarsened, column.take(members.point), members)
+        binned = ((1 + reach) * (histograms.n_bins / 2 - 0.25)).astype(np.intp)
+        histograms.add(probe, binned.take(members.point), column.take(members.point), members)
     yield histograms.cells()
 
 
-def _tally_ranges(readings: Iterable[_Reading], ranges: Ranges) -> Iterator[pa.RecordBatch]:
-    outside = _Histograms(np.full(len(ranges.low), 2))
+def _tally_ranges(readings: Iterable[_Reading], n_probes: int, ranges: Ranges) -> Iterator[pa.RecordBatch]:
+    outside = _Histograms(n_probes, 2)
     inside, n_inside = [], 0
     for _, column, probe, members in readings:
         values = column.take(members.point)
         above = values > ranges.high.take(probe)
-        beyond = above | (values < ranges.low.take(probe))
-        out, within = np.flatnonzero(beyond), np.flatnonzero(~beyond)
-        outside.add(probe.take(out), above.take(out), values.take(out), members.take(out))
+        within = np.flatnonzero(~above & (values >= ranges.low.take(probe)) & (probe >= 0))
         inside.append((probe.take(within), values.take(within), *members.take(within)))
+        probe[within] = -1
+        outside.add(probe, above, values, members)
         n_inside += len(within)
         if n_inside > _MAX_BUFFERED_VALUES:
             yield _cells_by_value(inside)

@@ -11,10 +11,10 @@ from collections import Counter, defaultdict
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaintree.functions.arrays import count_below, literal
+from gaintree.functions.arrays import literal
 from gaintree.functions.dates import utc_week_start
 from gaintree.functions.entropy import binary_entropy
-from gaintree.functions.points import feature, is_binary
+from gaintree.functions.points import is_binary
 from gaintree.functions.routing import prediction
 from gaintree.model import Node, Tree, depth_of, lineage
 from gaintree.operators.candidates import class_weight_sums
@@ -144,8 +144,8 @@ def permutation_importance(points: DataFrame, tree: Tree, width: int) -> DataFra
     ends = [[*sorted(thresholds[index]), math.inf] for index in range(width)]
 
     def snapped(index: int) -> Column:
-        uppers = literal(ends[index], "array<double>")
-        return uppers[count_below(uppers, feature(index), len(ends[index]) - 1)]
+        uppers = (f"IF(features[{index}] <= double('{end}'), double('{end}'), NULL)" for end in ends[index])
+        return F.expr(f"coalesce({', '.join(uppers)})")
 
     groups = points.groupBy(F.array(*map(snapped, range(width))).alias("own"), "target").count()
     intervals = [{"feature_index": index, "end": end} for index in range(width) for end in ends[index]]

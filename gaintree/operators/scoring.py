@@ -20,7 +20,7 @@ from gaintree.operators.joins import as_of_join
 from gaintree.operators.metrics import CONFUSION, confusion_counts, is_binary_pair, with_rates
 from gaintree.operators.statistics import majority_vote
 from gaintree.sources.folders import materialize
-from gaintree.sources.frames import local_frame
+from gaintree.sources.frames import local_frame, spread
 
 _STEPS_DDL = "array<array<struct<step_no:int,node_no:bigint,feature_index:int,threshold:double,side:string>>>"
 
@@ -97,7 +97,7 @@ def classify_by_segment_tree(requests: DataFrame, documents: DataFrame) -> DataF
         parts = F.col(time).alias("time"), F.lit(is_request).alias("is_request"), F.col(identifier).alias("id")
         return F.struct(*parts).alias("moment")
 
-    parsed = documents.where(F.col("segment_id").isNotNull()).select(
+    parsed = spread(documents.where(F.col("segment_id").isNotNull())).select(
         "segment_id",
         moment("saved_at", False, "tree_id"),
         F.struct("tree_id", flat_tree("tree_json")["nodes"].alias("nodes")).alias("tree"),

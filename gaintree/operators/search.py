@@ -32,18 +32,19 @@ from gaintree.operators.samples import Sampling, by_key
 from gaintree.operators.tallies import Split, Tally, best_of_scored, score_thresholds, tally_sums
 from gaintree.session import overridden
 from gaintree.sources.folders import materialize
-from gaintree.sources.frames import cached, collect_at_most
+from gaintree.sources.frames import cached, collect_at_most, spread
 
 # Up to this many rows in all, one pass over every candidate is faster than two smaller passes.
 UNSCREENED_ROWS = 200_000
 
 # These bound what a pass returns and the histograms in a task. Further contests get passes of their own.
-MAX_PROBES_PER_PASS = 100_000
-MAX_BINS_PER_PASS = 4_000_000
+MAX_PROBES_PER_PASS = 16_000
+MAX_BINS_PER_PASS = 4_200_000
 
 MAX_SAMPLES = 200_000
 
 _MIN_BIN_BITS = 4
+_MAX_BIN_BITS = 13
 
 # A ceiling this close to the best gain may still tie with it.
 _TIE_MARGIN = 10 / GAIN_SCALE
@@ -92,7 +93,7 @@ def open_search(
     By default the points form the single sample 0. An integer `key` and a `sampling` make several of them.
     """
     packed = blocks.pack(points, F.lit(0) if key is None else key, sampling)
-    with overridden(points.sparkSession, _SMALL_ARROW_BATCHES), cached(packed) as kept:
+    with overridden(points.sparkSession, _SMALL_ARROW_BATCHES), cached(packed), cached(spread(packed)) as kept:
         yield SplitSearch(kept, sampling)
 
 
@@ -131,7 +132,10 @@ class SplitSearch:
         search's own for this call; it must select the same rows, and may weigh them differently.
         """
         sampling = sampling or self._sampling
-        return [split for batch in _batches(contests) for split in self._decide(batch, tolerance, sampling)]
+        widest = max((len(contest.features) for contest in contests), default=0)
+        size = max(MAX_PROBES_PER_PASS // max(widest, 1), 1)
+        batches = (contests[start : start + size] for start in range(0, len(contests), size))
+        return [split for batch in batches for split in self._decide(batch, tolerance, sampling)]
 
     def scales(self) -> list[tuple[float, float]]:
         """Each feature's center and spread, by which its bins are laid out."""
@@ -143,7 +147,7 @@ class SplitSearch:
         `threshold` is a bin's greatest value. Histograms with the same bits and scales can be added up.
         """
         probes = [_Probe(region, index) for region in regions for index in range(self.width)]
-        bins = blocks.Bins(np.full(len(probes), bits), *np.array(scales).T)
+        bins = blocks.Bins(bits, *np.array(scales).T)
         return self._cells(probes, bins, self._sampling, self._n_partitions << bits).withColumns(
             {"region": F.expr(f"probe DIV {self.width}"), "feature_index": F.col("probe") % self.width}
         )
@@ -178,9 +182,9 @@ class SplitSearch:
     ) -> tuple[dict[_Probe, Split], dict[_Probe, _Doubt]]:
         """Each probe's best bin edge and, if there are any, the bins that might hold a better threshold."""
         probes = list(doubts)
-        bits = np.array([_bin_bits(doubt.n_rows) for doubt in doubts.values()])
+        bits = _bin_bits([doubt.n_rows for doubt in doubts.values()])
         bins = blocks.Bins(bits, *np.array(self.scales()).T)
-        cells = self._cells(probes, bins, sampling, self._n_partitions << int(bits.max()))
+        cells = self._cells(probes, bins, sampling, self._n_partitions << bits)
         edges = score_thresholds(cells, ["probe"], bucket=None).withColumns(
             {
                 "ceiling": F.when(F.expr("lowest < threshold"), gain_ceiling("w0", "w1")),
@@ -237,21 +241,11 @@ class SplitSearch:
         )
 
 
-def _bin_bits(n_rows: int) -> int:
-    """Ceilings become tight enough to rule out mere noise at about sqrt(rows) bins."""
-    return min(max(math.isqrt(n_rows).bit_length(), _MIN_BIN_BITS), blocks.MAX_BIN_BITS)
-
-
-def _batches(contests: Sequence[Contest]) -> Iterator[list[Contest]]:
-    batch, n_probes, n_bins = [], 0, 0
-    for contest in contests:
-        batch.append(contest)
-        n_probes += len(contest.features)
-        n_bins += len(contest.features) << _bin_bits(contest.n_rows)
-        if n_probes >= MAX_PROBES_PER_PASS or n_bins >= MAX_BINS_PER_PASS:
-            yield batch
-            batch, n_probes, n_bins = [], 0, 0
-    yield batch
+def _bin_bits(rows_by_probe: Sequence[int]) -> int:
+    """Ceilings become tight enough to rule out mere noise at about sqrt(rows) bins, if memory allows."""
+    wanted = math.isqrt(sum(rows_by_probe) // len(rows_by_probe)).bit_length()
+    affordable = (MAX_BINS_PER_PASS // len(rows_by_probe)).bit_length() - 1
+    return max(min(wanted, affordable, _MAX_BIN_BITS), _MIN_BIN_BITS)
 
 
 def _routes(slots: dict[Region, int], width: int) -> blocks.Routes:

@@ -8,6 +8,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from gaintree.errors import GainTreeError
+from gaintree.session import overridden
+
+# With a few open files at a time, a task need not sort its rows to write them to several subfolders.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "10"}
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
@@ -25,7 +29,8 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
 def store(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
     """Write rows to a new Parquet folder and return them as read from there. Fails if the folder exists."""
-    rows.write.parquet(folder, partitionBy=partition_by)
+    with overridden(rows.sparkSession, _UNSORTED_WRITES):
+        rows.write.parquet(folder, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
@@ -39,3 +44,8 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
     found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
     return sorted(status.getPath().toString() for status in found or ())
+
+
+def listing_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings under which Spark lists many paths with one task per core, instead of one per path."""
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}

@@ -28,18 +28,20 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return collected
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Share out the rows of a small scan before costly work. Input that occupies all cores is not shuffled."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that a job scans many times, spread over all cores, and release them afterwards.
+    """Keep rows that a job scans several times, and release them afterwards, unless they were cached before.
 
     The lineage stays, so blocks that are lost with an executor are computed again.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
     with ExitStack() as stack:
         level = rows.storageLevel
         if not (level.useMemory or level.useDisk):
             stack.callback(rows.persist().unpersist)
-        if rows.rdd.getNumPartitions() < cores:
-            rows = rows.repartition(cores)
-            stack.callback(rows.persist().unpersist)
         yield rows

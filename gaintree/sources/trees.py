@@ -13,7 +13,7 @@ from gaintree.errors import InvalidDataError, TreeNotFoundError
 from gaintree.functions.tree_json import flat_tree
 from gaintree.model import Node, Tree
 from gaintree.sources.folders import materialize, store
-from gaintree.sources.frames import collect_at_most, local_frame
+from gaintree.sources.frames import collect_at_most, local_frame, spread
 
 NODE_DDL = (
     "node_no bigint, is_leaf boolean, feature_index int, threshold double, leaf_value int,"
@@ -85,7 +85,7 @@ def import_tree_documents(documents: DataFrame, folder: str) -> ImportedTrees:
 
     An invalid document gives no nodes; it goes to `<folder>/quarantine` with the reason.
     """
-    flat = documents.select("tree_id", "tree_json", flat_tree("tree_json").alias("tree"))
+    flat = spread(documents).select("tree_id", "tree_json", flat_tree("tree_json").alias("tree"))
     text_if_invalid = F.when(F.col("tree.error").isNotNull(), F.col("tree_json")).alias("tree_json")
     parsed = materialize(flat.select("tree_id", "tree.*", text_if_invalid), "parsed-trees")
     invalid = parsed.where(F.col("error").isNotNull()).select("tree_id", "tree_json", "error")

@@ -8,36 +8,36 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from gaintree.operators.labels import current_labels
 from gaintree.sources.commits import KeyedTable
-from gaintree.sources.tsv import parse_lines
+from gaintree.sources.tsv import LoadedText, sort_out_lines
 from gaintree.streaming.job import StreamJob
 
+_LINES_DDL = (
+    "file_name string, line_text string, target int, features array<double>, weight double, reason string,"
+    " status string"
+)
+
 
 class TextIngest(StreamJob):
-    """Appends the lines of `stream_lines` to `<folder>/points`, or to `<folder>/quarantine` if they don't parse."""
+    """Parses the lines of `stream_lines` and appends them, exactly once, to the table `<folder>/lines`.
+
+    Its partition `status=accepted` is the training set, and `status=quarantined` holds the other lines.
+    """
 
     def writers(self, lines: DataFrame) -> dict[str, DataStreamWriter]:
-        parsed = parse_lines(lines)
-        tables = {
-            "points": parsed.where("reason IS NULL").select("file_name", "target", "features", "weight"),
-            "quarantine": parsed.where("reason IS NOT NULL").select("file_name", "line_text", "reason"),
-        }
-        return {
-            name: rows.writeStream.format("parquet").option("path", f"{self.folder}/{name}")
-            for name, rows in tables.items()
-        }
-
-    def points(self) -> DataFrame:
-        ddl = "file_name string, target int, features array<double>, weight double"
-        return self.spark.read.schema(ddl).parquet(f"{self.folder}/points")
-
-    def quarantine(self) -> DataFrame:
-        ddl = "file_name string, line_text string, reason string"
-        return self.spark.read.schema(ddl).parquet(f"{self.folder}/quarantine")
+        writer = sort_out_lines(lines).writeStream.format("parquet").partitionBy("status")
+        return {"lines": writer.option("path", f"{self.folder}/lines")}
+
+    def loaded(self) -> LoadedText:
+        """The training set and the quarantine so far."""
+        return LoadedText.of(self._lines())
+
+    def _lines(self) -> DataFrame:
+        return self.spark.read.schema(_LINES_DDL).parquet(f"{self.folder}/lines")
 
     def result(self) -> DataFrame:
         """For each `file_name`, its `n_lines`, `n_parsed`, `n_rejected` and `n_positive`, as stored."""
-        lines = self.points().unionByName(self.quarantine(), allowMissingColumns=True)
-        return lines.groupBy("file_name").agg(
+        by_file = self._lines().groupBy("file_name")
+        return by_file.agg(
             F.count("*").alias("n_lines"),
             F.count("target").alias("n_parsed"),
             F.count("reason").alias("n_rejected"),

@@ -10,13 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gaintree.session import overridden
+from gaintree.sources.folders import listing_settings
 
-# For state with a row per request: it lives on disk, and a checkpoint uploads only what changed.
+# For large state: it lives on disk, a checkpoint uploads only what changed, and a write needs no read first.
 DISK_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -40,7 +42,7 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
         """Look for new input at every `interval`, such as '1 minute'; without one, stop once it is used up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with overridden(self.spark, self.settings):
+        with overridden(self.spark, {**listing_settings(self.spark), **self.settings}):
             return [
                 writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoints/{name}")
                 for name, writer in self.writers(*streams).items()

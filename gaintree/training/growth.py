@@ -16,6 +16,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gaintree.errors import InvalidDataError
 from gaintree.functions.arrays import literal
@@ -26,7 +27,7 @@ from gaintree.operators.search import Contest, Region, SplitSearch, open_search
 from gaintree.operators.tallies import Split, Tally
 from gaintree.sources.frames import collect_at_most
 from gaintree.sources.trees import MAX_LOADED_NODES
-from gaintree.training.subtrees import grow_subtrees, task_row_limit
+from gaintree.training.subtrees import Sprout, grow_subtrees, task_row_limit
 
 DEFAULT_DEPTH = 4
 
@@ -43,6 +44,13 @@ class TreeSpec:
     sample: int = 0
 
 
+def checked_depth(max_depth: int, n_features: int) -> int:
+    """The depth that a tree can reach with each feature once on a path. Raises if node numbers cannot."""
+    if min(max_depth, n_features) > MAX_DEPTH:
+        raise InvalidDataError(f"a tree can be at most {MAX_DEPTH} splits deep")
+    return min(max_depth, n_features)
+
+
 def split_nodes(node_no: int, node: Node, split: Split) -> dict[int, Node]:
     """A leaf turned into a split, with its two new leaves."""
     test = {"feature_index": split.feature_index, "threshold": split.threshold, "gain": split.gain}
@@ -62,9 +70,7 @@ class GrowingTree:
         root = search.samples.get(spec.sample, Tally())
         self.sample = spec.sample
         self.features = search.available_features(spec.excluded)
-        self.max_depth = min(spec.max_depth, len(self.features))
-        if self.max_depth > MAX_DEPTH:
-            raise InvalidDataError(f"a tree can be at most {MAX_DEPTH} splits deep")
+        self.max_depth = checked_depth(spec.max_depth, len(self.features))
         self.tree = tree or Tree({ROOT: Node.voting_leaf(root.rows, root.positives, root.weight)})
         self.unsearched = set(filter(self._may_split, unsearched))
 
@@ -84,13 +90,11 @@ class GrowingTree:
 
     def small_subtrees(self, points: DataFrame) -> DataFrame:
         """The nodes that replace the unsearched leaves, all of which must be small, grown inside tasks."""
-        sprouts = {
-            no: (no, self.max_depth - depth_of(no), self.tree.untested(no, self.features))
-            for no in self.unsearched
-        }
-        tops = literal([no if no in sprouts else None for no in self.tree.leaves], "array<bigint>")
-        routed = points.withColumn("top", tops[leaf_position(self.tree)]).where("top IS NOT NULL")
-        return grow_subtrees(routed, "top", sprouts.get).drop("top")
+        leaves = self.tree.leaves
+        sprouts = [Sprout(no, self.max_depth - depth_of(no), self.tree.untested(no, self.features)) for no in leaves]
+        is_unsearched = literal([no in self.unsearched for no in leaves], "array<boolean>")
+        routed = points.withColumn("leaf", leaf_position(self.tree)).where(is_unsearched[F.col("leaf")])
+        return grow_subtrees(routed, "leaf", sprouts, F.col("leaf")).drop("leaf")
 
     def _may_split(self, node_no: int) -> bool:
         node = self.tree.nodes[node_no]

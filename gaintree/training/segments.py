@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaintree.functions.entropy import reported_gain
-from gaintree.functions.tree_json import MAX_DEPTH
 from gaintree.model import ROOT
 from gaintree.operators.joins import lookup_join
 from gaintree.operators.search import open_search
 from gaintree.sources.folders import materialize, store, work_folder
+from gaintree.sources.frames import cached
 from gaintree.sources.trees import NODE_DDL, forest_table
-from gaintree.training.growth import DEFAULT_DEPTH, TreeSpec, grow_forest
-from gaintree.training.subtrees import grow_subtrees, task_row_limit
+from gaintree.training.growth import DEFAULT_DEPTH, TreeSpec, checked_depth, grow_forest
+from gaintree.training.subtrees import Sprout, grow_subtrees, task_row_limit
 
 # A segment with this many values (rows times features) trains in one task within a fraction of a second.
 ALWAYS_SMALL_VALUES = 300_000
@@ -30,26 +30,29 @@ def segment_trees(points: DataFrame, key: str, width: int, max_depth: int = DEFA
     A small segment is shuffled once and trained inside a task. Segments too large for that are searched by the
     whole cluster, many at a time.
     """
-    max_depth = min(max_depth, MAX_DEPTH)
     points = points.select(key, "features", "target", "weight")
-    sizes = points.groupBy(key).count()
-    n_rows, largest = sizes.agg(F.sum("count"), F.max("count")).fillna(0).first()
-    cores = points.sparkSession.sparkContext.defaultParallelism
-    small_rows = max(task_row_limit(n_rows, width, cores), ALWAYS_SMALL_VALUES // max(width, 1))
-
-    def grow_small(rows: DataFrame) -> DataFrame:
-        return grow_subtrees(rows, key, lambda _: (ROOT, max_depth, range(width)))
-
-    if largest <= small_rows:
-        return grow_small(points)
+    sprouts = [Sprout(ROOT, checked_depth(max_depth, width), range(width))]
+    large, n_large = _large_segments(points, key, width)
+    if not n_large:
+        return grow_subtrees(points, key, sprouts, F.lit(0))
 
-    number = F.row_number().over(Window.orderBy(key)) - 1
-    large = materialize(sizes.where(F.col("count") > small_rows).select(key, number.alias("_number")), "segments")
-    n_large = large.count()
     numbered = lookup_join(points, large, key, n_large)
+    small_nodes = grow_subtrees(numbered.where(F.col("_number").isNull()), key, sprouts, F.lit(0))
     large_nodes = _grow_large(numbered.where(F.col("_number").isNotNull()), n_large, max_depth)
-    keyed = lookup_join(large_nodes, large, "_number", n_large).drop("_number")
-    return grow_small(numbered.where(F.col("_number").isNull())).unionByName(keyed)
+    return small_nodes.unionByName(lookup_join(large_nodes, large, "_number", n_large).drop("_number"))
+
+
+def _large_segments(points: DataFrame, key: str, width: int) -> tuple[DataFrame | None, int]:
+    """The segments that are too large for one task, each with a `_number` from 0, and how many there are."""
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    with cached(points.groupBy(key).count()) as sizes:
+        n_rows, largest = sizes.agg(F.sum("count"), F.max("count")).fillna(0).first()
+        small_rows = max(task_row_limit(n_rows, width, cores), ALWAYS_SMALL_VALUES // max(width, 1))
+        if largest <= small_rows:
+            return None, 0
+        number = (F.row_number().over(Window.orderBy(key)) - 1).alias("_number")
+        large = materialize(sizes.where(F.col("count") > small_rows).select(key, number), "segments")
+    return large, large.count()
 
 
 def _grow_large(points: DataFrame, n_segments: int, max_depth: int) -> DataFrame:

@@ -8,12 +8,14 @@ Learning of Tree Ensembles with MapReduce", 2009). Larger nodes never come here.
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
@@ -26,8 +28,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Rows times features of the largest node that one task takes. It needs about 100 bytes for each.
 MAX_TASK_VALUES = 3_000_000
 
-# The number of a subtree's top node, the most splits on a path from there, and the features it may use.
-Sprout = tuple[int, int, Sequence[int]]
+
+class Sprout(NamedTuple):
+    """Where a subtree starts, the most splits on a path from there, and the features that it may use."""
+
+    node_no: int
+    depth: int
+    features: Sequence[int]
 
 
 def task_row_limit(n_rows: int, width: int, cores: int) -> int:
@@ -35,63 +42,107 @@ def task_row_limit(n_rows: int, width: int, cores: int) -> int:
     return min(MAX_TASK_VALUES // max(width, 1), n_rows // max(cores, 2))
 
 
-def grow_subtrees(points: DataFrame, key: str, sprout_of: Callable[[object], Sprout]) -> DataFrame:
-    """Grow a subtree from each group of points, and return its nodes under the group's key.
+def grow_subtrees(points: DataFrame, key: str, sprouts: Sequence[Sprout], sprout_no: Column) -> DataFrame:
+    """Grow `sprouts[sprout_no]` from each group of points, and return its nodes under the group's `key`.
 
     The caller must have checked that no group exceeds `task_row_limit`.
     """
     schema = StructType([StructField(key, points.schema[key].dataType), *StructType.fromDDL(NODE_DDL)])
     arrow_schema = to_arrow_schema(schema)
 
-    def grow_group(group: pa.Table) -> pa.Table:
-        name = group[key][0].as_py()
-        node_no, depth, features = sprout_of(name)
-        values = group["features"].combine_chunks().flatten().to_numpy().reshape(len(group), -1)
-        targets, weight = group["target"].to_numpy(), group["weight"].to_numpy()
-        weights = np.stack([weight * (1 - targets), weight * targets], dtype=np.float64)
-        nodes = _grow(node_no, depth, list(features), values.T[list(features)], targets, weights)
-        return pa.table(list(map(list, zip(*((name, *node) for node in nodes)))), schema=arrow_schema)
-
-    return points.select(key, "features", "target", "weight").groupBy(key).applyInArrow(grow_group, schema)
-
-
-def _grow(
-    node_no: int, depth: int, features: list[int], values: np.ndarray, targets: np.ndarray, weights: np.ndarray
-) -> Iterator[tuple]:
-    """Yield rows of the node table. The arrays have a column per point; `values` has a row per feature."""
-    n_rows, n_positive = len(targets), int(targets.sum())
-    weight = float(weights.sum())
-    can_split = depth > 0 and features and 0 < n_positive < n_rows and weight > 0
-    split = _best_split(values, weights) if can_split else None
-    if split is None:
-        yield node_no, True, None, None, int(2 * n_positive > n_rows), n_rows, n_positive, weight, None
-        return
-
-    position, threshold, gain = split
-    yield node_no, False, features[position], threshold, None, n_rows, n_positive, weight, gain
-    right = values[position] > threshold
-    others = [i for i in range(len(features)) if i != position]
-    features, values = [features[i] for i in others], values[others]
-    for child, side in ((2 * node_no, ~right), (2 * node_no + 1, right)):
-        parts = (array.compress(side, axis=-1) for array in (values, targets, weights))
-        yield from _grow(child, depth - 1, features, *parts)
-
-
-def _best_split(values: np.ndarray, weights: np.ndarray) -> tuple[int, float, float] | None:
-    """The row of `values`, the threshold and the gain of the best split; None if every row is constant."""
-    order = values.argsort(axis=1)
-    ascending = np.sort(values, axis=1)
-    positions, ranks = np.nonzero(ascending[:, :-1] < ascending[:, 1:])
-    if not len(positions):
-        return None
-    running = weights.take(order, axis=1).cumsum(axis=2)
-    left = running[:, positions, ranks]
-    right = running[:, positions, -1] - left
-    whole = running[:, 0, -1:]
-    gains = (_bits(whole) - _bits(left) - _bits(right)) / whole.sum()
+    def grow_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for groups in _whole_groups(batches):
+            yield from (pa.record_batch(level, schema=arrow_schema) for level in _grow(groups, sprouts))
+
+    rows = points.select(F.col(key).alias("key"), sprout_no.alias("sprout"), "features", "target", "weight")
+    return rows.repartition("key").sortWithinPartitions("key").mapInArrow(grow_all, schema)
+
+
+def _group_numbers(rows: pa.RecordBatch) -> np.ndarray:
+    """Number the runs of equal keys from 0."""
+    return rows["key"].dictionary_encode(null_encoding="encode").indices.to_numpy()
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut rows that are sorted by key into batches that divide no group."""
+    pending = []
+    for batch in filter(len, batches):
+        last_start = int(_group_numbers(batch).argmax())
+        if last_start or (pending and pending[-1]["key"][-1] != batch["key"][0]):
+            yield pa.concat_batches([*pending, batch[:last_start]])
+            pending = []
+        pending.append(batch[last_start:])
+    if pending:
+        yield pa.concat_batches(pending)
+
+
+def _grow(points: pa.RecordBatch, sprouts: Sequence[Sprout]) -> Iterator[list]:
+    """Yield the columns of the node table, for one level of all groups' subtrees at a time."""
+    values = points["features"].flatten().to_numpy().reshape(len(points), -1).astype(np.float64) + 0.0
+    target, weight = points["target"].to_numpy(), points["weight"].to_numpy()
+    class_weights = np.stack([weight * (1 - target), weight * target], dtype=np.float64)
+
+    # These have an entry per point, in the order of the level's nodes.
+    rows, node = np.arange(len(points)), _group_numbers(points)
+    # These have an entry per node of the level.
+    first_row = np.flatnonzero(np.diff(node, prepend=-1))
+    sprout_nos, which = np.unique(points["sprout"].to_numpy()[first_row], return_inverse=True)
+    node_no, depth = np.array([sprouts[no][:2] for no in sprout_nos])[which].T
+    allowed = np.array([np.isin(range(values.shape[1]), sprouts[no].features) for no in sprout_nos])[which]
+
+    while len(rows):
+        n_rows, n_positive = np.bincount(node), np.bincount(node, target[rows]).astype(np.int64)
+        total = np.bincount(node, weight[rows])
+        starts = n_rows.cumsum() - n_rows
+        feature, threshold, gain = np.full(len(total), -1), np.zeros(len(total)), np.zeros(len(total))
+        due = np.flatnonzero((depth > 0) & (0 < n_positive) & (n_positive < n_rows) & (total > 0) & allowed.any(1))
+        size_class = np.ceil(2 * np.log2(n_rows[due]))
+        for alike in (due[size_class == size] for size in np.unique(size_class)):
+            places = np.arange(n_rows[alike].max())
+            padded = rows[starts[alike, None] + np.minimum(places, n_rows[alike, None] - 1)]
+            weights = class_weights[:, padded] * (places < n_rows[alike, None])
+            feature[alike], threshold[alike], gain[alike] = _best_splits(values[padded], weights, allowed[alike])
+
+        is_leaf = feature < 0
+        test = [pa.array(column, mask=is_leaf) for column in (feature, threshold)]
+        vote = pa.array((2 * n_positive > n_rows).astype(np.int32), mask=~is_leaf)
+        key = points["key"].take(rows[starts])
+        yield [key, node_no, is_leaf, *test, vote, n_rows, n_positive, total, pa.array(gain, mask=is_leaf)]
+
+        parent = np.flatnonzero(~is_leaf).repeat(2)
+        node_no, depth, allowed = 2 * node_no[parent] + np.arange(len(parent)) % 2, depth[parent] - 1, allowed[parent]
+        allowed[np.arange(len(parent)), feature[parent]] = False
+        rows, node = rows[~is_leaf[node]], node[~is_leaf[node]]
+        child = np.searchsorted(parent, node) + (values[rows, feature[node]] > threshold[node])
+        order = child.argsort(kind="stable")
+        rows, node = rows[order], child[order]
+
+
+def _best_splits(values: np.ndarray, weights: np.ndarray, allowed: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The feature (-1 if none divides), threshold and gain of each of several nodes of similar size.
+
+    `values` is indexed by node, point and feature, and `weights` by class, node and point. Shorter nodes are
+    padded with weightless repeats of a point, which change no candidate.
+    """
+    values = np.ascontiguousarray(values.transpose(0, 2, 1))
+    nodes = np.arange(len(values))
+    ascending = np.sort(values)
+    order = values.argsort() + (nodes * values.shape[2])[:, None, None]
+    running = weights.reshape(2, -1).take(order, axis=1).cumsum(axis=3)
+
+    is_candidate = np.zeros(values.shape, bool)
+    is_candidate[:, :, :-1] = (ascending[:, :, :-1] < ascending[:, :, 1:]) & allowed[:, :, None]
+    at = np.flatnonzero(is_candidate)
+    probe = at // values.shape[2]
+    whole, left = running[..., -1].reshape(2, -1), running.reshape(2, -1).take(at, axis=1)
+    bits = _bits(whole).take(probe) - _bits(left) - _bits(whole.take(probe, axis=1) - left)
+    gains = np.full((len(values), values[0].size), -1.0)
+    gains.ravel()[at] = bits / whole.sum(axis=0).take(probe)
+
     # Candidates stand in the order of feature and threshold, so the first maximum wins ties.
-    best = np.rint(gains * GAIN_SCALE).argmax()
-    return int(positions[best]), float(ascending[positions[best], ranks[best]]) + 0.0, float(gains[best])
+    best = np.rint(gains * GAIN_SCALE).argmax(axis=1)
+    feature = np.where(is_candidate.any(axis=(1, 2)), best // values.shape[2], -1)
+    return feature, ascending.reshape(len(values), -1)[nodes, best], gains[nodes, best]
 
 
 def _bits(class_weights: np.ndarray) -> np.ndarray:
