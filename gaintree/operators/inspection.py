@@ -109,7 +109,7 @@ def weekly_leaf_drift(training: DataFrame, requests: DataFrame, tree: Tree) -> D
     weeks = reached.groupBy("week_start", "node_no").count().groupBy("week_start")
     traffic = weeks.agg(F.collect_list(F.struct("node_no", "count")).alias("reached"))
     # Every leaf joins each week's list with a count of 0, so that the leaves without requests get a row.
-    idle = literal([{"node_no": leaf, "count": 0} for leaf in tree.leaves], "array<struct<node_no:bigint,count:bigint>>")
+    idle = literal([{"node_no": no, "count": 0} for no in tree.leaves], "array<struct<node_no:bigint,count:bigint>>")
     by_leaf = (
         traffic.select("week_start", F.inline(F.concat("reached", idle)))
         .groupBy("week_start", "node_no")

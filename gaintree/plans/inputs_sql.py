@@ -156,7 +156,8 @@ def growth(points: str, tree: str = "0", max_depth: str = "4", excluded: str = "
                 SELECT p.* REPLACE (
                     2 * p.node_no + (features[feature_index + 1] > threshold)::INT AS node_no,
                     list_append(p.barred, feature_index) AS barred)
-                FROM at_{level} p JOIN taken_{level} s ON p.tree IS NOT DISTINCT FROM s.tree AND p.node_no = s.node_no)""")
+                FROM at_{level} p
+                JOIN taken_{level} s ON p.tree IS NOT DISTINCT FROM s.tree AND p.node_no = s.node_no)""")
 
     def every(name: str, count: int) -> str:
         return " UNION ALL ".join(f"FROM {name}_{level}" for level in range(count))

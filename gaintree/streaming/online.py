@@ -1,9 +1,9 @@
 """A tree that grows from a stream in one pass (Domingos and Hulten, "Mining High-Speed Data Streams", 2000).
 
 Every leaf keeps a histogram of each feature over the points that have reached it. The leaf is split once the
-Hoeffding bound says that its best split beats not splitting, and that its best feature beats the runner-up or
-is too close to it to matter. Points are scored before they are learned from, so the reported quality is that
-on unseen data.
+Hoeffding bound says that its best feature would also beat the runner-up on unlimited data, or that the two are
+too close to matter. Points are scored before they are learned from, so the reported quality is that on unseen
+data.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from gaintree.functions.arrays import count_below, literal
+from gaintree.functions.entropy import NEGLIGIBLE_GAIN
 from gaintree.model import ROOT, Node, Tree, depth_of, lineage
 from gaintree.operators.metrics import CONFUSION, with_rates
 from gaintree.operators.search import Region, SplitSearch, open_search
@@ -53,11 +54,11 @@ class OnlineRules:
     def clear_winner(self, splits: Sequence[Split]) -> Split | None:
         """The split that a leaf should take now, given each available feature's best; None to wait."""
         ranked = sorted((split for split in splits if split.divides), key=Split.merit, reverse=True)
-        if not ranked:
+        if not ranked or ranked[0].gain < NEGLIGIBLE_GAIN:
             return None
         margin = math.sqrt(math.log(1 / self.risk) / (2 * ranked[0].total.rows))
         lead = ranked[0].gain - (ranked[1].gain if len(ranked) > 1 else 0.0)
-        return ranked[0] if ranked[0].gain > margin and (lead > margin or margin < self.tie_bits) else None
+        return ranked[0] if lead > margin or margin < self.tie_bits else None
 
 
 class OnlineTree(StreamJob):

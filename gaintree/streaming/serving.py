@@ -50,12 +50,12 @@ class LeafTraffic(_DeployedTreeJob):
         self, spark: SparkSession, folder: str, tree: Tree, length: str = "24 hours", slide: str = "6 hours"
     ) -> None:
         super().__init__(spark, folder, tree)
-        self.window = F.window("requested_at", length, slide)
+        self.window_start = F.window("requested_at", length, slide)["start"].alias("window_start")
         ddl = "window_start timestamp, node_no bigint, prediction int, n_requests bigint"
         self.traffic = SnapshotTable(spark, f"{folder}/traffic", ddl)
 
     def writers(self, requests: DataFrame) -> dict[str, DataStreamWriter]:
-        by_leaf = self.scored_once(requests).groupBy(self.window["start"].alias("window_start"), "node_no", "prediction")
+        by_leaf = self.scored_once(requests).groupBy(self.window_start, "node_no", "prediction")
         counts = by_leaf.agg(F.count("*").alias("n_requests"))
         return {"traffic": counts.writeStream.outputMode("complete").foreachBatch(self.traffic.publish)}
 
