@@ -1,76 +1,97 @@
-"""Joins that stay balanced when one key holds much of the data."""
+"""Joins that stay balanced when one key holds much of the data. Null is a key like any other in both."""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaintree.functions.arrays import count_below
+from gaintree.sources.folders import materialize
 
+# Rows of a few numbers each: about 100 MB in a broadcast.
 MAX_BROADCAST_ROWS = 2_000_000
+
+# The rows of one key that a task is meant to get.
 ROWS_PER_SLICE = 200_000
 
-_MAX_SLICES = 20_000
-_SAMPLED_ROWS_PER_SLICE = 50
-_SALTS = 256
+_MAX_SALTED_KEYS = 50_000
+_MAX_SLICES = 50_000
+_SAMPLED_ROWS_PER_SLICE = 30
+
+
+def can_broadcast(n_rows: int) -> bool:
+    return n_rows <= MAX_BROADCAST_ROWS
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, n_lookup_rows: int) -> DataFrame:
-    """Left-join a table with one row per key, in which null is a key like any other.
+def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, lookup_size: int) -> DataFrame:
+    """Left-join a table of `lookup_size` narrow rows, one per key.
 
-    The lookup is broadcast if it is small enough. Otherwise the rows of each key are salted over many tasks.
+    A small lookup is broadcast. With a large one, the rows of each hot key are salted over as many tasks as they
+    need, and only those keys' lookup rows are copied.
     """
-    lookup = lookup.withColumnRenamed(key, "_key")
-    same_key = F.col(key).eqNullSafe(F.col("_key"))
-    if n_lookup_rows <= MAX_BROADCAST_ROWS:
-        return rows.join(F.broadcast(lookup), same_key, "left").drop("_key")
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.lit(_SALTS)))
-    copies = lookup.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return salted.join(copies, same_key & (F.col("_salt") == F.col("_copy")), "left").drop("_key", "_salt", "_copy")
+    if can_broadcast(lookup_size):
+        return _left_join(rows, F.broadcast(lookup), [key])
+
+    hot = rows.groupBy(key).count().where(F.col("count") > ROWS_PER_SLICE)
+    n_salts = F.ceil(F.col("count") / ROWS_PER_SLICE).alias("_salts")
+    salts = materialize(hot.orderBy(F.desc("count")).limit(_MAX_SALTED_KEYS).select(key, n_salts), "hot-keys")
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        counted = _left_join(side, F.broadcast(salts), [key]).fillna(1, ["_salts"])
+        return counted.withColumn("_salt", salt).drop("_salts")
+
+    # The partition takes part in the hash so that even exact copies of a row are spread out.
+    one_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), "_salts")
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+    return _left_join(salted(rows, one_salt), salted(lookup, every_salt), [key, "_salt"]).drop("_salt")
+
+
+def _left_join(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:
+    theirs = {key: f"_their_{key}" for key in keys}
+    same_keys = [F.col(key).eqNullSafe(F.col(other)) for key, other in theirs.items()]
+    return rows.join(lookup.withColumnsRenamed(theirs), same_keys, "left").drop(*theirs.values())
 
 
 def as_of_join(rows: DataFrame, versions: DataFrame, key: str, order: str, value: str) -> DataFrame:
     """Give each row the `value` of the last version of its key that precedes it in `order`, or null.
 
-    `order` must be unique among a key's rows and versions together; null is a key like any other. Both inputs
-    are read more than once.
+    `order` must be unique among a key's rows and versions together. Both inputs are read more than once.
 
-    Rows and versions are merged into one timeline per key, on which a window carries each value forward. A
-    long timeline is cut into slices at sampled positions, and every slice starts with a copy of the version
-    then in force, so neither a hot key nor a hot instant ends up in one task.
+    Rows and versions are merged into one timeline per key, on which a window carries each value forward. The
+    timelines, laid end to end, are cut into even slices, and every slice starts with a copy of the version then
+    in force, so neither a hot key nor a hot instant ends up in one task.
     """
-    cuts, n_slices = _timeline_cuts(rows.select(key, order).union(versions.select(key, order)), key, order)
-
-    def sliced(events: DataFrame) -> DataFrame:
-        if n_slices == 1:
-            return events.withColumn("_slice", F.lit(0))
-        places = {"_slice": count_below(F.col("_cuts"), F.col(order), n_slices), "_last": F.array_size("_cuts")}
-        return lookup_join(events, cuts, key, n_slices).withColumns(places).drop("_cuts")
-
-    versions = sliced(versions.select(key, order, value))
-    if n_slices > 1:
-        versions = versions.unionByName(_carried_versions(versions, key, order, value), allowMissingColumns=True)
-    timeline = sliced(rows).withColumn("_is_row", F.lit(True)).unionByName(versions, allowMissingColumns=True)
+    versions = versions.select(key, order, value)
+    timeline = rows.withColumn("_is_row", F.lit(True)).unionByName(versions, allowMissingColumns=True)
+    place, end_of_key = (F.struct(key, F.lit(is_end).alias("is_end"), order) for is_end in (False, True))
+
+    if slice_of := _even_slices(timeline.select(place.alias("place"))):
+        sliced = versions.withColumns({"_slice": slice_of(place), "_last": slice_of(end_of_key)})
+        carried = _carried_versions(sliced, key, order, value)
+        timeline = timeline.withColumn("_slice", slice_of(place)).unionByName(carried, allowMissingColumns=True)
+    else:
+        timeline = timeline.withColumn("_slice", F.lit(0))
+
     so_far = Window.partitionBy(key, "_slice").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     filled = timeline.withColumn(value, F.last(value, ignorenulls=True).over(so_far))
     return filled.where("_is_row").select(*rows.columns, value)
 
 
-def _timeline_cuts(events: DataFrame, key: str, order: str) -> tuple[DataFrame, int]:
-    """Positions that cut all timelines, laid end to end, into even slices, and the number of slices.
-
-    The positions are the sorted `_cuts` of each key that has any. There are fewer of them than slices.
-    """
-    n_events = events.count()
-    n_slices = min(max(math.ceil(n_events / ROWS_PER_SLICE), 1), _MAX_SLICES)
-    # Sampling by hash, not by position, gives the same cuts whenever a task is run again.
-    one_in = max(n_events // (n_slices * _SAMPLED_ROWS_PER_SLICE), 1)
-    sample = events.where(F.pmod(F.xxhash64(key, order), F.lit(one_in)) == 0)
-    tiles = sample.withColumn("_tile", F.ntile(n_slices).over(Window.orderBy(key, order)))
-    ends = tiles.where(F.col("_tile") < n_slices).groupBy("_tile").agg(F.max(F.struct(key, order)).alias("_end"))
-    return ends.select("_end.*").groupBy(key).agg(F.sort_array(F.collect_list(order)).alias("_cuts")), n_slices
+def _even_slices(places: DataFrame) -> Callable[[Column], Column] | None:
+    """A numbering of consecutive stretches of `place` with similar numbers of rows; None if one is enough."""
+    n_rows = places.count()
+    n_slices = min(math.ceil(n_rows / ROWS_PER_SLICE), _MAX_SLICES)
+    if n_slices <= 1:
+        return None
+    sample = places.sample(min(1.0, n_slices * _SAMPLED_ROWS_PER_SLICE / n_rows), seed=0)
+    tiles = sample.withColumn("tile", F.ntile(n_slices).over(Window.orderBy("place")))
+    ends = tiles.where(F.col("tile") < n_slices).groupBy("tile").agg(F.max("place").alias("place"))
+    in_order = ends.agg(F.sort_array(F.collect_list("place")).alias("cuts"))
+    cuts = F.from_json(F.lit(in_order.select(F.to_json("cuts")).first()[0]), in_order.schema["cuts"].dataType)
+    return lambda place: count_below(cuts, place, n_slices)
 
 
 def _carried_versions(versions: DataFrame, key: str, order: str, value: str) -> DataFrame:

@@ -82,6 +82,12 @@ def write_sides(points: DataFrame, feature_index: int, threshold: float, folder:
     return store(split_rows(points, feature_index, threshold), folder, partition_by="side")
 
 
+def quarantine_unusable(points: DataFrame, width: int, folder: str) -> DataFrame:
+    """Write the unusable points with their `status` to a new folder, and return the others without copying them."""
+    store(points.withColumn("status", point_status(width)).where(F.col("status") != USABLE), folder)
+    return usable_points(points, width)
+
+
 class Validation(NamedTuple):
     usable: DataFrame
     quarantine: DataFrame

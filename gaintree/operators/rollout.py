@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaintree.errors import TooLargeError
+from gaintree.operators.node_tables import predict_by_join
 from gaintree.operators.scoring import classify_requests
 from gaintree.sources.commits import KeyedTable
 from gaintree.sources.trees import load_tree
@@ -19,6 +21,15 @@ def predictions_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, folder, _PREDICTIONS_DDL, key="request_id")
 
 
+def _classify(requests: DataFrame, nodes: DataFrame, tree_name: str) -> DataFrame:
+    try:
+        return classify_requests(requests, load_tree(nodes, tree_name))
+    except TooLargeError:
+        named = requests.select("request_id", "features", F.lit(tree_name).alias("tree_name"))
+        scored = predict_by_join(named, nodes.where(F.col("tree_name") == tree_name), "tree_name")
+        return scored.select("request_id", "prediction", "missing_input").distinct()
+
+
 def store_predictions(requests: DataFrame, nodes: DataFrame, tree_name: str, folder: str) -> DataFrame:
     """Classify requests with a tree of a node table, upsert the results, and return the table as stored.
 
@@ -26,7 +37,7 @@ def store_predictions(requests: DataFrame, nodes: DataFrame, tree_name: str, fol
     are written, so running the job again changes nothing. Raises `TreeNotFoundError` for an unknown name.
     """
     table = predictions_table(requests.sparkSession, folder)
-    scored = classify_requests(requests, load_tree(nodes, tree_name)).withColumn("tree_name", F.lit(tree_name))
+    scored = _classify(requests, nodes, tree_name).withColumn("tree_name", F.lit(tree_name))
     result = ["tree_name", "prediction", "missing_input"]
     stored = table.read().select("request_id", F.struct(*result).alias("old"), "previous_prediction")
     changed = scored.join(stored, "request_id", "left").where(~F.struct(*result).eqNullSafe(F.col("old")))

@@ -63,7 +63,8 @@ def _steps(tree: Tree, position: Column) -> Column:
 def classify_requests(requests: DataFrame, tree: Tree) -> DataFrame:
     """Each distinct request's `prediction`, and `missing_input`: whether its path tested a missing feature."""
     position = F.col("_leaf")
-    missing_input = F.exists(_steps(tree, position), lambda step: is_missing(feature(step["feature_index"])))
+    tested = [list({turn.feature_index for turn in tree.path(leaf)}) for leaf in tree.leaves]
+    missing_input = F.exists(literal(tested, "array<array<int>>")[position], lambda index: is_missing(feature(index)))
     return (
         requests.withColumn("_leaf", leaf_position(tree))
         .select("request_id", leaf_value(tree, position).alias("prediction"), missing_input.alias("missing_input"))

@@ -34,8 +34,8 @@ from gaintree.session import overridden
 from gaintree.sources.folders import materialize
 from gaintree.sources.frames import cached, collect_at_most, spread
 
-# Up to this many rows in all, one pass over every candidate is faster than two smaller passes.
-UNSCREENED_ROWS = 200_000
+# Up to this many values in all, one pass over every candidate is faster than two smaller passes.
+UNSCREENED_VALUES = 2_000_000
 
 # These bound what a pass returns and the histograms in a task. Further contests get passes of their own.
 MAX_PROBES_PER_PASS = 16_000
@@ -45,6 +45,8 @@ MAX_SAMPLES = 200_000
 
 _MIN_BIN_BITS = 4
 _MAX_BIN_BITS = 13
+_MIN_TASKS = 500
+_TASKS_PER_CORE = 4
 
 # A ceiling this close to the best gain may still tie with it.
 _TIE_MARGIN = 10 / GAIN_SCALE
@@ -102,9 +104,7 @@ class SplitSearch:
 
     def __init__(self, packed: DataFrame, sampling: Sampling) -> None:
         self.spark = packed.sparkSession
-        self._blocks = packed
         self._sampling = sampling
-        self._n_partitions = packed.rdd.getNumPartitions()
         census = packed.selectExpr("width", "inline_outer(census)").groupBy("width", "sample").agg(*tally_sums())
         found = collect_at_most(census, MAX_SAMPLES, "training sets in one search")
         widths = {row.width for row in found}
@@ -116,6 +116,11 @@ class SplitSearch:
         self.width: int = max(widths, default=0)
         self.samples = dict(sorted((row.sample, Tally(*row[2:])) for row in found if row.sample is not None))
 
+        # Every task emits whole histograms, so there are no more tasks than it takes to keep the cores busy.
+        enough = max(_MIN_TASKS, _TASKS_PER_CORE * self.spark.sparkContext.defaultParallelism)
+        self._n_partitions = min(packed.rdd.getNumPartitions(), enough)
+        self._blocks = packed.coalesce(enough) if self._n_partitions == enough else packed
+
     def available_features(self, excluded: Sequence[int] = ()) -> list[int]:
         """The feature indexes that remain after excluding some, all of which must exist."""
         if self.samples and (unknown := sorted(set(excluded) - set(range(self.width)))):
@@ -165,7 +170,8 @@ class SplitSearch:
         doubts = {probe: _Doubt(c.n_rows) for c, probes in zip(contests, entrants) for probe in probes}
         found: dict[_Probe, Split] = {}
 
-        if sum({probe.region: doubt.n_rows for probe, doubt in doubts.items()}.values()) > UNSCREENED_ROWS:
+        sizes = [doubt.n_rows for doubt in doubts.values()]
+        if sum(sizes) > UNSCREENED_VALUES or max(sizes, default=0) > profile.BUCKET_ROWS:
             found, narrowed = self._screen(doubts, sampling)
             doubts = {}
             for probes in filter(None, entrants):

@@ -66,7 +66,7 @@ def weighted_group_entropy(points: DataFrame, by: Sequence[str], total_weight: f
     unless a `total_weight` is given.
     """
     groups = entropy(points, by).select(*by, F.col("total_weight").alias("group_weight"), "entropy")
-    total = points.agg(F.sum("weight")).scalar() if total_weight is None else F.lit(total_weight)
+    total = groups.agg(F.sum("group_weight")).scalar() if total_weight is None else F.lit(total_weight)
     weighted = F.col("entropy") * F.try_divide("group_weight", total)
     return groups.withColumn("weighted_entropy", F.coalesce(weighted, F.lit(0.0)))
 

@@ -13,6 +13,11 @@ def holdout_report(spark: SparkSession, tables: str) -> DataFrame:
     return selection.holdout_report(time_holdout(spark, tables))
 
 
+def segment_holdout_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Show which segments deserve their own tree, by testing it against the shared tree on later points."""
+    return selection.segment_holdout_report(time_holdout(spark, tables), "segment_id", WIDTH)
+
+
 def cross_validation(spark: SparkSession, tables: str) -> DataFrame:
     """Estimate the default tree's quality by five-fold cross-validation; copies of a point share a fold."""
     return selection.cross_validate(training_points(spark, tables), "point_id", n_folds=5)

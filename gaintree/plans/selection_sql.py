@@ -18,6 +18,16 @@ HOLDOUT_REPORT = f"WITH {growth(EARLIER_POINTS)}" + with_rates(
     f"SELECT data_set, {CONFUSION} FROM {scored_by_grown(_BOTH_SETS)} GROUP BY data_set"
 )
 
+_OWN_TREE = "'segment ' || coalesce(segment_id::VARCHAR, 'null')"
+_FOR_BOTH_TREES = f"SELECT *, unnest(['shared', {_OWN_TREE}]) AS model FROM"
+
+SEGMENT_HOLDOUT_REPORT = f"""
+    WITH {growth(f"({_FOR_BOTH_TREES} {EARLIER_POINTS})", tree="model")}
+    SELECT segment_id, count(*) FILTER (model = 'shared') AS n_test,
+        count(*) FILTER (model = 'shared' AND prediction = target) AS n_correct_shared,
+        (sum((prediction = target)::INT) FILTER (model <> 'shared'))::BIGINT AS n_correct_own
+    FROM {scored_by_grown(f"({_FOR_BOTH_TREES} {LATER_POINTS})", "model")} GROUP BY segment_id"""
+
 _FOLDED = f"(SELECT *, ((point_id % 5 + 5) % 5)::INT AS fold FROM {TRAINING_POINTS})"
 _OTHER_FOLDS = f"(FROM (SELECT *, unnest(range(5)) AS left_out FROM {_FOLDED}) WHERE fold <> left_out)"
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaintree.operators.labels import labeled_requests
-from gaintree.operators.points import training_set, usable_points
+from gaintree.operators.points import quarantine_unusable, training_set, usable_points
 from gaintree.operators.rollout import store_predictions
 from gaintree.operators.scoring import vote
 from gaintree.plans.inputs import (
@@ -21,7 +21,7 @@ from gaintree.plans.inputs import (
 from gaintree.sources.folders import store, work_folder
 from gaintree.sources.frames import local_frame
 from gaintree.sources.tables import read_table
-from gaintree.sources.trees import forest_table, node_table, save_tree
+from gaintree.sources.trees import forest_table, node_table, save_tree, tree_documents
 from gaintree.training import ensembles, explain, growth, revision, segments, variants
 from gaintree.training.resumable import grow_tree_resumable
 from gaintree.training.selection import train_score_report
@@ -36,7 +36,7 @@ def fit_tree(spark: SparkSession, tables: str) -> DataFrame:
 
 def approx_tree(spark: SparkSession, tables: str) -> DataFrame:
     """Train a tree of default depth faster, with splits provably within 0.01 bits of the best."""
-    tree = growth.grow_tree(training_points(spark, tables), growth.DEFAULT_DEPTH, tolerance=0.01)
+    tree = growth.grow_tree(training_points(spark, tables), growth.DEFAULT_DEPTH, tolerance=0.01, strict=False)
     return node_table(spark, tree).select(*TREE_COLUMNS)
 
 
@@ -60,6 +60,12 @@ def segment_trees(spark: SparkSession, tables: str, output: str | None = None) -
     return store(nodes, output or work_folder(spark, "segment-trees")).select("segment_id", *TREE_COLUMNS)
 
 
+def export_segment_trees_json(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Train a default tree for every segment and store each as a nested JSON document, ready to be served."""
+    nodes = segments.segment_trees(training_points(spark, tables), "segment_id", WIDTH)
+    return store(tree_documents(nodes, "segment_id", growth.DEFAULT_DEPTH), output or work_folder(spark, "documents"))
+
+
 def one_vs_rest_trees(spark: SparkSession, tables: str) -> DataFrame:
     """Train one binary tree for each class of the `wide_points`."""
     trees = variants.one_vs_rest_trees(wide_training_points(spark, tables))
@@ -80,9 +86,10 @@ def retrain_from_outcomes(spark: SparkSession, tables: str, output: str | None =
 
 
 def train_save_classify(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Train and save the default tree, then load it, classify all requests and store the predictions."""
+    """Validate the points, train and save the default tree, then load it and store its predictions."""
     output = output or work_folder(spark, "train-classify")
-    nodes = save_tree(spark, growth.fit_tree(training_points(spark, tables)), TRAINED_TREE, f"{output}/model")
+    points = quarantine_unusable(read_table(spark, tables, "labeled_points"), WIDTH, f"{output}/quarantine")
+    nodes = save_tree(spark, growth.fit_tree(points), TRAINED_TREE, f"{output}/model")
     requests = read_table(spark, tables, "score_requests")
     return store_predictions(requests, nodes, TRAINED_TREE, f"{output}/predictions").select("request_id", "prediction")
 
@@ -102,7 +109,8 @@ def training_trace(spark: SparkSession, tables: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, tables: str) -> DataFrame:
     """Rank features by how much entropy their splits remove in the default tree."""
-    return explain.feature_importance(spark, growth.fit_tree(training_points(spark, tables)), WIDTH)
+    tree = growth.grow_tree(training_points(spark, tables), growth.DEFAULT_DEPTH, strict=False)
+    return explain.feature_importance(spark, tree, WIDTH)
 
 
 def boosted_stumps(spark: SparkSession, tables: str) -> DataFrame:

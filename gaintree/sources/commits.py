@@ -1,7 +1,7 @@
 """Parquet outputs for jobs that may be stopped and run again.
 
 Every write goes to a new subfolder, and counts only once Spark has put its `_SUCCESS` marker there. A write
-that was stopped is therefore invisible, and no file is ever renamed, changed or deleted, which also holds up
+that was stopped is therefore invisible, and no finished file is ever changed or deleted, which also holds up
 on object stores. An output has one writer at a time.
 """
 
@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 from gaintree.sources.folders import matching_paths
 from gaintree.sources.frames import local_frame
 
-_COMMIT = re.compile(r"(?P<path>.*/commit=(?P<number>\d+)-\d+-(?P<kind>full|delta))/_SUCCESS")
+_MARKER = re.compile(r"(?P<path>.*/commit=(?P<number>\d+)-try-\d+-from-(?P<first>\d+))/_SUCCESS")
 
 
 class Commit(NamedTuple):
+    """A finished write, which stands for all writes from number `first` up to its own."""
+
     number: int
-    is_full: bool
+    first: int
     path: str
 
 
@@ -35,16 +37,23 @@ class _CommitFolder:
 
     def commits(self) -> list[Commit]:
         """The finished writes, oldest first. Of several attempts at one number, the last counts."""
-        markers = matching_paths(self.spark, f"{self.folder}/commit=*/_SUCCESS")
-        found = filter(None, map(_COMMIT.fullmatch, markers))
-        commits = (Commit(int(m["number"]), m["kind"] == "full", m["path"]) for m in found)
+        found = filter(None, map(_MARKER.fullmatch, matching_paths(self.spark, f"{self.folder}/commit=*/_SUCCESS")))
+        commits = (Commit(int(match["number"]), int(match["first"]), match["path"]) for match in found)
         return list({commit.number: commit for commit in commits}.values())
 
-    def _write(self, rows: DataFrame, number: int, kind: str) -> None:
+    def live_commits(self) -> list[Commit]:
+        """The writes that a read needs now, oldest first. Older subfolders are safe to expire."""
+        live = []
+        for commit in reversed(self.commits()):
+            if not live or commit.number < live[-1].first:
+                live.append(commit)
+        return live[::-1]
+
+    def _write(self, rows: DataFrame, number: int, first: int) -> None:
         prefix = f"{self.folder}/commit={number:010d}"
         attempt = len(matching_paths(self.spark, f"{prefix}-*"))
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{prefix}-{attempt:04d}-{kind}")
+        writer.parquet(f"{prefix}-try-{attempt:04d}-from-{first}")
 
     def _read(self, commit: Commit | None) -> DataFrame:
         if commit is None:
@@ -57,7 +66,7 @@ class SnapshotTable(_CommitFolder):
 
     def publish(self, rows: DataFrame, number: int) -> None:
         """Write snapshot `number`. Publishing a number again replaces that snapshot."""
-        self._write(rows, number, "full")
+        self._write(rows, number, first=0)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The snapshot with the highest number, or the highest below `before`; no rows if there is none."""
@@ -66,50 +75,40 @@ class SnapshotTable(_CommitFolder):
 
 
 class KeyedTable(_CommitFolder):
-    """A table with one row per key that takes upserts at the cost of the changed rows alone.
+    """A table with one row per key that takes upserts without being written again each time.
 
-    Of the rows written for a key, the greatest by the `precedence` columns counts, then the latest written.
-    Repeating an upsert therefore changes nothing. After `max_deltas` upserts the next one writes the whole
-    table again, which bounds the work of a read and makes all earlier subfolders safe to expire.
+    Of the rows written for a key, the greatest by the `precedence` columns counts, then the latest written, so
+    repeating an upsert changes nothing. Every `fan_in` writes are merged into one, every `fan_in` of those into
+    one, and so on: both the parts of a read and the times that a row is copied grow only logarithmically.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        ddl: str,
-        key: str,
-        precedence: Sequence[str] = (),
-        max_deltas: int = 32,
+        self, spark: SparkSession, folder: str, ddl: str, key: str, precedence: Sequence[str] = (), fan_in: int = 10
     ) -> None:
         super().__init__(spark, folder, ddl)
         self.key = key
         self.precedence = precedence
-        self.max_deltas = max_deltas
+        self.fan_in = fan_in
 
     def upsert(self, rows: DataFrame) -> None:
         """Add or replace rows, all or nothing. `rows` must hold each key at most once."""
-        live = self._live_commits()
-        if not live:
-            self._write(rows, 0, "full")
-        elif len(live) <= self.max_deltas:
-            self._write(rows, live[-1].number + 1, "delta")
-        else:
-            self._write(self._merge([*map(self._read, live), rows]), live[-1].number + 1, "full")
+        live = self.live_commits()
+        n_writes = live[-1].number + 2 if live else 1
+        n_merged = 1
+        while n_writes % (n_merged * self.fan_in) == 0:
+            n_merged *= self.fan_in
+        absorbed = [self._read(commit) for commit in live if commit.number >= n_writes - n_merged]
+        self._write(self._merge([*absorbed, rows]), number=n_writes - 1, first=n_writes - n_merged)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._merge([self._read(commit) for commit in self._live_commits() or [None]])
-
-    def _live_commits(self) -> list[Commit]:
-        commits = self.commits()
-        return commits[max((i for i, commit in enumerate(commits) if commit.is_full), default=0) :]
+        return self._merge([self._read(commit) for commit in self.live_commits() or [None]])
 
     def _merge(self, parts: Sequence[DataFrame]) -> DataFrame:
         if len(parts) == 1:
             return parts[0]
         columns = parts[0].columns
-        rows = reduce(DataFrame.unionByName, (p.withColumn("_part", F.lit(i)) for i, p in enumerate(parts)))
+        rows = reduce(DataFrame.unionByName, (part.withColumn("_part", F.lit(i)) for i, part in enumerate(parts)))
         values = F.struct(*(name for name in columns if name != self.key))
         winner = F.max_by(values, F.struct(*self.precedence, "_part"))
         return rows.groupBy(self.key).agg(winner.alias("_row")).select(self.key, "_row.*").select(*columns)

@@ -75,6 +75,27 @@ def read_tree_json(spark: SparkSession, path: str) -> Tree:
     return Tree.from_json(documents[0].value)
 
 
+def tree_documents(nodes: DataFrame, key: str, max_depth: int) -> DataFrame:
+    """Turn a node table of any number of trees, none deeper than `max_depth`, into `(key, tree_json)` rows.
+
+    Each node writes its own piece of the document, and the pieces are joined in the order of a depth-first walk.
+    """
+    if 2 ** (max_depth + 1) > MAX_LOADED_NODES:
+        raise TooLargeError(f"trees {max_depth} splits deep may be too large for one document each")
+    # In binary, a node's number spells its path. A leaf closes one split for each right turn that ends its path.
+    path = F.bin("node_no")
+    right_turns = F.length(path) - F.length(F.rtrim(path, F.lit("1")))
+    closing = F.repeat(F.lit("}"), F.least(right_turns, F.length(path) - 1))
+    role = F.when(path == "1", "").when(path.endswith("0"), '"left_child":').otherwise(',"right_child":')
+    body = (
+        F.when(F.length(path) > max_depth + 1, F.raise_error(f"a tree is more than {max_depth} splits deep"))
+        .when(F.col("is_leaf"), F.format_string('{"value":%s}%s', "leaf_value", closing))
+        .otherwise(F.format_string('{"feature_index":%s,"feature_threshold":%s,', "feature_index", "threshold"))
+    )
+    pieces = F.sort_array(F.collect_list(F.struct(path, F.concat(role, body).alias("text"))))
+    return nodes.groupBy(key).agg(F.array_join(pieces["text"], "").alias("tree_json"))
+
+
 class ImportedTrees(NamedTuple):
     nodes: DataFrame
     quarantine: DataFrame

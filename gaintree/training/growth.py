@@ -135,34 +135,26 @@ def small_node_rows(search: SplitSearch, growing: GrowingTree) -> int:
     return task_row_limit(growing.tree.nodes[ROOT].n_rows, search.width, cores)
 
 
-def grow_single(search: SplitSearch, points: DataFrame, spec: TreeSpec, tolerance: float = 0.0) -> Tree:
-    """Grow one tree of any depth on a search that was opened on `points`."""
-    growing = GrowingTree(search, spec)
-    while grow_level(search, [growing], tolerance, small_node_rows(search, growing)):
-        pass
-    if not growing.unsearched:
-        return growing.tree
-    rows = collect_at_most(growing.small_subtrees(points), MAX_LOADED_NODES, "nodes in one tree")
-    return Tree({**growing.tree.nodes, **{row.node_no: Node(*row[1:]) for row in rows}})
-
-
-def require_weight(search: SplitSearch) -> None:
-    """Raise unless there is something to learn from."""
-    if not search.samples:
-        raise InvalidDataError("no usable rows to train on")
-    if not any(tally.weight > 0 for tally in search.samples.values()):
-        raise InvalidDataError("no weight to train on: every usable row has weight 0")
-
-
-def grow_tree(points: DataFrame, max_depth: int, excluded: Sequence[int] = (), tolerance: float = 0.0) -> Tree:
+def grow_tree(
+    points: DataFrame, max_depth: int, excluded: Sequence[int] = (), tolerance: float = 0.0, strict: bool = True
+) -> Tree:
     """Grow a tree with at most `max_depth` splits on a path that never tests the `excluded` features.
 
     With a `tolerance`, each split may gain that many bits less than its node's best, which is faster.
-    Raises `InvalidDataError` for unusable points, no points, no weight or an unknown excluded feature.
+    Unusable points and unknown excluded features raise `InvalidDataError`. So does a lack of points or of weight,
+    unless `strict` is off: then the tree is a lone leaf.
     """
     with open_search(points) as search:
-        require_weight(search)
-        return grow_single(search, points, TreeSpec(max_depth, excluded), tolerance)
+        growing = GrowingTree(search, TreeSpec(max_depth, excluded))
+        root = growing.tree.nodes[ROOT]
+        if strict and not root.weight:
+            raise InvalidDataError(f"there is no {'weight' if root.n_rows else 'usable row'} to train on")
+        while grow_level(search, [growing], tolerance, small_node_rows(search, growing)):
+            pass
+    if not growing.unsearched:
+        return growing.tree
+    rows = collect_at_most(growing.small_subtrees(points), MAX_LOADED_NODES, "nodes in one tree")
+    return Tree({**growing.tree.nodes, **{row.node_no: Node(*row[1:]) for row in rows}})
 
 
 def fit_tree(points: DataFrame) -> Tree:

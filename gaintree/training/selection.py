@@ -14,15 +14,18 @@ from pyspark.sql import functions as F
 
 from gaintree.functions.arrays import literal
 from gaintree.functions.dates import month_start, utc_midnight, utc_month_no
-from gaintree.functions.routing import predictions
+from gaintree.functions.routing import prediction, predictions
 from gaintree.model import ROOT, Tree, depth_of, majority
 from gaintree.operators.inspection import recount
 from gaintree.operators.metrics import classification_report
+from gaintree.operators.node_tables import predict_by_join
 from gaintree.operators.samples import all_but_key, before_key
 from gaintree.operators.scoring import predict
 from gaintree.operators.search import MAX_SAMPLES, open_search
+from gaintree.sources.folders import materialize
 from gaintree.sources.frames import collect_at_most, local_frame
-from gaintree.training.growth import DEFAULT_DEPTH, TreeSpec, grow_forest, grow_single, grow_tree
+from gaintree.training.growth import DEFAULT_DEPTH, TreeSpec, grow_forest, grow_tree
+from gaintree.training.segments import segment_trees
 
 
 class Holdout(NamedTuple):
@@ -43,12 +46,27 @@ def train_score_report(points: DataFrame, max_depth: int = DEFAULT_DEPTH) -> Dat
 
 def holdout_report(holdout: Holdout, max_depth: int = DEFAULT_DEPTH) -> DataFrame:
     """The quality of one tree on each `data_set`: 'train', which it learned from, and 'test'."""
-    with open_search(holdout.train) as search:
-        tree = grow_single(search, holdout.train, TreeSpec(max_depth))
+    tree = grow_tree(holdout.train, max_depth, strict=False)
     train, test = (rows.withColumn("data_set", F.lit(name)) for name, rows in holdout._asdict().items())
     return classification_report(predict(train.unionByName(test), tree), by=["data_set"])
 
 
+def segment_holdout_report(holdout: Holdout, key: str, width: int, max_depth: int = DEFAULT_DEPTH) -> DataFrame:
+    """Which segments deserve a tree of their own: each one's `n_test` points, and how many are predicted right.
+
+    `n_correct_shared` is by one tree for all segments, and `n_correct_own` by the segment's own tree, which is
+    null for a segment without training points.
+    """
+    shared = prediction(grow_tree(holdout.train, max_depth, strict=False)).alias("shared")
+    own_trees = materialize(segment_trees(holdout.train, key, width, max_depth), "segment-trees")
+    scored = predict_by_join(holdout.test.select(key, "features", "target", shared), own_trees, key)
+    return scored.groupBy(key).agg(
+        F.count("*").alias("n_test"),
+        F.count_if(F.col("shared") == F.col("target")).alias("n_correct_shared"),
+        F.sum((F.col("prediction") == F.col("target")).cast("int")).alias("n_correct_own"),
+    )
+
+
 def _lookup(keys: Sequence[int], values: Column, key: str) -> Column:
     return values[F.array_position(literal(list(keys), "array<int>"), F.col(key)) - 1]
 
@@ -88,8 +106,7 @@ def depth_sweep(holdout: Holdout, max_depth: int) -> DataFrame:
     `is_best` marks the lowest depth of the highest test accuracy. A greedy tree cut off at a depth is the tree
     grown to that depth, so only the deepest is grown.
     """
-    with open_search(holdout.train) as search:
-        trained = grow_single(search, holdout.train, TreeSpec(max_depth))
+    trained = grow_tree(holdout.train, max_depth, strict=False)
     tested = recount(holdout.test, trained)
 
     def accuracy(counted: Tree, leaves: Sequence[int]) -> float | None:

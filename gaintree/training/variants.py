@@ -14,7 +14,7 @@ from gaintree.operators.candidates import class_weight_sums
 from gaintree.operators.samples import key_against_rest
 from gaintree.operators.search import open_search
 from gaintree.sources.frames import collect_at_most
-from gaintree.training.growth import DEFAULT_DEPTH, TreeSpec, grow_forest, grow_single
+from gaintree.training.growth import DEFAULT_DEPTH, TreeSpec, grow_forest, grow_tree
 
 MAX_SETTINGS = 100_000
 
@@ -55,9 +55,7 @@ def class_balanced_tree(points: DataFrame, max_depth: int = DEFAULT_DEPTH) -> Tr
     """Grow a tree after scaling each class's weights to a total of 1, so both have equal say in the splits."""
     w0, w1 = points.agg(*class_weight_sums()).first()
     class_total = F.when(F.col("target") == 1, w1 or 1.0).otherwise(w0 or 1.0)
-    balanced = points.withColumn("weight", F.col("weight") / class_total)
-    with open_search(balanced) as search:
-        return grow_single(search, balanced, TreeSpec(max_depth))
+    return grow_tree(points.withColumn("weight", F.col("weight") / class_total), max_depth, strict=False)
 
 
 def one_vs_rest_trees(points: DataFrame, max_depth: int = DEFAULT_DEPTH) -> dict[int, Tree]:

@@ -31,7 +31,7 @@ def data_dir():
 @pytest.fixture
 def large_data_paths(monkeypatch):
     """Send even a few rows down the paths meant for large data: screening, and running totals in buckets."""
-    monkeypatch.setattr(search, "UNSCREENED_ROWS", 0)
+    monkeypatch.setattr(search, "UNSCREENED_VALUES", 0)
     monkeypatch.setattr(profile, "BUCKET_ROWS", 20)
 
 

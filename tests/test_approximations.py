@@ -18,7 +18,7 @@ MANY_POINTS = brute_force.random_points(20_000, seed=17)
 
 @pytest.fixture
 def screening(monkeypatch):
-    monkeypatch.setattr(search, "UNSCREENED_ROWS", 0)
+    monkeypatch.setattr(search, "UNSCREENED_VALUES", 0)
 
 
 @pytest.mark.parametrize("tolerance", [0.002, 0.2])

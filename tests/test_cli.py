@@ -30,7 +30,7 @@ def test_report_prints_the_quality_on_the_training_lines(text_folder, capsys):
 
 
 @pytest.mark.parametrize(
-    ("options", "message"), [(["--strict"], "bad_target line"), (["--width", "9"], "no usable rows")]
+    ("options", "message"), [(["--strict"], "bad_target line"), (["--width", "9"], "no usable row")]
 )
 def test_report_fails_with_a_message(text_folder, capsys, options, message):
     assert main(["report", text_folder, *options]) == 1

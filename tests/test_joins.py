@@ -3,9 +3,12 @@ from datetime import timedelta
 
 import pytest
 
+from gaintree import Tree
 from gaintree.operators import joins
+from gaintree.operators.node_tables import predict_by_join
 from gaintree.operators.scoring import classify_by_segment_tree
 from gaintree.sources.frames import local_frame
+from gaintree.sources.trees import forest_table
 from tests import brute_force
 from tests.helpers import assert_rows, table, utc
 
@@ -15,11 +18,24 @@ def slice_size(request, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_SLICE", request.param)
 
 
-@pytest.mark.parametrize("n_lookup_rows", [2, 10**9], ids=["broadcast", "salted"])
-def test_lookup_join_keeps_every_row_once(spark, n_lookup_rows):
+@pytest.mark.parametrize("lookup_size", [2, 10**9], ids=["broadcast", "salted"])
+def test_lookup_join_keeps_every_row_once(spark, slice_size, lookup_size):
     rows = local_frame(spark, [(1,)] * 50 + [(None,), (2,)], "key int")
     lookup = local_frame(spark, [(1, "one"), (None, "none")], "key int, name string")
-    assert_rows(joins.lookup_join(rows, lookup, "key", n_lookup_rows), [(1, "one")] * 50 + [(None, "none"), (2, None)])
+    assert_rows(joins.lookup_join(rows, lookup, "key", lookup_size), [(1, "one")] * 50 + [(None, "none"), (2, None)])
+
+
+@pytest.mark.parametrize("broadcast_limit", [1000, 3], ids=["broadcast", "salted below the roots"])
+def test_rows_are_scored_by_their_own_trees_in_a_node_table(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_limit)
+    monkeypatch.setattr(joins, "ROWS_PER_SLICE", 7)
+    forest = {1: brute_force.random_tree(3, seed=1), 2: Tree.leaf(-1), None: brute_force.random_tree(2, seed=2)}
+    lists = [None, *(features for features, _, _ in brute_force.random_points(30, seed=23))]
+    rows = [(key, features) for key in (1, 1, 2, 3, None) for features in lists]
+    nodes = forest_table(spark, forest, "key int")
+    scored = predict_by_join(local_frame(spark, rows, "key int, features array<double>"), nodes, "key")
+    expected = [(k, f, *(brute_force.route(forest[k].to_dict(), f) if k in forest else (None, None))) for k, f in rows]
+    assert_rows(scored.drop("missing_input"), expected)
 
 
 def test_as_of_join(spark, slice_size):

@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PySparkException
 
 from gaintree import (
     GainTreeError,
@@ -22,7 +23,7 @@ from gaintree.sources.commits import KeyedTable, SnapshotTable
 from gaintree.sources.folders import work_folder
 from gaintree.sources.frames import local_frame
 from tests import brute_force
-from tests.helpers import assert_rows, table, utc
+from tests.helpers import assert_rows, rows_of, table, utc
 
 TREE = brute_force.random_tree(5, seed=3)
 DDL = "id bigint, version int, name string"
@@ -55,6 +56,23 @@ def test_importing_documents_quarantines_the_broken_ones(spark, tmp_path):
     assert_rows(imported.quarantine.drop("error"), [(1, texts[1]), (2, None)])
 
 
+def test_many_trees_survive_their_export_as_documents(spark):
+    forest = {seed: brute_force.random_tree(seed % 6, seed) for seed in range(12)} | {None: Tree.split(0, 1e-300, 0, 1)}
+    nodes = trees.forest_table(spark, forest, "segment int")
+    assert {key: Tree.from_json(text) for key, text in trees.tree_documents(nodes, "segment", 5).collect()} == forest
+    with pytest.raises(PySparkException, match="more than 4 splits deep"):
+        trees.tree_documents(nodes, "segment", 4).collect()
+
+
+def test_a_tree_too_large_to_load_classifies_alike(spark, tmp_path, monkeypatch):
+    nodes = save_tree(spark, brute_force.random_tree(9, seed=4), "large", f"{tmp_path}/nodes")
+    lists = [None, [], [float("nan")] * 7, *([*features, 1.0] for features, _, _ in brute_force.random_points(60, 4))]
+    requests = table(spark, "score_requests", [(i, 1, utc(2025, 7, 1), f) for i, f in enumerate(lists)] * 2)
+    expected = rows_of(store_predictions(requests, nodes, "large", f"{tmp_path}/loaded"))
+    monkeypatch.setattr(trees, "MAX_LOADED_NODES", 10)
+    assert_rows(store_predictions(requests, nodes, "large", f"{tmp_path}/joined"), expected)
+
+
 def interrupt_last_write(output):
     """Leave the folder as a job does that is killed while it moves its files into place."""
     Path(output.commits()[-1].path.removeprefix("file:"), "_SUCCESS").unlink()
@@ -71,11 +89,11 @@ def test_readers_see_the_last_finished_snapshot(spark, tmp_path):
 
 
 def test_upserts_respect_precedence_through_compaction(spark, tmp_path):
-    keyed = KeyedTable(spark, str(tmp_path), DDL, "id", precedence=["version"], max_deltas=2)
+    keyed = KeyedTable(spark, str(tmp_path), DDL, "id", precedence=["version"], fan_in=2)
     keyed.upsert(local_frame(spark, [(1, 5, "kept"), (2, 1, "old")], DDL))
     for row in [(1, 4, "late"), (2, 1, "rewritten"), (3, None, "new"), (1, 3, "later")]:
         keyed.upsert(local_frame(spark, [row], DDL))
-    assert [commit.is_full for commit in keyed.commits()] == [True, False, False, True, False]
+    assert [(commit.first, commit.number) for commit in keyed.live_commits()] == [(0, 3), (4, 4)]
     assert_rows(keyed.read(), [(1, 5, "kept"), (2, 1, "rewritten"), (3, None, "new")])
 
 

@@ -68,7 +68,7 @@ def test_unusable_points_are_refused(spark, odd_point):
 
 @pytest.mark.parametrize(
     ("points", "excluded", "message"),
-    [([], [], "no usable rows"), ([([0], 0, 0), ([1], 1, 0)], [], "no weight"), (POINTS, [-1, 6], r"\[-1, 6\]")],
+    [([], [], "no usable row"), ([([0], 0, 0), ([1], 1, 0)], [], "no weight"), (POINTS, [-1, 6], r"\[-1, 6\]")],
 )
 def test_training_fails_clearly(spark, points, excluded, message):
     with pytest.raises(InvalidDataError, match=message):
