@@ -33,6 +33,7 @@ _ARRAY_TYPES = {"values": np.float64, "target": np.int8, "weight": np.float64, "
 _BLOCK_SCHEMA = pa.schema(
     {
         "width": pa.int32(),
+        "n_points": pa.int32(),
         "census": pa.list_(pa.struct({"sample": pa.int64(), **_TALLY_FIELDS})),
         "specimens": pa.list_(pa.list_(pa.float64())),
         **dict.fromkeys(_ARRAY_TYPES, pa.binary()),
@@ -46,7 +47,7 @@ _CELL_SCHEMA = pa.schema(
 class Forks(NamedTuple):
     """One level of routing. Slot s makes the tests `first[s]` to `first[s + 1] - 1`.
 
-    A test `leads_to` a left and a right slot of the next level, or to -1 where the search ends.
+    Test t `leads_to` the next level's slots at 2t (left) and 2t + 1 (right), or to -1 where the search ends.
     """
 
     first: np.ndarray
@@ -112,11 +113,11 @@ def partial_cells(
         for block in (_unpack(batch, index) for batch in batches for index in range(len(batch))):
             regions, members = _route(block, *sampling(block), routes)
             for index in probed_features:
-                probe, wanted = probes[index].take(regions), members
+                probe, wanted = probes[index][regions], members
                 # Carrying a few members along for nothing is cheaper than picking out the others.
                 if 2 * np.count_nonzero(probe >= 0) < len(probe):
                     positions = np.flatnonzero(probe >= 0)
-                    probe, wanted = probe.take(positions), members.take(positions)
+                    probe, wanted = probe[positions], members.at(positions)
                 yield _Reading(index, block.values[index], probe, wanted)
 
     def tally_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,6 +144,7 @@ def _pack(batch: pa.RecordBatch, sampling: Sampling) -> dict:
     totals.add(cells, members)
     return {
         "width": widths[0],
+        "n_points": len(batch),
         "census": list(zip(samples, *totals.columns())),
         "specimens": values[::SPECIMEN_STRIDE].tolist(),
         **{name: array.tobytes() for name, array in block._asdict().items()},
@@ -159,19 +161,19 @@ def _route(block: Block, sample: np.ndarray, members: Members, routes: Routes) -
     """The members that are in a region, and their regions. A member of several regions is repeated."""
     positions = np.searchsorted(routes.samples, sample)
     kept = np.flatnonzero(routes.samples.take(positions, mode="clip") == sample)
-    slots = routes.first_slots.take(positions.take(kept))
+    slots = routes.first_slots[positions[kept]]
     for forks in routes.levels:
         tests = slots
         if len(forks.cut) >= len(forks.first):
-            counts = np.diff(forks.first).take(slots)
+            counts = np.diff(forks.first)[slots]
             kept = kept.repeat(counts)
-            tests = (forks.first.take(slots + 1) - counts.cumsum()).repeat(counts) + np.arange(len(kept))
-        tested = block.values.take(forks.tested.take(tests) * len(block.key) + members.point.take(kept))
-        slots = forks.leads_to.take(2 * tests + (tested > forks.cut.take(tests)))
+            tests = (forks.first[slots + 1] - counts.cumsum()).repeat(counts) + np.arange(len(kept))
+        tested = block.values.ravel()[forks.tested[tests] * len(block.key) + members.point[kept]]
+        slots = forks.leads_to[2 * tests + (tested > forks.cut[tests])]
         if slots.min(initial=0) < 0:
             going_on = np.flatnonzero(slots >= 0)
-            kept, slots = kept.take(going_on), slots.take(going_on)
-    return slots, members.take(kept)
+            kept, slots = kept[going_on], slots[going_on]
+    return slots, members.at(kept)
 
 
 class _Totals:
@@ -222,7 +224,7 @@ def _tally_bins(readings: Iterable[_Reading], n_probes: int, bins: Bins) -> Iter
             offset = column - bins.center[index]
             reach = np.copysign(1 - 1 / (1 + np.abs(offset) / bins.spread[index]), offset)
         binned = ((1 + reach) * (histograms.n_bins / 2 - 0.25)).astype(np.intp)
-        histograms.add(probe, binned.take(members.point), column.take(members.point), members)
+        histograms.add(probe, binned[members.point], column[members.point], members)
     yield histograms.cells()
 
 
@@ -230,10 +232,10 @@ def _tally_ranges(readings: Iterable[_Reading], n_probes: int, ranges: Ranges) -
     outside = _Histograms(n_probes, 2)
     inside, n_inside = [], 0
     for _, column, probe, members in readings:
-        values = column.take(members.point)
-        above = values > ranges.high.take(probe)
-        within = np.flatnonzero(~above & (values >= ranges.low.take(probe)) & (probe >= 0))
-        inside.append((probe.take(within), values.take(within), *members.take(within)))
+        values = column[members.point]
+        above = values > ranges.high[probe]
+        within = np.flatnonzero(~above & (values >= ranges.low[probe]) & (probe >= 0))
+        inside.append((probe[within], values[within], *members.at(within)))
         probe[within] = -1
         outside.add(probe, above, values, members)
         n_inside += len(within)

@@ -58,7 +58,7 @@ def _left_join(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame
 def as_of_join(rows: DataFrame, versions: DataFrame, key: str, order: str, value: str) -> DataFrame:
     """Give each row the `value` of the last version of its key that precedes it in `order`, or null.
 
-    `order` must be unique among a key's rows and versions together. Both inputs are read more than once.
+    A version must not tie in `order` with a row or another version. Both inputs are read more than once.
 
     Rows and versions are merged into one timeline per key, on which a window carries each value forward. The
     timelines, laid end to end, are cut into even slices, and every slice starts with a copy of the version then

@@ -39,8 +39,8 @@ class Members(NamedTuple):
     copies: np.ndarray
     weight: np.ndarray
 
-    def take(self, positions: np.ndarray) -> Members:
-        return Members(*(field.take(positions) for field in self))
+    def at(self, positions: np.ndarray) -> Members:
+        return Members(*(field[positions] for field in self))
 
 
 # Gives a block's members and the sample of each. A point appears once for every sample that it is in.
@@ -48,7 +48,7 @@ Sampling = Callable[[Block], tuple[np.ndarray, Members]]
 
 
 def _as_they_are(block: Block, point: np.ndarray) -> Members:
-    return Members(point, block.target.take(point), np.ones(len(point), np.int64), block.weight.take(point))
+    return Members(point, block.target[point], np.ones(len(point), np.int64), block.weight[point])
 
 
 def by_key(block: Block) -> tuple[np.ndarray, Members]:
@@ -69,7 +69,7 @@ def before_key(keys: Sequence[int]) -> Sampling:
 def _by_comparison(compare: np.ufunc, keys: np.ndarray) -> Sampling:
     def sampling(block: Block) -> tuple[np.ndarray, Members]:
         position, point = np.nonzero(compare(block.key, keys[:, None]))
-        return keys.take(position), _as_they_are(block, point)
+        return keys[position], _as_they_are(block, point)
 
     return sampling
 
@@ -80,7 +80,7 @@ def key_against_rest(keys: Sequence[int]) -> Sampling:
     def sampling(block: Block) -> tuple[np.ndarray, Members]:
         sample = np.repeat(np.array(keys, np.int64), len(block.key))
         members = _as_they_are(block, np.tile(np.arange(len(block.key)), len(keys)))
-        return sample, members._replace(target=block.key.take(members.point) == sample)
+        return sample, members._replace(target=block.key[members.point] == sample)
 
     return sampling
 
@@ -101,6 +101,6 @@ def bootstrap(n_samples: int) -> Sampling:
             draws = (draws ^ (draws >> np.uint64(shift))) * np.uint64(multiplier)
         sample, point = np.nonzero(draws > limits[0])
         copies = np.searchsorted(limits, draws[sample, point])
-        return sample, Members(point, block.target.take(point), copies, block.weight.take(point) * copies)
+        return sample, Members(point, block.target[point], copies, block.weight[point] * copies)
 
     return sampling

@@ -95,8 +95,9 @@ def classify_by_segment_tree(requests: DataFrame, documents: DataFrame) -> DataF
     """
 
     def moment(time: str, is_request: bool, identifier: str) -> Column:
-        parts = F.col(time).alias("time"), F.lit(is_request).alias("is_request"), F.col(identifier).alias("id")
-        return F.struct(*parts).alias("moment")
+        """The place on a segment's timeline. The last part lets even the copies of one request be cut apart."""
+        parts = F.struct(time, F.lit(is_request), identifier, F.spark_partition_id())
+        return parts.cast("struct<time:timestamp,is_request:boolean,id:bigint,part:int>").alias("moment")
 
     parsed = spread(documents.where(F.col("segment_id").isNotNull())).select(
         "segment_id",
@@ -104,13 +105,10 @@ def classify_by_segment_tree(requests: DataFrame, documents: DataFrame) -> DataF
         F.struct("tree_id", flat_tree("tree_json")["nodes"].alias("nodes")).alias("tree"),
     )
     versions = materialize(parsed, "tree-versions").where(F.col("tree.nodes").isNotNull())
-    distinct = requests.dropDuplicates(["request_id", "segment_id", "requested_at"])
-    timed = distinct.select("segment_id", moment("requested_at", True, "request_id"), "features")
-    return as_of_join(timed, versions, "segment_id", "moment", "tree").select(
-        F.col("moment.id").alias("request_id"),
-        "tree.tree_id",
-        own_tree_prediction(F.col("tree.nodes")).alias("prediction"),
-    )
+    timed = requests.select("segment_id", moment("requested_at", True, "request_id"), "features")
+    predicted = own_tree_prediction(F.col("tree.nodes")).alias("prediction")
+    matched = as_of_join(timed, versions, "segment_id", "moment", "tree")
+    return matched.select(F.col("moment.id").alias("request_id"), "tree.tree_id", predicted).distinct()
 
 
 def tree_reports(points: DataFrame, trees: Mapping[str, Tree]) -> DataFrame:

@@ -1,7 +1,7 @@
 """The exact search for best splits, for many nodes of many trees in the same scan.
 
 Every observed value is a candidate threshold, but sorting all values of all features for every level of a
-tree would shuffle the data set over and over. A search over many rows therefore takes two passes:
+tree would shuffle the data set over and over. A search over many values therefore takes two passes:
 
 1. **Screen.** Rows are tallied into coarse bins, which combine before the shuffle. The bins' edges are real
    candidates with exact gains, and each bin has a ceiling on what any threshold inside it can gain.
@@ -41,7 +41,7 @@ UNSCREENED_VALUES = 2_000_000
 MAX_PROBES_PER_PASS = 16_000
 MAX_BINS_PER_PASS = 4_200_000
 
-MAX_SAMPLES = 200_000
+MAX_SAMPLES = 1_000_000
 
 _MIN_BIN_BITS = 4
 _MAX_BIN_BITS = 13
@@ -87,9 +87,7 @@ class _Doubt(NamedTuple):
 
 
 @contextmanager
-def open_search(
-    points: DataFrame, key: Column | None = None, sampling: Sampling = by_key
-) -> Iterator[SplitSearch]:
+def open_search(points: DataFrame, key: Column | None = None, sampling: Sampling = by_key) -> Iterator[SplitSearch]:
     """Cache points for searching, validate them and tally each sample. The cache is released on exit.
 
     By default the points form the single sample 0. An integer `key` and a `sampling` make several of them.
@@ -100,21 +98,17 @@ def open_search(
 
 
 class SplitSearch:
-    """Finds best splits in the points given to `open_search`."""
+    """Finds best splits in the points given to `open_search`, and remembers what it has found.
+
+    `width` is the points' number of features, and `samples` has the tally of each sample with rows.
+    """
 
     def __init__(self, packed: DataFrame, sampling: Sampling) -> None:
         self.spark = packed.sparkSession
+        self.width, self._n_points, self.samples = _take_census(packed)
         self._sampling = sampling
-        census = packed.selectExpr("width", "inline_outer(census)").groupBy("width", "sample").agg(*tally_sums())
-        found = collect_at_most(census, MAX_SAMPLES, "training sets in one search")
-        widths = {row.width for row in found}
-        if None in widths or len(widths) > 1:
-            raise InvalidDataError(
-                "some points are unusable: all need the same number of finite features, the target 0 or 1,"
-                " and a finite weight that is not negative"
-            )
-        self.width: int = max(widths, default=0)
-        self.samples = dict(sorted((row.sample, Tally(*row[2:])) for row in found if row.sample is not None))
+        self._best: dict[_Probe, Split] = {}
+        self._doubts: dict[_Probe, _Doubt] = {}
 
         # Every task emits whole histograms, so there are no more tasks than it takes to keep the cores busy.
         enough = max(_MIN_TASKS, _TASKS_PER_CORE * self.spark.sparkContext.defaultParallelism)
@@ -127,20 +121,20 @@ class SplitSearch:
             raise InvalidDataError(f"there are no features {unknown}: points have {self.width} features")
         return [index for index in range(self.width) if index not in excluded]
 
-    def best_splits(
-        self, contests: Sequence[Contest], tolerance: float = 0.0, sampling: Sampling | None = None
-    ) -> list[Split | None]:
+    def reweigh(self, sampling: Sampling) -> None:
+        """From now on use a sampling that selects the same rows with other weights. `samples` stays as it is."""
+        self._sampling, self._best, self._doubts = sampling, {}, {}
+
+    def best_splits(self, contests: Sequence[Contest], tolerance: float = 0.0) -> list[Split | None]:
         """The winner of each contest; None if it has no rows or no features.
 
         A winner divides its rows unless all of the features are constant there. With a `tolerance`, its gain
-        may be that many bits below the best, which mostly saves the second pass. A `sampling` replaces the
-        search's own for this call; it must select the same rows, and may weigh them differently.
+        may be that many bits below the best, which mostly saves the second pass.
         """
-        sampling = sampling or self._sampling
         widest = max((len(contest.features) for contest in contests), default=0)
         size = max(MAX_PROBES_PER_PASS // max(widest, 1), 1)
         batches = (contests[start : start + size] for start in range(0, len(contests), size))
-        return [split for batch in batches for split in self._decide(batch, tolerance, sampling)]
+        return [split for batch in batches for split in self._decide(batch, tolerance)]
 
     def scales(self) -> list[tuple[float, float]]:
         """Each feature's center and spread, by which its bins are laid out."""
@@ -152,45 +146,40 @@ class SplitSearch:
         `threshold` is a bin's greatest value. Histograms with the same bits and scales can be added up.
         """
         probes = [_Probe(region, index) for region in regions for index in range(self.width)]
-        bins = blocks.Bins(bits, *np.array(scales).T)
-        return self._cells(probes, bins, self._sampling, self._n_partitions << bits).withColumns(
+        return self._binned_cells(probes, bits, scales).withColumns(
             {"region": F.expr(f"probe DIV {self.width}"), "feature_index": F.col("probe") % self.width}
         )
 
     @cached_property
     def _profile(self) -> profile.FeatureProfile:
         specimens = self._blocks.selectExpr("explode(specimens) AS features")
-        n_rows = max(tally.rows for tally in self.samples.values())
-        return profile.FeatureProfile.of(specimens, n_rows, stride=blocks.SPECIMEN_STRIDE)
+        return profile.FeatureProfile.of(specimens, self._n_points, stride=blocks.SPECIMEN_STRIDE)
 
-    def _decide(
-        self, contests: Sequence[Contest], tolerance: float, sampling: Sampling
-    ) -> list[Split | None]:
+    def _decide(self, contests: Sequence[Contest], tolerance: float) -> list[Split | None]:
         entrants = [[_Probe(c.region, index) for index in c.features if c.n_rows] for c in contests]
-        doubts = {probe: _Doubt(c.n_rows) for c, probes in zip(contests, entrants) for probe in probes}
-        found: dict[_Probe, Split] = {}
-
-        sizes = [doubt.n_rows for doubt in doubts.values()]
-        if sum(sizes) > UNSCREENED_VALUES or max(sizes, default=0) > profile.BUCKET_ROWS:
-            found, narrowed = self._screen(doubts, sampling)
-            doubts = {}
-            for probes in filter(None, entrants):
-                best = max(map(found.get, probes), key=Split.merit)
-                bar = best.gain + tolerance - _TIE_MARGIN if best.divides else -math.inf
-                doubts |= {p: narrowed[p] for p in probes if p in narrowed and narrowed[p].ceiling >= bar}
-
-        for probe, split in self._settle(doubts, sampling).items():
-            found[probe] = max(split, found.get(probe, split), key=Split.merit)
-        return [max(map(found.get, probes), key=Split.merit, default=None) for probes in entrants]
-
-    def _screen(
-        self, doubts: dict[_Probe, _Doubt], sampling: Sampling
-    ) -> tuple[dict[_Probe, Split], dict[_Probe, _Doubt]]:
-        """Each probe's best bin edge and, if there are any, the bins that might hold a better threshold."""
-        probes = list(doubts)
-        bits = _bin_bits([doubt.n_rows for doubt in doubts.values()])
-        bins = blocks.Bins(bits, *np.array(self.scales()).T)
-        cells = self._cells(probes, bins, sampling, self._n_partitions << bits)
+        new = {p: c.n_rows for c, probes in zip(contests, entrants) for p in probes if p not in self._best}
+
+        if sum(new.values()) > UNSCREENED_VALUES or max(new.values(), default=0) > profile.BUCKET_ROWS:
+            self._screen(new)
+        else:
+            self._doubts |= {probe: _Doubt(n_rows) for probe, n_rows in new.items()}
+
+        contenders = {}
+        for probes in entrants:
+            leader = self._leader(probes)
+            bar = leader.gain + tolerance - _TIE_MARGIN if leader and leader.divides else -math.inf
+            contenders |= {p: self._doubts[p] for p in probes if p in self._doubts and self._doubts[p].ceiling >= bar}
+        if contenders:
+            self._settle(contenders)
+        return [self._leader(probes) for probes in entrants]
+
+    def _leader(self, probes: Sequence[_Probe]) -> Split | None:
+        return max((self._best[probe] for probe in probes if probe in self._best), key=Split.merit, default=None)
+
+    def _screen(self, rows_by_probe: dict[_Probe, int]) -> None:
+        """Find each probe's best bin edge and, if there are any, the bins that might hold a better threshold."""
+        probes = list(rows_by_probe)
+        cells = self._binned_cells(probes, _bin_bits(list(rows_by_probe.values())), self.scales())
         edges = score_thresholds(cells, ["probe"], bucket=None).withColumns(
             {
                 "ceiling": F.when(F.expr("lowest < threshold"), gain_ceiling("w0", "w1")),
@@ -200,53 +189,67 @@ class SplitSearch:
         in_doubt = "FILTER (WHERE ceiling >= bar)"
         doubt = F.expr(
             f"struct(max(left_rows) {in_doubt} - min(left_rows - rows) {in_doubt} AS n_rows,"
-            f" min(lowest) {in_doubt}, max(threshold) {in_doubt}, max(ceiling) {in_doubt})"
-        )
-        results = edges.groupBy("probe").agg(best_of_scored(), doubt).collect()
-        return (
-            {probes[number]: Split.of(probes[number].feature_index, best) for number, best, _ in results},
-            {probes[number]: _Doubt(*left_open) for number, _, left_open in results if left_open.n_rows},
+            f" min(lowest) {in_doubt} AS low, max(threshold) {in_doubt} AS high, max(ceiling) {in_doubt} AS ceiling)"
         )
-
-    def _settle(self, doubts: dict[_Probe, _Doubt], sampling: Sampling) -> dict[_Probe, Split]:
-        """Each probe's best threshold among the values in doubt."""
-        if not doubts:
-            return {}
+        for number, best, left_open in edges.groupBy("probe").agg(best_of_scored(), doubt).collect():
+            probe = probes[number]
+            self._best[probe] = Split.of(probe.feature_index, best)
+            if left_open.n_rows:
+                self._doubts[probe] = _Doubt(*left_open)
+
+    def _settle(self, doubts: dict[_Probe, _Doubt]) -> None:
+        """Score every value in doubt, which makes these probes' best thresholds final."""
         probes = list(doubts)
         n_rows, low, high, _ = map(np.array, zip(*doubts.values()))
-        cells = self._cells(probes, blocks.Ranges(low, high), sampling, n_rows.max() + 2 * self._n_partitions)
+        cells = self._cells(probes, blocks.Ranges(low, high), n_rows.max() + 2 * self._n_partitions)
         bucket = None
         if n_rows.max() > profile.BUCKET_ROWS:
             cells = materialize(cells, "candidates")
             feature_index = literal([probe.feature_index for probe in probes], "array<int>")[F.col("probe")]
             bucket = self._profile.bucket(feature_index, F.col("threshold"))
-        winners = score_thresholds(cells, ["probe"], bucket).groupBy("probe").agg(best_of_scored()).collect()
-        return {probes[number]: Split.of(probes[number].feature_index, best) for number, best in winners}
-
-    def _cells(
-        self,
-        probes: Sequence[_Probe],
-        grid: blocks.Bins | blocks.Ranges,
-        sampling: Sampling,
-        max_partials: int,
-    ) -> DataFrame:
+        for number, best in score_thresholds(cells, ["probe"], bucket).groupBy("probe").agg(best_of_scored()).collect():
+            probe = probes[number]
+            split = Split.of(probe.feature_index, best)
+            self._best[probe] = max(split, self._best.get(probe, split), key=Split.merit)
+            del self._doubts[probe]
+
+    def _binned_cells(self, probes: Sequence[_Probe], bits: int, scales: Sequence[tuple[float, float]]) -> DataFrame:
+        return self._cells(probes, blocks.Bins(bits, *np.array(scales).T), self._n_partitions << bits)
+
+    def _cells(self, probes: Sequence[_Probe], grid: blocks.Bins | blocks.Ranges, max_partials: int) -> DataFrame:
         """Tally the probes, none of which has more than `max_partials` cells over all partitions.
 
         A cell holds the values from `lowest` to `threshold`.
         """
-        regions = {region: slot for slot, region in enumerate(dict.fromkeys(p.region for p in probes))}
+        regions = {region: slot for slot, region in enumerate(dict.fromkeys(probe.region for probe in probes))}
         numbers = np.full((self.width, len(regions)), -1)
         for number, probe in enumerate(probes):
             numbers[probe.feature_index, regions[probe.region]] = number
-        partials = blocks.partial_cells(self._blocks, sampling, _routes(regions, self.width), numbers, grid)
+        partials = blocks.partial_cells(self._blocks, self._sampling, _routes(regions), numbers, grid)
         if max_partials <= profile.BUCKET_ROWS:
             # One task can take a whole probe, so merging and the running totals share a single shuffle.
-            partials = partials.repartition(self.spark.sparkContext.defaultParallelism, "probe")
+            partials = partials.repartition(min(self.spark.sparkContext.defaultParallelism, 2 * len(probes)), "probe")
         return partials.groupBy("probe", "bin", F.expr("IF(bin < 0, threshold, 0D) AS exact_value")).agg(
             F.expr("min(lowest) AS lowest"), F.expr("max(threshold) AS threshold"), *tally_sums()
         )
 
 
+def _take_census(packed: DataFrame) -> tuple[int, int, dict[int, Tally]]:
+    """The number of features, the number of points and each sample's tally."""
+    # Samples may overlap, so each entry of a block gets an even share of its points to count.
+    entries = packed.selectExpr("width", "n_points / greatest(size(census), 1) AS share", "inline_outer(census)")
+    census = entries.groupBy("width", "sample").agg(F.sum("share").alias("share"), *tally_sums())
+    found = collect_at_most(census, MAX_SAMPLES, "training sets in one search")
+    widths = {row.width for row in found}
+    if None in widths or len(widths) > 1:
+        raise InvalidDataError(
+            "some points are unusable: all need the same number of finite features, the target 0 or 1,"
+            " and a finite weight that is not negative"
+        )
+    samples = sorted((row.sample, Tally(*row[3:])) for row in found if row.sample is not None)
+    return max(widths, default=0), round(sum(row.share for row in found)), dict(samples)
+
+
 def _bin_bits(rows_by_probe: Sequence[int]) -> int:
     """Ceilings become tight enough to rule out mere noise at about sqrt(rows) bins, if memory allows."""
     wanted = math.isqrt(sum(rows_by_probe) // len(rows_by_probe)).bit_length()
@@ -254,18 +257,18 @@ def _bin_bits(rows_by_probe: Sequence[int]) -> int:
     return max(min(wanted, affordable, _MAX_BIN_BITS), _MIN_BIN_BITS)
 
 
-def _routes(slots: dict[Region, int], width: int) -> blocks.Routes:
+def _routes(slots: dict[Region, int]) -> blocks.Routes:
     """Lay out the way to each region's slot. Regions that begin with the same turns share their tests."""
+    straight_on = Turn(0, math.inf, goes_right=False)
     levels = []
     for depth in reversed(range(max(len(region.path) for region in slots))):
         forks: dict[Region, dict[tuple[int, float], list[int]]] = {}
         for (sample, path), slot in slots.items():
-            tested, cut, right = path[depth] if depth < len(path) else Turn(None, None, goes_right=False)
-            test = (tested, cut) if tested in range(width) and cut is not None else (0, math.inf)
-            forks.setdefault(Region(sample, path[:depth]), {}).setdefault(test, [-1, -1])[right] = slot
-        tests = [(*test, sides) for at_slot in forks.values() for test, sides in at_slot.items()]
+            tested, cut, right = path[depth] if depth < len(path) else straight_on
+            forks.setdefault(Region(sample, path[:depth]), {}).setdefault((tested, cut), [-1, -1])[right] = slot
+        tested, cuts, sides = zip(*((*test, to) for tests in forks.values() for test, to in tests.items()))
         first = np.cumsum([0, *map(len, forks.values())])
-        levels.append(blocks.Forks(first, *map(np.array, zip(*tests))))
+        levels.append(blocks.Forks(first, np.array(tested), np.array(cuts), np.ravel(sides)))
         slots = {region: slot for slot, region in enumerate(forks)}
     samples, first_slots = zip(*sorted((region.sample, slot) for region, slot in slots.items()))
     return blocks.Routes(np.array(samples), np.array(first_slots), levels[::-1])

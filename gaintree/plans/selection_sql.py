@@ -1,4 +1,4 @@
-"""The results of `gaintree.plans.selection` in DuckDB's SQL, as far as SQL can state them."""
+"""The results of `gaintree.plans.selection` in DuckDB's SQL."""
 
 from gaintree.plans.inputs_sql import (
     CONFUSION,
@@ -73,3 +73,22 @@ FEATURE_ABLATION = f"""
         GROUP BY ALL)
     SELECT *, (SELECT n_correct FROM tested WHERE excluded_feature = -1) - n_correct AS n_lost
     FROM tested WHERE excluded_feature >= 0"""
+
+
+def _selection_step(no: int) -> str:
+    unchosen = f"(SELECT list(range) FROM range(12) WHERE range NOT IN (SELECT feature_index FROM chosen_{no - 1}))"
+    on_trial = f"SELECT *, unnest(unchosen) AS trial FROM (SELECT *, {unchosen} AS unchosen FROM"
+    others = "list_filter(unchosen, lambda i: i <> trial)"
+    return f"""
+        chosen_{no} AS MATERIALIZED (
+            FROM chosen_{no - 1} UNION ALL (
+                WITH {growth(f"({on_trial} {EARLIER_POINTS}))", tree="trial", excluded=others, levels=no)}
+                SELECT {no}, trial::INT, count(*) FILTER (prediction = target) AS n_correct
+                FROM {scored_by_grown(f"({on_trial} {LATER_POINTS}))", "trial")}
+                GROUP BY trial ORDER BY n_correct DESC, trial LIMIT 1))"""
+
+
+SELECTED_FEATURES = f"""
+    WITH chosen_0 AS (SELECT 0 AS round_no, 0 AS feature_index, 0::BIGINT AS n_correct WHERE false),
+    {", ".join(map(_selection_step, range(1, 5)))}
+    FROM chosen_4"""

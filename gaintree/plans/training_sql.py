@@ -8,11 +8,13 @@ from gaintree.plans.inputs_sql import (
     ROW_COUNTS,
     TRAINING_POINTS,
     TREE_COLUMNS,
+    candidates,
     growth,
     reported,
     scored,
     scored_by_grown,
     usable,
+    visits,
     with_rates,
 )
 from gaintree.plans.preparation_sql import LABELED_REQUESTS
@@ -88,3 +90,52 @@ REFITTED_LEAVES = f"""
     FROM tree_nodes
     LEFT JOIN (SELECT node_no, {ROW_COUNTS} FROM {scored(TRAINING_POINTS, "deep")} GROUP BY ALL) USING (node_no)
     WHERE tree_name = 'deep' AND is_leaf"""
+
+
+def _boosting_step(no: int) -> str:
+    return f"""
+        stump_{no} AS MATERIALIZED (
+            SELECT {no} AS round_no, feature_index, threshold, (left_w1 > left_w0)::INT AS left_value,
+                (right_w1 > right_w0)::INT AS right_value, error, ln((1 - error) / error) / 2 AS alpha
+            FROM (
+                SELECT *, (least(left_w0, left_w1) + least(right_w0, right_w1)) / node_weight AS error
+                FROM {candidates(f"weighted_{no - 1}")} WHERE right_n_rows > 0 AND node_weight > 0
+                ORDER BY {BY_GAIN} LIMIT 1)
+            WHERE error > 0 AND error < 0.5),
+        weighted_{no} AS MATERIALIZED (
+            SELECT features, target, weight * exp(if(
+                if(features[s.feature_index + 1] > s.threshold, s.right_value, s.left_value) = target,
+                -s.alpha, s.alpha)) AS weight
+            FROM (SELECT *, (SELECT s FROM stump_{no} s) AS s FROM weighted_{no - 1}) WHERE s IS NOT NULL)"""
+
+
+BOOSTED_STUMPS = f"""
+    WITH weighted_0 AS {TRAINING_POINTS}, {", ".join(map(_boosting_step, range(1, 11)))}
+    {" UNION ALL ".join(f"FROM stump_{no}" for no in range(1, 11))}"""
+
+PRUNED_TREE = f"""
+    WITH RECURSIVE counted AS MATERIALIZED (
+        SELECT node_no, length(bin(node_no)) - 1 AS depth, n.is_leaf, n.feature_index, n.threshold, leaf_value,
+            count(target) AS n_rows, count(*) FILTER (target = 1) AS n_positive,
+            n_rows - count(*) FILTER (target = leaf_value) AS as_stored,
+            least(n_positive, n_rows - n_positive) AS as_majority
+        FROM (FROM tree_nodes WHERE tree_name = 'deep') n
+        LEFT JOIN {visits("(FROM labeled_points WHERE target IN (0, 1))", "'deep'")} USING (node_no)
+        GROUP BY node_no, n.is_leaf, n.feature_index, n.threshold, leaf_value),
+    climb AS (
+        SELECT 62 AS level, node_no, depth, as_stored AS n_errors FROM counted WHERE is_leaf
+        UNION ALL
+        SELECT level - 1, c.node_no, c.depth,
+            if(c.is_leaf, c.as_stored, least(c.as_majority, sum(n_errors)))::BIGINT
+        FROM climb b JOIN counted c ON c.node_no = if(b.depth = level, b.node_no // 2, b.node_no)
+        GROUP BY level, c.node_no, c.depth, c.is_leaf, c.as_stored, c.as_majority),
+    decided AS (
+        SELECT *, NOT is_leaf AND n_errors = as_majority AS is_cut
+        FROM counted JOIN (SELECT node_no, n_errors FROM climb WHERE level = depth) USING (node_no)),
+    kept AS (
+        FROM decided WHERE node_no = 1
+        UNION ALL
+        SELECT child.* FROM kept JOIN decided child ON child.node_no // 2 = kept.node_no WHERE NOT kept.is_cut)
+    SELECT node_no, if(is_cut, NULL, feature_index) AS feature_index, if(is_cut, NULL, threshold) AS threshold,
+        if(is_cut, (2 * n_positive > n_rows)::INT, leaf_value) AS leaf_value, n_rows, n_errors
+    FROM kept"""

@@ -23,9 +23,9 @@ class TextIngest(StreamJob):
     Its partition `status=accepted` is the training set, and `status=quarantined` holds the other lines.
     """
 
-    def writers(self, lines: DataFrame) -> dict[str, DataStreamWriter]:
+    def writer(self, lines: DataFrame) -> DataStreamWriter:
         writer = sort_out_lines(lines).writeStream.format("parquet").partitionBy("status")
-        return {"lines": writer.option("path", f"{self.folder}/lines")}
+        return writer.option("path", f"{self.folder}/lines")
 
     def loaded(self) -> LoadedText:
         """The training set and the quarantine so far."""
@@ -56,8 +56,8 @@ class LabelUpsert(StreamJob):
         ddl = "request_id bigint, target int, labeled_at timestamp"
         self.labels = KeyedTable(spark, f"{folder}/labels", ddl, "request_id", precedence=["labeled_at", "target"])
 
-    def writers(self, outcomes: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"labels": outcomes.writeStream.foreachBatch(lambda batch, _: self.labels.upsert(current_labels(batch)))}
+    def writer(self, outcomes: DataFrame) -> DataStreamWriter:
+        return outcomes.writeStream.foreachBatch(lambda batch, _: self.labels.upsert(current_labels(batch)))
 
     def result(self) -> DataFrame:
         """The `target` and `labeled_at` of every request that has a label now."""

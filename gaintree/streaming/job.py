@@ -23,7 +23,7 @@ DISK_STATE = {
 
 
 class StreamJob(ABC):
-    """One or more streaming queries that share a folder."""
+    """A streaming query, with its checkpoint and its output in one folder."""
 
     settings: Mapping[str, str] = {}
 
@@ -32,30 +32,26 @@ class StreamJob(ABC):
         self.folder = folder
 
     @abstractmethod
-    def writers(self, *streams: DataFrame) -> dict[str, DataStreamWriter]:
-        """The job's queries over its input streams, by name."""
+    def writer(self, *streams: DataFrame) -> DataStreamWriter:
+        """The job's query over its input streams."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """What the job has published so far. It can be read while the job runs, and from other sessions."""
 
-    def start(self, *streams: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
+    def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Look for new input at every `interval`, such as '1 minute'; without one, stop once it is used up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with overridden(self.spark, {**listing_settings(self.spark), **self.settings}):
-            return [
-                writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoints/{name}")
-                for name, writer in self.writers(*streams).items()
-            ]
+        with overridden(self.spark, self.settings):
+            return self.writer(*streams).trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Process all input that has arrived, stop, and return the result."""
-        queries = self.start(*streams)
-        try:
-            for query in queries:
+        with overridden(self.spark, listing_settings(self.spark)):
+            query = self.start(*streams)
+            try:
                 query.awaitTermination()
-        finally:
-            for query in queries:
+            finally:
                 query.stop()
         return self.result()
 

@@ -72,8 +72,8 @@ class OnlineTree(StreamJob):
         self.nodes = SnapshotTable(spark, f"{folder}/tree", NODE_DDL)
         self.steps = KeyedTable(spark, f"{folder}/steps", _STEPS_DDL, key="n_learned")
 
-    def writers(self, points: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"tree": points.writeStream.foreachBatch(self._learn_batch)}
+    def writer(self, points: DataFrame) -> DataStreamWriter:
+        return points.writeStream.foreachBatch(self._learn_batch)
 
     def tree(self, before_batch: int | None = None) -> Tree:
         """The tree as it stands, or as it stood before a micro-batch."""

@@ -34,9 +34,9 @@ class _DeployedTreeJob(StreamJob):
 class Classifier(_DeployedTreeJob):
     """Appends each request's prediction to `<folder>/predictions` exactly once."""
 
-    def writers(self, requests: DataFrame) -> dict[str, DataStreamWriter]:
+    def writer(self, requests: DataFrame) -> DataStreamWriter:
         writer = self.scored_once(requests).writeStream.format("parquet")
-        return {"predictions": writer.option("path", f"{self.folder}/predictions")}
+        return writer.option("path", f"{self.folder}/predictions")
 
     def result(self) -> DataFrame:
         ddl = "request_id bigint, requested_at timestamp, node_no bigint, prediction int"
@@ -54,10 +54,10 @@ class LeafTraffic(_DeployedTreeJob):
         ddl = "window_start timestamp, node_no bigint, prediction int, n_requests bigint"
         self.traffic = SnapshotTable(spark, f"{folder}/traffic", ddl)
 
-    def writers(self, requests: DataFrame) -> dict[str, DataStreamWriter]:
+    def writer(self, requests: DataFrame) -> DataStreamWriter:
         by_leaf = self.scored_once(requests).groupBy(self.window_start, "node_no", "prediction")
         counts = by_leaf.agg(F.count("*").alias("n_requests"))
-        return {"traffic": counts.writeStream.outputMode("complete").foreachBatch(self.traffic.publish)}
+        return counts.writeStream.outputMode("complete").foreachBatch(self.traffic.publish)
 
     def result(self) -> DataFrame:
         return self.traffic.read()
@@ -69,9 +69,6 @@ class LiveQuality(_DeployedTreeJob):
     `<folder>/matches` holds each matched request's prediction and its latest label.
     """
 
-    # One state store per partition, instead of four, for both sides of the join.
-    settings = DISK_STATE | {"spark.sql.streaming.join.stateFormatVersion": "3"}
-
     def __init__(
         self, spark: SparkSession, folder: str, tree: Tree, patience: timedelta = timedelta(weeks=1)
     ) -> None:
@@ -80,12 +77,12 @@ class LiveQuality(_DeployedTreeJob):
         ddl = "request_id bigint, request_date date, prediction int, labeled_at timestamp, target int"
         self.matches = KeyedTable(spark, f"{folder}/matches", ddl, "request_id", precedence=["labeled_at", "target"])
 
-    def writers(self, requests: DataFrame, outcomes: DataFrame) -> dict[str, DataStreamWriter]:
+    def writer(self, requests: DataFrame, outcomes: DataFrame) -> DataStreamWriter:
         scored = self.scored_once(requests).where(is_binary("prediction")).drop("node_no")
         delay = F.unix_micros("labeled_at") - F.unix_micros("requested_at")
         pairs = scored.join(drop_nearby_copies(outcomes), "request_id")
         in_time = pairs.where(delay.between(0, self.patience // timedelta(microseconds=1)))
-        return {"matches": in_time.writeStream.foreachBatch(self._keep_latest)}
+        return in_time.writeStream.foreachBatch(self._keep_latest)
 
     def _keep_latest(self, pairs: DataFrame, _batch_id: int) -> None:
         dated = pairs.withColumn("request_date", utc_date("requested_at"))

@@ -25,11 +25,11 @@ class DailyEntropy(StreamJob):
         ddl = "observed_date date, n_rows bigint, n_positive bigint, total_weight double, entropy double"
         self.days = SnapshotTable(spark, f"{folder}/days", ddl)
 
-    def writers(self, points: DataFrame) -> dict[str, DataStreamWriter]:
+    def writer(self, points: DataFrame) -> DataStreamWriter:
         dated = weighted_labels(points).where(F.col("observed_at").isNotNull())
         by_class = dated.groupBy(utc_date("observed_at").alias("observed_date"), "target")
         tallies = by_class.agg(*row_counts(), F.sum("weight").alias("class_weight"))
-        return {"days": tallies.writeStream.outputMode("complete").foreachBatch(self._publish)}
+        return tallies.writeStream.outputMode("complete").foreachBatch(self._publish)
 
     def _publish(self, tallies: DataFrame, batch_id: int) -> None:
         days = tallies.groupBy("observed_date").agg(
@@ -56,8 +56,8 @@ class BestThresholds(StreamJob):
         super().__init__(spark, folder)
         self.best = SnapshotTable(spark, f"{folder}/best", "feature_index int, threshold double, gain double")
 
-    def writers(self, points: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"best": value_weights(points).writeStream.outputMode("complete").foreachBatch(self._publish)}
+    def writer(self, points: DataFrame) -> DataStreamWriter:
+        return value_weights(points).writeStream.outputMode("complete").foreachBatch(self._publish)
 
     def _publish(self, weights: DataFrame, batch_id: int) -> None:
         with cached(weights) as kept:

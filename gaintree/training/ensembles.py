@@ -40,10 +40,11 @@ def boost_stumps(points: DataFrame, n_stumps: int) -> list[Stump]:
     with open_search(points) as search:
         contests = [Contest(Region(), tally.rows, range(search.width)) for tally in search.samples.values()]
         while contests and len(stumps) < n_stumps:
-            [split] = search.best_splits(contests, sampling=_stressing_mistakes(stumps))
+            [split] = search.best_splits(contests)
             if not (stump := _stump_of(split)):
                 break
             stumps.append(stump)
+            search.reweigh(_stressing_mistakes(stumps))
     return stumps
 
 
@@ -67,7 +68,7 @@ def _stressing_mistakes(stumps: Sequence[Stump]) -> Sampling:
         for index, threshold, left_value, right_value, _, alpha in rules:
             signs = [1 if value != target else -1 for value in (left_value, right_value) for target in (0, 1)]
             factors = np.array([math.exp(sign * alpha) for sign in signs])
-            weight = weight * factors.take(2 * (block.values[index] > threshold) + block.target)
+            weight = weight * factors[2 * (block.values[index] > threshold) + block.target]
         return by_key(block._replace(weight=weight))
 
     return sampling

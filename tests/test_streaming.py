@@ -26,7 +26,7 @@ LONG_AGO = utc(2020, 1, 1, 23, 59)
 
 def forget_last_batch(output):
     """Take back the checkpoint's note that the last batch was finished."""
-    last = max(output.glob("checkpoints/*/commits/[0-9]*"), key=lambda path: int(path.name))
+    last = max(output.glob("checkpoint/commits/[0-9]*"), key=lambda path: int(path.name))
     for path in (last, last.with_name(f".{last.name}.crc")):
         path.unlink(missing_ok=True)
 
