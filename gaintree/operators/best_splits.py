@@ -14,13 +14,12 @@ from gaintree.functions.entropy import binary_entropy, entropy_after_split, repo
 from gaintree.functions.routing import leaf_no, leaf_position
 from gaintree.model import Tree
 from gaintree.operators.candidates import SIDE_WEIGHTS, best_candidates, observed_value, weigh_sides
-from gaintree.operators.points import feature_values
-from gaintree.operators.profile import threshold_bucket
+from gaintree.operators.points import class_labels, feature_values
+from gaintree.operators.profile import bucket_from_thresholds
 from gaintree.operators.search import Contest, Region, SplitSearch, open_search
 from gaintree.operators.tallies import Split
-from gaintree.sources.frames import collect_at_most, local_frame
-
-MAX_CLASSES = 10_000
+from gaintree.sources.folders import materialize
+from gaintree.sources.frames import local_frame
 
 
 def split_table(spark: SparkSession, splits: Sequence[tuple[int, Split]], key_ddl: str) -> DataFrame:
@@ -114,28 +113,23 @@ def leaf_best_splits(points: DataFrame, tree: Tree) -> DataFrame:
     return best.select("node_no", n_rows, "feature_index", "threshold", "gain")
 
 
-def class_sizes(points: DataFrame) -> dict[int, int]:
-    """The number of rows of each class, in the order of the classes."""
-    return dict(sorted(collect_at_most(points.groupBy("target").count(), MAX_CLASSES, "classes")))
-
-
 def rank_features_by_class(points: DataFrame, top: int) -> DataFrame:
     """For each `target_class`, the `top` features whose best threshold separates it best from the rest.
 
-    The points are scanned once for all classes: the classes are recoded in the tallies by value.
+    The points are scanned once for all classes, which are recoded only in the tallies by value.
     """
-    sizes = class_sizes(points)
-    by_class = feature_values(points).groupBy("feature_index", observed_value(), "target").sum("weight")
+    grouped = feature_values(points).groupBy("feature_index", observed_value(), "target")
+    by_class = materialize(grouped.agg(F.sum("weight").alias("weight")), "class-weights")
     by_value = by_class.groupBy("feature_index", "threshold").agg(
-        F.map_from_entries(F.collect_list(F.struct("target", "sum(weight)"))).alias("class_weights"),
-        F.sum("sum(weight)").alias("weight"),
+        F.map_from_entries(F.collect_list(F.struct("target", "weight"))).alias("class_weights"),
+        F.sum("weight").alias("weight"),
     )
-    recoded = by_value.withColumn("target_class", F.explode(literal(list(sizes), "array<int>")))
-    own_weight = F.coalesce(F.try_element_at("class_weights", "target_class"), F.lit(0.0))
-    weights = recoded.select(
-        "target_class", "feature_index", "threshold", (F.col("weight") - own_weight).alias("w0"), own_weight.alias("w1")
+    weights = (
+        by_value.withColumn("target_class", F.explode(literal(class_labels(by_class), "array<int>")))
+        .withColumn("w1", F.coalesce(F.try_element_at("class_weights", "target_class"), F.lit(0.0)))
+        .selectExpr("target_class", "feature_index", "threshold", "weight - w1 AS w0", "w1")
     )
-    candidates = weigh_sides(weights, threshold_bucket(points, sum(sizes.values())), ["target_class"])
+    candidates = weigh_sides(weights, bucket_from_thresholds(by_class), ["target_class"])
 
     ranking = Window.partitionBy("target_class").orderBy(F.desc("score"), "feature_index")
     ranked = best_candidates(candidates, ["target_class"]).withColumn("gain_rank", F.row_number().over(ranking))

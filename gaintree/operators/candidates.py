@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from gaintree.functions.entropy import entropy_after_split, gain_rank, reported_gain, split_gain
 from gaintree.operators.points import feature_values
-from gaintree.operators.profile import threshold_bucket
+from gaintree.operators.profile import bucket_from_points
 from gaintree.operators.running import running_totals
 
 SIDE_WEIGHTS = ("left_w0", "left_w1", "right_w0", "right_w1")
@@ -39,15 +39,18 @@ def value_weights(points: DataFrame, excluded: Sequence[int] = (), by: Sequence[
 
 
 def weigh_sides(weights: DataFrame, bucket: Column | None, by: Sequence[str] = ()) -> DataFrame:
-    """Turn `value_weights` into candidates, given the `threshold_bucket` of their values."""
+    """Turn `value_weights` into candidates, given a bucket from `gaintree.operators.profile`."""
     keys = [*by, "feature_index"]
+    if bucket is None:
+        # So few bytes would be merged into one task, although sorting and scoring them takes a while.
+        weights = weights.repartition(weights.sparkSession.sparkContext.defaultParallelism, *keys)
     sides = running_totals(weights, keys, "threshold", ["w0", "w1"], bucket)
     return sides.select(*keys, "threshold", *SIDE_WEIGHTS)
 
 
 def split_candidates(points: DataFrame, excluded: Sequence[int] = (), by: Sequence[str] = ()) -> DataFrame:
     """For each `feature_index` and `threshold`, each class's weight at or below it (left) and above it."""
-    return weigh_sides(value_weights(points, excluded, by), threshold_bucket(points, points.count()), by)
+    return weigh_sides(value_weights(points, excluded, by), bucket_from_points(points), by)
 
 
 def split_entropy(candidates: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from gaintree.sources.folders import materialize
 MAX_BROADCAST_ROWS = 2_000_000
 
 # The rows of one key that a task is meant to get.
-ROWS_PER_SLICE = 200_000
+ROWS_PER_SLICE = 50_000
 
 _MAX_SALTED_KEYS = 50_000
 _MAX_SLICES = 50_000

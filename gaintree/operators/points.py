@@ -20,7 +20,9 @@ from gaintree.functions.points import (
     point_status,
 )
 from gaintree.sources.folders import store
-from gaintree.sources.frames import local_frame
+from gaintree.sources.frames import collect_at_most, local_frame
+
+MAX_CLASSES = 10_000
 
 
 def _column(value: Column | str) -> Column:
@@ -64,6 +66,11 @@ def weighted_labels(points: DataFrame, width: int | None = None) -> DataFrame:
     return labeled if width is None else labeled.where(has_finite_features(width))
 
 
+def class_labels(points: DataFrame) -> list[int]:
+    """The distinct targets, in order."""
+    return sorted(row.target for row in collect_at_most(points.select("target").distinct(), MAX_CLASSES, "classes"))
+
+
 def feature_values(points: DataFrame, excluded: Sequence[int] = ()) -> DataFrame:
     """One row per point and available feature: `feature_index` and `feature_value` replace `features`."""
     pairs = F.posexplode("features").alias("feature_index", "feature_value")

@@ -67,8 +67,18 @@ class FeatureProfile:
         return knots[len(knots) // 2], spread if 0 < spread < math.inf else 1.0
 
 
-def threshold_bucket(rows: DataFrame, n_rows: int, values: Column | None = None) -> Column | None:
-    """The bucket for running totals by `feature_index` over `threshold`; None if `n_rows` needs only one."""
+def bucket_from_points(points: DataFrame) -> Column | None:
+    """The bucket for running totals by `feature_index` over `threshold`; None if the points need only one."""
+    return _threshold_bucket(points, points.count(), values=None)
+
+
+def bucket_from_thresholds(thresholds: DataFrame) -> Column | None:
+    """The same, judged from a table of tallies by `feature_index` and `threshold`."""
+    n_values = thresholds.groupBy("feature_index").count().agg(F.max("count")).first()[0] or 0
+    return _threshold_bucket(thresholds, n_values, F.inline(F.array(F.struct("feature_index", "threshold"))))
+
+
+def _threshold_bucket(rows: DataFrame, n_rows: int, values: Column | None) -> Column | None:
     if n_rows <= BUCKET_ROWS:
         return None
     return FeatureProfile.of(rows, n_rows, values).bucket(F.col("feature_index"), F.col("threshold"))

@@ -46,6 +46,9 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in found or ())
 
 
-def listing_settings(spark: SparkSession) -> dict[str, str]:
-    """Settings under which Spark lists many paths with one task per core, instead of one per path."""
-    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+def small_file_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings for input of many small files: list them with a task per core, and share them out by true size."""
+    return {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.files.openCostInBytes": str(64 << 10),
+    }

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gaintree.session import overridden
-from gaintree.sources.folders import listing_settings
+from gaintree.sources.folders import small_file_settings
 
 # For large state: it lives on disk, a checkpoint uploads only what changed, and a write needs no read first.
 DISK_STATE = {
@@ -42,12 +42,12 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Look for new input at every `interval`, such as '1 minute'; without one, stop once it is used up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with overridden(self.spark, self.settings):
+        with overridden(self.spark, {**small_file_settings(self.spark), **self.settings}):
             return self.writer(*streams).trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Process all input that has arrived, stop, and return the result."""
-        with overridden(self.spark, listing_settings(self.spark)):
+        with overridden(self.spark, small_file_settings(self.spark)):
             query = self.start(*streams)
             try:
                 query.awaitTermination()

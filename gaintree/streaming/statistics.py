@@ -10,7 +10,7 @@ from gaintree.functions.dates import utc_date
 from gaintree.functions.entropy import class_entropy
 from gaintree.operators.candidates import best_candidates, value_weights, weigh_sides
 from gaintree.operators.points import weighted_labels
-from gaintree.operators.profile import threshold_bucket
+from gaintree.operators.profile import bucket_from_thresholds
 from gaintree.operators.statistics import row_counts
 from gaintree.sources.commits import SnapshotTable
 from gaintree.sources.frames import cached
@@ -61,10 +61,9 @@ class BestThresholds(StreamJob):
 
     def _publish(self, weights: DataFrame, batch_id: int) -> None:
         with cached(weights) as kept:
-            n_values = kept.groupBy("feature_index").count().agg(F.max("count")).first()[0] or 0
-            bucket = threshold_bucket(kept, n_values, F.inline(F.array(F.struct("feature_index", "threshold"))))
-            candidates = weigh_sides(kept, bucket).where("left_w0 + left_w1 + right_w0 + right_w1 > 0")
-            self.best.publish(best_candidates(candidates).drop("score"), batch_id)
+            candidates = weigh_sides(kept, bucket_from_thresholds(kept))
+            weighted = candidates.where("left_w0 + left_w1 + right_w0 + right_w1 > 0")
+            self.best.publish(best_candidates(weighted).drop("score"), batch_id)
 
     def result(self) -> DataFrame:
         return self.best.read()

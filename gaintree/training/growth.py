@@ -16,7 +16,6 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from gaintree.errors import InvalidDataError
 from gaintree.functions.arrays import literal
@@ -27,7 +26,7 @@ from gaintree.operators.search import Contest, Region, SplitSearch, open_search
 from gaintree.operators.tallies import Split, Tally
 from gaintree.sources.frames import collect_at_most
 from gaintree.sources.trees import MAX_LOADED_NODES
-from gaintree.training.subtrees import Sprout, grow_subtrees, task_row_limit
+from gaintree.training.subtrees import Sprout, grow_each_sprout, task_row_limit
 
 DEFAULT_DEPTH = 4
 
@@ -90,11 +89,10 @@ class GrowingTree:
 
     def small_subtrees(self, points: DataFrame) -> DataFrame:
         """The nodes that replace the unsearched leaves, all of which must be small, grown inside tasks."""
-        leaves = self.tree.leaves
-        sprouts = [Sprout(no, self.max_depth - depth_of(no), self.tree.untested(no, self.features)) for no in leaves]
-        is_unsearched = literal([no in self.unsearched for no in leaves], "array<boolean>")
-        routed = points.withColumn("leaf", leaf_position(self.tree)).where(is_unsearched[F.col("leaf")])
-        return grow_subtrees(routed, "leaf", sprouts, F.col("leaf")).drop("leaf")
+        tops = {no: position for position, no in enumerate(sorted(self.unsearched))}
+        sprouts = [Sprout(no, self.max_depth - depth_of(no), self.tree.untested(no, self.features)) for no in tops]
+        positions = literal([tops.get(no) for no in self.tree.leaves], "array<int>")
+        return grow_each_sprout(points, positions[leaf_position(self.tree)], sprouts)
 
     def _may_split(self, node_no: int) -> bool:
         node = self.tree.nodes[node_no]

@@ -15,7 +15,7 @@ from gaintree.sources.folders import materialize, store, work_folder
 from gaintree.sources.frames import cached
 from gaintree.sources.trees import NODE_DDL, forest_table
 from gaintree.training.growth import DEFAULT_DEPTH, TreeSpec, checked_depth, grow_forest
-from gaintree.training.subtrees import Sprout, grow_subtrees, task_row_limit
+from gaintree.training.subtrees import Sprout, grow_for_each_key, task_row_limit
 
 # A segment with this many values (rows times features) trains in one task within a fraction of a second.
 ALWAYS_SMALL_VALUES = 300_000
@@ -31,13 +31,13 @@ def segment_trees(points: DataFrame, key: str, width: int, max_depth: int = DEFA
     whole cluster, many at a time.
     """
     points = points.select(key, "features", "target", "weight")
-    sprouts = [Sprout(ROOT, checked_depth(max_depth, width), range(width))]
+    sprout = Sprout(ROOT, checked_depth(max_depth, width), range(width))
     large, n_large = _large_segments(points, key, width)
     if not n_large:
-        return grow_subtrees(points, key, sprouts, F.lit(0))
+        return grow_for_each_key(points, key, sprout)
 
     numbered = lookup_join(points, large, key, n_large)
-    small_nodes = grow_subtrees(numbered.where(F.col("_number").isNull()), key, sprouts, F.lit(0))
+    small_nodes = grow_for_each_key(numbered.where(F.col("_number").isNull()), key, sprout)
     large_nodes = _grow_large(numbered.where(F.col("_number").isNotNull()), n_large, max_depth)
     return small_nodes.unionByName(lookup_join(large_nodes, large, "_number", n_large).drop("_number"))
 

@@ -28,6 +28,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Rows times features of the largest node that one task takes. It needs about 100 bytes for each.
 MAX_TASK_VALUES = 3_000_000
 
+_POINT = ("features", "target", "weight")
+
 
 class Sprout(NamedTuple):
     """Where a subtree starts, the most splits on a path from there, and the features that it may use."""
@@ -42,20 +44,34 @@ def task_row_limit(n_rows: int, width: int, cores: int) -> int:
     return min(MAX_TASK_VALUES // max(width, 1), n_rows // max(cores, 2))
 
 
-def grow_subtrees(points: DataFrame, key: str, sprouts: Sequence[Sprout], sprout_no: Column) -> DataFrame:
-    """Grow `sprouts[sprout_no]` from each group of points, and return its nodes under the group's `key`.
+def grow_for_each_key(points: DataFrame, key: str, sprout: Sprout) -> DataFrame:
+    """Grow the same sprout from each group of points, and return its nodes under the group's `key`.
 
     The caller must have checked that no group exceeds `task_row_limit`.
     """
-    schema = StructType([StructField(key, points.schema[key].dataType), *StructType.fromDDL(NODE_DDL)])
+    grouped = points.select(F.col(key).alias("key"), F.lit(0).alias("sprout"), *_POINT).repartition("key")
+    return _grow_in_tasks(grouped, [sprout]).withColumnRenamed("key", key)
+
+
+def grow_each_sprout(points: DataFrame, position: Column, sprouts: Sequence[Sprout]) -> DataFrame:
+    """Grow each sprout, in a task of its own, from the points that have its `position`, and return all nodes.
+
+    Points with a null position are left out. The caller must have checked the others against `task_row_limit`.
+    """
+    placed = points.select(position.alias("key"), *_POINT).where(F.col("key").isNotNull())
+    grouped = placed.repartitionById(len(sprouts), "key").withColumn("sprout", F.col("key"))
+    return _grow_in_tasks(grouped, sprouts).drop("key")
+
+
+def _grow_in_tasks(grouped: DataFrame, sprouts: Sequence[Sprout]) -> DataFrame:
+    schema = StructType([StructField("key", grouped.schema["key"].dataType), *StructType.fromDDL(NODE_DDL)])
     arrow_schema = to_arrow_schema(schema)
 
     def grow_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for groups in _whole_groups(batches):
             yield from (pa.record_batch(level, schema=arrow_schema) for level in _grow(groups, sprouts))
 
-    rows = points.select(F.col(key).alias("key"), sprout_no.alias("sprout"), "features", "target", "weight")
-    return rows.repartition("key").sortWithinPartitions("key").mapInArrow(grow_all, schema)
+    return grouped.sortWithinPartitions("key").mapInArrow(grow_all, schema)
 
 
 def _group_numbers(rows: pa.RecordBatch) -> np.ndarray:
@@ -76,73 +92,106 @@ def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.concat_batches(pending)
 
 
+class _Level(NamedTuple):
+    """The nodes at one level of all subtrees. `rows` lists the points of the first node, then the second, ..."""
+
+    node_no: np.ndarray
+    depth_left: np.ndarray
+    allowed: np.ndarray
+    n_rows: np.ndarray
+    rows: np.ndarray
+
+    @property
+    def starts(self) -> np.ndarray:
+        return self.n_rows.cumsum() - self.n_rows
+
+    def children(self, values: np.ndarray, feature: np.ndarray, threshold: np.ndarray) -> _Level:
+        """The next level, given each node's split, whose feature is -1 on leaves."""
+        parent = np.flatnonzero(feature >= 0).repeat(2)
+        allowed = self.allowed[parent]
+        allowed[np.arange(len(parent)), feature[parent]] = False
+        node = np.arange(len(feature)).repeat(self.n_rows)
+        rows, node = self.rows[feature[node] >= 0], node[feature[node] >= 0]
+        child = np.searchsorted(parent, node) + (values[rows, feature[node]] > threshold[node])
+        node_no = 2 * self.node_no[parent] + np.arange(len(parent)) % 2
+        return _Level(node_no, self.depth_left[parent] - 1, allowed, np.bincount(child), rows[child.argsort()])
+
+
+def _first_level(points: pa.RecordBatch, sprouts: Sequence[Sprout], width: int) -> _Level:
+    n_rows = np.bincount(_group_numbers(points))
+    present, which = np.unique(points["sprout"].to_numpy()[n_rows.cumsum() - 1], return_inverse=True)
+    node_no, depth, features = zip(*(sprouts[position] for position in present))
+    allowed = [np.isin(range(width), indexes) for indexes in features]
+    return _Level(*(np.array(field)[which] for field in (node_no, depth, allowed)), n_rows, np.arange(len(points)))
+
+
 def _grow(points: pa.RecordBatch, sprouts: Sequence[Sprout]) -> Iterator[list]:
     """Yield the columns of the node table, for one level of all groups' subtrees at a time."""
     values = points["features"].flatten().to_numpy().reshape(len(points), -1).astype(np.float64) + 0.0
-    target, weight = points["target"].to_numpy(), points["weight"].to_numpy()
-    class_weights = np.stack([weight * (1 - target), weight * target], dtype=np.float64)
-
-    # These have an entry per point, in the order of the level's nodes.
-    rows, node = np.arange(len(points)), _group_numbers(points)
-    # These have an entry per node of the level.
-    first_row = np.flatnonzero(np.diff(node, prepend=-1))
-    sprout_nos, which = np.unique(points["sprout"].to_numpy()[first_row], return_inverse=True)
-    node_no, depth = np.array([sprouts[no][:2] for no in sprout_nos])[which].T
-    allowed = np.array([np.isin(range(values.shape[1]), sprouts[no].features) for no in sprout_nos])[which]
-
-    while len(rows):
-        n_rows, n_positive = np.bincount(node), np.bincount(node, target[rows]).astype(np.int64)
-        total = np.bincount(node, weight[rows])
-        starts = n_rows.cumsum() - n_rows
-        feature, threshold, gain = np.full(len(total), -1), np.zeros(len(total)), np.zeros(len(total))
-        due = np.flatnonzero((depth > 0) & (0 < n_positive) & (n_positive < n_rows) & (total > 0) & allowed.any(1))
-        size_class = np.ceil(2 * np.log2(n_rows[due]))
-        for alike in (due[size_class == size] for size in np.unique(size_class)):
-            places = np.arange(n_rows[alike].max())
-            padded = rows[starts[alike, None] + np.minimum(places, n_rows[alike, None] - 1)]
-            weights = class_weights[:, padded] * (places < n_rows[alike, None])
-            feature[alike], threshold[alike], gain[alike] = _best_splits(values[padded], weights, allowed[alike])
+    target, weight = points["target"].to_numpy().astype(np.int64), points["weight"].to_numpy().astype(np.float64)
+    class_weights = np.stack([weight * (1 - target), weight * target])
+
+    level = _first_level(points, sprouts, values.shape[1])
+    while len(level.rows):
+        n_positive, total = (np.add.reduceat(column[level.rows], level.starts) for column in (target, weight))
+        is_mixed = (n_positive > 0) & (n_positive < level.n_rows)
+        may_split = is_mixed & (total > 0) & (level.depth_left > 0) & level.allowed.any(axis=1)
+        feature, threshold, gain = _choose_splits(level, np.flatnonzero(may_split), values, class_weights)
 
         is_leaf = feature < 0
-        test = [pa.array(column, mask=is_leaf) for column in (feature, threshold)]
-        vote = pa.array((2 * n_positive > n_rows).astype(np.int32), mask=~is_leaf)
-        key = points["key"].take(rows[starts])
-        yield [key, node_no, is_leaf, *test, vote, n_rows, n_positive, total, pa.array(gain, mask=is_leaf)]
+        *test, test_gain = (pa.array(column, mask=is_leaf) for column in (feature, threshold, gain))
+        vote = pa.array((2 * n_positive > level.n_rows).astype(np.int32), mask=~is_leaf)
+        key = points["key"].take(level.rows[level.starts])
+        yield [key, level.node_no, is_leaf, *test, vote, level.n_rows, n_positive, total, test_gain]
+        level = level.children(values, feature, threshold)
 
-        parent = np.flatnonzero(~is_leaf).repeat(2)
-        node_no, depth, allowed = 2 * node_no[parent] + np.arange(len(parent)) % 2, depth[parent] - 1, allowed[parent]
-        allowed[np.arange(len(parent)), feature[parent]] = False
-        rows, node = rows[~is_leaf[node]], node[~is_leaf[node]]
-        child = np.searchsorted(parent, node) + (values[rows, feature[node]] > threshold[node])
-        order = child.argsort(kind="stable")
-        rows, node = rows[order], child[order]
+
+def _choose_splits(
+    level: _Level, due: np.ndarray, values: np.ndarray, class_weights: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The feature, threshold and gain of each node's best split. The feature is -1 if none is due or possible.
+
+    Nodes of similar size are searched as one array, the shorter ones padded with weightless repeats of a point.
+    """
+    feature, (threshold, gain) = np.full(len(level.n_rows), -1), np.zeros((2, len(level.n_rows)))
+    size_class = np.ceil(2 * np.log2(level.n_rows[due]))
+    for alike in (due[size_class == size] for size in np.unique(size_class)):
+        lengths, allowed = level.n_rows[alike, None], level.allowed[alike]
+        places = np.arange(lengths.max())
+        padded = level.rows[level.starts[alike, None] + np.minimum(places, lengths - 1)]
+        columns = (~allowed).argsort(kind="stable")[:, : allowed.sum(axis=1).max()]
+        column, threshold[alike], gain[alike] = _best_splits(
+            values.ravel()[padded[:, None, :] * values.shape[1] + columns[:, :, None]],
+            class_weights[:, padded] * (places < lengths),
+            np.take_along_axis(allowed, columns, axis=1),
+        )
+        feature[alike] = np.where(column < 0, -1, columns[np.arange(len(alike)), column])
+    return feature, threshold, gain
 
 
 def _best_splits(values: np.ndarray, weights: np.ndarray, allowed: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The feature (-1 if none divides), threshold and gain of each of several nodes of similar size.
+    """Each node's best column (-1 if none divides), threshold and gain.
 
-    `values` is indexed by node, point and feature, and `weights` by class, node and point. Shorter nodes are
-    padded with weightless repeats of a point, which change no candidate.
+    The arrays are indexed as `values[node, column, point]`, `weights[class, node, point]` and `allowed[node, column]`.
     """
-    values = np.ascontiguousarray(values.transpose(0, 2, 1))
-    nodes = np.arange(len(values))
+    nodes, n_points = np.arange(len(values)), values.shape[2]
     ascending = np.sort(values)
-    order = values.argsort() + (nodes * values.shape[2])[:, None, None]
+    order = values.argsort() + (nodes * n_points)[:, None, None]
     running = weights.reshape(2, -1).take(order, axis=1).cumsum(axis=3)
 
     is_candidate = np.zeros(values.shape, bool)
     is_candidate[:, :, :-1] = (ascending[:, :, :-1] < ascending[:, :, 1:]) & allowed[:, :, None]
     at = np.flatnonzero(is_candidate)
-    probe = at // values.shape[2]
+    probe = at // n_points
     whole, left = running[..., -1].reshape(2, -1), running.reshape(2, -1).take(at, axis=1)
-    bits = _bits(whole).take(probe) - _bits(left) - _bits(whole.take(probe, axis=1) - left)
+    bits = _bits(whole)[probe] - _bits(left) - _bits(whole.take(probe, axis=1) - left)
     gains = np.full((len(values), values[0].size), -1.0)
-    gains.ravel()[at] = bits / whole.sum(axis=0).take(probe)
+    gains.ravel()[at] = bits / whole.sum(axis=0)[probe]
 
     # Candidates stand in the order of feature and threshold, so the first maximum wins ties.
     best = np.rint(gains * GAIN_SCALE).argmax(axis=1)
-    feature = np.where(is_candidate.any(axis=(1, 2)), best // values.shape[2], -1)
-    return feature, ascending.reshape(len(values), -1)[nodes, best], gains[nodes, best]
+    column = np.where(is_candidate.any(axis=(1, 2)), best // n_points, -1)
+    return column, ascending.reshape(len(values), -1)[nodes, best], gains[nodes, best]
 
 
 def _bits(class_weights: np.ndarray) -> np.ndarray:

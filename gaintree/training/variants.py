@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaintree.model import Tree
-from gaintree.operators.best_splits import class_sizes
 from gaintree.operators.candidates import class_weight_sums
+from gaintree.operators.points import class_labels
 from gaintree.operators.samples import key_against_rest
 from gaintree.operators.search import open_search
 from gaintree.sources.frames import collect_at_most
@@ -60,7 +60,7 @@ def class_balanced_tree(points: DataFrame, max_depth: int = DEFAULT_DEPTH) -> Tr
 
 def one_vs_rest_trees(points: DataFrame, max_depth: int = DEFAULT_DEPTH) -> dict[int, Tree]:
     """For each class of the target, a tree that predicts 1 for that class and 0 for all others."""
-    classes = list(class_sizes(points))
+    classes = class_labels(points)
     recodable = points.withColumns({"class": F.col("target"), "target": F.lit(0)})
     with open_search(recodable, F.col("class"), key_against_rest(classes)) as search:
         return dict(zip(classes, grow_forest(search, [TreeSpec(max_depth, sample=label) for label in classes])))

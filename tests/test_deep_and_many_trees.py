@@ -8,13 +8,14 @@ import pytest
 from gaintree import InvalidDataError, grow_tree
 from gaintree.operators import joins
 from gaintree.operators.search import SplitSearch
+from gaintree.plans import training
 from gaintree.session import overridden
 from gaintree.sources.frames import local_frame
-from gaintree.sources.trees import tree_of
+from gaintree.sources.trees import import_tree_documents, tree_of
 from gaintree.training import segments
 from gaintree.training.resumable import grow_tree_resumable
 from tests import brute_force
-from tests.helpers import POINT_DDL, assert_rows, points_frame
+from tests.helpers import POINT_DDL, assert_rows, points_frame, rows_of
 
 _noise = random.Random(6)
 DEEP_POINTS = [
@@ -98,6 +99,13 @@ def test_every_segment_gets_its_own_tree(spark, segment_limits):
         assert sum(tree.nodes[no].n_rows for no in tree.leaves) == len(SEGMENTS[key])
 
 
+def test_exported_segment_trees_import_as_the_same_nodes(spark, data_dir, tmp_path):
+    tables = str(data_dir / "sf0.01")
+    documents = training.export_segment_trees_json(spark, tables).withColumnRenamed("segment_id", "tree_id")
+    imported = import_tree_documents(documents, str(tmp_path)).nodes.drop("depth", "is_leaf")
+    assert_rows(imported, rows_of(training.segment_trees(spark, tables).drop("n_rows", "n_positive")), tolerance=0)
+
+
 def test_best_split_by_segment(spark):
     def expected(points):
         can_split = len({target for _, target, _ in points}) == 2 and brute_force.weight_of(points)

@@ -159,7 +159,7 @@ def test_buckets_are_ordered_and_even_when_there_are_more_of_them_than_knots(spa
     monkeypatch.setattr(profile, "BUCKET_ROWS", 10)
     points = spark.range(40_000).select(F.array(F.exp(F.randn(1) * 2)).alias("features"))
     values = points.selectExpr("0 AS feature_index", "features[0] AS threshold")
-    pairs = sorted(rows_of(values.select("threshold", profile.threshold_bucket(points, 40_000))))
+    pairs = sorted(rows_of(values.select("threshold", profile.bucket_from_points(points))))
     buckets = [bucket for _, bucket in pairs]
     assert buckets == sorted(buckets)
     assert len(set(buckets)) > 3000
