@@ -1,5 +1,8 @@
+"""Runs the command line; see `gaintree.cli`."""
+
 import sys
 
 from gaintree.cli import main
 
-sys.exit(main())
+if __name__ == "__main__":
+    sys.exit(main())

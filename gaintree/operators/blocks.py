@@ -165,6 +165,7 @@ def _route(block: Block, sample: np.ndarray, members: Members, routes: Routes) -
     for forks in routes.levels:
         tests = slots
         if len(forks.cut) >= len(forks.first):
+            # Some slots make several tests, and each of their members is repeated to take them all.
             counts = np.diff(forks.first)[slots]
             kept = kept.repeat(counts)
             tests = (forks.first[slots + 1] - counts.cumsum()).repeat(counts) + np.arange(len(kept))

@@ -85,6 +85,7 @@ def precision_recall_curve(points: DataFrame, tree: Tree) -> DataFrame:
     cutoffs = leaves.groupBy((F.col("n_positive") / F.col("n_rows")).alias("cutoff")).agg(
         F.sum("n_positive").alias("positives"), F.sum(F.col("n_rows") - F.col("n_positive")).alias("negatives")
     )
+    # There are no more cutoffs than leaves, so one window can hold them all.
     ranked = cutoffs.withColumn("cutoff_rank", F.row_number().over(Window.orderBy(F.desc("cutoff"))))
     return with_rates(
         running_totals(ranked, [], "cutoff_rank", ["positives", "negatives"], bucket=None).select(

@@ -56,6 +56,12 @@ def by_key(block: Block) -> tuple[np.ndarray, Members]:
     return block.key, _as_they_are(block, np.arange(len(block.key)))
 
 
+def class_shares(w0: float, w1: float) -> Sampling:
+    """`by_key`, with each weight divided by the given total of its class. A total of 0 leaves zeros."""
+    totals = np.array([w0 or 1.0, w1 or 1.0])
+    return lambda block: by_key(block._replace(weight=block.weight / totals[block.target]))
+
+
 def all_but_key(keys: Sequence[int]) -> Sampling:
     """For each of `keys`, a sample of the points that have another key."""
     return _by_comparison(np.not_equal, np.array(keys, np.int64))

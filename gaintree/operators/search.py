@@ -20,7 +20,7 @@ from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from gaintree.errors import InvalidDataError
@@ -31,7 +31,7 @@ from gaintree.operators import blocks, profile
 from gaintree.operators.samples import Sampling, by_key
 from gaintree.operators.tallies import Split, Tally, best_of_scored, score_thresholds, tally_sums
 from gaintree.session import overridden
-from gaintree.sources.folders import materialize
+from gaintree.sources.folders import scratch_folder, store
 from gaintree.sources.frames import cached, collect_at_most, spread
 
 # Up to this many values in all, one pass over every candidate is faster than two smaller passes.
@@ -202,12 +202,15 @@ class SplitSearch:
         probes = list(doubts)
         n_rows, low, high, _ = map(np.array, zip(*doubts.values()))
         cells = self._cells(probes, blocks.Ranges(low, high), n_rows.max() + 2 * self._n_partitions)
-        bucket = None
-        if n_rows.max() > profile.BUCKET_ROWS:
-            cells = materialize(cells, "candidates")
+        if n_rows.max() <= profile.BUCKET_ROWS:
+            winners = _best_by_probe(cells, bucket=None)
+        else:
             feature_index = literal([probe.feature_index for probe in probes], "array<int>")[F.col("probe")]
             bucket = self._profile.bucket(feature_index, F.col("threshold"))
-        for number, best in score_thresholds(cells, ["probe"], bucket).groupBy("probe").agg(best_of_scored()).collect():
+            # Running totals in buckets read their input twice, which should not scan the points twice.
+            with scratch_folder(self.spark, "candidates") as folder:
+                winners = _best_by_probe(store(cells, folder), bucket)
+        for number, best in winners:
             probe = probes[number]
             split = Split.of(probe.feature_index, best)
             self._best[probe] = max(split, self._best.get(probe, split), key=Split.merit)
@@ -234,6 +237,10 @@ class SplitSearch:
         )
 
 
+def _best_by_probe(cells: DataFrame, bucket: Column | None) -> list[Row]:
+    return score_thresholds(cells, ["probe"], bucket).groupBy("probe").agg(best_of_scored()).collect()
+
+
 def _take_census(packed: DataFrame) -> tuple[int, int, dict[int, Tally]]:
     """The number of features, the number of points and each sample's tally."""
     # Samples may overlap, so each entry of a block gets an even share of its points to count.

@@ -1,9 +1,11 @@
-"""Work folders and Parquet output. Nothing here overwrites or deletes anything."""
+"""Work folders and Parquet output. Nothing is overwritten, and only a job's own scratch folders are deleted."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,6 +29,17 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/gaintree-{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new work folder for tables that no result depends on. It is deleted on exit."""
+    folder = work_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        file_system, path = _locate(spark, folder)
+        file_system.delete(path, True)
+
+
 def store(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
     """Write rows to a new Parquet folder and return them as read from there. Fails if the folder exists."""
     with overridden(rows.sparkSession, _UNSORTED_WRITES):
@@ -41,9 +54,8 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob, on any file system that Spark can read."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return sorted(status.getPath().toString() for status in found or ())
+    file_system, path = _locate(spark, pattern)
+    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
 def small_file_settings(spark: SparkSession) -> dict[str, str]:
@@ -52,3 +64,9 @@ def small_file_settings(spark: SparkSession) -> dict[str, str]:
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
         "spark.sql.files.openCostInBytes": str(64 << 10),
     }
+
+
+def _locate(spark: SparkSession, location: str) -> tuple:
+    """Hadoop's file system and path objects for a location."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

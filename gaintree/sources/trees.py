@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gaintree.errors import InvalidDataError, TreeNotFoundError
 from gaintree.functions.tree_json import flat_tree
 from gaintree.model import Node, Tree
-from gaintree.sources.folders import materialize, store
+from gaintree.sources.folders import scratch_folder, store
 from gaintree.sources.frames import collect_at_most, local_frame, spread
 
 NODE_DDL = (
@@ -108,9 +108,10 @@ def import_tree_documents(documents: DataFrame, folder: str) -> ImportedTrees:
     """
     flat = spread(documents).select("tree_id", "tree_json", flat_tree("tree_json").alias("tree"))
     text_if_invalid = F.when(F.col("tree.error").isNotNull(), F.col("tree_json")).alias("tree_json")
-    parsed = materialize(flat.select("tree_id", "tree.*", text_if_invalid), "parsed-trees")
-    invalid = parsed.where(F.col("error").isNotNull()).select("tree_id", "tree_json", "error")
-    return ImportedTrees(
-        nodes=store(parsed.select("tree_id", F.inline("nodes")).drop("left_position"), f"{folder}/nodes"),
-        quarantine=store(invalid, f"{folder}/quarantine"),
-    )
+    with scratch_folder(documents.sparkSession, "parsed-trees") as scratch:
+        parsed = store(flat.select("tree_id", "tree.*", text_if_invalid), scratch)
+        invalid = parsed.where(F.col("error").isNotNull()).select("tree_id", "tree_json", "error")
+        return ImportedTrees(
+            nodes=store(parsed.select("tree_id", F.inline("nodes")).drop("left_position"), f"{folder}/nodes"),
+            quarantine=store(invalid, f"{folder}/quarantine"),
+        )

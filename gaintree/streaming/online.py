@@ -24,7 +24,7 @@ from gaintree.operators.metrics import CONFUSION, with_rates
 from gaintree.operators.search import Region, SplitSearch, open_search
 from gaintree.operators.tallies import Split, best_of_scored, score_thresholds, tally_sums
 from gaintree.sources.commits import KeyedTable, SnapshotTable
-from gaintree.sources.folders import materialize
+from gaintree.sources.folders import scratch_folder, store
 from gaintree.sources.frames import local_frame
 from gaintree.sources.trees import NODE_DDL, node_table, tree_of
 from gaintree.streaming.job import StreamJob
@@ -90,17 +90,17 @@ class OnlineTree(StreamJob):
     def _learn_batch(self, points: DataFrame, batch_id: int) -> None:
         """Starts from the state before this batch, so a batch that is run again counts once."""
         tree, histograms, steps = self.tree(batch_id), self.histograms.read(batch_id), []
-        with open_search(points, key=self._step_of(points)) as search:
+        with open_search(points, self._step_of(points)) as search, scratch_folder(self.spark, "steps") as scratch:
             if not search.samples:
                 return
             scales = self._fixed_scales(search)
             for step in search.samples:
-                histograms = materialize(self._with_step(histograms, search, step, tree, scales), "histograms")
+                histograms = store(self._with_step(histograms, search, step, tree, scales), f"{scratch}/{step}")
                 findings = _findings(histograms)
                 steps.append((tree.nodes[ROOT].n_rows, len(tree.leaves), tree.depth, *_confusion(tree, findings)))
                 tree = self._grown(_recounted(tree, findings), findings)
+            self.histograms.publish(histograms.drop("new_rows", "new_positives"), batch_id)
         self.steps.upsert(local_frame(self.spark, steps, _STEPS_DDL).coalesce(1))
-        self.histograms.publish(histograms.drop("new_rows", "new_positives"), batch_id)
         self.nodes.publish(node_table(self.spark, tree).coalesce(1), batch_id)
 
     def _step_of(self, points: DataFrame) -> Column:

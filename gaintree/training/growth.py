@@ -54,7 +54,7 @@ def split_nodes(node_no: int, node: Node, split: Split) -> dict[int, Node]:
     """A leaf turned into a split, with its two new leaves."""
     test = {"feature_index": split.feature_index, "threshold": split.threshold, "gain": split.gain}
     return {
-        node_no: node._replace(is_leaf=False, leaf_value=None, **test),
+        node_no: node._replace(is_leaf=False, leaf_value=None, weight=split.total.weight, **test),
         2 * node_no: Node.voting_leaf(split.left.rows, split.left.positives, split.left.weight),
         2 * node_no + 1: Node.voting_leaf(split.right.rows, split.right.positives, split.right.weight),
     }

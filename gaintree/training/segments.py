@@ -11,7 +11,7 @@ from gaintree.functions.entropy import reported_gain
 from gaintree.model import ROOT
 from gaintree.operators.joins import lookup_join
 from gaintree.operators.search import open_search
-from gaintree.sources.folders import materialize, store, work_folder
+from gaintree.sources.folders import materialize, scratch_folder, store, work_folder
 from gaintree.sources.frames import cached
 from gaintree.sources.trees import NODE_DDL, forest_table
 from gaintree.training.growth import DEFAULT_DEPTH, TreeSpec, checked_depth, grow_forest
@@ -50,6 +50,7 @@ def _large_segments(points: DataFrame, key: str, width: int) -> tuple[DataFrame
         small_rows = max(task_row_limit(n_rows, width, cores), ALWAYS_SMALL_VALUES // max(width, 1))
         if largest <= small_rows:
             return None, 0
+        # One task numbers them. On large data there is at most one for every 3 million feature values.
         number = (F.row_number().over(Window.orderBy(key)) - 1).alias("_number")
         large = materialize(sizes.where(F.col("count") > small_rows).select(key, number), "segments")
     return large, large.count()
@@ -58,18 +59,19 @@ def _large_segments(points: DataFrame, key: str, width: int) -> tuple[DataFrame
 def _grow_large(points: DataFrame, n_segments: int, max_depth: int) -> DataFrame:
     """The node table, by `_number`, of the segments numbered from 0 to `n_segments` - 1."""
     spark = points.sparkSession
-    folder = work_folder(spark, "large-segments")
+    folder = work_folder(spark, "large-segment-trees")
     n_batches = math.ceil(n_segments / SEGMENTS_PER_BATCH)
     points = points.withColumn("batch", F.col("_number") % n_batches)
-    if n_batches > 1:
-        # Each batch then reads only its own rows.
-        points = store(points, f"{folder}/points", partition_by="batch")
-    for batch in range(n_batches):
-        with open_search(points.where(F.col("batch") == batch), key=F.col("_number")) as search:
-            trees = grow_forest(search, [TreeSpec(max_depth, sample=number) for number in search.samples])
-        nodes = forest_table(spark, dict(zip(search.samples, trees)), "_number int")
-        nodes.coalesce(1).write.parquet(f"{folder}/nodes/{batch}")
-    return spark.read.schema(f"_number int, {NODE_DDL}").parquet(f"{folder}/nodes/*")
+    with scratch_folder(spark, "large-segments") as scratch:
+        if n_batches > 1:
+            # Each batch then reads only its own rows.
+            points = store(points, scratch, partition_by="batch")
+        for batch in range(n_batches):
+            with open_search(points.where(F.col("batch") == batch), key=F.col("_number")) as search:
+                trees = grow_forest(search, [TreeSpec(max_depth, sample=number) for number in search.samples])
+            nodes = forest_table(spark, dict(zip(search.samples, trees)), "_number int")
+            nodes.coalesce(1).write.parquet(f"{folder}/{batch}")
+    return spark.read.schema(f"_number int, {NODE_DDL}").parquet(f"{folder}/*")
 
 
 def best_split_by_segment(points: DataFrame, key: str, width: int) -> DataFrame:

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaintree.model import Tree
-from gaintree.operators.candidates import class_weight_sums
 from gaintree.operators.points import class_labels
-from gaintree.operators.samples import key_against_rest
+from gaintree.operators.samples import class_shares, key_against_rest
 from gaintree.operators.search import open_search
+from gaintree.operators.tallies import Tally
 from gaintree.sources.frames import collect_at_most
-from gaintree.training.growth import DEFAULT_DEPTH, TreeSpec, grow_forest, grow_tree
+from gaintree.training.growth import DEFAULT_DEPTH, TreeSpec, grow_forest
 
 MAX_SETTINGS = 100_000
 
@@ -53,9 +53,10 @@ def grow_for_settings(points: DataFrame, settings: DataFrame, width: int) -> Set
 
 def class_balanced_tree(points: DataFrame, max_depth: int = DEFAULT_DEPTH) -> Tree:
     """Grow a tree after scaling each class's weights to a total of 1, so both have equal say in the splits."""
-    w0, w1 = points.agg(*class_weight_sums()).first()
-    class_total = F.when(F.col("target") == 1, w1 or 1.0).otherwise(w0 or 1.0)
-    return grow_tree(points.withColumn("weight", F.col("weight") / class_total), max_depth, strict=False)
+    with open_search(points) as search:
+        total = search.samples.get(0, Tally())
+        search.reweigh(class_shares(total.w0, total.w1))
+        return grow_forest(search, [TreeSpec(max_depth)])[0]
 
 
 def one_vs_rest_trees(points: DataFrame, max_depth: int = DEFAULT_DEPTH) -> dict[int, Tree]:

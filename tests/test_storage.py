@@ -20,7 +20,7 @@ from gaintree.operators.rollout import predictions_table, store_predictions
 from gaintree.session import overridden
 from gaintree.sources import trees
 from gaintree.sources.commits import KeyedTable, SnapshotTable
-from gaintree.sources.folders import work_folder
+from gaintree.sources.folders import scratch_folder, store, work_folder
 from gaintree.sources.frames import local_frame
 from tests import brute_force
 from tests.helpers import assert_rows, rows_of, table, utc
@@ -122,6 +122,14 @@ def test_work_folders_are_new_and_lie_in_the_shared_folder(spark):
     assert all(folder.startswith(spark.conf.get("spark.checkpoint.dir")) for folder in folders)
 
 
+def test_a_scratch_folder_is_gone_afterwards_and_its_neighbours_stay(spark):
+    kept = store(spark.range(3), work_folder(spark, "test"))
+    with scratch_folder(spark, "test") as folder:
+        assert store(spark.range(2), folder).count() == 2
+    assert not Path(folder).exists()
+    assert kept.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
