@@ -8,6 +8,7 @@ import json
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from gaintree.errors import GainTreeError
@@ -159,7 +160,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     try:
         args.handler(SparkSession.getActiveSession() or build_session(), args)
-    except GainTreeError as error:
+    except (GainTreeError, AnalysisException) as error:
         print(f"gaintree: {error}", file=sys.stderr)
         return 1
     return 0

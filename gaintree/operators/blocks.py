@@ -1,8 +1,8 @@
 """The map side of the split search: tallying a partition's points before the shuffle.
 
 In SQL this is "explode every point into its nodes and features, then group", which makes a row of each single
-value. With many trees that is nearly all the cost of training, so points are cached as blocks of numpy arrays
-and each task combines its own blocks. Merging the tallies and choosing splits is left to Spark.
+value. With many trees that is nearly all the cost of training, so points are cached in blocks, column by column,
+and each task combines its own blocks with numpy. Merging the tallies and choosing splits is left to Spark.
 """
 
 from __future__ import annotations
@@ -29,14 +29,13 @@ SPECIMEN_STRIDE = 37
 _MAX_BUFFERED_VALUES = 2_000_000
 
 _TALLY_FIELDS = {"rows": pa.int64(), "positives": pa.int64(), "w0": pa.float64(), "w1": pa.float64()}
-_ARRAY_TYPES = {"values": np.float64, "target": np.int8, "weight": np.float64, "key": np.int64}
 _BLOCK_SCHEMA = pa.schema(
     {
         "width": pa.int32(),
         "n_points": pa.int32(),
         "census": pa.list_(pa.struct({"sample": pa.int64(), **_TALLY_FIELDS})),
         "specimens": pa.list_(pa.list_(pa.float64())),
-        **dict.fromkeys(_ARRAY_TYPES, pa.binary()),
+        "block": pa.binary(),
     }
 )
 _CELL_SCHEMA = pa.schema(
@@ -110,7 +109,7 @@ def partial_cells(
     probed_features = np.flatnonzero(probes.max(axis=1) >= 0)
 
     def readings(batches: Iterator[pa.RecordBatch]) -> Iterator[_Reading]:
-        for block in (_unpack(batch, index) for batch in batches for index in range(len(batch))):
+        for block in (_decode(encoded.as_buffer()) for batch in batches for encoded in batch["block"]):
             regions, members = _route(block, *sampling(block), routes)
             for index in probed_features:
                 probe, wanted = probes[index][regions], members
@@ -124,7 +123,7 @@ def partial_cells(
         tally = _tally_bins if isinstance(grid, Bins) else _tally_ranges
         return tally(readings(batches), probes.max() + 1, grid)
 
-    return blocks.select(*_ARRAY_TYPES).mapInArrow(tally_all, from_arrow_schema(_CELL_SCHEMA))
+    return blocks.select("block").mapInArrow(tally_all, from_arrow_schema(_CELL_SCHEMA))
 
 
 def _pack(batch: pa.RecordBatch, sampling: Sampling) -> dict:
@@ -137,7 +136,7 @@ def _pack(batch: pa.RecordBatch, sampling: Sampling) -> dict:
 
     # Adding 0 turns -0.0 into 0.0.
     values = values.reshape(len(batch), widths[0]) + 0.0
-    block = Block(*map(np.ascontiguousarray, (values.T, target, weight, key), _ARRAY_TYPES.values()))
+    block = Block(values.T, target.astype(np.int8), weight, key.astype(np.int64))
     sample, members = sampling(block)
     samples, cells = _factorize(sample)
     totals = _Totals(len(samples))
@@ -147,14 +146,34 @@ def _pack(batch: pa.RecordBatch, sampling: Sampling) -> dict:
         "n_points": len(batch),
         "census": list(zip(samples, *totals.columns())),
         "specimens": values[::SPECIMEN_STRIDE].tolist(),
-        **{name: array.tobytes() for name, array in block._asdict().items()},
+        "block": _encode(block),
     }
 
 
-def _unpack(batch: pa.RecordBatch, index: int) -> Block:
-    arrays = (np.frombuffer(batch[name][index].as_buffer(), dtype) for name, dtype in _ARRAY_TYPES.items())
-    values, target, weight, key = (np.require(array, requirements="A") for array in arrays)
-    return Block(values.reshape(-1, len(key)), target, weight, key)
+def _encode(block: Block) -> bytes:
+    """A block as an Arrow stream. Dictionaries for repetitive columns keep it about as small as Parquet."""
+
+    def compact(column: np.ndarray) -> pa.Array:
+        distinct, codes = _factorize(column)
+        if 2 * len(distinct) > len(column):
+            return pa.array(column)
+        return pa.DictionaryArray.from_arrays(codes.astype(np.min_scalar_type(len(distinct))), distinct, safe=False)
+
+    columns = [compact(column) for column in (block.target, block.weight, block.key, *block.values)]
+    batch, sink = pa.record_batch(columns, names=[""] * len(columns)), pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema) as stream:
+        stream.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def _decode(encoded: pa.Buffer) -> Block:
+    def expand(column: pa.Array) -> np.ndarray:
+        if isinstance(column, pa.DictionaryArray):
+            return column.dictionary.to_numpy()[column.indices.to_numpy().astype(np.intp)]
+        return column.to_numpy()
+
+    target, weight, key, *values = map(expand, pa.ipc.open_stream(encoded).read_next_batch().columns)
+    return Block(np.array(values), target, weight, key)
 
 
 def _route(block: Block, sample: np.ndarray, members: Members, routes: Routes) -> tuple[np.ndarray, Members]:
