@@ -106,22 +106,13 @@ def partial_cells(
 
     `probes[f, r]` numbers the probe of feature f in region r, and is -1 where there is none.
     """
-    probed_features = np.flatnonzero(probes.max(axis=1) >= 0)
-
-    def readings(batches: Iterator[pa.RecordBatch]) -> Iterator[_Reading]:
-        for block in (_decode(encoded.as_buffer()) for batch in batches for encoded in batch["block"]):
-            regions, members = _route(block, *sampling(block), routes)
-            for index in probed_features:
-                probe, wanted = probes[index][regions], members
-                # Carrying a few members along for nothing is cheaper than picking out the others.
-                if 2 * np.count_nonzero(probe >= 0) < len(probe):
-                    positions = np.flatnonzero(probe >= 0)
-                    probe, wanted = probe[positions], members.at(positions)
-                yield _Reading(index, block.values[index], probe, wanted)
 
     def tally_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decoded = (_decode(encoded.as_buffer()) for batch in batches for encoded in batch["block"])
+        routed = ((block, *_route(block, *draw, routes)) for block in decoded for draw in sampling(block))
+        readings = (reading for placed in routed for reading in _readings(*placed, probes))
         tally = _tally_bins if isinstance(grid, Bins) else _tally_ranges
-        return tally(readings(batches), probes.max() + 1, grid)
+        return tally(readings, probes.max() + 1, grid)
 
     return blocks.select("block").mapInArrow(tally_all, from_arrow_schema(_CELL_SCHEMA))
 
@@ -137,19 +128,22 @@ def _pack(batch: pa.RecordBatch, sampling: Sampling) -> dict:
     # Adding 0 turns -0.0 into 0.0.
     values = values.reshape(len(batch), widths[0]) + 0.0
     block = Block(values.T, target.astype(np.int8), weight, key.astype(np.int64))
-    sample, members = sampling(block)
-    samples, cells = _factorize(sample)
-    totals = _Totals(len(samples))
-    totals.add(cells, members)
     return {
         "width": widths[0],
         "n_points": len(batch),
-        "census": list(zip(samples, *totals.columns())),
+        "census": [entry for draw in sampling(block) for entry in _census(*draw)],
         "specimens": values[::SPECIMEN_STRIDE].tolist(),
         "block": _encode(block),
     }
 
 
+def _census(sample: np.ndarray, members: Members) -> Iterator[tuple]:
+    samples, cells = _factorize(sample)
+    totals = _Totals(len(samples))
+    totals.add(cells, members)
+    return zip(samples, *totals.columns())
+
+
 def _encode(block: Block) -> bytes:
     """A block as an Arrow stream. Dictionaries for repetitive columns keep it about as small as Parquet."""
 
@@ -196,6 +190,16 @@ def _route(block: Block, sample: np.ndarray, members: Members, routes: Routes) -
     return slots, members.at(kept)
 
 
+def _readings(block: Block, regions: np.ndarray, members: Members, probes: np.ndarray) -> Iterator[_Reading]:
+    for index in np.flatnonzero(probes.max(axis=1) >= 0):
+        probe, wanted = probes[index][regions], members
+        # Carrying a few members along for nothing is cheaper than picking out the others.
+        if 2 * np.count_nonzero(probe >= 0) < len(probe):
+            positions = np.flatnonzero(probe >= 0)
+            probe, wanted = probe[positions], members.at(positions)
+        yield _Reading(index, block.values[index], probe, wanted)
+
+
 class _Totals:
     """Rows and weight for each class in a fixed number of cells."""
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +17,8 @@ from pyspark import cloudpickle
 # Tasks receive this module's code with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_SAMPLES_PER_DRAW = 8
+
 # The increment and the (shift, multiplier) steps of the SplitMix64 generator (Steele et al., 2014).
 _SPLITMIX_INCREMENT = 0x9E3779B97F4A7C15
 _SPLITMIX_STEPS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1))
@@ -43,17 +45,26 @@ class Members(NamedTuple):
         return Members(*(field[positions] for field in self))
 
 
-# Gives a block's members and the sample of each. A point appears once for every sample that it is in.
-Sampling = Callable[[Block], tuple[np.ndarray, Members]]
+# Members of a block, and the sample of each. A point appears once for every sample that it is in.
+Draw = tuple[np.ndarray, Members]
+
+# A sampling yields several draws if there are many samples, which bounds the memory that a task needs.
+Sampling = Callable[[Block], Iterator[Draw]]
 
 
 def _as_they_are(block: Block, point: np.ndarray) -> Members:
     return Members(point, block.target[point], np.ones(len(point), np.int64), block.weight[point])
 
 
-def by_key(block: Block) -> tuple[np.ndarray, Members]:
+def _few_at_a_time(samples: Sequence[int], draw: Callable[[Block, np.ndarray], Draw]) -> Sampling:
+    starts = range(0, len(samples), _SAMPLES_PER_DRAW)
+    groups = [np.array(samples[start : start + _SAMPLES_PER_DRAW], np.int64) for start in starts]
+    return lambda block: (draw(block, group) for group in groups)
+
+
+def by_key(block: Block) -> Iterator[Draw]:
     """Each point is in the one sample that its key names."""
-    return block.key, _as_they_are(block, np.arange(len(block.key)))
+    yield block.key, _as_they_are(block, np.arange(len(block.key)))
 
 
 def class_shares(w0: float, w1: float) -> Sampling:
@@ -64,31 +75,31 @@ def class_shares(w0: float, w1: float) -> Sampling:
 
 def all_but_key(keys: Sequence[int]) -> Sampling:
     """For each of `keys`, a sample of the points that have another key."""
-    return _by_comparison(np.not_equal, np.array(keys, np.int64))
+    return _by_comparison(np.not_equal, keys)
 
 
 def before_key(keys: Sequence[int]) -> Sampling:
     """For each of `keys`, a sample of the points that have a lower key."""
-    return _by_comparison(np.less, np.array(keys, np.int64))
+    return _by_comparison(np.less, keys)
 
 
-def _by_comparison(compare: np.ufunc, keys: np.ndarray) -> Sampling:
-    def sampling(block: Block) -> tuple[np.ndarray, Members]:
-        position, point = np.nonzero(compare(block.key, keys[:, None]))
-        return keys[position], _as_they_are(block, point)
+def _by_comparison(compare: np.ufunc, keys: Sequence[int]) -> Sampling:
+    def draw(block: Block, samples: np.ndarray) -> Draw:
+        position, point = np.nonzero(compare(block.key, samples[:, None]))
+        return samples[position], _as_they_are(block, point)
 
-    return sampling
+    return _few_at_a_time(keys, draw)
 
 
 def key_against_rest(keys: Sequence[int]) -> Sampling:
     """For each of `keys`, a sample of all points in which those that have the key are the positives."""
 
-    def sampling(block: Block) -> tuple[np.ndarray, Members]:
-        sample = np.repeat(np.array(keys, np.int64), len(block.key))
-        members = _as_they_are(block, np.tile(np.arange(len(block.key)), len(keys)))
+    def draw(block: Block, samples: np.ndarray) -> Draw:
+        sample = samples.repeat(len(block.key))
+        members = _as_they_are(block, np.tile(np.arange(len(block.key)), len(samples)))
         return sample, members._replace(target=block.key[members.point] == sample)
 
-    return sampling
+    return _few_at_a_time(keys, draw)
 
 
 def bootstrap(n_samples: int) -> Sampling:
@@ -97,16 +108,15 @@ def bootstrap(n_samples: int) -> Sampling:
     This is resampling with replacement for data too large to index (Oza and Russell, "Online Bagging and
     Boosting", 2001). The key seeds the point's draws, so a block that is computed again draws the same.
     """
-    cumulative = np.cumsum([math.exp(-1) / math.factorial(n) for n in range(12)]) * 2.0**64
-    limits = cumulative.astype(np.uint64)
-    steps = np.arange(1, n_samples + 1, dtype=np.uint64)[:, None] * np.uint64(_SPLITMIX_INCREMENT)
+    cumulative = np.cumsum([math.exp(-1) / math.factorial(n) for n in range(12)])
+    limits = (cumulative * 2.0**64).astype(np.uint64)
 
-    def sampling(block: Block) -> tuple[np.ndarray, Members]:
-        draws = block.key.astype(np.uint64) + steps
+    def draw(block: Block, samples: np.ndarray) -> Draw:
+        bits = block.key.astype(np.uint64) + (samples[:, None] + 1).astype(np.uint64) * np.uint64(_SPLITMIX_INCREMENT)
         for shift, multiplier in _SPLITMIX_STEPS:
-            draws = (draws ^ (draws >> np.uint64(shift))) * np.uint64(multiplier)
-        sample, point = np.nonzero(draws > limits[0])
-        copies = np.searchsorted(limits, draws[sample, point])
-        return sample, Members(point, block.target[point], copies, block.weight[point] * copies)
+            bits = (bits ^ (bits >> np.uint64(shift))) * np.uint64(multiplier)
+        position, point = np.nonzero(bits > limits[0])
+        copies = np.searchsorted(limits, bits[position, point])
+        return samples[position], Members(point, block.target[point], copies, block.weight[point] * copies)
 
-    return sampling
+    return _few_at_a_time(range(n_samples), draw)

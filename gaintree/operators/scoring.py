@@ -68,7 +68,7 @@ def classify_requests(requests: DataFrame, tree: Tree) -> DataFrame:
     return (
         requests.withColumn("_leaf", leaf_position(tree))
         .select("request_id", leaf_value(tree, position).alias("prediction"), missing_input.alias("missing_input"))
-        .distinct()
+        .dropDuplicates(["request_id"])
     )
 
 
@@ -122,10 +122,11 @@ def tree_reports(points: DataFrame, trees: Mapping[str, Tree]) -> DataFrame:
 def compare_trees(requests: DataFrame, labels: DataFrame, champion: Tree, challenger: Tree) -> DataFrame:
     """One row: how often two trees disagree on distinct requests, and who is right on those labeled 0 or 1."""
     both = requests.select("request_id", predictions([champion, challenger]).alias("both"))
-    scored = both.select("request_id", F.col("both")[0].alias("old"), F.col("both")[1].alias("new")).distinct()
+    scored = both.select("request_id", F.col("both")[0].alias("old"), F.col("both")[1].alias("new"))
     labeled = is_binary("target")
     old_right, new_right = (F.col(name).eqNullSafe(F.col("target")) for name in ("old", "new"))
-    return scored.join(labels, "request_id", "left").agg(
+    paired = scored.dropDuplicates(["request_id"]).join(labels, "request_id", "left")
+    return paired.agg(
         F.count("*").alias("n_requests"),
         F.count_if(~F.col("old").eqNullSafe(F.col("new"))).alias("n_disagree"),
         F.count_if(labeled & old_right & new_right).alias("both_right"),

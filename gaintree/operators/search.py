@@ -45,13 +45,15 @@ MAX_SAMPLES = 1_000_000
 
 _MIN_BIN_BITS = 4
 _MAX_BIN_BITS = 13
-_MIN_TASKS = 500
+
+_POINTS_PER_TASK = 100_000
 _TASKS_PER_CORE = 4
+_TASKS_ALWAYS_ALLOWED = 500
 
 # A ceiling this close to the best gain may still tie with it.
 _TIE_MARGIN = 10 / GAIN_SCALE
 
-# A block is one row of about a megabyte. Sending a few at a time lets the JVM and Python work side by side.
+# A block is one large row. Sending a few at a time lets the JVM and Python work side by side.
 _SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
 
 
@@ -110,10 +112,9 @@ class SplitSearch:
         self._best: dict[_Probe, Split] = {}
         self._doubts: dict[_Probe, _Doubt] = {}
 
-        # Every task emits whole histograms, so there are no more tasks than it takes to keep the cores busy.
-        enough = max(_MIN_TASKS, _TASKS_PER_CORE * self.spark.sparkContext.defaultParallelism)
+        enough = _enough_tasks(self._n_points, self.spark.sparkContext.defaultParallelism)
         self._n_partitions = min(packed.rdd.getNumPartitions(), enough)
-        self._blocks = packed.coalesce(enough) if self._n_partitions == enough else packed
+        self._blocks = packed.coalesce(enough)
 
     def available_features(self, excluded: Sequence[int] = ()) -> list[int]:
         """The feature indexes that remain after excluding some, all of which must exist."""
@@ -257,6 +258,11 @@ def _take_census(packed: DataFrame) -> tuple[int, int, dict[int, Tally]]:
     return max(widths, default=0), round(sum(row.share for row in found)), dict(samples)
 
 
+def _enough_tasks(n_points: int, cores: int) -> int:
+    """Every task emits whole histograms, so there should be no more of them than it takes to keep cores busy."""
+    return min(max(cores, n_points // _POINTS_PER_TASK), max(_TASKS_PER_CORE * cores, _TASKS_ALWAYS_ALLOWED))
+
+
 def _bin_bits(rows_by_probe: Sequence[int]) -> int:
     """Ceilings become tight enough to rule out mere noise at about sqrt(rows) bins, if memory allows."""
     wanted = math.isqrt(sum(rows_by_probe) // len(rows_by_probe)).bit_length()

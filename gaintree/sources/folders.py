@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from gaintree.errors import GainTreeError
-from gaintree.session import overridden
+from gaintree.session import is_local, overridden
 
 # With a few open files at a time, a task need not sort its rows to write them to several subfolders.
 _UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "10"}
@@ -23,7 +23,7 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise GainTreeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.gettempdir()
     return f"{root.rstrip('/')}/gaintree-{purpose}-{uuid.uuid4().hex}"

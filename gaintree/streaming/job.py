@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from gaintree.session import overridden
+from gaintree.session import is_local, overridden
 from gaintree.sources.folders import small_file_settings
 
 # For large state: it lives on disk, a checkpoint uploads only what changed, and a write needs no read first.
@@ -42,7 +42,11 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Look for new input at every `interval`, such as '1 minute'; without one, stop once it is used up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with overridden(self.spark, {**small_file_settings(self.spark), **self.settings}):
+        settings = {**small_file_settings(self.spark), **self.settings}
+        if is_local(self.spark):
+            # Each partition opens and commits a state store of its own, and Spark's default is 200 of them.
+            settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
+        with overridden(self.spark, settings):
             return self.writer(*streams).trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import random
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaintree.model import Tree
-from gaintree.operators.samples import Block, Members, Sampling, bootstrap, by_key
+from gaintree.operators.samples import Block, Draw, Sampling, bootstrap, by_key
 from gaintree.operators.search import Contest, Region, open_search
 from gaintree.operators.tallies import Split
 from gaintree.training.growth import DEFAULT_DEPTH, TreeSpec, grow_forest
@@ -63,7 +63,7 @@ def _stump_of(split: Split | None) -> Stump | None:
 def _stressing_mistakes(stumps: Sequence[Stump]) -> Sampling:
     rules = [tuple(stump) for stump in stumps]
 
-    def sampling(block: Block) -> tuple[np.ndarray, Members]:
+    def sampling(block: Block) -> Iterator[Draw]:
         weight = block.weight
         for index, threshold, left_value, right_value, _, alpha in rules:
             signs = [1 if value != target else -1 for value in (left_value, right_value) for target in (0, 1)]

@@ -184,7 +184,8 @@ def _best_splits(values: np.ndarray, weights: np.ndarray, allowed: np.ndarray) -
     at = np.flatnonzero(is_candidate)
     probe = at // n_points
     whole, left = running[..., -1].reshape(2, -1), running.reshape(2, -1).take(at, axis=1)
-    bits = _bits(whole)[probe] - _bits(left) - _bits(whole.take(probe, axis=1) - left)
+    # The sides are added first, so that mirrored splits get the very same gain.
+    bits = _bits(whole)[probe] - (_bits(left) + _bits(whole.take(probe, axis=1) - left))
     gains = np.full((len(values), values[0].size), -1.0)
     gains.ravel()[at] = bits / whole.sum(axis=0)[probe]
 

@@ -12,7 +12,7 @@ from gaintree.plans import training
 from gaintree.session import overridden
 from gaintree.sources.frames import local_frame
 from gaintree.sources.trees import import_tree_documents, tree_of
-from gaintree.training import segments
+from gaintree.training import segments, subtrees
 from gaintree.training.resumable import grow_tree_resumable
 from tests import brute_force
 from tests.helpers import POINT_DDL, assert_rows, points_frame, rows_of
@@ -31,11 +31,20 @@ SEGMENTS = {key: brute_force.random_points(size, seed=size) for key, size in SIZ
 }
 
 
-def segment_frame(spark):
-    rows = [(key, *point) for key, points in SEGMENTS.items() for point in points]
+def segment_frame(spark, points_by_segment=SEGMENTS):
+    rows = [(key, *point) for key, points in points_by_segment.items() for point in points]
     return local_frame(spark, rows, f"segment bigint, {POINT_DDL}")
 
 
+def grown_trees(node_table):
+    nodes = defaultdict(list)
+    for row in node_table.collect():
+        nodes[row.segment].append(row)
+    trees = {key: tree_of(rows) for key, rows in nodes.items()}
+    assert all(len(nodes[key]) == len(tree.nodes) for key, tree in trees.items())
+    return trees
+
+
 def test_a_deep_tree(spark):
     tree = grow_tree(points_frame(spark, DEEP_POINTS), max_depth=99)
     assert tree.to_dict() == brute_force.grow(DEEP_POINTS, 99)
@@ -87,18 +96,42 @@ def segment_limits(request, monkeypatch):
 
 
 def test_every_segment_gets_its_own_tree(spark, segment_limits):
-    nodes = defaultdict(list)
     # Tiny Arrow batches make segments span several of them.
     with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
-        for row in segments.segment_trees(segment_frame(spark), "segment", width=6).collect():
-            nodes[row.segment].append(row)
-    trees = {key: tree_of(rows) for key, rows in nodes.items()}
+        trees = grown_trees(segments.segment_trees(segment_frame(spark), "segment", width=6))
     assert {key: tree.to_dict() for key, tree in trees.items()} == {k: brute_force.grow(p) for k, p in SEGMENTS.items()}
     for key, tree in trees.items():
-        assert len(nodes[key]) == len(tree.nodes)
         assert sum(tree.nodes[no].n_rows for no in tree.leaves) == len(SEGMENTS[key])
 
 
+def awkward_points(seed):
+    """A small training set with its own mix of ties, clustered values, weights and label noise."""
+    rng = random.Random(seed)
+    makers = [
+        lambda: float(rng.randrange(3)),
+        lambda: rng.gauss(0, 1),
+        lambda: 5 + rng.randrange(6) * 1e-9,
+        lambda: rng.choice([0.0, -0.0, rng.paretovariate(0.3)]),
+    ]
+    columns = rng.choices(makers, k=4)
+    weights = rng.choice([[1.0], [0.0, 0.0, 1.0], [0.25, 1.0, 20.0], [0.1, 0.7, 1 / 3], [1e-6, 1.0, 1e3]])
+    noise = rng.choice([0.0, 0.1, 0.5])
+    lists = [[make() for make in columns] for _ in range(rng.randint(1, 40))]
+    return [(f, int(f[1] > lists[0][1]) ^ (rng.random() < noise), rng.choice(weights)) for f in lists]
+
+
+@pytest.mark.parametrize("method", ["in tasks", "every candidate", "screened"])
+def test_all_ways_of_searching_agree_with_brute_force_on_many_awkward_sets(spark, request, monkeypatch, method):
+    if method != "in tasks":
+        monkeypatch.setattr(segments, "ALWAYS_SMALL_VALUES", 0)
+        monkeypatch.setattr(subtrees, "MAX_TASK_VALUES", 0)
+    if method == "screened":
+        request.getfixturevalue("large_data_paths")
+    sets = {seed: awkward_points(seed) for seed in range(400)}
+    trees = grown_trees(segments.segment_trees(segment_frame(spark, sets), "segment", width=4))
+    assert [seed for seed, points in sets.items() if trees[seed].to_dict() != brute_force.grow(points)] == []
+
+
 def test_exported_segment_trees_import_as_the_same_nodes(spark, data_dir, tmp_path):
     tables = str(data_dir / "sf0.01")
     documents = training.export_segment_trees_json(spark, tables).withColumnRenamed("segment_id", "tree_id")
