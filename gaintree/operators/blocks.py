@@ -33,6 +33,7 @@ _BLOCK_SCHEMA = pa.schema(
     {
         "width": pa.int32(),
         "n_points": pa.int32(),
+        "partition_points": pa.int64(),
         "census": pa.list_(pa.struct({"sample": pa.int64(), **_TALLY_FIELDS})),
         "specimens": pa.list_(pa.list_(pa.float64())),
         "block": pa.binary(),
@@ -91,8 +92,11 @@ def pack(points: DataFrame, key: Column, sampling: Sampling) -> DataFrame:
     """One row per batch of points, with a `census` of its samples. `width` is null if any point is unusable."""
 
     def pack_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        so_far = 0
         for batch in filter(len, batches):
-            yield pa.RecordBatch.from_pylist([_pack(batch, sampling)], _BLOCK_SCHEMA)
+            so_far += len(batch)
+            sizes = {"n_points": len(batch), "partition_points": so_far}
+            yield pa.RecordBatch.from_pylist([sizes | _pack(batch, sampling)], _BLOCK_SCHEMA)
 
     features = F.col("features").cast("array<double>")
     typed = points.select(features, "target", F.col("weight").cast("double"), key.alias("key"))
@@ -130,7 +134,6 @@ def _pack(batch: pa.RecordBatch, sampling: Sampling) -> dict:
     block = Block(values.T, target.astype(np.int8), weight, key.astype(np.int64))
     return {
         "width": widths[0],
-        "n_points": len(batch),
         "census": [entry for draw in sampling(block) for entry in _census(*draw)],
         "specimens": values[::SPECIMEN_STRIDE].tolist(),
         "block": _encode(block),

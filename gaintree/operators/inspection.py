@@ -119,7 +119,8 @@ def weekly_leaf_drift(training: DataFrame, requests: DataFrame, tree: Tree) -> D
     trained = predict(training, tree).groupBy("node_no").agg(F.count("*").alias("n_trained"))
 
     week = Window.partitionBy("week_start")
-    shares = by_leaf.join(trained, "node_no", "left").fillna(0, ["n_trained"]).select(
+    counts = by_leaf.join(trained, "node_no", "left").fillna(0, ["n_trained"])
+    shares = counts.select(
         "week_start",
         "node_no",
         "n_requests",

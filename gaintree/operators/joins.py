@@ -23,6 +23,7 @@ _SAMPLED_ROWS_PER_SLICE = 30
 
 
 def can_broadcast(n_rows: int) -> bool:
+    """Whether a table of this many narrow rows may be sent to every executor."""
     return n_rows <= MAX_BROADCAST_ROWS
 
 

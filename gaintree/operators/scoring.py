@@ -15,7 +15,7 @@ from gaintree.functions.arrays import literal
 from gaintree.functions.points import feature, is_binary, is_missing
 from gaintree.functions.routing import leaf_no, leaf_position, leaf_value, own_tree_prediction, predictions
 from gaintree.functions.tree_json import flat_tree
-from gaintree.model import Tree, lineage
+from gaintree.model import Tree, depth_of, lineage
 from gaintree.operators.joins import as_of_join
 from gaintree.operators.metrics import CONFUSION, confusion_counts, is_binary_pair, with_rates
 from gaintree.operators.statistics import majority_vote
@@ -50,14 +50,17 @@ def vote(rows: DataFrame, trees: Sequence[Tree]) -> DataFrame:
 def _steps(tree: Tree, position: Column) -> Column:
     """The tests on the way to the leaf at a `leaf_position`."""
 
-    def steps_to(leaf: int) -> list[dict]:
-        return [
-            {"step_no": step_no, "node_no": node_no, "feature_index": index, "threshold": threshold}
-            | {"side": "right" if right else "left"}
-            for step_no, (node_no, (index, threshold, right)) in enumerate(zip(lineage(leaf), tree.path(leaf)), 1)
-        ]
-
-    return literal([steps_to(leaf) for leaf in tree.leaves], _STEPS_DDL)[position]
+    def step_to(child: int) -> dict:
+        split = tree.nodes[child // 2]
+        return {
+            "step_no": depth_of(child),
+            "node_no": child // 2,
+            "feature_index": split.feature_index,
+            "threshold": split.threshold,
+            "side": "right" if child % 2 else "left",
+        }
+
+    return literal([[step_to(no) for no in lineage(leaf)[1:]] for leaf in tree.leaves], _STEPS_DDL)[position]
 
 
 def classify_requests(requests: DataFrame, tree: Tree) -> DataFrame:

@@ -32,7 +32,7 @@ from gaintree.operators.samples import Sampling, by_key
 from gaintree.operators.tallies import Split, Tally, best_of_scored, score_thresholds, tally_sums
 from gaintree.session import overridden
 from gaintree.sources.folders import scratch_folder, store
-from gaintree.sources.frames import cached, collect_at_most, spread
+from gaintree.sources.frames import cached, collect_at_most
 
 # Up to this many values in all, one pass over every candidate is faster than two smaller passes.
 UNSCREENED_VALUES = 2_000_000
@@ -46,7 +46,8 @@ MAX_SAMPLES = 1_000_000
 _MIN_BIN_BITS = 4
 _MAX_BIN_BITS = 13
 
-_POINTS_PER_TASK = 100_000
+# Fewer values than this are not worth a task of their own.
+_TASK_VALUES = 150_000
 _TASKS_PER_CORE = 4
 _TASKS_ALWAYS_ALLOWED = 500
 
@@ -88,6 +89,24 @@ class _Doubt(NamedTuple):
     ceiling: float = math.inf
 
 
+class _Census(NamedTuple):
+    """What the cached points turned out to be."""
+
+    width: int
+    n_points: int
+    fullest_partition: int
+    samples: dict[int, Tally]
+
+    def is_lopsided(self, cores: int) -> bool:
+        """Whether one partition would hold up every pass."""
+        return self.fullest_partition > 2 * self.n_points / cores and self.fullest_partition * self.width > _TASK_VALUES
+
+    def enough_tasks(self, cores: int) -> int:
+        """Every task emits whole histograms, so there should be no more than it takes to keep the cores busy."""
+        worth_a_task = math.ceil(self.n_points * self.width / _TASK_VALUES)
+        return min(max(worth_a_task, 1), max(_TASKS_PER_CORE * cores, _TASKS_ALWAYS_ALLOWED))
+
+
 @contextmanager
 def open_search(points: DataFrame, key: Column | None = None, sampling: Sampling = by_key) -> Iterator[SplitSearch]:
     """Cache points for searching, validate them and tally each sample. The cache is released on exit.
@@ -95,8 +114,11 @@ def open_search(points: DataFrame, key: Column | None = None, sampling: Sampling
     By default the points form the single sample 0. An integer `key` and a `sampling` make several of them.
     """
     packed = blocks.pack(points, F.lit(0) if key is None else key, sampling)
-    with overridden(points.sparkSession, _SMALL_ARROW_BATCHES), cached(packed), cached(spread(packed)) as kept:
-        yield SplitSearch(kept, sampling)
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    with overridden(points.sparkSession, _SMALL_ARROW_BATCHES), cached(packed):
+        census = _take_census(packed)
+        with cached(packed.repartition(cores) if census.is_lopsided(cores) else packed) as kept:
+            yield SplitSearch(kept.coalesce(census.enough_tasks(cores)), sampling, census)
 
 
 class SplitSearch:
@@ -105,17 +127,17 @@ class SplitSearch:
     `width` is the points' number of features, and `samples` has the tally of each sample with rows.
     """
 
-    def __init__(self, packed: DataFrame, sampling: Sampling) -> None:
+    def __init__(self, packed: DataFrame, sampling: Sampling, census: _Census) -> None:
         self.spark = packed.sparkSession
-        self.width, self._n_points, self.samples = _take_census(packed)
+        self.width = census.width
+        self.samples = census.samples
+        self._n_points = census.n_points
+        self._blocks = packed
+        self._n_partitions = packed.rdd.getNumPartitions()
         self._sampling = sampling
         self._best: dict[_Probe, Split] = {}
         self._doubts: dict[_Probe, _Doubt] = {}
 
-        enough = _enough_tasks(self._n_points, self.spark.sparkContext.defaultParallelism)
-        self._n_partitions = min(packed.rdd.getNumPartitions(), enough)
-        self._blocks = packed.coalesce(enough)
-
     def available_features(self, excluded: Sequence[int] = ()) -> list[int]:
         """The feature indexes that remain after excluding some, all of which must exist."""
         if self.samples and (unknown := sorted(set(excluded) - set(range(self.width)))):
@@ -242,25 +264,24 @@ def _best_by_probe(cells: DataFrame, bucket: Column | None) -> list[Row]:
     return score_thresholds(cells, ["probe"], bucket).groupBy("probe").agg(best_of_scored()).collect()
 
 
-def _take_census(packed: DataFrame) -> tuple[int, int, dict[int, Tally]]:
-    """The number of features, the number of points and each sample's tally."""
+def _take_census(packed: DataFrame) -> _Census:
     # Samples may overlap, so each entry of a block gets an even share of its points to count.
-    entries = packed.selectExpr("width", "n_points / greatest(size(census), 1) AS share", "inline_outer(census)")
-    census = entries.groupBy("width", "sample").agg(F.sum("share").alias("share"), *tally_sums())
-    found = collect_at_most(census, MAX_SAMPLES, "training sets in one search")
+    share = "n_points / greatest(size(census), 1) AS share"
+    entries = packed.selectExpr("width", "partition_points", share, "inline_outer(census)").groupBy("width", "sample")
+    sums = entries.agg(*tally_sums(), F.expr("sum(share) AS share"), F.expr("max(partition_points) AS fullest"))
+    found = collect_at_most(sums, MAX_SAMPLES, "training sets in one search")
     widths = {row.width for row in found}
     if None in widths or len(widths) > 1:
         raise InvalidDataError(
             "some points are unusable: all need the same number of finite features, the target 0 or 1,"
             " and a finite weight that is not negative"
         )
-    samples = sorted((row.sample, Tally(*row[3:])) for row in found if row.sample is not None)
-    return max(widths, default=0), round(sum(row.share for row in found)), dict(samples)
-
-
-def _enough_tasks(n_points: int, cores: int) -> int:
-    """Every task emits whole histograms, so there should be no more of them than it takes to keep cores busy."""
-    return min(max(cores, n_points // _POINTS_PER_TASK), max(_TASKS_PER_CORE * cores, _TASKS_ALWAYS_ALLOWED))
+    return _Census(
+        width=max(widths, default=0),
+        n_points=round(sum(row.share for row in found)),
+        fullest_partition=max((row.fullest for row in found), default=0),
+        samples=dict(sorted((row.sample, Tally(*row[2:6])) for row in found if row.sample is not None)),
+    )
 
 
 def _bin_bits(rows_by_probe: Sequence[int]) -> int:

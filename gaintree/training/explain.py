@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,10 +27,11 @@ def training_trace(points: DataFrame, max_depth: int = DEFAULT_DEPTH) -> DataFra
         while growing.unsearched:
             contests = {no: growing.contest(no) for no in sorted(growing.unsearched)}
             entries = [(no, c._replace(features=[index])) for no, c in contests.items() for index in c.features]
-            numbers, by_feature = zip(*entries)
-            level = sorted(zip(numbers, search.best_splits(by_feature)), key=lambda entry: entry[1].merit())
-            growing.extend(dict(level))
-            trace += [(no, split) for no, split in level if split.divides and not growing.tree.nodes[no].is_leaf]
+            offers = defaultdict(list)
+            for (no, _), split in zip(entries, search.best_splits([contest for _, contest in entries])):
+                offers[no].append(split)
+            growing.extend({no: max(splits, key=Split.merit) for no, splits in offers.items()})
+            trace += [(no, split) for no, splits in offers.items() for split in splits if split.divides]
 
     taken = ((no, growing.tree.nodes[no].feature_index) for no in growing.tree.splits)
     return (
