@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,11 +18,19 @@ def literal(values: list, ddl: str) -> Column:
     return F.from_json(F.lit(json.dumps(values)), ddl)
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, with `value` computed once however often the body uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def count_below(ascending: Column, value: Column, max_length: int) -> Column:
     """Count, by binary search, the elements of a sorted array that are below `value`; 0 for a null array."""
-    strides = F.array(*(F.lit(1 << bit) for bit in reversed(range(max(max_length, 1).bit_length()))))
-    return F.aggregate(
-        strides,
-        F.lit(0),
-        lambda n, stride: F.when(F.get(ascending, n + stride - 1) < value, n + stride).otherwise(n),
-    )
+    strides = literal([1 << bit for bit in reversed(range(max_length.bit_length()))], "array<int>")
+
+    def search(sought: Column) -> Column:
+        def advance(n: Column, stride: Column) -> Column:
+            return F.when(F.get(ascending, n + stride - 1) < sought, n + stride).otherwise(n)
+
+        return F.aggregate(strides, F.lit(0), advance)
+
+    return let(value, search)

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaintree.functions.arrays import count_below, literal
+from gaintree.functions.arrays import count_below, let, literal
 
 # The most distinct values of one feature that a single window partition is meant to hold.
 BUCKET_ROWS = 250_000
@@ -55,7 +55,7 @@ class FeatureProfile:
             progress = F.coalesce(F.try_divide(value / 2 - low, high - low), F.lit(0.0))
             return F.floor((above + progress) * self.buckets_per_knot)
 
-        return F.transform(F.array(rank), subdivide)[0]
+        return let(rank, subdivide)
 
     def center_and_spread(self, feature_index: int) -> tuple[float, float]:
         """The median of a feature's distinct values, and the width of their middle half."""
@@ -73,7 +73,7 @@ def bucket_from_points(points: DataFrame) -> Column | None:
 
 
 def bucket_from_thresholds(thresholds: DataFrame) -> Column | None:
-    """The same, judged from a table of tallies by `feature_index` and `threshold`."""
+    """The same, from a table of tallies by `feature_index` and `threshold`."""
     n_values = thresholds.groupBy("feature_index").count().agg(F.max("count")).first()[0] or 0
     return _threshold_bucket(thresholds, n_values, F.inline(F.array(F.struct("feature_index", "threshold"))))
 
