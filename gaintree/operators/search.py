@@ -34,8 +34,9 @@ from gaintree.session import overridden
 from gaintree.sources.folders import scratch_folder, store
 from gaintree.sources.frames import cached, collect_at_most
 
-# Up to this many values in all, one pass over every candidate is faster than two smaller passes.
+# Up to this many values in all and rows in a node, one pass over every candidate beats two smaller passes.
 UNSCREENED_VALUES = 2_000_000
+UNSCREENED_NODE_ROWS = 100_000
 
 # These bound what a pass returns and the histograms in a task. Further contests get passes of their own.
 MAX_PROBES_PER_PASS = 16_000
@@ -182,7 +183,7 @@ class SplitSearch:
         entrants = [[_Probe(c.region, index) for index in c.features if c.n_rows] for c in contests]
         new = {p: c.n_rows for c, probes in zip(contests, entrants) for p in probes if p not in self._best}
 
-        if sum(new.values()) > UNSCREENED_VALUES or max(new.values(), default=0) > profile.BUCKET_ROWS:
+        if sum(new.values()) > UNSCREENED_VALUES or max(new.values(), default=0) > UNSCREENED_NODE_ROWS:
             self._screen(new)
         else:
             self._doubts |= {probe: _Doubt(n_rows) for probe, n_rows in new.items()}

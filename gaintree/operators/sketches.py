@@ -10,8 +10,8 @@ from gaintree.operators.candidates import class_weight_sums
 from gaintree.operators.points import feature_values
 from gaintree.sources.frames import local_frame
 
-# 2 ** 14 registers give distinct counts a standard error of 0.8%.
-_HLL_BITS = 14
+# 2 ** 16 registers give distinct counts a standard error of 0.4%.
+_HLL_BITS = 16
 
 # Quantiles are off by at most one in this many rows.
 _QUANTILE_ACCURACY = 1000

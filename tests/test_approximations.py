@@ -2,15 +2,18 @@
 
 import math
 from bisect import bisect_left, bisect_right
+from collections import defaultdict
 
 import pytest
 
 from gaintree import best_threshold, grow_tree
+from gaintree.model import lineage
 from gaintree.operators import search
 from gaintree.operators.sketches import approx_candidate_counts, approx_quantile_thresholds
-from gaintree.plans import selection, streams, training
+from gaintree.plans import selection, splits, splits_sql, streams, training
+from gaintree.plans.inputs_sql import TRAINING_POINTS, candidates, visits
 from tests import brute_force
-from tests.helpers import points_frame, rows_of
+from tests.helpers import points_frame, rows_of, run_sql
 
 POINTS = brute_force.random_points(600, seed=16)
 MANY_POINTS = brute_force.random_points(20_000, seed=17)
@@ -78,6 +81,43 @@ def test_quantile_thresholds(spark, points):
         assert left_weights == [brute_force.weight_of([p for p in left if p[1] == label]) for label in (0, 1)]
 
 
+def test_nearly_best_thresholds_on_the_largest_tables(spark, data_dir):
+    tables = str(data_dir / "sf0.1")
+    gains = defaultdict(dict)
+    for row in run_sql(splits_sql.INFORMATION_GAIN, tables).to_pylist():
+        gains[row["feature_index"]][row["threshold"]] = row["gain"]
+    found = rows_of(splits.approx_best_threshold(spark, tables))
+    assert len(found) == len(gains)
+    for index, threshold, gain in found:
+        assert gain == pytest.approx(gains[index][threshold], abs=1e-12)
+        assert gain >= max(gains[index].values()) - 0.002
+
+
+def test_the_nearly_best_tree_on_the_largest_tables(spark, data_dir, screening):
+    tables = str(data_dir / "sf0.1")
+    nodes = training.approx_tree(spark, tables).collect()
+    listed = ", ".join(
+        f"(0, {node.node_no}, false, {node.feature_index}, '{node.threshold}'::DOUBLE, NULL)"
+        for node in nodes
+        if node.leaf_value is None
+    )
+    taken = f"(FROM (VALUES {listed}) AS _(tree, node_no, is_leaf, feature_index, threshold, leaf_value))"
+    reaching = f"(SELECT node_no, features, target, weight FROM {visits(TRAINING_POINTS, '0', taken)})"
+    offers = defaultdict(dict)
+    for row in run_sql(f"FROM {candidates(reaching, 'node_no,')} WHERE right_n_rows > 0", tables).to_pylist():
+        offers[row["node_no"]][row["feature_index"], row["threshold"]] = row
+
+    by_no = {node.node_no: node for node in nodes}
+    assert len(offers) == 15
+    for no, offered in offers.items():
+        above = {by_no[ancestor].feature_index for ancestor in lineage(no)[:-1]}
+        allowed = {test: row for test, row in offered.items() if test[0] not in above}
+        chosen = allowed[by_no[no].feature_index, by_no[no].threshold]
+        assert chosen["gain"] >= max(row["gain"] for row in allowed.values()) - 0.01
+        for child, side in ((by_no[2 * no], "left"), (by_no[2 * no + 1], "right")):
+            assert (child.n_rows, child.n_positive) == (chosen[f"{side}_n_rows"], chosen[f"{side}_n_positive"])
+
+
 @pytest.fixture(scope="module")
 def single_tree_accuracy(spark, data_dir):
     report = selection.holdout_report(spark, str(data_dir / "sf0.01")).where("data_set = 'test'").first()

@@ -72,6 +72,7 @@ def test_screening_leaves_few_values_to_shuffle(spark, tables, monkeypatch):
 
     monkeypatch.setattr(blocks, "partial_cells", counting)
     monkeypatch.setattr(search, "UNSCREENED_VALUES", 10**9)
+    monkeypatch.setattr(search, "UNSCREENED_NODE_ROWS", 10**9)
     exhaustive = grow_tree(training_points(spark, tables), 1)
     monkeypatch.setattr(search, "UNSCREENED_VALUES", 0)
     assert grow_tree(training_points(spark, tables), 1) == exhaustive
