@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import logging
 import sys
 from collections.abc import Callable, Sequence
 
@@ -109,6 +110,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gaintree", description="Exact entropy decision trees on Spark.")
+    parser.add_argument("--verbose", action="store_true", help="log the progress of training")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name: str, handler: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
@@ -158,6 +160,9 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     args = _parser().parse_args(argv)
+    if args.verbose:
+        logging.basicConfig(format="%(asctime)s %(message)s")
+        logging.getLogger("gaintree").setLevel(logging.INFO)
     try:
         args.handler(SparkSession.getActiveSession() or build_session(), args)
     except (GainTreeError, AnalysisException) as error:

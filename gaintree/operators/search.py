@@ -13,6 +13,7 @@ The result is that of scoring every candidate. Spark returns one row per node an
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -58,6 +59,8 @@ _TIE_MARGIN = 10 / GAIN_SCALE
 # A block is one large row. Sending a few at a time lets the JVM and Python work side by side.
 _SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
 
+_log = logging.getLogger(__name__)
+
 
 class Region(NamedTuple):
     """The rows of one sample that follow a path."""
@@ -203,6 +206,7 @@ class SplitSearch:
     def _screen(self, rows_by_probe: dict[_Probe, int]) -> None:
         """Find each probe's best bin edge and, if there are any, the bins that might hold a better threshold."""
         probes = list(rows_by_probe)
+        _log.info("screening %d values in %d pairs of node and feature", sum(rows_by_probe.values()), len(probes))
         cells = self._binned_cells(probes, _bin_bits(list(rows_by_probe.values())), self.scales())
         edges = score_thresholds(cells, ["probe"], bucket=None).withColumns(
             {
@@ -225,6 +229,7 @@ class SplitSearch:
         """Score every value in doubt, which makes these probes' best thresholds final."""
         probes = list(doubts)
         n_rows, low, high, _ = map(np.array, zip(*doubts.values()))
+        _log.info("scoring %d values in %d pairs of node and feature", n_rows.sum(), len(probes))
         cells = self._cells(probes, blocks.Ranges(low, high), n_rows.max() + 2 * self._n_partitions)
         if n_rows.max() <= profile.BUCKET_ROWS:
             winners = _best_by_probe(cells, bucket=None)

@@ -12,6 +12,7 @@ All open nodes of all trees are searched together, so the number of scans depend
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -33,6 +34,8 @@ DEFAULT_DEPTH = 4
 # Leaving small nodes to single tasks costs a shuffle, which pays off only in trees deeper than this.
 _SHALLOW_DEPTH = 6
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class TreeSpec:
@@ -108,10 +111,13 @@ def grow_level(
         for growing in forest
     ]
     contests = [growing.contest(no) for growing, numbers in zip(forest, due) for no in numbers]
+    if not contests:
+        return False
+    _log.info("searching %d nodes at depth %d", len(contests), len(contests[0].region.path))
     winners = iter(search.best_splits(contests, tolerance))
     for growing, numbers in zip(forest, due):
         growing.extend({no: next(winners) for no in numbers})
-    return bool(contests)
+    return True
 
 
 def grow_forest(search: SplitSearch, specs: Sequence[TreeSpec], tolerance: float = 0.0) -> list[Tree]:

@@ -1,4 +1,5 @@
 import json
+import logging
 
 import pytest
 
@@ -37,6 +38,17 @@ def test_report_fails_with_a_message(text_folder, capsys, options, message):
     assert message in capsys.readouterr().err
 
 
+def test_a_missing_folder_is_reported_in_one_message(spark, tmp_path, capsys):
+    assert main(["report", f"{tmp_path}/nowhere"]) == 1
+    assert "gaintree: [PATH_NOT_FOUND]" in capsys.readouterr().err
+
+
+def test_verbose_training_logs_each_level(text_folder, caplog):
+    with caplog.at_level(logging.NOTSET, "gaintree"):
+        assert main(["--verbose", "report", text_folder]) == 0
+    assert "searching 2 nodes at depth 1" in caplog.messages
+
+
 def test_training_and_classifying_are_separate_commands(spark, tmp_path, capsys):
     rows = [(0, 5.0, False, 2), (1, 5.0, False, 1), (2, 5.0, True, 1), (None, 5.0, True, 1)]
     local_frame(spark, rows, "a int, b double, bought boolean, visits int").write.parquet(f"{tmp_path}/table")

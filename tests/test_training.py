@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from gaintree import InvalidDataError, Tree, fit_tree, grow_tree
 from gaintree.operators import search
+from gaintree.plans.training import lineitem_train_score_report
 from gaintree.training.explain import feature_importance, training_trace
 from gaintree.training.variants import class_balanced_tree, grow_for_settings, one_vs_rest_trees
 from tests import brute_force
@@ -47,6 +48,18 @@ def test_trees_by_hand(spark, features, targets, depth, excluded, expected):
     assert tree.to_dict() == expected.to_dict()
 
 
+@pytest.mark.parametrize(
+    ("size", "counts"),
+    [
+        ("sf0.001", (6000, 2592, 652, 2415, 341)),
+        ("sf0.01", (60_000, 23_336, 4060, 26_174, 6430)),
+        ("sf0.1", (600_000, 242_003, 51_906, 252_377, 53_714)),
+    ],
+)
+def test_the_line_item_tree_has_its_known_quality(spark, data_dir, size, counts):
+    assert lineitem_train_score_report(spark, str(data_dir / size)).first()[:5] == counts
+
+
 def test_weights_do_not_vote(spark):
     assert grow_tree(points_frame(spark, [([0], 0), ([0], 0), ([0], 1, 10)]), 0).to_dict() == {"value": 0}
 
