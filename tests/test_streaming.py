@@ -95,6 +95,22 @@ def test_each_request_is_classified_once_however_late(feed):
     assert_rows(result, [(1, NOON, 3, 1), (2, NOON + timedelta(hours=6), 3, 1), (3, LONG_AGO, 2, 0)])
 
 
+def test_a_running_job_picks_up_new_files(spark, tmp_path):
+    (tmp_path / "score_requests.parquet").mkdir()
+    job = Classifier(spark, f"{tmp_path}/out", STUMP)
+    query = job.start(stream_table(spark, str(tmp_path), "score_requests"), interval="0 seconds")
+    try:
+        for instalment, n_classified in zip(REQUEST_INSTALMENTS, (2, 3)):
+            rows = table(spark, "score_requests", instalment["score_requests"])
+            rows.coalesce(1).write.mode("append").parquet(f"{tmp_path}/score_requests.parquet")
+            # The first wait may end on a look at the folder that began before the file was there.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert job.result().count() == n_classified
+    finally:
+        query.stop()
+
+
 def test_each_request_counts_once_in_four_windows(feed):
     *_, result = feed(lambda spark, folder: LeafTraffic(spark, folder, STUMP), *REQUEST_INSTALMENTS)
     recent = [(NOON + timedelta(hours=h), 3, 1, n) for h, n in [(-18, 1), (-12, 2), (-6, 2), (0, 2), (6, 1)]]
