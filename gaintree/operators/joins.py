@@ -17,8 +17,10 @@ MAX_BROADCAST_ROWS = 2_000_000
 # The rows of one key that a task is meant to get.
 ROWS_PER_SLICE = 50_000
 
-_MAX_SALTED_KEYS = 50_000
+# Slices grow once there would be more of them than these, which is far more than a cluster has cores.
+_MAX_SALTS = 2_000_000
 _MAX_SLICES = 50_000
+
 _SAMPLED_ROWS_PER_SLICE = 30
 
 
@@ -36,16 +38,18 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, lookup_size: int)
     if can_broadcast(lookup_size):
         return _left_join(rows, F.broadcast(lookup), [key])
 
-    hot = rows.groupBy(key).count().where(F.col("count") > ROWS_PER_SLICE)
-    n_salts = F.ceil(F.col("count") / ROWS_PER_SLICE).alias("_salts")
-    salts = materialize(hot.orderBy(F.desc("count")).limit(_MAX_SALTED_KEYS).select(key, n_salts), "hot-keys")
+    hot = materialize(rows.groupBy(key).count().where(F.col("count") > ROWS_PER_SLICE), "hot-keys")
+    slice_rows = max(ROWS_PER_SLICE, (hot.agg(F.sum("count")).first()[0] or 0) / _MAX_SALTS)
+    # Every key that exceeds a slice is salted, and there cannot be more than _MAX_SALTS such keys.
+    salts = hot.where(F.col("count") > slice_rows).select(key, F.ceil(F.col("count") / slice_rows).alias("_salts"))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         counted = _left_join(side, F.broadcast(salts), [key]).fillna(1, ["_salts"])
         return counted.withColumn("_salt", salt).drop("_salts")
 
     # The partition takes part in the hash so that even exact copies of a row are spread out.
-    one_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), "_salts")
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    one_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), "_salts")
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
     return _left_join(salted(rows, one_salt), salted(lookup, every_salt), [key, "_salt"]).drop("_salt")
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import itertools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,9 @@ from gaintree.session import is_local, overridden
 # With a few open files at a time, a task need not sort its rows to write them to several subfolders.
 _UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "10"}
 
+# Writes a table and returns it as read from there.
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new path in the shared folder that the session names in `spark.checkpoint.dir`.
@@ -40,6 +44,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         file_system.delete(path, True)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Keep]:
+    """A function like `materialize` for tables that no result depends on. They are deleted on exit."""
+    numbers = itertools.count()
+    with scratch_folder(spark, purpose) as folder:
+        yield lambda rows: store(rows, f"{folder}/{next(numbers)}")
+
+
 def store(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
     """Write rows to a new Parquet folder and return them as read from there. Fails if the folder exists."""
     with overridden(rows.sparkSession, _UNSORTED_WRITES):
