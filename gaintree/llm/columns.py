@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -36,6 +36,15 @@ def packed(rows: DataFrame, **working: Column) -> DataFrame:
     return rows.select(F.struct("*").alias("row"), *(column.alias(name) for name, column in working.items()))
 
 
+def first_of_each(rows: DataFrame, key: str, *order: Column) -> DataFrame:
+    """The first packed row of each `key`. A hash of the row breaks ties, so reruns agree.
+
+    Spark applies this limit before the shuffle too, so a task sends at most one row for a key.
+    """
+    place = F.row_number().over(Window.partitionBy(key).orderBy(*order, "tie_break"))
+    return rows.withColumn("tie_break", F.xxhash64(F.to_json("row"))).withColumn("place", place).where("place = 1")
+
+
 def unpacked(rows: DataFrame, **results: Column) -> DataFrame:
     """The columns of `row` again. A result takes the place of a column of its name, or else goes last."""
     own = {name: F.col("row")[name] for name in rows.schema["row"].dataType.names}

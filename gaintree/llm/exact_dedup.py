@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaintree.errors import InvalidDataError
-from gaintree.llm.columns import ascii_lower, packed, unpacked, whole_text
+from gaintree.llm.columns import ascii_lower, first_of_each, packed, unpacked, whole_text
 from gaintree.sources.folders import materialize, scratch_tables
 
 HEAVY_SHARE = 0.001
@@ -56,9 +56,7 @@ def drop_exact_duplicates(docs: DataFrame, heavy_share: float = HEAVY_SHARE) ->
         winners = heavy_groups(keep(_digests(docs)), heavy_share)
     rows = packed(docs, doc_id=F.col("doc_id"), digest=_digest()).join(F.broadcast(winners), "digest", "left")
     contenders = rows.where(F.isnull("group_size") | F.col("doc_id").eqNullSafe(F.col("keep_id")))
-    best_first = Window.partitionBy("digest").orderBy(F.desc_nulls_last("doc_id"), "tie_break")
-    ranked = contenders.withColumn("tie_break", F.xxhash64(F.to_json("row")))
-    return unpacked(ranked.withColumn("place", F.row_number().over(best_first)).where("place = 1"))
+    return unpacked(first_of_each(contenders, "digest", F.desc_nulls_last("doc_id")))
 
 
 def heavy_groups(digests: DataFrame, heavy_share: float) -> DataFrame:

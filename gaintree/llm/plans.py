@@ -2,18 +2,39 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaintree.llm.bpe import ByteBpe
 from gaintree.llm.columns import whole_text
+from gaintree.llm.embedding_dedup import find_similar_vectors
 from gaintree.llm.exact_dedup import find_exact_duplicates
+from gaintree.llm.language_model import score_texts, train_language_model
 from gaintree.llm.line_dedup import remove_boilerplate
 from gaintree.llm.mixing import plan_mix
+from gaintree.llm.near_dedup import find_near_duplicates
 from gaintree.llm.sharding import assign_shards, group_links
+from gaintree.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
+from gaintree.llm.url_filter import ALLOW, BLOCK, declared_aliases, judge_urls
 from gaintree.operators.running import running_totals
 from gaintree.sources.folders import materialize
+from gaintree.sources.frames import local_frame
 from gaintree.sources.tables import read_table
 
+VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
+
+# Host, start of the path, and verdict.
+URL_RULES = (
+    ("org", "/", ALLOW),
+    ("example.org", "/es/", BLOCK),
+    ("example.org", "/en/1", BLOCK),
+    ("com", "/fr/", ALLOW),
+    ("com", "/de/", BLOCK),
+)
+
 # The mix: the weights that sources take in turn, its size relative to the corpus, and the most copies of a document.
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_BUDGET = 1.5
@@ -30,11 +51,53 @@ def exact_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     return find_exact_duplicates(read_table(spark, tables, "documents"))
 
 
+def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    """Put every document into a class with its near copies."""
+    return find_near_duplicates(read_table(spark, tables, "documents"))
+
+
+def similar_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Link the embeddings that point almost the same way, and keep one of each connected group."""
+    return find_similar_vectors(read_table(spark, tables, "embeddings"))
+
+
 def boilerplate_free_texts(spark: SparkSession, tables: str) -> DataFrame:
     """Clear every document of the lines that many sources share."""
     return remove_boilerplate(read_table(spark, tables, "documents").select("doc_id", "source", "text"))
 
 
+def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Score how typical every document is, by a language model of nine tenths of the corpus."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text", _in_fold(0, of=10).alias("held_out"))
+    model = train_language_model(docs.where("NOT held_out"))
+    train_tokens = F.lit(model.smoothing.n_tokens).cast("long").alias("train_tokens")
+    scored = score_texts(docs, model)
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
+def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Score every document for toxicity, and mark those whose labels the model has not seen."""
+    docs = read_table(spark, tables, "documents")
+    scored = score_toxicity(docs, toxicity_model(docs, tables))
+    return scored.select("doc_id", _is_toxicity_test().alias("held_out"), "score", "predicted")
+
+
+def url_verdicts(spark: SparkSession, tables: str, redirects: DataFrame | None = None) -> DataFrame:
+    """Allow or block every page by `URL_RULES`, following the pages' own aliases and a crawler's `redirects`."""
+    pages = read_table(spark, tables, "pages")
+    aliases = declared_aliases(pages)
+    if redirects is not None:
+        aliases = aliases.union(redirects.select("url", "target"))
+    rules = local_frame(spark, URL_RULES, "host string, path string, verdict string")
+    return judge_urls(pages.select("page_id", "url"), rules, aliases).drop("url")
+
+
+def token_digests(spark: SparkSession, tables: str) -> DataFrame:
+    """Encode and decode every document, and give its number of tokens and the hashes of both results."""
+    digests = standard_tokenizer().round_trip(F.col("text"), with_ids=False).alias("digests")
+    return read_table(spark, tables, "documents").select("doc_id", digests).select("doc_id", "digests.*")
+
+
 def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     """Decide how often to take each document so that the sources meet their target weights."""
     docs = read_table(spark, tables, "documents")
@@ -63,3 +126,22 @@ def source_weights(docs: DataFrame) -> DataFrame:
     numbered = running_totals(sources, [], "source NULLS LAST", ["one"], F.col("range"))
     turn = ((F.col("left_one") - 1) % len(SOURCE_WEIGHTS)).cast("int")
     return numbered.select("source", F.lit(list(SOURCE_WEIGHTS))[turn].alias("weight"))
+
+
+def toxicity_model(docs: DataFrame, tables: str) -> ToxicityModel:
+    """Learn from three quarters of the `labels` table. The other quarter is left for measuring the model."""
+    return train_toxicity(docs, read_table(docs.sparkSession, tables, "labels").where(~_is_toxicity_test()))
+
+
+def standard_tokenizer(folder: str | None = None) -> ByteBpe:
+    """The tokenizer in `VOCABULARY_FILE`. Its folder defaults to the environment variable TOKENIZER_DIR."""
+    return ByteBpe.from_file(Path(folder or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+
+
+def _is_toxicity_test() -> Column:
+    return _in_fold(2, of=4)
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Whether the checksum of `doc_id` puts a row into this fold. A null id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

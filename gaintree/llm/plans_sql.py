@@ -30,3 +30,19 @@ SELECT doc_id, source, coalesce(rest, text) AS text, coalesce(n_lines, 0) AS n_l
        coalesce(n_removed, 0) AS n_removed
 FROM documents LEFT JOIN cleaned USING (doc_id)
 """
+
+URL_RULE_VERDICTS = """
+WITH rules(domain, prefix, verdict) AS (
+    VALUES ('org', '/', 'allow'), ('example.org', '/es/', 'block'), ('example.org', '/en/1', 'block'),
+           ('com', '/fr/', 'allow'), ('com', '/de/', 'block')
+), parts AS (
+    SELECT page_id, regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', ['host', 'path']) AS part FROM pages
+), addresses AS (
+    SELECT page_id, part.path AS path,
+           translate(part.host, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host
+    FROM parts
+)
+SELECT page_id, host, path, domain || prefix AS rule, coalesce(verdict, 'allow') AS verdict
+FROM addresses LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(domain || prefix) DESC) = 1
+"""
