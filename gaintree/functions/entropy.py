@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 # Gains compare at 12 decimals, so that the order of floating-point sums cannot decide a tie.
 GAIN_SCALE = 1e12
 
+# A ceiling this close to the best gain may still tie with it.
+TIE_MARGIN = 10 / GAIN_SCALE
+
 # Smaller gains are reported as 0.
 NEGLIGIBLE_GAIN = 1e-8
 

@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 
 USABLE = "usable"
 
+UNUSABLE_POINTS = (
+    "some points are unusable: all need the same number of finite features, the target 0 or 1,"
+    " and a finite weight that is not negative"
+)
+
 # Every result of `point_status`, in the order in which they are tried.
 STATUSES = (
     "no_features",

@@ -14,7 +14,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gaintree.functions.arrays import literal
-from gaintree.functions.points import feature, goes_right
 from gaintree.model import ROOT, Tree
 
 # The JVM does not compile a method with many more tests than this to machine code.
@@ -48,18 +47,6 @@ def leaf_value(tree: Tree, position: Column) -> Column:
     return literal([tree.nodes[no].leaf_value for no in tree.leaves], "array<int>")[position]
 
 
-def own_tree_prediction(nodes: Column) -> Column:
-    """The prediction of a tree that the row carries itself, as the `nodes` of `flat_tree`."""
-
-    def descend(position: Column, _: Column) -> Column:
-        node = nodes[position]
-        side = F.when(goes_right(feature(node["feature_index"]), node["threshold"]), 1).otherwise(0)
-        return F.coalesce(node["left_position"] + side, position)
-
-    levels = F.array_repeat(F.lit(0), F.element_at(nodes, -1)["depth"])
-    return nodes[F.aggregate(levels, F.lit(0), descend)]["leaf_value"]
-
-
 def _route(trees: Sequence[Tree], outputs: Sequence[LeafOutputs]) -> Column:
     if sum(len(tree.splits) for tree in trees) > MAX_CASE_SPLITS:
         return _walk(trees, outputs)

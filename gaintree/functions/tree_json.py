@@ -1,4 +1,4 @@
-"""Flattening of nested JSON trees.
+"""Flattening and simplifying nested JSON trees.
 
 A leaf is `{"value": integer}`. A split is `{"feature_index": integer >= 0, "feature_threshold": number,
 "left_child": node, "right_child": node}`. Other keys are ignored. Spark's types cannot be recursive, so
@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import math
 import sys
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -24,7 +25,7 @@ MAX_DEPTH = 62
 
 _FLAT_TREE_DDL = (
     "struct<nodes:array<struct<node_no:bigint,depth:int,is_leaf:boolean,feature_index:int,threshold:double,"
-    "leaf_value:int,left_position:int>>,error:string>"
+    "leaf_value:int>>,error:string>"
 )
 _NODE_TYPE = pa.struct(
     {
@@ -34,7 +35,6 @@ _NODE_TYPE = pa.struct(
         "feature_index": pa.int32(),
         "threshold": pa.float64(),
         "leaf_value": pa.int32(),
-        "left_position": pa.int32(),
     }
 )
 _FLAT_TREE_TYPE = pa.struct({"nodes": pa.list_(_NODE_TYPE), "error": pa.string()})
@@ -58,8 +58,7 @@ def _reject_constant(name: str) -> None:
 def flatten_document(text: str | None) -> list[tuple]:
     """List a document's nodes level by level, or raise ValueError saying what is wrong with it.
 
-    Each node is `(node_no, depth, is_leaf, feature_index, threshold, leaf_value, left_position)`.
-    `left_position` is the place of a split's left child in the list; the right child comes next.
+    Each node is `(node_no, depth, is_leaf, feature_index, threshold, leaf_value)`.
     """
     if text is None:
         raise ValueError("the document is null")
@@ -73,7 +72,7 @@ def flatten_document(text: str | None) -> list[tuple]:
         if type(node) is not dict:
             raise ValueError(f"node {node_no} is missing or not an object")
         if _is_int32(node.get("value")):
-            nodes.append((node_no, depth, True, None, None, node["value"], None))
+            nodes.append((node_no, depth, True, None, None, node["value"]))
             continue
         index, threshold = node.get("feature_index"), node.get("feature_threshold")
         if not _is_int32(index) or index < 0:
@@ -82,22 +81,57 @@ def flatten_document(text: str | None) -> list[tuple]:
             raise ValueError(f"node {node_no} has no numeric feature_threshold")
         if depth == MAX_DEPTH:
             raise ValueError(f"the tree is more than {MAX_DEPTH} splits deep")
-        nodes.append((node_no, depth, False, index, _nearest_double(threshold), None, len(queue)))
+        nodes.append((node_no, depth, False, index, _nearest_double(threshold), None))
         queue.append((2 * node_no, depth + 1, node.get("left_child")))
         queue.append((2 * node_no + 1, depth + 1, node.get("right_child")))
     return nodes
 
 
-def _flatten_batch(texts: pa.Array) -> pa.Array:
-    results = []
+def simplify_document(text: str | None) -> str:
+    """A document that predicts the same with fewer tests, or ValueError as from `flatten_document`.
+
+    A split goes if the turns above it have already decided it, or if its two simplified subtrees are the same.
+    """
+    nodes = {node_no: fields for node_no, _, *fields in flatten_document(text)}
+
+    def rewrite(node_no: int, above: dict[int, float], up_to: dict[int, float]) -> str:
+        is_leaf, index, threshold, value = nodes[node_no]
+        if is_leaf:
+            return f'{{"value":{value}}}'
+        if index in up_to and up_to[index] <= threshold:
+            return rewrite(2 * node_no, above, up_to)
+        if index in above and above[index] >= threshold:
+            return rewrite(2 * node_no + 1, above, up_to)
+        left = rewrite(2 * node_no, above, up_to | {index: threshold})
+        right = rewrite(2 * node_no + 1, above | {index: threshold}, up_to)
+        # Equal thresholds get equal text, so equal subtrees do too. JSON has no infinity, but a number that overflows.
+        test = f'"feature_index":{index},"feature_threshold":{repr(threshold + 0.0).replace("inf", "1e999")}'
+        return left if left == right else f'{{{test},"left_child":{left},"right_child":{right}}}'
+
+    return rewrite(1, {}, {})
+
+
+def _each_or_error(convert: Callable[[str | None], object], texts: pa.Array) -> Iterator[tuple]:
     for text in texts.to_pylist():
         try:
-            results.append((flatten_document(text), None))
+            yield convert(text), None
         except ValueError as error:
-            results.append((None, str(error)))
-    return pa.array(results, _FLAT_TREE_TYPE)
+            yield None, str(error)
+
+
+def _flatten_batch(texts: pa.Array) -> pa.Array:
+    return pa.array(_each_or_error(flatten_document, texts), _FLAT_TREE_TYPE)
+
+
+def _simplify_batch(texts: pa.Array) -> pa.Array:
+    return pa.array(_each_or_error(simplify_document, texts), pa.struct({"text": pa.string(), "error": pa.string()}))
 
 
 def flat_tree(document: Column | str) -> Column:
     """A struct with the `nodes` of a valid document, or the `error` of an invalid one."""
     return F.arrow_udf(_flatten_batch, _FLAT_TREE_DDL)(document)
+
+
+def simplified_tree(document: Column | str) -> Column:
+    """A struct with the simplified `text` of a valid document, or the `error` of an invalid one."""
+    return F.arrow_udf(_simplify_batch, "text string, error string")(document)

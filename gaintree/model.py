@@ -87,7 +87,7 @@ class Tree:
     def from_json(cls, text: str) -> Tree:
         """Read a nested model document."""
         try:
-            return cls({no: Node(*fields) for no, _, *fields, _ in flatten_document(text)})
+            return cls({no: Node(*fields) for no, _, *fields in flatten_document(text)})
         except ValueError as error:
             raise InvalidDataError(f"invalid tree document: {error}") from error
 

@@ -23,8 +23,8 @@ from gaintree.operators.samples import Block, Members, Sampling
 # Tasks receive this module's code with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# One point in this many is also kept in a form that Spark SQL can read, for profiling.
-SPECIMEN_STRIDE = 37
+# Each block also keeps this many feature lists, those of lowest hash, in a form that Spark SQL can read.
+N_SPECIMENS = 256
 
 _MAX_BUFFERED_VALUES = 2_000_000
 
@@ -73,10 +73,12 @@ class Bins(NamedTuple):
 
 
 class Ranges(NamedTuple):
-    """Tally probe p value by value from `low[p]` to `high[p]`, with one bin below and one above."""
+    """Tally probe p value by value from `edges[p, 0]` up to `edges[p, 1]`, from `edges[p, 2]` up to the next, ...
 
-    low: np.ndarray
-    high: np.ndarray
+    Each gap makes one bin. A row has 2 ** k - 1 edges, the spare ones infinite.
+    """
+
+    edges: np.ndarray
 
 
 class _Reading(NamedTuple):
@@ -100,7 +102,7 @@ def pack(points: DataFrame, key: Column, sampling: Sampling) -> DataFrame:
 
     features = F.col("features").cast("array<double>")
     typed = points.select(features, "target", F.col("weight").cast("double"), key.alias("key"))
-    return typed.mapInArrow(pack_all, from_arrow_schema(_BLOCK_SCHEMA))
+    return typed.withColumn("hash", F.xxhash64("features")).mapInArrow(pack_all, from_arrow_schema(_BLOCK_SCHEMA))
 
 
 def partial_cells(
@@ -135,7 +137,7 @@ def _pack(batch: pa.RecordBatch, sampling: Sampling) -> dict:
     return {
         "width": widths[0],
         "census": [entry for draw in sampling(block) for entry in _census(*draw)],
-        "specimens": values[::SPECIMEN_STRIDE].tolist(),
+        "specimens": values[np.unique(batch["hash"], return_index=True)[1][:N_SPECIMENS]].tolist(),
         "block": _encode(block),
     }
 
@@ -256,15 +258,17 @@ def _tally_bins(readings: Iterable[_Reading], n_probes: int, bins: Bins) -> Iter
 
 
 def _tally_ranges(readings: Iterable[_Reading], n_probes: int, ranges: Ranges) -> Iterator[pa.RecordBatch]:
-    outside = _Histograms(n_probes, 2)
+    n_edges = ranges.edges.shape[1]
+    outside = _Histograms(n_probes, n_edges // 2 + 1)
     inside, n_inside = [], 0
     for _, column, probe, members in readings:
-        values = column[members.point]
-        above = values > ranges.high[probe]
-        within = np.flatnonzero(~above & (values >= ranges.low[probe]) & (probe >= 0))
+        values, passed = column[members.point], 0
+        for stride in 1 << np.arange(n_edges.bit_length())[::-1]:
+            passed += stride * (ranges.edges.take(probe * n_edges + passed + (stride - 1)) <= values)
+        within = np.flatnonzero((passed & 1 > 0) & (probe >= 0))
         inside.append((probe[within], values[within], *members.at(within)))
         probe[within] = -1
-        outside.add(probe, above, values, members)
+        outside.add(probe, passed >> 1, values, members)
         n_inside += len(within)
         if n_inside > _MAX_BUFFERED_VALUES:
             yield _cells_by_value(inside)

@@ -26,7 +26,7 @@ class FeatureProfile:
     buckets_per_knot: int = 1
 
     @classmethod
-    def of(cls, rows: DataFrame, n_rows: int, values: Column | None = None, stride: int = 1) -> FeatureProfile:
+    def of(cls, rows: DataFrame, n_rows: int, values: Column | None = None, stride: float = 1) -> FeatureProfile:
         """Sketch rows that hold at most `n_rows` values of any one feature.
 
         `values` generates a row's `(feature_index, value)` pairs; by default they are its `features`.
@@ -57,15 +57,6 @@ class FeatureProfile:
 
         return let(rank, subdivide)
 
-    def center_and_spread(self, feature_index: int) -> tuple[float, float]:
-        """The median of a feature's distinct values, and the width of their middle half."""
-        knots = self.knots[feature_index] if feature_index < len(self.knots) else []
-        if not knots:
-            return 0.0, 1.0
-        quarter = len(knots) // 4
-        spread = knots[-1 - quarter] - knots[quarter]
-        return knots[len(knots) // 2], spread if 0 < spread < math.inf else 1.0
-
 
 def bucket_from_points(points: DataFrame) -> Column | None:
     """The bucket for running totals by `feature_index` over `threshold`; None if the points need only one."""

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaintree.sources.folders import materialize
+
 
 def running_totals(
     rows: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str], bucket: Column | None
@@ -36,6 +38,14 @@ def running_totals(
     return finished.where("_edge = 0").drop("_bucket", "_edge")
 
 
+def distinct_ranks(rows: DataFrame, column: str) -> DataFrame:
+    """Each distinct value of a column with its `rank`, from 0 in ascending order and with null last."""
+    ranges = rows.select(column).distinct().repartitionByRange(F.asc_nulls_last(column))
+    values = materialize(ranges.withColumns({"_range": F.spark_partition_id(), "_one": F.lit(1)}), "distinct-values")
+    counted = running_totals(values, [], f"`{column}` NULLS LAST", ["_one"], F.col("_range"))
+    return counted.select(column, (F.col("left__one") - 1).alias("rank"))
+
+
 def _window(keys: Sequence[str], order: Sequence[str]) -> str:
     partition = "PARTITION BY " + ", ".join(f"`{key}`" for key in keys) if keys else ""
     return f"{partition} ORDER BY {', '.join(order)}"

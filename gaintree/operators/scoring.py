@@ -12,12 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaintree.functions.arrays import literal
-from gaintree.functions.points import feature, is_binary, is_missing
-from gaintree.functions.routing import leaf_no, leaf_position, leaf_value, own_tree_prediction, predictions
+from gaintree.functions.points import feature, goes_right, is_binary, is_missing
+from gaintree.functions.routing import leaf_no, leaf_position, leaf_value, predictions
 from gaintree.functions.tree_json import flat_tree
-from gaintree.model import Tree, depth_of, lineage
+from gaintree.model import ROOT, Tree, depth_of, lineage
 from gaintree.operators.joins import as_of_join
 from gaintree.operators.metrics import CONFUSION, confusion_counts, is_binary_pair, with_rates
+from gaintree.operators.node_tables import predict_by_join
 from gaintree.operators.statistics import majority_vote
 from gaintree.sources.folders import materialize
 from gaintree.sources.frames import local_frame, spread
@@ -35,6 +36,28 @@ def predict(rows: DataFrame, tree: Tree) -> DataFrame:
     )
 
 
+def predict_by_key(rows: DataFrame, key: str, trees: Mapping[int, Tree]) -> DataFrame:
+    """Add the `prediction` of the one tree that each row's integer `key` names, or null if there is none.
+
+    Rows step through constant arrays, a level at a time, so the generated code does not grow with the trees.
+    """
+    nodes = {(number, no): node for number, tree in trees.items() for no, node in tree.nodes.items()}
+    slots = {place: slot for slot, place in enumerate(nodes)}
+    # A leaf leads to itself.
+    onward = [slots.get((number, 2 * no + side), slot) for (number, no), slot in slots.items() for side in (0, 1)]
+
+    def of_node(field: str, ddl: str) -> Column:
+        return literal([getattr(node, field) for node in nodes.values()], f"array<{ddl}>")[F.col("_slot")]
+
+    side = F.when(goes_right(feature(of_node("feature_index", "int")), of_node("threshold", "double")), 1).otherwise(0)
+    step = literal(onward, "array<int>")[2 * F.col("_slot") + side]
+    position = F.array_position(literal(list(trees), "array<bigint>"), F.col(key)).cast("int")
+    walk = rows.withColumn("_slot", literal([None, *(slots[number, ROOT] for number in trees)], "array<int>")[position])
+    for _ in range(max((tree.depth for tree in trees.values()), default=0)):
+        walk = walk.withColumn("_slot", step)
+    return walk.withColumn("prediction", of_node("leaf_value", "int")).drop("_slot")
+
+
 def vote(rows: DataFrame, trees: Sequence[Tree]) -> DataFrame:
     """Add `n_trees`, `n_votes` (the trees that predict 1) and the majority's `prediction`; a tie gives 0."""
     ballots = F.col("_ballots")
@@ -94,7 +117,8 @@ def classify_by_segment_tree(requests: DataFrame, documents: DataFrame) -> DataF
     """Classify each distinct request with the valid JSON tree that its segment had saved last by then.
 
     Of versions saved at the same time, the greatest `tree_id` counts. `tree_id` and `prediction` are null for a
-    request without a segment or a tree. There may be any number of trees: none is loaded or broadcast.
+    request without a segment or a tree. There may be any number of trees: a request learns only its tree's id, and
+    then meets the nodes on its own path.
     """
 
     def moment(time: str, is_request: bool, identifier: str) -> Column:
@@ -103,15 +127,14 @@ def classify_by_segment_tree(requests: DataFrame, documents: DataFrame) -> DataF
         return parts.cast("struct<time:timestamp,is_request:boolean,id:bigint,part:int>").alias("moment")
 
     parsed = spread(documents.where(F.col("segment_id").isNotNull())).select(
-        "segment_id",
-        moment("saved_at", False, "tree_id"),
-        F.struct("tree_id", flat_tree("tree_json")["nodes"].alias("nodes")).alias("tree"),
+        "segment_id", moment("saved_at", False, "tree_id"), "tree_id", flat_tree("tree_json")["nodes"].alias("nodes")
     )
-    versions = materialize(parsed, "tree-versions").where(F.col("tree.nodes").isNotNull())
+    versions = materialize(parsed, "tree-versions").where(F.col("nodes").isNotNull())
     timed = requests.select("segment_id", moment("requested_at", True, "request_id"), "features")
-    predicted = own_tree_prediction(F.col("tree.nodes")).alias("prediction")
-    matched = as_of_join(timed, versions, "segment_id", "moment", "tree")
-    return matched.select(F.col("moment.id").alias("request_id"), "tree.tree_id", predicted).distinct()
+    matched = as_of_join(timed, versions, "segment_id", "moment", "tree_id")
+    assigned = matched.select(F.col("moment.id").alias("request_id"), "tree_id", "features")
+    scored = predict_by_join(assigned, versions.select("tree_id", F.inline("nodes")), "tree_id")
+    return scored.select("request_id", "tree_id", "prediction").distinct()
 
 
 def tree_reports(points: DataFrame, trees: Mapping[str, Tree]) -> DataFrame:

@@ -5,8 +5,8 @@ tree would shuffle the data set over and over. A search over many values therefo
 
 1. **Screen.** Rows are tallied into coarse bins, which combine before the shuffle. The bins' edges are real
    candidates with exact gains, and each bin has a ceiling on what any threshold inside it can gain.
-2. **Settle.** Only the bins whose ceiling reaches the best edge are tallied again, value by value. They are
-   typically a few percent of one or two features.
+2. **Settle.** Only the bins whose ceiling reaches the node's best edge are tallied again, value by value. They
+   are typically a few percent of one or two features.
 
 The result is that of scoring every candidate. Spark returns one row per node and feature.
 """
@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 
 from gaintree.errors import InvalidDataError
 from gaintree.functions.arrays import literal
-from gaintree.functions.entropy import GAIN_SCALE, gain_ceiling
+from gaintree.functions.entropy import TIE_MARGIN, gain_ceiling
+from gaintree.functions.points import UNUSABLE_POINTS
 from gaintree.model import Turn
 from gaintree.operators import blocks, profile
 from gaintree.operators.samples import Sampling, by_key
@@ -35,7 +36,7 @@ from gaintree.session import overridden
 from gaintree.sources.folders import scratch_folder, store
 from gaintree.sources.frames import cached, collect_at_most
 
-# Up to this many values in all and rows in a node, one pass over every candidate beats two smaller passes.
+# Up to this many values in all and rows in a node, an exact search is faster in one pass than in two.
 UNSCREENED_VALUES = 2_000_000
 UNSCREENED_NODE_ROWS = 100_000
 
@@ -48,14 +49,14 @@ MAX_SAMPLES = 1_000_000
 _MIN_BIN_BITS = 4
 _MAX_BIN_BITS = 13
 
+# A probe's doubtful bins are reported in at most 2 ** _DOUBT_BITS stretches.
+_DOUBT_BITS = 6
+
 # Fewer values than this are not worth a task of their own.
 _TASK_VALUES = 150_000
 _TASKS_PER_CORE = 4
 _TASKS_ALWAYS_ALLOWED = 500
 
-# A ceiling this close to the best gain may still tie with it.
-_TIE_MARGIN = 10 / GAIN_SCALE
-
 # A block is one large row. Sending a few at a time lets the JVM and Python work side by side.
 _SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
 
@@ -85,7 +86,7 @@ class _Probe(NamedTuple):
 
 
 class _Doubt(NamedTuple):
-    """The values of a probe that might hide a threshold with a gain of up to `ceiling`, and their rows."""
+    """A stretch of a probe's values that might hide a threshold with a gain of up to `ceiling`, and its rows."""
 
     n_rows: int
     low: float = -math.inf
@@ -140,7 +141,7 @@ class SplitSearch:
         self._n_partitions = packed.rdd.getNumPartitions()
         self._sampling = sampling
         self._best: dict[_Probe, Split] = {}
-        self._doubts: dict[_Probe, _Doubt] = {}
+        self._doubts: dict[_Probe, list[_Doubt]] = {}
 
     def available_features(self, excluded: Sequence[int] = ()) -> list[int]:
         """The feature indexes that remain after excluding some, all of which must exist."""
@@ -156,47 +157,45 @@ class SplitSearch:
         """The winner of each contest; None if it has no rows or no features.
 
         A winner divides its rows unless all of the features are constant there. With a `tolerance`, its gain
-        may be that many bits below the best, which mostly saves the second pass.
+        may be that many bits below the best, which mostly saves the second pass. Either way, it does not depend on
+        the order or the partitioning of the points.
         """
         widest = max((len(contest.features) for contest in contests), default=0)
         size = max(MAX_PROBES_PER_PASS // max(widest, 1), 1)
         batches = (contests[start : start + size] for start in range(0, len(contests), size))
         return [split for batch in batches for split in self._decide(batch, tolerance)]
 
-    def scales(self) -> list[tuple[float, float]]:
-        """Each feature's center and spread, by which its bins are laid out."""
-        return [self._profile.center_and_spread(index) for index in range(self.width)]
-
-    def histograms(self, regions: Sequence[Region], bits: int, scales: Sequence[tuple[float, float]]) -> DataFrame:
-        """A tally for each `region` (its position), `feature_index` and `bin`, of which there are 2 ** bits.
+    @cached_property
+    def _specimens(self) -> DataFrame:
+        return self._blocks.selectExpr("explode(specimens) AS features")
 
-        `threshold` is a bin's greatest value. Histograms with the same bits and scales can be added up.
-        """
-        probes = [_Probe(region, index) for region in regions for index in range(self.width)]
-        return self._binned_cells(probes, bits, scales).withColumns(
-            {"region": F.expr(f"probe DIV {self.width}"), "feature_index": F.col("probe") % self.width}
-        )
+    @cached_property
+    def _scales(self) -> np.ndarray:
+        """The features' centers and spreads, by which bins are laid out, in the feature lists of lowest hash."""
+        lowest = self._specimens.distinct().orderBy(F.xxhash64("features")).limit(blocks.N_SPECIMENS).collect()
+        return np.array([_center_and_spread(values) for values in zip(*(row.features for row in lowest))]).T
 
     @cached_property
     def _profile(self) -> profile.FeatureProfile:
-        specimens = self._blocks.selectExpr("explode(specimens) AS features")
-        return profile.FeatureProfile.of(specimens, self._n_points, stride=blocks.SPECIMEN_STRIDE)
+        stride = self._n_points / self._specimens.count()
+        return profile.FeatureProfile.of(self._specimens, self._n_points, stride=stride)
 
     def _decide(self, contests: Sequence[Contest], tolerance: float) -> list[Split | None]:
         entrants = [[_Probe(c.region, index) for index in c.features if c.n_rows] for c in contests]
         new = {p: c.n_rows for c, probes in zip(contests, entrants) for p in probes if p not in self._best}
 
-        if sum(new.values()) > UNSCREENED_VALUES or max(new.values(), default=0) > UNSCREENED_NODE_ROWS:
+        if new and (tolerance or sum(new.values()) > UNSCREENED_VALUES or max(new.values()) > UNSCREENED_NODE_ROWS):
             self._screen(new)
         else:
-            self._doubts |= {probe: _Doubt(n_rows) for probe, n_rows in new.items()}
+            self._doubts |= {probe: [_Doubt(n_rows)] for probe, n_rows in new.items()}
 
-        contenders = {}
+        bars: dict[_Probe, float] = {}
         for probes in entrants:
             leader = self._leader(probes)
-            bar = leader.gain + tolerance - _TIE_MARGIN if leader and leader.divides else -math.inf
-            contenders |= {p: self._doubts[p] for p in probes if p in self._doubts and self._doubts[p].ceiling >= bar}
-        if contenders:
+            bar = leader.gain + tolerance - TIE_MARGIN if leader and leader.divides else -math.inf
+            bars |= {probe: min(bar, bars.get(probe, bar)) for probe in probes}
+        due = {probe: [doubt for doubt in self._doubts[probe] if doubt.ceiling >= bar] for probe, bar in bars.items()}
+        if contenders := {probe: doubts for probe, doubts in due.items() if doubts}:
             self._settle(contenders)
         return [self._leader(probes) for probes in entrants]
 
@@ -207,11 +206,12 @@ class SplitSearch:
         """Find each probe's best bin edge and, if there are any, the bins that might hold a better threshold."""
         probes = list(rows_by_probe)
         _log.info("screening %d values in %d pairs of node and feature", sum(rows_by_probe.values()), len(probes))
-        cells = self._binned_cells(probes, _bin_bits(list(rows_by_probe.values())), self.scales())
+        bits = _bin_bits(list(rows_by_probe.values()))
+        cells = self._cells(probes, blocks.Bins(bits, *self._scales), self._n_partitions << bits)
         edges = score_thresholds(cells, ["probe"], bucket=None).withColumns(
             {
                 "ceiling": F.when(F.expr("lowest < threshold"), gain_ceiling("w0", "w1")),
-                "bar": F.expr("max(gain) OVER (PARTITION BY probe)") - _TIE_MARGIN,
+                "bar": F.expr("max(gain) OVER (PARTITION BY probe)") - TIE_MARGIN,
             }
         )
         in_doubt = "FILTER (WHERE ceiling >= bar)"
@@ -219,18 +219,21 @@ class SplitSearch:
             f"struct(max(left_rows) {in_doubt} - min(left_rows - rows) {in_doubt} AS n_rows,"
             f" min(lowest) {in_doubt} AS low, max(threshold) {in_doubt} AS high, max(ceiling) {in_doubt} AS ceiling)"
         )
-        for number, best, left_open in edges.groupBy("probe").agg(best_of_scored(), doubt).collect():
+        stretches = edges.groupBy("probe", F.shiftright("bin", max(bits - _DOUBT_BITS, 0)))
+        found = stretches.agg(best_of_scored().alias("best"), doubt.alias("doubt")).select("probe", "best.*", "doubt")
+        left_open = F.collect_list(F.when(F.col("doubt.n_rows") > 0, F.col("doubt")))
+        for number, best, doubts in found.groupBy("probe").agg(best_of_scored(), left_open).collect():
             probe = probes[number]
             self._best[probe] = Split.of(probe.feature_index, best)
-            if left_open.n_rows:
-                self._doubts[probe] = _Doubt(*left_open)
+            self._doubts[probe] = [_Doubt(*fields) for fields in doubts]
 
-    def _settle(self, doubts: dict[_Probe, _Doubt]) -> None:
-        """Score every value in doubt, which makes these probes' best thresholds final."""
+    def _settle(self, doubts: dict[_Probe, list[_Doubt]]) -> None:
+        """Score every value in these stretches, which are then no longer in doubt."""
         probes = list(doubts)
-        n_rows, low, high, _ = map(np.array, zip(*doubts.values()))
+        n_rows = np.array([sum(doubt.n_rows for doubt in own) for own in doubts.values()])
         _log.info("scoring %d values in %d pairs of node and feature", n_rows.sum(), len(probes))
-        cells = self._cells(probes, blocks.Ranges(low, high), n_rows.max() + 2 * self._n_partitions)
+        ranges = _ranges(list(doubts.values()))
+        cells = self._cells(probes, ranges, n_rows.max() + ranges.edges.shape[1] * self._n_partitions)
         if n_rows.max() <= profile.BUCKET_ROWS:
             winners = _best_by_probe(cells, bucket=None)
         else:
@@ -243,10 +246,7 @@ class SplitSearch:
             probe = probes[number]
             split = Split.of(probe.feature_index, best)
             self._best[probe] = max(split, self._best.get(probe, split), key=Split.merit)
-            del self._doubts[probe]
-
-    def _binned_cells(self, probes: Sequence[_Probe], bits: int, scales: Sequence[tuple[float, float]]) -> DataFrame:
-        return self._cells(probes, blocks.Bins(bits, *np.array(scales).T), self._n_partitions << bits)
+            self._doubts[probe] = [doubt for doubt in self._doubts[probe] if doubt not in doubts[probe]]
 
     def _cells(self, probes: Sequence[_Probe], grid: blocks.Bins | blocks.Ranges, max_partials: int) -> DataFrame:
         """Tally the probes, none of which has more than `max_partials` cells over all partitions.
@@ -266,6 +266,22 @@ class SplitSearch:
         )
 
 
+def _center_and_spread(values: Sequence[float]) -> tuple[float, float]:
+    """The median of the distinct values, and the width of their middle half."""
+    distinct = sorted(set(values))
+    quarter = len(distinct) // 4
+    spread = distinct[-1 - quarter] - distinct[quarter]
+    return distinct[len(distinct) // 2], spread if 0 < spread < math.inf else 1.0
+
+
+def _ranges(doubts: Sequence[Sequence[_Doubt]]) -> blocks.Ranges:
+    n_edges = 2 ** (2 * max(map(len, doubts))).bit_length() - 1
+    edges = np.full((len(doubts), n_edges), math.inf)
+    for row, own in zip(edges, doubts):
+        row[: 2 * len(own)] = sorted(end for doubt in own for end in (doubt.low, math.nextafter(doubt.high, math.inf)))
+    return blocks.Ranges(edges)
+
+
 def _best_by_probe(cells: DataFrame, bucket: Column | None) -> list[Row]:
     return score_thresholds(cells, ["probe"], bucket).groupBy("probe").agg(best_of_scored()).collect()
 
@@ -278,10 +294,7 @@ def _take_census(packed: DataFrame) -> _Census:
     found = collect_at_most(sums, MAX_SAMPLES, "training sets in one search")
     widths = {row.width for row in found}
     if None in widths or len(widths) > 1:
-        raise InvalidDataError(
-            "some points are unusable: all need the same number of finite features, the target 0 or 1,"
-            " and a finite weight that is not negative"
-        )
+        raise InvalidDataError(UNUSABLE_POINTS)
     return _Census(
         width=max(widths, default=0),
         n_points=round(sum(row.share for row in found)),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -25,6 +26,14 @@ class Tally(NamedTuple):
     def weight(self) -> float:
         return self.w0 + self.w1
 
+    @property
+    def entropy(self) -> float:
+        shares = [weight / self.weight for weight in (self.w0, self.w1) if weight > 0]
+        return -sum(share * math.log2(share) for share in shares if share > 0)
+
+
+SIDE_TALLIES = [f"{side}_{name}" for side in ("left", "right") for name in Tally._fields]
+
 
 class Split(NamedTuple):
     feature_index: int
@@ -53,6 +62,12 @@ class Split(NamedTuple):
         return self.divides, round(self.gain * GAIN_SCALE), -self.feature_index, -self.threshold
 
 
+def point_tally() -> list[Column]:
+    """The columns of a `Tally` for a single point."""
+    weights = (f"IF(target = {label}, double(weight), 0D) AS w{label}" for label in (0, 1))
+    return list(map(F.expr, ["1L AS rows", "bigint(target) AS positives", *weights]))
+
+
 def tally_sums() -> list[Column]:
     """Aggregates that sum the columns of a `Tally` under the same names."""
     return [F.expr(f"sum({name}) AS {name}") for name in Tally._fields]
@@ -65,4 +80,4 @@ def score_thresholds(tallies: DataFrame, keys: Sequence[str], bucket: Column | N
 
 def best_of_scored() -> Column:
     """Aggregate: the best of `score_thresholds`, with both sides' tallies."""
-    return best_candidate([f"{side}_{name}" for side in ("left", "right") for name in Tally._fields])
+    return best_candidate(SIDE_TALLIES)

@@ -11,9 +11,9 @@ from gaintree.functions.dates import utc_midnight
 from gaintree.operators import scoring
 from gaintree.operators.rollout import predictions_table, store_predictions
 from gaintree.plans.inputs import CANDIDATE_TREE, DEEP_TREE, DEPLOYED_TREE, stored_tree
+from gaintree.sources import trees
 from gaintree.sources.folders import work_folder
 from gaintree.sources.tables import read_table
-from gaintree.sources.trees import import_tree_documents, load_trees
 
 PANEL_PREFIX = "panel_"
 
@@ -35,7 +35,7 @@ def rescore_upsert(spark: SparkSession, tables: str, output: str | None = None)
     """Roll out the candidate tree: merge its predictions from the cut-over day on into the deployed tree's."""
     output = output or work_folder(spark, "predictions")
     requests, nodes = (read_table(spark, tables, name) for name in ("score_requests", "tree_nodes"))
-    if not predictions_table(spark, output).commits():
+    if not predictions_table(spark, output).latest():
         served = requests.where(F.col("requested_at") < utc_midnight(ROLLOUT_DAY))
         store_predictions(served, nodes, DEPLOYED_TREE, output)
     recent = requests.where(F.col("requested_at") >= utc_midnight(CUT_OVER_DAY))
@@ -56,7 +56,8 @@ def decision_paths(spark: SparkSession, tables: str) -> DataFrame:
 
 def panel_vote(spark: SparkSession, tables: str) -> DataFrame:
     """Classify each request by the majority vote of the stored panel of trees."""
-    panel = load_trees(read_table(spark, tables, "tree_nodes").where(F.col("tree_name").startswith(PANEL_PREFIX)))
+    nodes = read_table(spark, tables, "tree_nodes")
+    panel = trees.load_trees(nodes.where(F.col("tree_name").startswith(PANEL_PREFIX)))
     votes = scoring.vote(read_table(spark, tables, "score_requests"), list(panel.values()))
     return votes.select("request_id", "n_trees", "n_votes", "prediction").distinct()
 
@@ -70,4 +71,11 @@ def classify_by_segment_tree(spark: SparkSession, tables: str) -> DataFrame:
 def import_tree_json(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Load the store of nested JSON trees into one node table, setting broken documents aside."""
     documents = read_table(spark, tables, "tree_documents")
-    return import_tree_documents(documents, output or work_folder(spark, "imported-trees")).nodes
+    return trees.import_tree_documents(documents, output or work_folder(spark, "imported-trees")).accepted
+
+
+def simplify_tree_documents(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Shrink every tree of the JSON store without changing a prediction, and list the nodes that remain."""
+    documents = read_table(spark, tables, "tree_documents")
+    simplified = trees.simplify_tree_documents(documents, output or work_folder(spark, "simplified-trees"))
+    return trees.document_nodes(simplified.accepted).drop("depth", "is_leaf")

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from gaintree.operators.points import usable_points, weighted_labels
 from gaintree.plans.inputs import DEPLOYED_TREE, WIDE_WIDTH, WIDTH, stored_tree
-from gaintree.sources.folders import matching_paths, work_folder
+from gaintree.sources.commits import CommitFolder
+from gaintree.sources.folders import work_folder
 from gaintree.sources.tables import read_table, stream_table
-from gaintree.sources.tsv import stream_lines, write_named_files
+from gaintree.sources.text_files import stream_lines, write_named_files
 from gaintree.streaming.ingest import LabelUpsert, TextIngest
 from gaintree.streaming.online import OnlineTree
 from gaintree.streaming.serving import Classifier, LeafTraffic, LiveQuality
@@ -22,9 +23,10 @@ from gaintree.streaming.statistics import BestThresholds, DailyEntropy
 def stream_tsv_ingest(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Export `tsv_lines` as text files, ingest those into a training table, and count each file's lines."""
     output = output or work_folder(spark, "text-ingest")
-    if not matching_paths(spark, f"{output}/text/_SUCCESS"):
-        write_named_files(read_table(spark, tables, "tsv_lines"), f"{output}/text")
-    return TextIngest(spark, output).catch_up(stream_lines(spark, f"{output}/text", partitioned=True))
+    export = CommitFolder(spark, f"{output}/text")
+    if not export.latest():
+        write_named_files(read_table(spark, tables, "tsv_lines"), export.new_attempt())
+    return TextIngest(spark, output).catch_up(stream_lines(spark, export.latest().path, partitioned=True))
 
 
 def stream_label_upsert(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

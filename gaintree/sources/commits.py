@@ -2,22 +2,28 @@
 
 Every write goes to a new subfolder, and counts only once Spark has put its `_SUCCESS` marker there. A write
 that was stopped is therefore invisible, and no finished file is ever changed or deleted, which also holds up
-on object stores. An output has one writer at a time.
+on object stores. The subfolders are filed in nested pages by number, so finding one takes a few short listings
+however long a job has been running. An output has one writer at a time.
 """
 
 from __future__ import annotations
 
+import math
 import re
-from collections.abc import Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaintree.sources.folders import matching_paths
+from gaintree.sources.folders import MARK_SUCCESS, matching_paths
 from gaintree.sources.frames import local_frame
 
+# How many commit numbers a page covers, from the outermost to the innermost.
+PAGE_SIZES = (1_000_000, 10_000, 100)
+
 _MARKER = re.compile(r"(?P<path>.*/commit=(?P<number>\d+)-try-\d+-from-(?P<first>\d+))/_SUCCESS")
 
 
@@ -29,31 +35,49 @@ class Commit(NamedTuple):
     path: str
 
 
-class _CommitFolder:
-    def __init__(self, spark: SparkSession, folder: str, ddl: str) -> None:
+class CommitFolder:
+    """Numbered writes of any format."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
-        self.ddl = ddl
 
-    def commits(self) -> list[Commit]:
-        """The finished writes, oldest first. Of several attempts at one number, the last counts."""
-        found = filter(None, map(_MARKER.fullmatch, matching_paths(self.spark, f"{self.folder}/commit=*/_SUCCESS")))
-        commits = (Commit(int(match["number"]), int(match["first"]), match["path"]) for match in found)
-        return list({commit.number: commit for commit in commits}.values())
+    def latest(self, before: float = math.inf) -> Commit | None:
+        """The finished write with the highest number below `before`. Of several attempts, the last counts."""
+
+        def newest_first(folder: str, depth: int) -> Iterator[Commit]:
+            if depth < len(PAGE_SIZES):
+                for page in reversed(matching_paths(self.spark, f"{folder}/page-*")):
+                    if int(page.rpartition("-")[2]) < before:
+                        yield from newest_first(page, depth + 1)
+            else:
+                markers = reversed(matching_paths(self.spark, f"{folder}/commit=*/_SUCCESS"))
+                for match in filter(None, map(_MARKER.fullmatch, markers)):
+                    yield Commit(int(match["number"]), int(match["first"]), match["path"])
+
+        return next((commit for commit in newest_first(self.folder, 0) if commit.number < before), None)
 
     def live_commits(self) -> list[Commit]:
         """The writes that a read needs now, oldest first. Older subfolders are safe to expire."""
         live = []
-        for commit in reversed(self.commits()):
-            if not live or commit.number < live[-1].first:
-                live.append(commit)
+        while commit := self.latest(live[-1].first if live else math.inf):
+            live.append(commit)
         return live[::-1]
 
+    def new_attempt(self, number: int = 0, first: int = 0) -> str:
+        """An unused path to write commit `number` to."""
+        pages = "/".join(f"page-{number - number % size:010d}" for size in PAGE_SIZES)
+        prefix = f"{self.folder}/{pages}/commit={number:010d}"
+        return f"{prefix}-try-{len(matching_paths(self.spark, f'{prefix}-*')):04d}-from-{first}"
+
+
+class _CommittedTable(CommitFolder):
+    def __init__(self, spark: SparkSession, folder: str, ddl: str) -> None:
+        super().__init__(spark, folder)
+        self.ddl = ddl
+
     def _write(self, rows: DataFrame, number: int, first: int) -> None:
-        prefix = f"{self.folder}/commit={number:010d}"
-        attempt = len(matching_paths(self.spark, f"{prefix}-*"))
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{prefix}-try-{attempt:04d}-from-{first}")
+        rows.write.options(**MARK_SUCCESS).parquet(self.new_attempt(number, first))
 
     def _read(self, commit: Commit | None) -> DataFrame:
         if commit is None:
@@ -61,54 +85,91 @@ class _CommitFolder:
         return self.spark.read.schema(self.ddl).parquet(commit.path)
 
 
-class SnapshotTable(_CommitFolder):
+class SnapshotTable(_CommittedTable):
     """A table that is replaced as a whole. Readers see the last finished snapshot."""
 
     def publish(self, rows: DataFrame, number: int) -> None:
         """Write snapshot `number`. Publishing a number again replaces that snapshot."""
         self._write(rows, number, first=0)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The snapshot with the highest number, or the highest below `before`; no rows if there is none."""
-        commits = [commit for commit in self.commits() if before is None or commit.number < before]
-        return self._read(commits[-1] if commits else None)
+    def read(self, before: float = math.inf) -> DataFrame:
+        """The snapshot with the highest number below `before`; no rows if there is none."""
+        return self._read(self.latest(before))
+
+
+class _GrowingTable(_CommittedTable, ABC):
+    """A table that takes changes without being written again each time.
+
+    Every `fan_in` writes are merged into one, every `fan_in` of those into one, and so on: both the parts of a read
+    and the times that a row is copied grow only logarithmically.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, ddl: str, fan_in: int) -> None:
+        super().__init__(spark, folder, ddl)
+        self.fan_in = fan_in
+
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda part: part) -> DataFrame:
+        """The current row of every key. `narrow` may filter the parts by key, before they are merged."""
+        return self._merged([narrow(self._read(commit)) for commit in self.live_commits() or [None]])
+
+    def _append(self, rows: DataFrame, number: int) -> None:
+        n_merged = 1
+        while (number + 1) % (n_merged * self.fan_in) == 0:
+            n_merged *= self.fan_in
+        first = number + 1 - n_merged
+        absorbed = [self._read(commit) for commit in self.live_commits() if commit.number >= first]
+        self._write(self._merged([*absorbed, rows]), number, first)
+
+    def _merged(self, parts: Sequence[DataFrame]) -> DataFrame:
+        if len(parts) == 1:
+            return parts[0]
+        numbered = (part.withColumn("_part", F.lit(position)) for position, part in enumerate(parts))
+        return self._combine(reduce(DataFrame.unionByName, numbered), parts[0].columns).select(parts[0].columns)
 
+    @abstractmethod
+    def _combine(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """One row per key, from rows whose `_part` tells how recently they were written."""
 
-class KeyedTable(_CommitFolder):
-    """A table with one row per key that takes upserts without being written again each time.
+
+class KeyedTable(_GrowingTable):
+    """A table with one row per key that takes upserts.
 
     Of the rows written for a key, the greatest by the `precedence` columns counts, then the latest written, so
-    repeating an upsert changes nothing. Every `fan_in` writes are merged into one, every `fan_in` of those into
-    one, and so on: both the parts of a read and the times that a row is copied grow only logarithmically.
+    repeating an upsert changes nothing.
     """
 
     def __init__(
         self, spark: SparkSession, folder: str, ddl: str, key: str, precedence: Sequence[str] = (), fan_in: int = 10
     ) -> None:
-        super().__init__(spark, folder, ddl)
+        super().__init__(spark, folder, ddl, fan_in)
         self.key = key
         self.precedence = precedence
-        self.fan_in = fan_in
 
     def upsert(self, rows: DataFrame) -> None:
         """Add or replace rows, all or nothing. `rows` must hold each key at most once."""
-        live = self.live_commits()
-        n_writes = live[-1].number + 2 if live else 1
-        n_merged = 1
-        while n_writes % (n_merged * self.fan_in) == 0:
-            n_merged *= self.fan_in
-        absorbed = [self._read(commit) for commit in live if commit.number >= n_writes - n_merged]
-        self._write(self._merge([*absorbed, rows]), number=n_writes - 1, first=n_writes - n_merged)
+        self._append(rows, latest.number + 1 if (latest := self.latest()) else 0)
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        return self._merge([self._read(commit) for commit in self.live_commits() or [None]])
-
-    def _merge(self, parts: Sequence[DataFrame]) -> DataFrame:
-        if len(parts) == 1:
-            return parts[0]
-        columns = parts[0].columns
-        rows = reduce(DataFrame.unionByName, (part.withColumn("_part", F.lit(i)) for i, part in enumerate(parts)))
+    def _combine(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         values = F.struct(*(name for name in columns if name != self.key))
         winner = F.max_by(values, F.struct(*self.precedence, "_part"))
-        return rows.groupBy(self.key).agg(winner.alias("_row")).select(self.key, "_row.*").select(*columns)
+        return rows.groupBy(self.key).agg(winner.alias("_row")).select(self.key, "_row.*")
+
+
+class SummedTable(_GrowingTable):
+    """A table of sums by some keys. Its files are sorted by them, so a filter on the first one skips most rows."""
+
+    def __init__(self, spark: SparkSession, folder: str, ddl: str, keys: Sequence[str], fan_in: int = 10) -> None:
+        super().__init__(spark, folder, ddl, fan_in)
+        self.keys = keys
+
+    def add(self, rows: DataFrame, number: int) -> None:
+        """Add instalment `number`, unless that was done before. `rows` must hold each key at most once."""
+        latest = self.latest()
+        if latest is None or latest.number < number:
+            self._append(rows, number)
+
+    def _write(self, rows: DataFrame, number: int, first: int) -> None:
+        super()._write(rows.sortWithinPartitions(*self.keys), number, first)
+
+    def _combine(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        return rows.groupBy(*self.keys).agg(*(F.sum(name).alias(name) for name in columns if name not in self.keys))

@@ -16,6 +16,9 @@ from gaintree.session import is_local, overridden
 # With a few open files at a time, a task need not sort its rows to write them to several subfolders.
 _UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "10"}
 
+# Writer options that make a finished folder recognisable, whatever the cluster's defaults.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 # Writes a table and returns it as read from there.
 Keep = Callable[[DataFrame], DataFrame]
 
@@ -70,6 +73,12 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
+def uri_path(spark: SparkSession, location: str) -> str:
+    """The absolute path of a location, escaped as in a URI and without its scheme and host."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toUri().getRawPath().rstrip("/")
+
+
 def small_file_settings(spark: SparkSession) -> dict[str, str]:
     """Settings for input of many small files: list them with a task per core, and share them out by true size."""
     return {

@@ -31,11 +31,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table's present and future files as a stream."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes(spark))
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**stream_options(spark))
     # A stream's path must be a folder or a glob. The braces make it a glob, which may match a single file.
     return reader.parquet(f"{folder}/{{{name}.parquet}}")
 
 
-def batch_bytes(spark: SparkSession) -> int:
-    """The most input that one micro-batch should take on this cluster."""
-    return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+def stream_options(spark: SparkSession) -> dict[str, str]:
+    """Options for a stream of files: micro-batches that suit this cluster, and no file too old to count.
+
+    By default Spark silently skips a new file that was last modified a week before the newest one it has seen.
+    """
+    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return {"maxBytesPerTrigger": str(batch_bytes), "maxFileAge": "365000d"}

@@ -9,10 +9,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from gaintree.errors import InvalidDataError, TreeNotFoundError
-from gaintree.functions.tree_json import flat_tree
+from gaintree.errors import InvalidDataError, TooLargeError, TreeNotFoundError
+from gaintree.functions.tree_json import flat_tree, simplified_tree
 from gaintree.model import Node, Tree
-from gaintree.sources.folders import scratch_folder, store
+from gaintree.sources.folders import store
 from gaintree.sources.frames import collect_at_most, local_frame, spread
 
 NODE_DDL = (
@@ -41,6 +41,11 @@ def tree_of(rows: Iterable[Row]) -> Tree:
     return Tree({record["node_no"]: Node(*map(record.get, Node._fields)) for record in records})
 
 
+def collect_tree(nodes: DataFrame) -> Tree:
+    """The only tree of a node table."""
+    return tree_of(collect_at_most(nodes, MAX_LOADED_NODES, "tree nodes to load"))
+
+
 def load_trees(nodes: DataFrame) -> dict[str, Tree]:
     """Every tree of a node table, by `tree_name`."""
     by_name = defaultdict(list)
@@ -96,22 +101,41 @@ def tree_documents(nodes: DataFrame, key: str, max_depth: int) -> DataFrame:
     return nodes.groupBy(key).agg(F.array_join(pieces["text"], "").alias("tree_json"))
 
 
-class ImportedTrees(NamedTuple):
-    nodes: DataFrame
+class SortedDocuments(NamedTuple):
+    """What came of the valid documents, and the invalid ones with their `error`."""
+
+    accepted: DataFrame
     quarantine: DataFrame
 
 
-def import_tree_documents(documents: DataFrame, folder: str) -> ImportedTrees:
-    """Turn any number of `(tree_id, tree_json)` rows into one node table, `<folder>/nodes`.
+def document_nodes(documents: DataFrame) -> DataFrame:
+    """The nodes of all valid `(tree_id, tree_json)` rows."""
+    return spread(documents).select("tree_id", F.inline(flat_tree("tree_json")["nodes"]))
 
-    An invalid document gives no nodes; it goes to `<folder>/quarantine` with the reason.
+
+def import_tree_documents(documents: DataFrame, folder: str) -> SortedDocuments:
+    """Turn any number of `(tree_id, tree_json)` rows into one node table, `<folder>/status=accepted`.
+
+    An invalid document gives no nodes; it goes to `<folder>/status=quarantined` with the reason.
     """
     flat = spread(documents).select("tree_id", "tree_json", flat_tree("tree_json").alias("tree"))
     text_if_invalid = F.when(F.col("tree.error").isNotNull(), F.col("tree_json")).alias("tree_json")
-    with scratch_folder(documents.sparkSession, "parsed-trees") as scratch:
-        parsed = store(flat.select("tree_id", "tree.*", text_if_invalid), scratch)
-        invalid = parsed.where(F.col("error").isNotNull()).select("tree_id", "tree_json", "error")
-        return ImportedTrees(
-            nodes=store(parsed.select("tree_id", F.inline("nodes")).drop("left_position"), f"{folder}/nodes"),
-            quarantine=store(invalid, f"{folder}/quarantine"),
-        )
+    rows = flat.select("tree_id", F.inline_outer("tree.nodes"), text_if_invalid, "tree.error")
+    nodes, invalid = _sort_out(rows, folder)
+    return SortedDocuments(nodes.drop("tree_json"), invalid.select("tree_id", "tree_json", "error"))
+
+
+def simplify_tree_documents(documents: DataFrame, folder: str) -> SortedDocuments:
+    """Write every row to `<folder>/status=accepted` with a `tree_json` that predicts the same with fewer tests.
+
+    An invalid document goes to `<folder>/status=quarantined` as it is, with the reason.
+    """
+    rewritten = spread(documents).withColumn("_tree", simplified_tree("tree_json"))
+    columns = {"tree_json": F.coalesce("_tree.text", "tree_json"), "error": F.col("_tree.error")}
+    return _sort_out(rewritten.withColumns(columns).drop("_tree"), folder)
+
+
+def _sort_out(rows: DataFrame, folder: str) -> SortedDocuments:
+    status = F.when(F.isnull("error"), "accepted").otherwise("quarantined")
+    stored, accepted = store(rows.withColumn("status", status), folder, "status"), F.col("status") == "accepted"
+    return SortedDocuments(stored.where(accepted).drop("status", "error"), stored.where(~accepted).drop("status"))

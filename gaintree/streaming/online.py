@@ -4,52 +4,67 @@ Every leaf keeps a histogram of each feature over the points that have reached i
 Hoeffding bound says that its best feature would also beat the runner-up on unlimited data, or that the two are
 too close to matter. Points are scored before they are learned from, so the reported quality is that on unseen
 data.
+
+The tree changes only when the number of points learned reaches the end of a step, and a histogram depends only on
+the points in it. Points that arrive in order of time thus give the same tree and the same report however they are
+cut into micro-batches.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
+from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from gaintree.functions.arrays import count_below, literal
+from gaintree.errors import InvalidDataError
+from gaintree.functions.arrays import literal
 from gaintree.functions.entropy import NEGLIGIBLE_GAIN
+from gaintree.functions.grid import FINEST_BITS, finest_cell
 from gaintree.model import ROOT, Node, Tree, depth_of, lineage
-from gaintree.operators.metrics import CONFUSION, with_rates
-from gaintree.operators.search import Region, SplitSearch, open_search
+from gaintree.operators.metrics import CONFUSION, leaf_confusion, with_rates
+from gaintree.operators.scoring import predict
+from gaintree.operators.table_search import BINS_DDL, value_tallies
 from gaintree.operators.tallies import Split, best_of_scored, score_thresholds, tally_sums
-from gaintree.sources.commits import KeyedTable, SnapshotTable
-from gaintree.sources.folders import scratch_folder, store
+from gaintree.sources.commits import SnapshotTable
+from gaintree.sources.folders import Keep, scratch_tables
 from gaintree.sources.frames import local_frame
 from gaintree.sources.trees import NODE_DDL, node_table, tree_of
 from gaintree.streaming.job import StreamJob
 from gaintree.training.growth import split_nodes
 
-_HISTOGRAMS_DDL = (
-    "node_no bigint, feature_index int, bin int, threshold double, rows bigint, positives bigint,"
-    " w0 double, w1 double"
-)
 _STEPS_DDL = "n_learned bigint, n_leaves int, depth int, " + ", ".join(f"{name} bigint" for name in CONFUSION)
+_HISTOGRAM = ["node_no", "feature_index"]
+_NEW_COUNTS = {"new_rows": "rows", "new_positives": "positives"}
 
 
 @dataclass(frozen=True)
 class OnlineRules:
-    """How the tree grows. The state holds at most 2 ** (max_depth + bin_bits) rows for each feature."""
+    """How the tree grows."""
 
     max_depth: int = 8
+    # A histogram has 2 ** bin_bits bins from any value to its double, or about that many in all if it spans less.
     bin_bits: int = 6
     # The accepted chance that a split is not the one that unlimited data would give.
     risk: float = 1e-3
     # Two features whose gains are known to within this many bits count as equally good.
     tie_bits: float = 0.05
-    # A large micro-batch, such as a backlog, is learned in order of time, in steps between which the tree grows.
-    max_steps_per_batch: int = 6
-    min_rows_per_step: int = 200
+    # The first step ends after this many points, and each later one after `step_growth` times as many as the last.
+    first_step_rows: int = 200
+    step_growth: float = 2.0
+
+    def step_around(self, n_learned: int) -> range:
+        """The places in the stream of all points that share a step with the next one."""
+        start, end = 0, self.first_step_rows
+        while end <= n_learned:
+            start, end = end, max(end + 1, round(end * self.step_growth))
+        return range(start, end)
 
     def clear_winner(self, splits: Sequence[Split]) -> Split | None:
         """The split that a leaf should take now, given each available feature's best; None to wait."""
@@ -67,15 +82,14 @@ class OnlineTree(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, rules: OnlineRules | None = None) -> None:
         super().__init__(spark, folder)
         self.rules = rules or OnlineRules()
-        self.scales = SnapshotTable(spark, f"{folder}/scales", "feature_index int, center double, spread double")
-        self.histograms = SnapshotTable(spark, f"{folder}/histograms", _HISTOGRAMS_DDL)
+        self.histograms = SnapshotTable(spark, f"{folder}/histograms", f"node_no bigint, {BINS_DDL}")
         self.nodes = SnapshotTable(spark, f"{folder}/tree", NODE_DDL)
-        self.steps = KeyedTable(spark, f"{folder}/steps", _STEPS_DDL, key="n_learned")
+        self.steps = SnapshotTable(spark, f"{folder}/steps", _STEPS_DDL)
 
     def writer(self, points: DataFrame) -> DataStreamWriter:
         return points.writeStream.foreachBatch(self._learn_batch)
 
-    def tree(self, before_batch: int | None = None) -> Tree:
+    def tree(self, before_batch: float = math.inf) -> Tree:
         """The tree as it stands, or as it stood before a micro-batch."""
         rows = self.nodes.read(before_batch).collect()
         return tree_of(rows) if rows else Tree({ROOT: Node.voting_leaf(0, 0)})
@@ -89,98 +103,93 @@ class OnlineTree(StreamJob):
 
     def _learn_batch(self, points: DataFrame, batch_id: int) -> None:
         """Starts from the state before this batch, so a batch that is run again counts once."""
-        tree, histograms, steps = self.tree(batch_id), self.histograms.read(batch_id), []
-        with open_search(points, self._step_of(points)) as search, scratch_folder(self.spark, "steps") as scratch:
-            if not search.samples:
-                return
-            scales = self._fixed_scales(search)
-            for step in search.samples:
-                histograms = store(self._with_step(histograms, search, step, tree, scales), f"{scratch}/{step}")
+        tree, histograms = self.tree(batch_id), self.histograms.read(batch_id)
+        reports = {tuple(row[:3]): row[3:] for row in self.steps.read(batch_id).collect()}
+        with scratch_tables(self.spark, "steps") as keep:
+            queue = _Queue(points, tree.nodes[ROOT].n_rows, keep)
+            while (n_learned := tree.nodes[ROOT].n_rows) < queue.end:
+                step = self.rules.step_around(n_learned)
+                histograms = keep(self._with_points(histograms, queue.between(n_learned, step.stop), tree))
                 findings = _findings(histograms)
-                steps.append((tree.nodes[ROOT].n_rows, len(tree.leaves), tree.depth, *_confusion(tree, findings)))
-                tree = self._grown(_recounted(tree, findings), findings)
-            self.histograms.publish(histograms.drop("new_rows", "new_positives"), batch_id)
-        self.steps.upsert(local_frame(self.spark, steps, _STEPS_DDL).coalesce(1))
+                arrivals = {row.node_no: (row.new_rows, row.new_positives) for row in findings}
+
+                report = step.start, len(tree.leaves), tree.depth
+                so_far = reports.get(report, [0] * len(CONFUSION))
+                reports[report] = list(map(sum, zip(so_far, leaf_confusion(tree, arrivals))))
+                tree = _recounted(tree, arrivals)
+                if tree.nodes[ROOT].n_rows == step.stop:
+                    tree = self._grown(tree, findings)
+            self.histograms.publish(histograms.drop(*_NEW_COUNTS), batch_id)
+        rows = ((*report, *counts) for report, counts in reports.items())
+        self.steps.publish(local_frame(self.spark, rows, _STEPS_DDL).coalesce(1), batch_id)
         self.nodes.publish(node_table(self.spark, tree).coalesce(1), batch_id)
 
-    def _step_of(self, points: DataFrame) -> Column:
-        """Number stretches of time that hold similar shares of the points. Points without a time come first."""
-        time, most = F.unix_micros("observed_at"), self.rules.max_steps_per_batch
-        shares = [step / most for step in range(1, most + 1)]
-        n_rows, ends = points.agg(F.count("*"), F.percentile_approx(time, shares, 100)).first()
-        every = math.ceil(most * self.rules.min_rows_per_step / max(n_rows, 1))
-        cuts = (ends or [])[every - 1 : -1 : every]
-        return count_below(literal(cuts, "array<bigint>"), time, len(cuts))
-
-    def _fixed_scales(self, search: SplitSearch) -> list[tuple[float, float]]:
-        """The layout of each feature's bins, which the first points settle for good."""
-        if not self.scales.commits():
-            rows = ((index, *scale) for index, scale in enumerate(search.scales()))
-            self.scales.publish(local_frame(self.spark, rows, self.scales.ddl).coalesce(1), 0)
-        return [(center, spread) for _, center, spread in sorted(self.scales.read().collect())]
-
-    def _with_step(
-        self, histograms: DataFrame, search: SplitSearch, step: int, tree: Tree, scales: list[tuple[float, float]]
-    ) -> DataFrame:
-        """The leaves' histograms with one more step's points, which `new_rows` and `new_positives` count."""
-        regions = [Region(step, tree.path(leaf)) for leaf in tree.leaves]
-        arrived = search.histograms(regions, self.rules.bin_bits, scales).withColumns(
-            {
-                "node_no": literal(tree.leaves, "array<bigint>")[F.col("region")],
-                "new_rows": F.col("rows"),
-                "new_positives": F.col("positives"),
-            }
-        )
+    def _with_points(self, histograms: DataFrame, points: DataFrame, tree: Tree) -> DataFrame:
+        """The leaves' histograms with some more points, which `new_rows` and `new_positives` count.
+
+        The grid of a histogram coarsens as the span of its values grows, which only ever merges whole bins.
+        """
+        values = value_tallies(predict(points, tree), ["node_no"]).withColumn("lowest", F.col("threshold"))
+        arrived = values.withColumns({name: F.col(count) for name, count in _NEW_COUNTS.items()})
         kept = histograms.where(F.array_contains(literal(tree.leaves, "array<bigint>"), F.col("node_no")))
-        return (
-            kept.drop("new_rows", "new_positives")
-            .unionByName(arrived, allowMissingColumns=True)
-            .groupBy("node_no", "feature_index", "bin")
-            .agg(F.max("threshold").alias("threshold"), *tally_sums(), *_new_counts())
-        )
+        tallies = arrived.unionByName(kept.withColumns(dict.fromkeys(_NEW_COUNTS, F.lit(0))))
+
+        span_bits = F.ceil(F.log2(finest_cell(F.max("threshold")) - finest_cell(F.min("lowest")) + 1))
+        shift = F.greatest(F.least(span_bits, F.lit(FINEST_BITS)) - self.rules.bin_bits, F.lit(0)).cast("int")
+        # There is one grid for each leaf and feature.
+        grids = F.broadcast(tallies.groupBy(*_HISTOGRAM).agg(shift.alias("shift")))
+        cell = F.call_function("shiftright", finest_cell(F.col("threshold")), F.col("shift")).alias("bin")
+        ends = F.min("lowest").alias("lowest"), F.max("threshold").alias("threshold")
+        bins = tallies.join(grids, _HISTOGRAM).groupBy(*_HISTOGRAM, cell)
+        return bins.agg(*ends, *tally_sums(), *(F.sum(name).alias(name) for name in _NEW_COUNTS))
 
     def _grown(self, tree: Tree, findings: Sequence[Row]) -> Tree:
+        """The tree after its leaves have voted again, and those with a clear winner have split."""
         splits = defaultdict(dict)
         for row in findings:
             splits[row.node_no][row.feature_index] = Split.of(row.feature_index, row.best)
         nodes = dict(tree.nodes)
         for leaf, by_feature in splits.items():
+            nodes[leaf] = Node.voting_leaf(nodes[leaf].n_rows, nodes[leaf].n_positive)
             available = [by_feature[index] for index in tree.untested(leaf, by_feature)]
             if depth_of(leaf) < self.rules.max_depth and (winner := self.rules.clear_winner(available)):
                 nodes |= split_nodes(leaf, nodes[leaf], winner)
         return Tree(nodes)
 
 
-def _new_counts() -> list[Column]:
-    return [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("new_rows", "new_positives")]
+class _Queue:
+    """A micro-batch in order of time, in which points without one come first. Its places run from `start` to `end`."""
 
+    def __init__(self, points: DataFrame, start: int, keep: Keep) -> None:
+        ordered = points.orderBy("observed_at", F.xxhash64(*points.columns)).select("features", "target", "weight")
+        places = {"part": F.spark_partition_id(), "row": F.monotonically_increasing_id()}
+        self._points = keep(ordered.withColumns(places))
+        parts = self._points.groupBy("part").agg(F.min("row"), F.count("*"), F.count_if(F.size("features") > 0))
+        _, self._first_rows, sizes, with_features = zip((-1, -1, 0, 0), *sorted(parts.collect()))
+        if sizes != with_features:
+            raise InvalidDataError("some points have no features")
+        *self._starts, self.end = accumulate(sizes, initial=start)
 
-def _findings(histograms: DataFrame) -> list[Row]:
-    """For each leaf and feature, the `best` bin edge and the leaf's `new_rows` and `new_positives`."""
-    keys = ["node_no", "feature_index"]
-    edges = score_thresholds(histograms, keys, bucket=None)
-    return edges.groupBy(*keys).agg(best_of_scored().alias("best"), *_new_counts()).collect()
-
+    def between(self, start: int, stop: int) -> DataFrame:
+        """The points from place `start` up to, but not including, `stop`."""
+        return self._points.where(F.col("row").between(self._row_at(start), self._row_at(stop - 1)))
 
-def _arrivals(findings: Sequence[Row]) -> list[Row]:
-    """One finding for each leaf: all of a leaf's features count the same new rows."""
-    return [row for row in findings if row.feature_index == 0]
+    def _row_at(self, place: int) -> int:
+        part = bisect_right(self._starts, place) - 1
+        return self._first_rows[part] + place - self._starts[part]
 
 
-def _confusion(tree: Tree, findings: Sequence[Row]) -> list[int]:
-    pairs = Counter()
-    for row in _arrivals(findings):
-        predicted = tree.nodes[row.node_no].leaf_value
-        pairs.update({(1, predicted): row.new_positives, (0, predicted): row.new_rows - row.new_positives})
-    return [pairs[pair] for pair in CONFUSION.values()]
+def _findings(histograms: DataFrame) -> list[Row]:
+    """For each leaf and feature, the `best` bin edge and the leaf's `new_rows` and `new_positives`."""
+    edges = score_thresholds(histograms, _HISTOGRAM, bucket=None).groupBy(*_HISTOGRAM)
+    return edges.agg(best_of_scored().alias("best"), *(F.sum(name).alias(name) for name in _NEW_COUNTS)).collect()
 
 
-def _recounted(tree: Tree, findings: Sequence[Row]) -> Tree:
-    """The tree with the new rows added to the nodes that they passed, and its leaves voted on again."""
+def _recounted(tree: Tree, arrivals: dict[int, tuple[int, int]]) -> Tree:
+    """The tree with each leaf's new rows and positives added to the nodes that they passed."""
     nodes = dict(tree.nodes)
-    for row in _arrivals(findings):
-        for no in lineage(row.node_no):
-            n_rows, n_positive = nodes[no].n_rows + row.new_rows, nodes[no].n_positive + row.new_positives
-            passed = nodes[no]._replace(n_rows=n_rows, n_positive=n_positive, weight=None)
-            nodes[no] = Node.voting_leaf(n_rows, n_positive) if passed.is_leaf else passed
+    for leaf, (n_rows, n_positive) in arrivals.items():
+        for no in lineage(leaf):
+            node = nodes[no]
+            nodes[no] = node._replace(n_rows=node.n_rows + n_rows, n_positive=node.n_positive + n_positive, weight=None)
     return Tree(nodes)

@@ -9,14 +9,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from gaintree.functions.dates import utc_date
-from gaintree.functions.points import is_binary
 from gaintree.model import Tree
+from gaintree.operators.joins import lookup_join
 from gaintree.operators.labels import latest
-from gaintree.operators.metrics import classification_report
+from gaintree.operators.metrics import classification_report, is_binary_pair
 from gaintree.operators.scoring import predict
 from gaintree.sources.commits import KeyedTable, SnapshotTable
+from gaintree.sources.folders import scratch_tables
 from gaintree.streaming.job import DISK_STATE, StreamJob, drop_nearby_copies
 
+_REQUEST = ("request_id", "requested_at", "prediction")
+_OUTCOME = ("request_id", "labeled_at", "target")
+
 
 class _DeployedTreeJob(StreamJob):
     settings = DISK_STATE
@@ -66,7 +70,8 @@ class LeafTraffic(_DeployedTreeJob):
 class LiveQuality(_DeployedTreeJob):
     """Matches requests with the outcomes that follow within `patience`, whichever of the two arrives first.
 
-    `<folder>/matches` holds each matched request's prediction and its latest label.
+    `<folder>/requests` holds each request once, with its prediction and its latest label. An outcome is kept, in
+    `<folder>/waiting`, only until its request has arrived.
     """
 
     def __init__(
@@ -74,20 +79,43 @@ class LiveQuality(_DeployedTreeJob):
     ) -> None:
         super().__init__(spark, folder, tree)
         self.patience = patience
-        ddl = "request_id bigint, request_date date, prediction int, labeled_at timestamp, target int"
-        self.matches = KeyedTable(spark, f"{folder}/matches", ddl, "request_id", precedence=["labeled_at", "target"])
+        label_ddl = "request_id bigint, labeled_at timestamp, target int"
+        ddl = f"{label_ddl}, requested_at timestamp, prediction int"
+        self.requests = KeyedTable(spark, f"{folder}/requests", ddl, "request_id", precedence=["labeled_at", "target"])
+        self.waiting = SnapshotTable(spark, f"{folder}/waiting", label_ddl)
 
     def writer(self, requests: DataFrame, outcomes: DataFrame) -> DataStreamWriter:
-        scored = self.scored_once(requests).where(is_binary("prediction")).drop("node_no")
-        delay = F.unix_micros("labeled_at") - F.unix_micros("requested_at")
-        pairs = scored.join(drop_nearby_copies(outcomes), "request_id")
-        in_time = pairs.where(delay.between(0, self.patience // timedelta(microseconds=1)))
-        return in_time.writeStream.foreachBatch(self._keep_latest)
-
-    def _keep_latest(self, pairs: DataFrame, _batch_id: int) -> None:
-        dated = pairs.withColumn("request_date", utc_date("requested_at"))
-        self.matches.upsert(latest(dated, ["request_id", "request_date", "prediction"], "labeled_at", "target"))
+        scored = predict(requests, self.tree).select(*_REQUEST)
+        events = scored.unionByName(outcomes.select(*_OUTCOME), allowMissingColumns=True)
+        return events.writeStream.foreachBatch(self._match)
+
+    def _match(self, events: DataFrame, batch_id: int) -> None:
+        """Outcomes look up their request where they are, so even those of one request never meet in one task."""
+        with scratch_tables(self.spark, "matching") as keep:
+            events = keep(events.distinct())
+            arrived = events.where(F.isnotnull("labeled_at")).select(*_OUTCOME)
+            new_requests = events.where(F.isnotnull("requested_at")).select(*_REQUEST)
+            requests = keep(new_requests.union(self._earlier_requests(arrived)).dropDuplicates(["request_id"]))
+
+            pairs = lookup_join(arrived.union(self.waiting.read(batch_id)), requests, "request_id", requests.count())
+            delay = F.unix_micros("labeled_at") - F.unix_micros("requested_at")
+            in_time = pairs.where(delay.between(0, self.patience // timedelta(microseconds=1)))
+            news = in_time.unionByName(requests, allowMissingColumns=True)
+            self.requests.upsert(latest(news, _REQUEST, "labeled_at", "target"))
+            self.waiting.publish(pairs.where(F.isnull("requested_at")).select(*_OUTCOME).distinct(), batch_id)
+
+    def _earlier_requests(self, outcomes: DataFrame) -> DataFrame:
+        """The stored requests that some outcomes refer to. Files outside their range of ids are skipped."""
+        wanted = outcomes.select("request_id", F.lit(True).alias("is_wanted")).distinct()
+        low, high, n_wanted = wanted.agg(F.min("request_id"), F.max("request_id"), F.count("*")).first()
+
+        def narrow(part: DataFrame) -> DataFrame:
+            near = part.where(F.col("request_id").between(low, high))
+            return lookup_join(near, wanted, "request_id", n_wanted).where("is_wanted").drop("is_wanted")
+
+        return self.requests.read(narrow).select(*_REQUEST)
 
     def result(self) -> DataFrame:
-        """The report of each `request_date`, over the requests whose label is 0 or 1."""
-        return classification_report(self.matches.read().where(is_binary("target")), by=["request_date"])
+        """The report of each `request_date`, over the requests whose label and prediction are 0 or 1."""
+        labeled = self.requests.read().where(is_binary_pair())
+        return classification_report(labeled, by=[utc_date("requested_at").alias("request_date")])

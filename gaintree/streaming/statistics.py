@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from gaintree.functions.dates import utc_date
-from gaintree.functions.entropy import class_entropy
-from gaintree.operators.candidates import best_candidates, value_weights, weigh_sides
+from gaintree.functions.entropy import class_entropy, reported_gain
 from gaintree.operators.points import weighted_labels
-from gaintree.operators.profile import bucket_from_thresholds
 from gaintree.operators.statistics import row_counts
-from gaintree.sources.commits import SnapshotTable
-from gaintree.sources.frames import cached
-from gaintree.streaming.job import DISK_STATE, StreamJob
+from gaintree.operators.table_search import BINS_DDL, TALLY_DDL, merge_bins, screen, settle, value_tallies
+from gaintree.operators.tallies import tally_sums
+from gaintree.sources.commits import SnapshotTable, SummedTable
+from gaintree.sources.folders import scratch_tables
+from gaintree.streaming.job import StreamJob
+
+_VALUE_KEYS = ("bin", "feature_index", "threshold")
 
 
 class DailyEntropy(StreamJob):
@@ -47,23 +49,34 @@ class DailyEntropy(StreamJob):
 class BestThresholds(StreamJob):
     """Publishes each feature's exact best threshold and gain, over all usable points so far, to `<folder>/best`.
 
-    The state is the class weight at every distinct value, so no point is read twice.
+    The state is a tally of every distinct value, to which each micro-batch only appends, and a small table of
+    totals by bin. The totals rule out most bins, and only the values of the others are read and scored again.
     """
 
-    settings = DISK_STATE
-
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
+        self.values = SummedTable(spark, f"{folder}/values", f"bin bigint, feature_index int, {TALLY_DDL}", _VALUE_KEYS)
+        self.bins = SnapshotTable(spark, f"{folder}/bins", f"{BINS_DDL}, in_doubt boolean")
         self.best = SnapshotTable(spark, f"{folder}/best", "feature_index int, threshold double, gain double")
 
     def writer(self, points: DataFrame) -> DataStreamWriter:
-        return value_weights(points).writeStream.outputMode("complete").foreachBatch(self._publish)
-
-    def _publish(self, weights: DataFrame, batch_id: int) -> None:
-        with cached(weights) as kept:
-            candidates = weigh_sides(kept, bucket_from_thresholds(kept))
-            weighted = candidates.where("left_w0 + left_w1 + right_w0 + right_w1 > 0")
-            self.best.publish(best_candidates(weighted).drop("score"), batch_id)
+        return points.writeStream.foreachBatch(self._update)
+
+    def _update(self, points: DataFrame, batch_id: int) -> None:
+        with scratch_tables(self.spark, "thresholds") as keep:
+            arrived = keep(value_tallies(points).groupBy(*_VALUE_KEYS).agg(*tally_sums()))
+            self.values.add(arrived, batch_id)
+            bins = merge_bins(self.bins.read(batch_id).unionByName(arrived, allowMissingColumns=True))
+            self.bins.publish(screen(bins, ["feature_index"]), batch_id)
+
+            screened = self.bins.read()
+            # The grid has half a million cells in all, which bounds this list.
+            in_doubt = [str(row.bin) for row in screened.where("in_doubt").select("bin").distinct().collect()]
+            values = self.values.read(lambda part: part.where(f"bin IN ({', '.join(in_doubt) or 'NULL'})"))
+            winners = settle(screened, values, ["feature_index"], keep)
+            best = winners.where("left_w0 + left_w1 + right_w0 + right_w1 > 0")
+            gain = reported_gain(F.col("gain")).alias("gain")
+            self.best.publish(best.select("feature_index", "threshold", gain), batch_id)
 
     def result(self) -> DataFrame:
         return self.best.read()

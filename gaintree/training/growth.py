@@ -16,7 +16,7 @@ import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from gaintree.errors import InvalidDataError
 from gaintree.functions.arrays import literal
@@ -25,8 +25,8 @@ from gaintree.functions.tree_json import MAX_DEPTH
 from gaintree.model import ROOT, Node, Tree, depth_of
 from gaintree.operators.search import Contest, Region, SplitSearch, open_search
 from gaintree.operators.tallies import Split, Tally
-from gaintree.sources.frames import collect_at_most
-from gaintree.sources.trees import MAX_LOADED_NODES
+from gaintree.sources.frames import local_frame
+from gaintree.sources.trees import NODE_DDL, collect_tree
 from gaintree.training.subtrees import Sprout, grow_each_sprout, task_row_limit
 
 DEFAULT_DEPTH = 4
@@ -90,12 +90,21 @@ class GrowingTree:
         self.tree = Tree({**self.tree.nodes, **added})
         self.unsearched = (self.unsearched | set(filter(self._may_split, added))) - winners.keys()
 
-    def small_subtrees(self, points: DataFrame) -> DataFrame:
-        """The nodes that replace the unsearched leaves, all of which must be small, grown inside tasks."""
-        tops = {no: position for position, no in enumerate(sorted(self.unsearched))}
+    def position_among(self, leaves: Sequence[int]) -> Column:
+        """The position in `leaves` of the leaf that a point reaches, or null."""
+        positions = {no: position for position, no in enumerate(leaves)}
+        return literal([positions.get(no) for no in self.tree.leaves], "array<int>")[leaf_position(self.tree)]
+
+    def small_subtrees(self, points: DataFrame, tops: Sequence[int]) -> DataFrame:
+        """The nodes that replace some unsearched leaves, all of which must be small, grown inside tasks."""
         sprouts = [Sprout(no, self.max_depth - depth_of(no), self.tree.untested(no, self.features)) for no in tops]
-        positions = literal([tops.get(no) for no in self.tree.leaves], "array<int>")
-        return grow_each_sprout(points, positions[leaf_position(self.tree)], sprouts)
+        return grow_each_sprout(points, self.position_among(tops), sprouts)
+
+    def finished_nodes(self, points: DataFrame) -> DataFrame:
+        """The node table of the whole tree, once only small leaves are left unsearched."""
+        settled = ((no, *node) for no, node in sorted(self.tree.nodes.items()) if no not in self.unsearched)
+        top = local_frame(points.sparkSession, settled, NODE_DDL).coalesce(1)
+        return top.unionByName(self.small_subtrees(points, sorted(self.unsearched))) if self.unsearched else top
 
     def _may_split(self, node_no: int) -> bool:
         node = self.tree.nodes[node_no]
@@ -146,19 +155,29 @@ def grow_tree(
 
     With a `tolerance`, each split may gain that many bits less than its node's best, which is faster.
     Unusable points and unknown excluded features raise `InvalidDataError`. So does a lack of points or of weight,
-    unless `strict` is off: then the tree is a lone leaf.
+    unless `strict` is off: then the tree is a lone leaf. For trees too large to load, see `grow_node_table`.
     """
+    growing = _grow_large_nodes(points, TreeSpec(max_depth, excluded), tolerance, strict)
+    return collect_tree(growing.finished_nodes(points)) if growing.unsearched else growing.tree
+
+
+def grow_node_table(
+    points: DataFrame, max_depth: int, excluded: Sequence[int] = (), tolerance: float = 0.0, strict: bool = True
+) -> DataFrame:
+    """`grow_tree` as a node table, which may be far larger than a tree that can be loaded."""
+    return _grow_large_nodes(points, TreeSpec(max_depth, excluded), tolerance, strict).finished_nodes(points)
+
+
+def _grow_large_nodes(points: DataFrame, spec: TreeSpec, tolerance: float, strict: bool) -> GrowingTree:
     with open_search(points) as search:
-        growing = GrowingTree(search, TreeSpec(max_depth, excluded))
+        growing = GrowingTree(search, spec)
         root = growing.tree.nodes[ROOT]
         if strict and not root.weight:
             raise InvalidDataError(f"there is no {'weight' if root.n_rows else 'usable row'} to train on")
-        while grow_level(search, [growing], tolerance, small_node_rows(search, growing)):
+        # Tasks search exactly, so an approximate tree would otherwise depend on which nodes count as small.
+        while grow_level(search, [growing], tolerance, 0 if tolerance else small_node_rows(search, growing)):
             pass
-    if not growing.unsearched:
-        return growing.tree
-    rows = collect_at_most(growing.small_subtrees(points), MAX_LOADED_NODES, "nodes in one tree")
-    return Tree({**growing.tree.nodes, **{row.node_no: Node(*row[1:]) for row in rows}})
+    return growing
 
 
 def fit_tree(points: DataFrame) -> Tree:

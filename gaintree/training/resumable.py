@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -10,48 +11,61 @@ from pyspark.sql import functions as F
 
 from gaintree.errors import InvalidDataError
 from gaintree.operators.search import SplitSearch, open_search
-from gaintree.sources.commits import SnapshotTable
-from gaintree.sources.frames import collect_at_most, local_frame
-from gaintree.sources.trees import MAX_LOADED_NODES, NODE_DDL, tree_of
+from gaintree.sources.commits import KeyedTable, SnapshotTable
+from gaintree.sources.folders import scratch_folder, store
+from gaintree.sources.frames import local_frame
+from gaintree.sources.trees import NODE_DDL, node_table, tree_of
 from gaintree.training.growth import GrowingTree, TreeSpec, grow_level, small_node_rows
 
 _PROGRESS_DDL = f"{NODE_DDL}, is_unsearched boolean, job string"
 
+# Small subtrees are saved in at least this many groups, and no group keeps a core busy with more than a few.
+_LEAST_GROUPS = 4
+_SUBTREES_PER_CORE = 4
+
 
 def grow_tree_resumable(
     points: DataFrame, folder: str, max_depth: int, excluded: Sequence[int] = ()
 ) -> DataFrame:
     """Grow a tree, write its node table to `<folder>/tree` and return it.
 
-    The unfinished tree is saved to `<folder>/progress` after every level. Called again with the same folder,
-    the job goes on from there, and searches no saved split again. It refuses to go on with other settings or
-    other points.
+    The top of the tree is saved to `<folder>/progress` after every level, and the small subtrees below it to
+    `<folder>/subtrees`, group by group. Called again with the same folder, the job goes on from there and searches
+    no saved split again. It refuses to go on with other settings, or with points that have another checksum.
     """
     spark = points.sparkSession
     progress = SnapshotTable(spark, f"{folder}/progress", _PROGRESS_DDL)
+    subtrees = KeyedTable(spark, f"{folder}/subtrees", NODE_DDL, "node_no")
     result = SnapshotTable(spark, f"{folder}/tree", NODE_DDL)
     spec = TreeSpec(max_depth, excluded)
+    job = _describe_job(points, spec)
 
     with open_search(points) as search:
-        job = _describe_job(search, spec)
         growing = _resume(search, spec, progress, job)
+        growing.unsearched -= _saved_among(growing.unsearched, subtrees)
         while grow_level(search, [growing], small_rows=small_node_rows(search, growing)):
-            progress.publish(_progress_table(search, growing, job), len(progress.commits()))
-
-    if not result.commits():
-        nodes = _progress_table(search, growing, job).where(~F.col("is_unsearched")).drop("is_unsearched", "job")
-        result.publish(nodes.unionByName(growing.small_subtrees(points)) if growing.unsearched else nodes, 0)
+            _save_progress(progress, growing, job)
+    if not progress.latest():
+        _save_progress(progress, growing, job)
+
+    if growing.unsearched:
+        _grow_in_groups(points, growing, subtrees)
+    if not result.latest():
+        below = subtrees.read()
+        result.publish(node_table(spark, growing.tree).join(below, "node_no", "left_anti").unionByName(below), 0)
     return result.read()
 
 
-def _describe_job(search: SplitSearch, spec: TreeSpec) -> str:
-    counts = [{"rows": tally.rows, "positives": tally.positives} for tally in search.samples.values()]
-    settings = {"max_depth": spec.max_depth, "excluded": sorted(set(spec.excluded)), "features": search.width}
-    return json.dumps([settings, *counts])
+def _describe_job(points: DataFrame, spec: TreeSpec) -> str:
+    """The settings, and a checksum of the points that does not depend on their order."""
+    hashes = F.xxhash64("features", "target", "weight").cast("decimal(20)")
+    n_rows, checksum = points.agg(F.count("*"), F.sum(hashes).cast("string")).first()
+    settings = {"max_depth": spec.max_depth, "excluded": sorted(set(spec.excluded))}
+    return json.dumps(settings | {"rows": n_rows, "checksum": checksum})
 
 
 def _resume(search: SplitSearch, spec: TreeSpec, progress: SnapshotTable, job: str) -> GrowingTree:
-    saved = collect_at_most(progress.read(), MAX_LOADED_NODES, "nodes in the unfinished tree")
+    saved = progress.read().collect()
     if not saved:
         return GrowingTree(search, spec)
     if saved[0].job != job:
@@ -59,6 +73,23 @@ def _resume(search: SplitSearch, spec: TreeSpec, progress: SnapshotTable, job: s
     return GrowingTree(search, spec, tree_of(saved), [row.node_no for row in saved if row.is_unsearched])
 
 
-def _progress_table(search: SplitSearch, growing: GrowingTree, job: str) -> DataFrame:
+def _save_progress(progress: SnapshotTable, growing: GrowingTree, job: str) -> None:
     rows = ((no, *node, no in growing.unsearched, job) for no, node in sorted(growing.tree.nodes.items()))
-    return local_frame(search.spark, rows, _PROGRESS_DDL).coalesce(1)
+    latest = progress.latest()
+    progress.publish(local_frame(progress.spark, rows, _PROGRESS_DDL).coalesce(1), latest.number + 1 if latest else 0)
+
+
+def _saved_among(tops: set[int], subtrees: KeyedTable) -> set[int]:
+    wanted = local_frame(subtrees.spark, zip(tops), "node_no bigint")
+    return {row.node_no for row in wanted.join(subtrees.read(), "node_no", "left_semi").collect()}
+
+
+def _grow_in_groups(points: DataFrame, growing: GrowingTree, subtrees: KeyedTable) -> None:
+    """Grow and save the small subtrees. The points are sorted out once, so that each group reads only its own."""
+    tops, cores = sorted(growing.unsearched), points.sparkSession.sparkContext.defaultParallelism
+    n_groups = min(len(tops), max(_LEAST_GROUPS, math.ceil(len(tops) / (_SUBTREES_PER_CORE * cores))))
+    grouped = points.select("features", "target", "weight", (growing.position_among(tops) % n_groups).alias("group"))
+    with scratch_folder(points.sparkSession, "small-nodes") as folder:
+        grouped = store(grouped.where(F.isnotnull("group")), folder, partition_by="group")
+        for group in range(n_groups):
+            subtrees.upsert(growing.small_subtrees(grouped.where(F.col("group") == group), tops[group::n_groups]))

@@ -2,76 +2,104 @@
 
 from __future__ import annotations
 
-import math
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaintree.errors import InvalidDataError
 from gaintree.functions.entropy import reported_gain
+from gaintree.functions.points import UNUSABLE_POINTS, feature, is_usable
 from gaintree.model import ROOT
-from gaintree.operators.joins import lookup_join
-from gaintree.operators.search import open_search
-from gaintree.sources.folders import materialize, scratch_folder, store, work_folder
+from gaintree.operators.joins import can_broadcast, lookup_join
+from gaintree.operators.table_search import merge_bins, screen, settle, value_tallies
+from gaintree.sources.folders import materialize, scratch_tables
 from gaintree.sources.frames import cached
-from gaintree.sources.trees import NODE_DDL, forest_table
-from gaintree.training.growth import DEFAULT_DEPTH, TreeSpec, checked_depth, grow_forest
+from gaintree.training.growth import DEFAULT_DEPTH, checked_depth
 from gaintree.training.subtrees import Sprout, grow_for_each_key, task_row_limit
 
 # A segment with this many values (rows times features) trains in one task within a fraction of a second.
 ALWAYS_SMALL_VALUES = 300_000
 
-# This many large segments grow together, which bounds the trees held in memory.
-SEGMENTS_PER_BATCH = 500
-
 
 def segment_trees(points: DataFrame, key: str, width: int, max_depth: int = DEFAULT_DEPTH) -> DataFrame:
-    """The node table of one tree per value of `key`, null included, each trained on its own usable points.
+    """The node table of one tree per value of `key`, null included, each trained on its own points.
 
-    A small segment is shuffled once and trained inside a task. Segments too large for that are searched by the
-    whole cluster, many at a time.
+    A small segment is shuffled once and trained inside a task. All segments too large for that are searched together
+    by the whole cluster. Either way, an unusable point raises `InvalidDataError`.
     """
     points = points.select(key, "features", "target", "weight")
     sprout = Sprout(ROOT, checked_depth(max_depth, width), range(width))
-    large, n_large = _large_segments(points, key, width)
-    if not n_large:
+    roots = _large_roots(points, key, width)
+    if roots is None:
         return grow_for_each_key(points, key, sprout)
 
-    numbered = lookup_join(points, large, key, n_large)
-    small_nodes = grow_for_each_key(numbered.where(F.col("_number").isNull()), key, sprout)
-    large_nodes = _grow_large(numbered.where(F.col("_number").isNotNull()), n_large, max_depth)
-    return small_nodes.unionByName(lookup_join(large_nodes, large, "_number", n_large).drop("_number"))
+    placed = lookup_join(points, roots, key, roots.count())
+    small_nodes = grow_for_each_key(placed.where(F.isnull("node")), key, sprout)
+    large_nodes = _grow_large(placed.where(F.isnotnull("node")).drop(key), roots.select("node"), sprout.depth)
+    return small_nodes.unionByName(large_nodes.withColumnRenamed("segment", key))
 
 
-def _large_segments(points: DataFrame, key: str, width: int) -> tuple[DataFrame | None, int]:
-    """The segments that are too large for one task, each with a `_number` from 0, and how many there are."""
+def _large_roots(points: DataFrame, key: str, width: int) -> DataFrame | None:
+    """Check all points, and return the root `node` of each `key` that is too large for one task, if there are any."""
     cores = points.sparkSession.sparkContext.defaultParallelism
-    with cached(points.groupBy(key).count()) as sizes:
-        n_rows, largest = sizes.agg(F.sum("count"), F.max("count")).fillna(0).first()
+    root = _node(F.col(key), F.lit(ROOT), F.count("*"), F.count_if(F.col("target") == 1), F.sum("weight"))
+    with cached(points.groupBy(key).agg(root.alias("node"), F.count_if(is_usable(width)).alias("n_usable"))) as roots:
+        totals = roots.agg(F.sum("node.n_rows"), F.sum("n_usable"), F.max("node.n_rows")).first()
+        n_rows, n_usable, largest = (total or 0 for total in totals)
+        if n_usable < n_rows:
+            raise InvalidDataError(UNUSABLE_POINTS)
         small_rows = max(task_row_limit(n_rows, width, cores), ALWAYS_SMALL_VALUES // max(width, 1))
-        if largest <= small_rows:
-            return None, 0
-        # One task numbers them. On large data there is at most one for every 3 million feature values.
-        number = (F.row_number().over(Window.orderBy(key)) - 1).alias("_number")
-        large = materialize(sizes.where(F.col("count") > small_rows).select(key, number), "segments")
-    return large, large.count()
-
-
-def _grow_large(points: DataFrame, n_segments: int, max_depth: int) -> DataFrame:
-    """The node table, by `_number`, of the segments numbered from 0 to `n_segments` - 1."""
-    spark = points.sparkSession
-    folder = work_folder(spark, "large-segment-trees")
-    n_batches = math.ceil(n_segments / SEGMENTS_PER_BATCH)
-    points = points.withColumn("batch", F.col("_number") % n_batches)
-    with scratch_folder(spark, "large-segments") as scratch:
-        if n_batches > 1:
-            # Each batch then reads only its own rows.
-            points = store(points, scratch, partition_by="batch")
-        for batch in range(n_batches):
-            with open_search(points.where(F.col("batch") == batch), key=F.col("_number")) as search:
-                trees = grow_forest(search, [TreeSpec(max_depth, sample=number) for number in search.samples])
-            nodes = forest_table(spark, dict(zip(search.samples, trees)), "_number int")
-            nodes.coalesce(1).write.parquet(f"{folder}/{batch}")
-    return spark.read.schema(f"_number int, {NODE_DDL}").parquet(f"{folder}/*")
+        large = roots.where(F.col("node.n_rows") > small_rows).select(key, "node")
+        return materialize(large, "large-segments") if largest > small_rows else None
+
+
+def _grow_large(points: DataFrame, roots: DataFrame, depth: int) -> DataFrame:
+    """Grow the trees of all points that carry their root `node`, in one round of jobs per level.
+
+    Nodes and splits stay in tables, and a join sends each point on to its next node.
+    """
+    points = points.withColumn("tested", F.array().cast("array<int>"))
+    level, levels = roots, []
+    with scratch_tables(points.sparkSession, "segment-search") as keep:
+        for _ in range(depth):
+            points = points.where("node.n_positive > 0 AND node.n_positive < node.n_rows AND node.weight > 0")
+            points = points.withColumn("place", F.col("node.place"))
+            values = value_tallies(points, ["place", "tested"]).where("NOT array_contains(tested, feature_index)")
+            screened = keep(screen(merge_bins(values, ["place"]), ["place"]))
+            winners = settle(screened, values, ["place"], keep).where("right_rows > 0")
+            children = F.array(_child("left", 0), _child("right", 1)).alias("children")
+            splits = keep(winners.select("place", "feature_index", "threshold", "gain", children))
+            levels.append(level.select("node.*").join(splits.drop("children"), "place", "left"))
+            level = splits.select(F.explode("children").alias("node"))
+            if not (n_splits := splits.count()):
+                break
+            points = _descend(lookup_join(points, splits, "place", n_splits))
+            if not can_broadcast(n_splits):
+                points = keep(points)
+
+        last = level.selectExpr("node.*", "int(NULL) feature_index", "double(NULL) threshold", "double(NULL) gain")
+        nodes = reduce(DataFrame.unionByName, levels, last).withColumn("is_leaf", F.isnull("feature_index"))
+        vote = F.expr("IF(is_leaf, int(2 * n_positive > n_rows), NULL)").alias("leaf_value")
+        return materialize(nodes.select("place.*", "*", vote).drop("place"), "large-segment-trees")
+
+
+def _node(segment: Column, node_no: Column, n_rows: Column, n_positive: Column, weight: Column) -> Column:
+    place = F.struct(segment.alias("segment"), node_no.cast("long").alias("node_no")).alias("place")
+    counts = n_rows.alias("n_rows"), n_positive.alias("n_positive")
+    return F.struct(place, *counts, weight.cast("double").alias("weight"))
+
+
+def _child(side: str, turn: int) -> Column:
+    tally = F.col(f"{side}_rows"), F.col(f"{side}_positives"), F.expr(f"{side}_w0 + {side}_w1")
+    return _node(F.col("place.segment"), 2 * F.col("place.node_no") + turn, *tally)
+
+
+def _descend(points: DataFrame) -> DataFrame:
+    """Move points that were joined with their node's split to its child. The others get a null node."""
+    index = F.col("feature_index")
+    child = F.col("children")[(feature(index) > F.col("threshold")).cast("int")].alias("node")
+    return points.select("features", "target", "weight", child, F.array_append("tested", index).alias("tested"))
 
 
 def best_split_by_segment(points: DataFrame, key: str, width: int) -> DataFrame:

@@ -5,11 +5,11 @@ However many trees a method needs, they grow in the same scans and are scored in
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaintree.functions.arrays import literal
@@ -17,10 +17,10 @@ from gaintree.functions.dates import month_start, utc_midnight, utc_month_no
 from gaintree.functions.routing import prediction, predictions
 from gaintree.model import ROOT, Tree, depth_of, majority
 from gaintree.operators.inspection import recount
-from gaintree.operators.metrics import classification_report
+from gaintree.operators.metrics import CONFUSION, classification_report, leaf_confusion, with_rates
 from gaintree.operators.node_tables import predict_by_join
 from gaintree.operators.samples import all_but_key, before_key
-from gaintree.operators.scoring import predict
+from gaintree.operators.scoring import predict, predict_by_key
 from gaintree.operators.search import MAX_SAMPLES, open_search
 from gaintree.sources.folders import materialize
 from gaintree.sources.frames import collect_at_most, local_frame
@@ -39,9 +39,14 @@ def hold_out_from(points: DataFrame, time: str, day: date) -> Holdout:
 
 
 def train_score_report(points: DataFrame, max_depth: int = DEFAULT_DEPTH) -> DataFrame:
-    """Grow a tree and report, in one row, `n_rows` and its quality on those same points."""
-    scored = predict(points, grow_tree(points, max_depth))
-    return classification_report(scored, extra=[F.count("*").alias("n_rows")])
+    """Grow a tree and report, in one row, `n_rows` and its quality on those same points.
+
+    Training has already counted the rows and the positives that reach each leaf, so they are not read again.
+    """
+    tree = grow_tree(points, max_depth)
+    counts = leaf_confusion(tree, {no: (tree.nodes[no].n_rows, tree.nodes[no].n_positive) for no in tree.leaves})
+    ddl = ", ".join(f"{name} bigint" for name in ("n_rows", *CONFUSION))
+    return with_rates(local_frame(points.sparkSession, [(sum(counts), *counts)], ddl))
 
 
 def holdout_report(holdout: Holdout, max_depth: int = DEFAULT_DEPTH) -> DataFrame:
@@ -67,21 +72,13 @@ def segment_holdout_report(holdout: Holdout, key: str, width: int, max_depth: in
     )
 
 
-def _lookup(keys: Sequence[int], values: Column, key: str) -> Column:
-    return values[F.array_position(literal(list(keys), "array<int>"), F.col(key)) - 1]
-
-
-def _predict_by_key(points: DataFrame, key: str, trees: Mapping[int, Tree]) -> DataFrame:
-    return points.withColumn("prediction", _lookup(list(trees), predictions(list(trees.values())), key))
-
-
 def cross_validate(points: DataFrame, key: str, n_folds: int, max_depth: int = DEFAULT_DEPTH) -> DataFrame:
     """The quality on each `fold` of a tree grown on the other folds. The fold is `key` modulo `n_folds`."""
     folds = range(n_folds)
     points = points.withColumn("fold", F.pmod(key, F.lit(n_folds)).cast("int"))
     with open_search(points, F.col("fold"), all_but_key(folds)) as search:
         trees = grow_forest(search, [TreeSpec(max_depth, sample=fold) for fold in folds])
-    return classification_report(_predict_by_key(points, "fold", dict(zip(folds, trees))), by=["fold"])
+    return classification_report(predict_by_key(points, "fold", dict(zip(folds, trees))), by=["fold"])
 
 
 def monthly_backtest(points: DataFrame, time: str, max_depth: int = DEFAULT_DEPTH) -> DataFrame:
@@ -92,12 +89,11 @@ def monthly_backtest(points: DataFrame, time: str, max_depth: int = DEFAULT_DEPT
     with open_search(points, F.col("month_no"), before_key(months)) as search:
         trees = grow_forest(search, [TreeSpec(max_depth, sample=month) for month in months])
 
-    scored = _predict_by_key(points.where(F.col("month_no").isin(months)), "month_no", dict(zip(months, trees)))
+    scored = predict_by_key(points.where(F.col("month_no").isin(months)), "month_no", dict(zip(months, trees)))
     report = classification_report(scored, by=["month_no"])
     sizes = literal([search.samples[month].rows for month in months], "array<bigint>")
-    return report.select(
-        month_start("month_no").alias("month_start"), _lookup(months, sizes, "month_no").alias("n_train"), "*"
-    ).drop("month_no")
+    n_train = sizes[F.array_position(literal(months, "array<int>"), F.col("month_no")) - 1].alias("n_train")
+    return report.select(month_start("month_no").alias("month_start"), n_train, "*").drop("month_no")
 
 
 def depth_sweep(holdout: Holdout, max_depth: int) -> DataFrame:

@@ -1,6 +1,8 @@
 """Building small tables and comparing results."""
 
 import math
+import uuid
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -39,6 +41,16 @@ def assert_rows(actual, expected, tolerance=1e-9):
         assert _close(got, wanted, tolerance), f"{got} != {wanted}"
 
 
+@contextmanager
+def count_jobs(spark):
+    """A list that, on exit, holds the ids of the Spark jobs that ran meanwhile."""
+    group, jobs = uuid.uuid4().hex, []
+    spark.sparkContext.setJobGroup(group, "counting jobs")
+    yield jobs
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs += spark.sparkContext.statusTracker().getJobIdsForGroup(group)
+
+
 def run_sql(sql, tables):
     """The result of a DuckDB statement over a folder of Parquet tables, as an Arrow table."""
     with duckdb.connect() as connection:

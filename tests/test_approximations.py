@@ -139,3 +139,13 @@ def test_the_online_tree_approaches_the_batch_tree(spark, data_dir, single_tree_
     assert steps[0].n_leaves == 1 < last.n_leaves
     assert last.accuracy > max(positive_share, 1 - positive_share) + 0.05
     assert last.accuracy > single_tree_accuracy - 0.06
+
+
+def test_an_approximate_tree_is_the_same_at_any_size_limit_and_in_any_order(spark, monkeypatch):
+    def approximate(points, n_partitions):
+        return grow_tree(points_frame(spark, points).repartition(n_partitions), 3, tolerance=0.05).to_dict()
+
+    tree = approximate(POINTS, 1)
+    assert tree != brute_force.grow(POINTS, 3)
+    monkeypatch.setattr(search, "UNSCREENED_VALUES", 0)
+    assert approximate(POINTS[::-1], 3) == tree

@@ -4,18 +4,20 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from gaintree import InvalidDataError, grow_tree
 from gaintree.operators import joins
-from gaintree.operators.search import SplitSearch
+from gaintree.operators.search import SplitSearch, open_search
 from gaintree.plans import training
 from gaintree.session import overridden
 from gaintree.sources.frames import local_frame
 from gaintree.sources.trees import import_tree_documents, tree_of
 from gaintree.training import segments, subtrees
+from gaintree.training.growth import GrowingTree, TreeSpec, grow_forest
 from gaintree.training.resumable import grow_tree_resumable
 from tests import brute_force
-from tests.helpers import POINT_DDL, assert_rows, points_frame, rows_of
+from tests.helpers import POINT_DDL, assert_rows, count_jobs, points_frame, rows_of
 
 _noise = random.Random(6)
 DEEP_POINTS = [
@@ -79,9 +81,32 @@ def test_a_stopped_run_resumes_without_searching_a_node_again(spark, tmp_path, m
     assert 0 < before_the_stop < len(searched) == len(set(searched))
 
 
+def test_a_run_stopped_among_the_small_subtrees_keeps_those_it_has_finished(spark, tmp_path, monkeypatch):
+    groups, small_subtrees = [], GrowingTree.small_subtrees
+
+    def stopped_at_the_third_group(self, points, tops):
+        groups.append(tops)
+        if len(groups) == 3:
+            raise Stopped
+        return small_subtrees(self, points, tops)
+
+    monkeypatch.setattr(GrowingTree, "small_subtrees", stopped_at_the_third_group)
+    points = points_frame(spark, DEEP_POINTS)
+    with pytest.raises(Stopped):
+        grow_tree_resumable(points, str(tmp_path), max_depth=10)
+    saved = spark.read.option("recursiveFileLookup", "true").parquet(f"{tmp_path}/subtrees")
+    assert saved.where("NOT is_leaf AND node_no >= 64").count() > 5
+
+    nodes = grow_tree_resumable(points.repartition(3), str(tmp_path), max_depth=10).collect()
+    assert tree_of(nodes).to_dict() == brute_force.grow(DEEP_POINTS, 10)
+    assert not {*groups[0], *groups[1]} & {top for group in groups[3:] for top in group}
+
+
 def test_a_run_does_not_resume_with_other_settings_or_points(spark, tmp_path):
     grow_tree_resumable(points_frame(spark, DEEP_POINTS), str(tmp_path), max_depth=1)
-    for points, max_depth in ((DEEP_POINTS, 2), (DEEP_POINTS[1:], 1)):
+    other_features = [(features[::-1], target, weight) for features, target, weight in DEEP_POINTS]
+    other_weights = [(features, target, weight + 1) for features, target, weight in DEEP_POINTS]
+    for points, max_depth in ((DEEP_POINTS, 2), (DEEP_POINTS[1:], 1), (other_features, 1), (other_weights, 1)):
         with pytest.raises(InvalidDataError, match="belongs to"):
             grow_tree_resumable(points_frame(spark, points), str(tmp_path), max_depth)
 
@@ -91,7 +116,6 @@ def segment_limits(request, monkeypatch):
     if request.param != "all small":
         monkeypatch.setattr(segments, "ALWAYS_SMALL_VALUES", 0)
     if request.param == "too many large ones to broadcast":
-        monkeypatch.setattr(segments, "SEGMENTS_PER_BATCH", 1)
         monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
 
 
@@ -120,22 +144,59 @@ def awkward_points(seed):
     return [(f, int(f[1] > lists[0][1]) ^ (rng.random() < noise), rng.choice(weights)) for f in lists]
 
 
-@pytest.mark.parametrize("method", ["in tasks", "every candidate", "screened"])
-def test_all_ways_of_searching_agree_with_brute_force_on_many_awkward_sets(spark, request, monkeypatch, method):
-    if method != "in tasks":
-        monkeypatch.setattr(segments, "ALWAYS_SMALL_VALUES", 0)
-        monkeypatch.setattr(subtrees, "MAX_TASK_VALUES", 0)
-    if method == "screened":
-        request.getfixturevalue("large_data_paths")
-    sets = {seed: awkward_points(seed) for seed in range(400)}
-    trees = grown_trees(segments.segment_trees(segment_frame(spark, sets), "segment", width=4))
-    assert [seed for seed, points in sets.items() if trees[seed].to_dict() != brute_force.grow(points)] == []
+AWKWARD_SETS = {seed: awkward_points(seed) for seed in range(400)}
+
+
+@pytest.fixture
+def no_small_segments(monkeypatch):
+    monkeypatch.setattr(segments, "ALWAYS_SMALL_VALUES", 0)
+    monkeypatch.setattr(subtrees, "MAX_TASK_VALUES", 0)
+
+
+def differing_from_brute_force(trees, sets, depth=4):
+    return [seed for seed, points in sets.items() if trees[seed].to_dict() != brute_force.grow(points, depth)]
+
+
+@pytest.mark.parametrize("fixtures", [[], ["no_small_segments"], ["no_small_segments", "large_data_paths"]], ids=str)
+def test_segments_of_any_size_agree_with_brute_force_on_many_awkward_sets(spark, request, fixtures):
+    for name in fixtures:
+        request.getfixturevalue(name)
+    trees = grown_trees(segments.segment_trees(segment_frame(spark, AWKWARD_SETS), "segment", width=4))
+    assert differing_from_brute_force(trees, AWKWARD_SETS) == []
+
+
+def test_a_forest_agrees_with_brute_force_on_many_awkward_sets(spark, either_path):
+    with open_search(segment_frame(spark, AWKWARD_SETS), F.col("segment")) as search:
+        trees = grow_forest(search, [TreeSpec(sample=seed) for seed in AWKWARD_SETS])
+    assert differing_from_brute_force(trees, AWKWARD_SETS) == []
+
+
+def test_the_number_of_jobs_does_not_grow_with_the_large_segments(spark, no_small_segments):
+    def n_jobs(n_segments):
+        sets = {seed: awkward_points(seed) for seed in range(n_segments)}
+        with count_jobs(spark) as jobs:
+            trees = grown_trees(segments.segment_trees(segment_frame(spark, sets), "segment", width=4, max_depth=2))
+        assert differing_from_brute_force(trees, sets, depth=2) == []
+        return len(jobs)
+
+    # Spark's own choice of joins depends on size, and would change the count.
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        assert n_jobs(10) == n_jobs(2000)
+
+
+@pytest.mark.parametrize("point", [([1.0], 2, 1.0), ([None], 1, 1.0), ([1.0, 2.0], 1, 1.0), ([1.0], 1, -1.0)])
+def test_an_unusable_point_is_refused_in_a_segment_of_any_size(spark, request, point):
+    points = segment_frame(spark, {1: [([0.0], 0, 1.0), point]})
+    for _ in ("small", "large"):
+        with pytest.raises(InvalidDataError, match="some points are unusable"):
+            segments.segment_trees(points, "segment", width=1)
+        request.getfixturevalue("no_small_segments")
 
 
 def test_exported_segment_trees_import_as_the_same_nodes(spark, data_dir, tmp_path):
     tables = str(data_dir / "sf0.01")
     documents = training.export_segment_trees_json(spark, tables).withColumnRenamed("segment_id", "tree_id")
-    imported = import_tree_documents(documents, str(tmp_path)).nodes.drop("depth", "is_leaf")
+    imported = import_tree_documents(documents, f"{tmp_path}/out").accepted.drop("depth", "is_leaf")
     assert_rows(imported, rows_of(training.segment_trees(spark, tables).drop("n_rows", "n_positive")), tolerance=0)
 
 

@@ -1,18 +1,19 @@
 """Properties of the plans that decide whether they hold up on large data."""
 
 import random
-import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
-from gaintree import Tree, grow_tree, predict, split_candidates
+from gaintree import Tree, grow_tree, predict, split_candidates, training_set
 from gaintree.operators import blocks, search
+from gaintree.operators.scoring import classify_by_segment_tree, predict_by_key
 from gaintree.plans import evaluation, inspection, statistics
 from gaintree.plans.inputs import training_points
 from gaintree.sources.tables import read_table
 from gaintree.training import growth
 from tests import brute_force
-from tests.helpers import points_frame
+from tests.helpers import count_jobs, points_frame, table, utc
 
 
 @pytest.fixture
@@ -44,6 +45,24 @@ def test_totals_and_grids_need_no_cross_join(spark, tables, plan_of, job):
     assert "Cartesian" not in plan and "NestedLoop" not in plan
 
 
+def test_a_row_passes_through_its_own_tree_only_and_stays_in_the_jvm(spark, plan_of):
+    trees = {key: brute_force.random_tree(depth, seed=key) for key, depth in {7: 6, -1: 5, 3: 0, 20: 6}.items()}
+    points = brute_force.random_points(100, seed=24)
+    keyed = points_frame(spark, points).repartition(2).withColumn("key", F.explode(F.lit([*trees, 99])))
+    scored = predict_by_key(keyed, "key", trees)
+    assert "Python" not in plan_of(scored)
+    for row in scored.collect():
+        assert row.prediction == brute_force.route(trees.get(row.key, Tree.leaf(None)).to_dict(), row.features)[1]
+
+
+def test_requests_carry_only_the_id_of_their_segments_tree(spark, plan_of):
+    documents = table(spark, "tree_documents", [(1, 1, utc(2025, 5, 1), Tree.split(0, 0, 0, 1).to_json())])
+    requests = table(spark, "score_requests", [(1, 1, utc(2025, 7, 1), [1.0])])
+    plan = plan_of(classify_by_segment_tree(requests, documents))
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    assert windows and all("last(tree_id#" in line and "nodes" not in line for line in windows)
+
+
 def test_no_window_holds_all_values_of_a_large_feature(spark, tables, plan_of, large_data_paths):
     plan = plan_of(split_candidates(training_points(spark, tables)))
     sorts_by_value = [line for line in plan.splitlines() if "Sort [" in line and "threshold" in line]
@@ -52,16 +71,18 @@ def test_no_window_holds_all_values_of_a_large_feature(spark, tables, plan_of, l
 
 def test_the_number_of_jobs_does_not_grow_with_the_features(spark):
     def n_jobs(width):
-        rng, group = random.Random(21), uuid.uuid4().hex
+        rng = random.Random(21)
         points = [([rng.random() for _ in range(width)], rng.randrange(2)) for _ in range(300)]
-        spark.sparkContext.setJobGroup(group, "counting jobs")
-        grow_tree(points_frame(spark, points), 3)
-        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+        with count_jobs(spark) as jobs:
+            grow_tree(points_frame(spark, points), 3)
+        return len(jobs)
 
     assert n_jobs(3) == n_jobs(60) < 20
 
 
-def test_screening_leaves_few_values_to_shuffle(spark, tables, monkeypatch):
+@pytest.fixture
+def shuffled(monkeypatch):
+    """How many single values each pass of the search has shuffled."""
     shuffled = []
     partial_cells = blocks.partial_cells
 
@@ -71,6 +92,17 @@ def test_screening_leaves_few_values_to_shuffle(spark, tables, monkeypatch):
         return cells
 
     monkeypatch.setattr(blocks, "partial_cells", counting)
+    return shuffled
+
+
+def test_only_the_edges_of_a_band_are_scored_value_by_value(spark, shuffled):
+    x = F.col("id") / 1_000_000
+    points = training_set(spark.range(1_000_001), [x], x.between(0.1, 0.9))
+    assert grow_tree(points, 1).nodes[1].threshold == 0.099999
+    assert 0 < sum(shuffled) < 50_000
+
+
+def test_screening_leaves_few_values_to_shuffle(spark, tables, monkeypatch, shuffled):
     monkeypatch.setattr(search, "UNSCREENED_VALUES", 10**9)
     monkeypatch.setattr(search, "UNSCREENED_NODE_ROWS", 10**9)
     exhaustive = grow_tree(training_points(spark, tables), 1)

@@ -18,8 +18,8 @@ from gaintree import (
 )
 from gaintree.operators.rollout import predictions_table, store_predictions
 from gaintree.session import overridden
-from gaintree.sources import trees
-from gaintree.sources.commits import KeyedTable, SnapshotTable
+from gaintree.sources import commits, trees
+from gaintree.sources.commits import KeyedTable, SnapshotTable, SummedTable
 from gaintree.sources.folders import scratch_folder, store, work_folder
 from gaintree.sources.frames import local_frame
 from tests import brute_force
@@ -50,9 +50,9 @@ def test_importing_documents_quarantines_the_broken_ones(spark, tmp_path):
     # The second document is cut short on purpose.
     texts = [Tree.split(2, 0.1, 0, -1).to_json(), '{"feature_index": 1, "fea', None]
     documents = table(spark, "tree_documents", [(i, 1, utc(2025, 5, 1), text) for i, text in enumerate(texts)])
-    imported = trees.import_tree_documents(documents, str(tmp_path))
+    imported = trees.import_tree_documents(documents, f"{tmp_path}/out")
     expected = [(0, 1, 0, False, 2, 0.1, None), (0, 2, 1, True, None, None, 0), (0, 3, 1, True, None, None, -1)]
-    assert_rows(spark.read.parquet(f"{tmp_path}/nodes"), expected)
+    assert_rows(spark.read.parquet(f"{tmp_path}/out/status=accepted").select(imported.accepted.columns), expected)
     assert_rows(imported.quarantine.drop("error"), [(1, texts[1]), (2, None)])
 
 
@@ -75,7 +75,7 @@ def test_a_tree_too_large_to_load_classifies_alike(spark, tmp_path, monkeypatch)
 
 def interrupt_last_write(output):
     """Leave the folder as a job does that is killed while it moves its files into place."""
-    Path(output.commits()[-1].path.removeprefix("file:"), "_SUCCESS").unlink()
+    Path(output.latest().path.removeprefix("file:"), "_SUCCESS").unlink()
 
 
 def test_readers_see_the_last_finished_snapshot(spark, tmp_path):
@@ -97,6 +97,30 @@ def test_upserts_respect_precedence_through_compaction(spark, tmp_path):
     assert_rows(keyed.read(), [(1, 5, "kept"), (2, 1, "rewritten"), (3, None, "new")])
 
 
+def test_sums_count_each_instalment_once_through_compaction(spark, tmp_path):
+    sums = SummedTable(spark, str(tmp_path), "id bigint, total bigint", ["id"], fan_in=2)
+    for number in (0, 1, 1, 2, 3, 3, 4):
+        sums.add(local_frame(spark, [(number % 2, 10**number)], sums.ddl), number)
+    assert_rows(sums.read(), [(0, 10101), (1, 1010)])
+    assert_rows(sums.read(lambda part: part.where("id = 1")), [(1, 1010)])
+
+
+def test_finding_a_commit_lists_few_folders_however_many_there_are(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(commits, "PAGE_SIZES", (25, 5))
+    output = commits.CommitFolder(spark, str(tmp_path))
+    for number in range(121):
+        attempt = Path(output.new_attempt(number))
+        attempt.mkdir(parents=True)
+        if number < 120:
+            (attempt / "_SUCCESS").touch()
+
+    listed, matching_paths = [], commits.matching_paths
+    monkeypatch.setattr(commits, "matching_paths", lambda *args: listed.extend(found := matching_paths(*args)) or found)
+    assert [commit.number for commit in output.live_commits()] == [119]
+    assert len(listed) <= 20
+    assert output.latest(before=50).number == 49
+
+
 def test_a_rollout_can_be_stopped_and_repeated(spark, tmp_path):
     nodes = trees.forest_table(spark, {"old": Tree.split(0, 0, 0, 1), "new": Tree.leaf(1)})
 

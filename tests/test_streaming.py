@@ -1,17 +1,23 @@
 """Every stream gets its input in instalments, with a restart after each and a crash in the last.
 
-The crash leaves a batch's output written but the batch itself unconfirmed, so Spark runs it again.
+The crash leaves a batch's output written but the batch itself unconfirmed, so Spark runs it again. The files of each
+instalment are dated a month before those of the last, like a backfill.
 """
 
+import os
 import random
+import time
 from datetime import date, timedelta
 from math import nan
 
 import pytest
 
 from gaintree import Tree
-from gaintree.sources import tsv
+from gaintree.operators import joins
+from gaintree.plans import streams
+from gaintree.sources import text_files
 from gaintree.sources.tables import stream_table
+from gaintree.streaming import serving, statistics
 from gaintree.streaming.ingest import LabelUpsert, TextIngest
 from gaintree.streaming.online import OnlineRules, OnlineTree
 from gaintree.streaming.serving import Classifier, LeafTraffic, LiveQuality
@@ -23,6 +29,8 @@ STUMP = Tree.split(0, 0, 0, 1)
 NOON = utc(2025, 7, 10, 12)
 LONG_AGO = utc(2020, 1, 1, 23, 59)
 
+SHUFFLED_JOINS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+
 
 def forget_last_batch(output):
     """Take back the checkpoint's note that the last batch was finished."""
@@ -31,21 +39,29 @@ def forget_last_batch(output):
         path.unlink(missing_ok=True)
 
 
+def backdate(paths, months):
+    then = time.time() - timedelta(days=30 * months).total_seconds()
+    for path in paths:
+        os.utime(path, (then, then))
+
+
 @pytest.fixture
 def feed(spark, tmp_path):
     """Run a job over instalments, each a dict of rows by table, and return its result after each."""
 
-    def run(make_job, *instalments):
+    def run(make_job, *instalments, folder=tmp_path):
         def catch_up():
-            streams = (stream_table(spark, str(tmp_path), name) for name in instalments[0])
-            return make_job(spark, f"{tmp_path}/out").catch_up(*streams)
+            inputs = (stream_table(spark, str(folder), name) for name in instalments[0])
+            return make_job(spark, f"{folder}/out").catch_up(*inputs)
 
         results = []
-        for instalment in instalments:
+        for months, instalment in enumerate(instalments):
+            earlier = set(folder.glob("*.parquet/*"))
             for name, rows in instalment.items():
-                table(spark, name, rows).coalesce(1).write.mode("append").parquet(f"{tmp_path}/{name}.parquet")
+                table(spark, name, rows).coalesce(1).write.mode("append").parquet(f"{folder}/{name}.parquet")
+            backdate(set(folder.glob("*.parquet/*")) - earlier, months)
             results.append(catch_up())
-        forget_last_batch(tmp_path / "out")
+        forget_last_batch(folder / "out")
         return [*results[:-1], catch_up()]
 
     return run
@@ -53,13 +69,14 @@ def feed(spark, tmp_path):
 
 def test_text_files_are_ingested_once(spark, tmp_path):
     def catch_up():
-        return TextIngest(spark, f"{tmp_path}/out").catch_up(tsv.stream_lines(spark, f"{tmp_path}/in"))
+        return TextIngest(spark, f"{tmp_path}/out").catch_up(text_files.stream_lines(spark, f"{tmp_path}/in"))
 
     (tmp_path / "in").mkdir()
     assert catch_up().isEmpty()
     (tmp_path / "in" / "a.tsv").write_text("label\tx\n1\t2\n1\t2\n\n")
     assert_rows(catch_up(), [("a.tsv", 4, 2, 2, 2)])
     (tmp_path / "in" / "b c+.tsv").write_text("2\tnan\n")
+    backdate([tmp_path / "in" / "b c+.tsv"], months=1)
     catch_up()
     forget_last_batch(tmp_path / "out")
     assert_rows(catch_up(), [("a.tsv", 4, 2, 2, 2), ("b c+.tsv", 1, 1, 0, 0)])
@@ -71,9 +88,24 @@ def test_text_files_are_ingested_once(spark, tmp_path):
 
 def test_odd_file_names_survive_the_trip_through_a_folder(spark, tmp_path):
     names = ["a b.tsv", "A B.tsv", "_hidden", ".dot", "x/y=z%20+", "007", "1.0", "", "é.tsv", "a*[1]{2}?", "null"]
-    tsv.write_named_files(table(spark, "tsv_lines", [(name, 1, "") for name in names]), f"{tmp_path}/in")
-    counts = TextIngest(spark, f"{tmp_path}/out").catch_up(tsv.stream_lines(spark, f"{tmp_path}/in", partitioned=True))
-    assert_rows(counts, [(name, 1, 0, 1, 0) for name in names])
+    text_files.write_named_files(table(spark, "tsv_lines", [(name, 1, "") for name in names]), f"{tmp_path}/in")
+    lines = text_files.stream_lines(spark, f"{tmp_path}/in", partitioned=True)
+    assert_rows(TextIngest(spark, f"{tmp_path}/out").catch_up(lines), [(name, 1, 0, 1, 0) for name in names])
+
+
+def test_ingestion_resumes_after_a_stop_during_the_export(spark, tmp_path, monkeypatch):
+    def stopped_halfway(lines, folder):
+        text_files.write_named_files(lines.limit(1), folder)
+        os.remove(f"{folder}/_SUCCESS")
+        raise InterruptedError
+
+    table(spark, "tsv_lines", [("a", 1, "1\t2"), ("b", 1, "0")]).write.parquet(f"{tmp_path}/tsv_lines.parquet")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(streams, "write_named_files", stopped_halfway)
+        streams.stream_tsv_ingest(spark, str(tmp_path), f"{tmp_path}/out")
+    for _ in ("resumed", "finished already"):
+        counts = streams.stream_tsv_ingest(spark, str(tmp_path), f"{tmp_path}/out")
+        assert_rows(counts, [("a", 1, 1, 0, 1), ("b", 1, 1, 0, 0)])
 
 
 def test_a_late_outcome_neither_replaces_a_label_nor_undoes_a_withdrawal(feed):
@@ -132,6 +164,26 @@ def test_labels_count_within_a_week_whichever_side_arrives_first(feed):
     assert_rows(after, [(NOON.date(), 1, 0, 0, 0, 1, 1), (LONG_AGO.date(), 0, 0, 0, 1, None, 0)])
 
 
+def test_the_outcomes_of_a_hot_request_spread_over_tasks_and_are_not_kept(spark, tmp_path, feed, monkeypatch):
+    largest_shares = []
+
+    def watched_join(rows, *args):
+        joined = joins.lookup_join(rows, *args)
+        largest_shares.append(max(map(len, joined.rdd.glom().collect()), default=0))
+        return joined
+
+    monkeypatch.setattr(serving, "lookup_join", watched_join)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_SLICE", 20)
+    monkeypatch.setattr(LiveQuality, "settings", SHUFFLED_JOINS)
+    outcomes = [(1, NOON + timedelta(seconds=second), second % 2) for second in range(1000)] + [(2, NOON, 1)]
+    instalment = {"score_requests": [(1, 1, NOON, [1.0])], "outcomes": outcomes}
+    [report] = feed(lambda session, folder: LiveQuality(session, folder, STUMP), instalment)
+    assert_rows(report, [(NOON.date(), 1, 0, 0, 0, 1, 1)])
+    assert 0 < max(largest_shares) < 500
+    assert_rows(LiveQuality(spark, f"{tmp_path}/out", STUMP).waiting.read(), outcomes[-1:])
+
+
 def test_late_points_count_in_their_own_day(feed):
     first = [(1, 1, LONG_AGO, None, 1, 1.0), (2, 1, NOON, [], 0, 0.0), (3, 1, None, [], 1, 1.0)]
     second = [first[0], (4, 1, LONG_AGO, [], 7, 2.0), (5, 1, NOON, [], None, 1.0), (6, 1, NOON, [], 1, nan)]
@@ -148,6 +200,37 @@ def test_best_thresholds_are_exact_after_every_instalment(feed, either_path):
         assert_rows(result, [brute_force.best_split(points, [index]) or (index, 7, 0) for index in range(6)])
 
 
+def test_a_small_late_batch_rescores_few_values(feed, monkeypatch):
+    rescored, settle = [], statistics.settle
+
+    def counting(screened, values, *args):
+        rescored.append(values.count())
+        return settle(screened, values, *args)
+
+    monkeypatch.setattr(statistics, "settle", counting)
+    rows = [(0, [float(x)], int(x > 5003), 1.0) for x in range(10_000)]
+    *_, result = feed(BestThresholds, {"wide_points": rows}, {"wide_points": [(0, [5003.5], 0, 1.0)]})
+    assert result.first().threshold == 5003.5
+    assert 0 < max(rescored) < 100
+
+
+@pytest.mark.parametrize("offset", [0, 1e9])
+def test_the_online_tree_does_not_depend_on_its_first_batch(spark, tmp_path, offset):
+    rng = random.Random(23)
+    values = [*range(0, 200, 20), *(rng.uniform(0, 10_000) for _ in range(3000))]
+    rows = [(n, 1, NOON + timedelta(seconds=n), [offset + x], int(x > 5000), 1.0) for n, x in enumerate(values)]
+    reports = []
+    for n_first in (10,) if offset else (1, 10, len(rows)):
+        folder = f"{tmp_path}/{n_first}"
+        job = OnlineTree(spark, f"{folder}/out", OnlineRules(first_step_rows=500, step_growth=8))
+        for batch in filter(None, (rows[:n_first], rows[n_first:])):
+            table(spark, "labeled_points", batch).write.mode("append").parquet(f"{folder}/labeled_points.parquet")
+            job.catch_up(stream_table(spark, folder, "labeled_points"))
+        reports.append(job.result().orderBy("n_learned").collect())
+    assert all(report == reports[0] for report in reports)
+    assert reports[0][-1].accuracy > 0.95
+
+
 def test_the_online_tree_learns_a_clear_rule_and_counts_each_point_once(spark, tmp_path, feed):
     rng = random.Random(20)
 
@@ -156,15 +239,12 @@ def test_the_online_tree_learns_a_clear_rule_and_counts_each_point_once(spark, t
         times = [None, *(NOON + timedelta(seconds=i) for i in range(1, n))]
         return {"labeled_points": [(0, 1, t, f, int(f[1] > 1 and f[2] > 0), 1.0) for t, f in zip(times, lists)]}
 
-    def make_job(session, folder):
-        return OnlineTree(session, folder, OnlineRules(max_steps_per_batch=2))
-
-    *_, result = feed(make_job, instalment(0), instalment(4), instalment(800), instalment(300))
+    *_, result = feed(OnlineTree, instalment(0), instalment(4), instalment(800), instalment(300))
     steps = result.orderBy("n_learned").collect()
-    assert [step.n_leaves for step in steps] == [1, 1, 2, 3]
+    assert [(step.n_learned, step.n_leaves) for step in steps] == [(0, 1), (200, 2), (400, 3), (800, 3)]
     assert [step.n_learned + step.n_scored for step in steps] == [step.n_learned for step in steps[1:]] + [1104]
     assert steps[-1].accuracy == 1
 
-    tree = make_job(spark, f"{tmp_path}/out").tree()
+    tree = OnlineTree(spark, f"{tmp_path}/out").tree()
     assert tree.to_dict() == Tree.split(1, 1, 0, Tree.split(2, 0, 0, 1)).to_dict()
     assert tree.nodes[1].n_rows == 1104
