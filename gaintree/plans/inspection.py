@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gaintree.operators import inspection
+from gaintree.operators.contributions import feature_contributions
 from gaintree.plans.inputs import DEEP_TREE, DEPLOYED_TREE, WIDTH, stored_tree, training_points
 from gaintree.sources.tables import read_table
 
@@ -36,3 +37,10 @@ def permutation_importance(spark: SparkSession, tables: str) -> DataFrame:
     """Measure how much the deployed tree's accuracy falls when each feature is shuffled among the rows."""
     tree = stored_tree(spark, tables, DEPLOYED_TREE)
     return inspection.permutation_importance(training_points(spark, tables), tree, WIDTH)
+
+
+def prediction_contributions(spark: SparkSession, tables: str) -> DataFrame:
+    """Give the reasons for the deployed tree's predictions: how far each feature moved them from the average."""
+    requests = read_table(spark, tables, "score_requests").select("request_id", "features")
+    tree, background = stored_tree(spark, tables, DEPLOYED_TREE), read_table(spark, tables, "labeled_points")
+    return feature_contributions(requests.dropDuplicates(["request_id"]), tree, background)

@@ -61,3 +61,43 @@ WEEKLY_LEAF_DRIFT = f"""
         ) USING (node_no))
     SELECT *, sum(abs(request_share - training_share)) OVER (PARTITION BY week_start) / 2 AS week_distance
     FROM shares"""
+
+# Enumerates every set of known features, once for each pattern of turns that requests take at the splits.
+SHAPLEY_VALUES = f"""
+    WITH RECURSIVE nodes AS MATERIALIZED (
+        SELECT *, coalesce(n_reaching, 0) AS n_rows
+        FROM tree_nodes LEFT JOIN (
+            SELECT node_no, count(*) AS n_reaching FROM {visits("labeled_points", "'champion'")} GROUP BY node_no
+        ) USING (node_no)
+        WHERE tree_name = 'champion'),
+    players AS MATERIALIZED (
+        SELECT feature_index, 1 << (row_number() OVER (ORDER BY feature_index) - 1)::INT AS flag, count(*) OVER () AS n
+        FROM (SELECT DISTINCT feature_index FROM nodes WHERE NOT is_leaf AND feature_index IS NOT NULL)),
+    patterns AS MATERIALIZED (
+        SELECT request_id, coalesce(list(node_no ORDER BY node_no) FILTER (
+            features[feature_index + 1] > threshold AND NOT isnan(features[feature_index + 1])), []) AS rights
+        FROM {REQUESTS}, nodes GROUP BY request_id),
+    walk AS (
+        SELECT rights, unnest(range((SELECT 2 * max(flag) FROM players))) AS known, 1::BIGINT AS node_no,
+            1::DOUBLE AS share
+        FROM (SELECT DISTINCT rights FROM patterns)
+        UNION ALL
+        SELECT rights, known, child.node_no, share * CASE
+            WHEN known & flag > 0 THEN (list_contains(rights, split.node_no)::INT = child.node_no % 2)::INT
+            WHEN split.n_rows > 0 THEN child.n_rows / split.n_rows
+            ELSE 1 - child.node_no % 2 END
+        FROM walk JOIN nodes split ON split.node_no = walk.node_no JOIN nodes child ON child.node_no // 2 = walk.node_no
+        LEFT JOIN players ON players.feature_index = split.feature_index
+        WHERE share > 0),
+    worths AS (
+        SELECT rights, known, coalesce(sum(share) FILTER (is_leaf AND leaf_value = 1), 0) AS worth
+        FROM walk JOIN nodes USING (node_no) GROUP BY ALL),
+    shapley AS (
+        SELECT rights, feature_index, max(worth) FILTER (known = 0) AS base_value,
+            sum(worth * sign * gamma(n_others + 1) * gamma(n - n_others) / gamma(n + 1)) AS value
+        FROM (
+            SELECT *, CASE WHEN known & flag > 0 THEN 1 ELSE -1 END AS sign, bit_count(known & ~flag) AS n_others
+            FROM worths, players)
+        GROUP BY ALL)
+    SELECT request_id, feature_index, CASE WHEN abs(value) < 1e-8 THEN 0 ELSE value END AS contribution, base_value
+    FROM patterns JOIN shapley USING (rights)"""

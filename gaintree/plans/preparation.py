@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from gaintree.operators import points
 from gaintree.operators.labels import labeled_requests
 from gaintree.operators.statistics import row_counts
-from gaintree.plans.inputs import WIDTH
-from gaintree.sources.folders import work_folder
+from gaintree.plans.inputs import WIDTH, training_points
+from gaintree.sources.folders import store, work_folder
 from gaintree.sources.tables import read_table
+from gaintree.training import discretize
 
 AGE_IN_YEARS = 2
 
@@ -38,3 +39,11 @@ def split_rows(spark: SparkSession, tables: str, output: str | None = None) -> D
     labeled = read_table(spark, tables, "labeled_points")
     sides = points.write_sides(labeled, AGE_IN_YEARS, 27, output or work_folder(spark, "sides"))
     return sides.groupBy("side").agg(*row_counts())
+
+
+def entropy_bins(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Cut every feature into the intervals that its information justifies; write them and the recoded points."""
+    output, usable = output or work_folder(spark, "bins"), training_points(spark, tables)
+    bins = discretize.entropy_bins(usable)
+    store(discretize.recode(usable, bins), f"{output}/points")
+    return store(discretize.bin_table(spark, bins).coalesce(1), f"{output}/bins")

@@ -1,6 +1,13 @@
 """The results of `gaintree.plans.preparation` in DuckDB's SQL."""
 
-from gaintree.plans.inputs_sql import LABELS, REQUESTS, ROW_COUNTS, VALID_WEIGHT
+from gaintree.plans.inputs_sql import (
+    LABELS,
+    REQUESTS,
+    ROW_COUNTS,
+    TRAINING_POINTS,
+    VALID_WEIGHT,
+    binary_entropy,
+)
 
 STATUS_COUNTS = f"""
     SELECT status, count(point_id) AS n_rows, count(DISTINCT point_id) AS n_points
@@ -34,3 +41,35 @@ FEATURE_VALUES = """
 SIDE_COUNTS = f"""
     SELECT CASE WHEN features[3] > 27 AND NOT isnan(features[3]) THEN 'right' ELSE 'left' END AS side, {ROW_COUNTS}
     FROM labeled_points GROUP BY side"""
+
+# Each round gives the values of every interval that takes a cut their new `upper_bound`.
+ENTROPY_BINS = f"""
+    WITH RECURSIVE placed AS (
+        SELECT feature_index, value, {ROW_COUNTS}, sum(weight * (1 - target)) AS w0, sum(weight * target) AS w1,
+            'inf'::DOUBLE AS upper_bound
+        FROM (
+            SELECT target, weight, unnest(features) + 0 AS value, generate_subscripts(features, 1) - 1 AS feature_index
+            FROM {TRAINING_POINTS})
+        GROUP BY ALL
+        UNION ALL
+        SELECT feature_index, value, n_rows, n_positive, w0, w1,
+            CASE WHEN value <= first(value) OVER best THEN first(value) OVER best ELSE upper_bound END
+        FROM (
+            SELECT *, {binary_entropy("l0 + r0", "l1 + r1")} AS h,
+                {binary_entropy("l0", "l1")} AS hl, {binary_entropy("r0", "r1")} AS hr,
+                h - coalesce(((l0 + l1) * hl + (r0 + r1) * hr) / nullif(l0 + l1 + r0 + r1, 0), 0) AS gain
+            FROM (
+                SELECT *, sum(n_rows) OVER (PARTITION BY feature_index, upper_bound) AS n,
+                    sum(w0) OVER below AS l0, coalesce(sum(w0) OVER above, 0) AS r0,
+                    sum(w1) OVER below AS l1, coalesce(sum(w1) OVER above, 0) AS r1
+                FROM placed
+                WINDOW below AS (PARTITION BY feature_index, upper_bound ORDER BY value),
+                    above AS (below ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)))
+        WHERE n > 1
+        WINDOW best AS (PARTITION BY feature_index, upper_bound ORDER BY round(gain, 12) DESC, value)
+        QUALIFY first(gain > (log2(7 * (n - 1)) - 2 * (h - hl - hr)) / n) OVER best)
+    SELECT feature_index::INT AS feature_index,
+        row_number() OVER (PARTITION BY feature_index ORDER BY bound)::INT AS bin_no,
+        nullif(bound, 'inf'::DOUBLE) AS upper_bound, sum(n_rows)::BIGINT AS n_rows, sum(n_positive)::BIGINT AS n_positive
+    FROM (SELECT feature_index, value, n_rows, n_positive, min(upper_bound) AS bound FROM placed GROUP BY ALL)
+    GROUP BY feature_index, bound"""

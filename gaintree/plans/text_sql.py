@@ -1,6 +1,6 @@
 """The results of `gaintree.plans.text` in DuckDB's SQL."""
 
-from gaintree.plans.inputs_sql import CONFUSION, PARSED_LINES, growth, scored_by_grown, usable, with_rates
+from gaintree.plans.inputs_sql import CONFUSION, PARSED_LINES, growth, scored, scored_by_grown, usable, with_rates
 
 _TRAINING_LINES = f"(SELECT features, target, weight FROM {usable(PARSED_LINES)})"
 
@@ -32,3 +32,22 @@ RESULT_FILE_REPORTS = with_rates(f"""
     FROM (SELECT file_name, target, {_POSITION} FROM {PARSED_LINES} WHERE parses) labels
     FULL JOIN (SELECT file_name, prediction, {_POSITION} FROM result_lines) results USING (file_name, k)
     GROUP BY file_name""")
+
+_READABLE_LINES = f"(SELECT file_name, line_no, target, features, {_POSITION} FROM {PARSED_LINES} WHERE parses)"
+
+LINE_PREDICTIONS = f"""
+    SELECT file_name, line_no, k AS result_no, target, prediction
+    FROM (SELECT file_name, line_no AS given_no, {_POSITION} FROM tsv_lines) lines(file_name, given_no, line_no)
+    LEFT JOIN (SELECT * RENAME (line_no AS given_no) FROM {scored(_READABLE_LINES, "champion")})
+        USING (file_name, given_no)"""
+
+RESULT_FINDINGS = f"""
+    SELECT file_name, k AS pair_no, line_no, target, prediction, CASE
+        WHEN labels.k IS NULL THEN 'no_label'
+        WHEN results.k IS NULL THEN 'no_result'
+        WHEN NOT coalesce(target IN (0, 1) AND prediction IN (0, 1), false) THEN 'ignored'
+        WHEN target = 0 AND prediction = 1 THEN 'false_positive'
+        WHEN target = 1 AND prediction = 0 THEN 'false_negative' END AS finding
+    FROM (SELECT file_name, line_no, result_no AS k, target FROM ({LINE_PREDICTIONS}) WHERE k IS NOT NULL) labels
+    FULL JOIN (SELECT file_name, prediction, {_POSITION} FROM result_lines) results USING (file_name, k)
+    WHERE finding IS NOT NULL"""

@@ -23,6 +23,7 @@ from gaintree.sources.frames import local_frame
 from gaintree.sources.tables import read_table
 from gaintree.sources.trees import forest_table, node_table, save_tree, tree_documents
 from gaintree.training import ensembles, explain, growth, revision, segments, variants
+from gaintree.training.columns import ColumnEncoding, ColumnTree
 from gaintree.training.resumable import grow_tree_resumable
 from gaintree.training.selection import train_score_report
 
@@ -102,6 +103,16 @@ def lineitem_train_score_report(spark: SparkSession, tables: str) -> DataFrame:
     return train_score_report(usable_points(points, len(features)))
 
 
+def classify_named_columns(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Learn from the orders' price, date and priority which are finished; save the tree, load it and classify all."""
+    output, orders = output or work_folder(spark, "order-status"), read_table(spark, tables, "orders")
+    encoding = ColumnEncoding(orders, ["o_totalprice", "o_orderdate", "o_orderpriority"])
+    status = F.col("o_orderstatus")
+    points = usable_points(encoding.points(F.when(status == "F", 1).when(status == "O", 0)), width=3)
+    nodes = encoding.save(growth.grow_node_table(points, growth.DEFAULT_DEPTH), TRAINED_TREE, f"{output}/model")
+    return store(ColumnTree.load(nodes, TRAINED_TREE).classify(orders, ["o_orderkey"]), f"{output}/predictions")
+
+
 def training_trace(spark: SparkSession, tables: str) -> DataFrame:
     """Show, at every split of the default tree, each available feature's best threshold and gain."""
     return explain.training_trace(training_points(spark, tables))

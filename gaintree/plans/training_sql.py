@@ -68,6 +68,15 @@ LINE_ITEM_REPORT = f"WITH {growth(usable(_LINE_ITEMS, 5))}" + with_rates(
     f"SELECT count(*) AS n_rows, {CONFUSION} FROM {scored_by_grown(usable(_LINE_ITEMS, 5))}"
 )
 
+_ORDERS = """(
+    SELECT o_orderkey, CASE o_orderstatus WHEN 'F' THEN 1 WHEN 'O' THEN 0 END AS target, 1::DOUBLE AS weight,
+        [o_totalprice, epoch_us(o_orderdate),
+            CASE WHEN o_orderpriority IS NOT NULL THEN rank() OVER (ORDER BY o_orderpriority) END]::DOUBLE[] AS features
+    FROM orders)"""
+
+ORDER_PREDICTIONS = f"""
+    WITH {growth(usable(_ORDERS, 3))} SELECT o_orderkey, node_no, prediction FROM {scored_by_grown(_ORDERS)}"""
+
 TRAINING_TRACE = f"""
     WITH {_DEFAULT_GROWTH}
     SELECT node_no, best.feature_index, best.threshold, {reported("best.gain")} AS gain, node_entropy,
