@@ -11,10 +11,13 @@ from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gaintree.errors import GainTreeError
 from gaintree.model import Tree
+from gaintree.operators.metrics import classification_report
 from gaintree.operators.points import training_set, usual_width, validate_points
+from gaintree.operators.result_files import classify_text_files, findings, pair_result_files
 from gaintree.operators.rollout import store_predictions
 from gaintree.plans import (
     evaluation,
@@ -30,9 +33,10 @@ from gaintree.plans import (
 )
 from gaintree.session import build_session
 from gaintree.sources import tsv
-from gaintree.sources.folders import work_folder
+from gaintree.sources.folders import store, work_folder
 from gaintree.sources.trees import load_tree, read_tree_json, save_tree, write_tree_json
-from gaintree.training.growth import DEFAULT_DEPTH, grow_tree
+from gaintree.training.columns import ColumnEncoding, ColumnTree
+from gaintree.training.growth import DEFAULT_DEPTH, grow_node_table
 from gaintree.training.selection import train_score_report
 
 _PLANS = (text, preparation, statistics, splits, training, selection, scoring, inspection, evaluation, streams)
@@ -48,18 +52,30 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def _tell_set_aside(quarantine: DataFrame, what: str, folder: str) -> None:
+    n_rows = quarantine.count()
+    print(f"gaintree: set aside {n_rows:,} {what}" + f"; see {folder}" * bool(n_rows), file=sys.stderr)
+
+
+def _print_row(report: DataFrame) -> None:
+    print(json.dumps(report.first().asDict(), indent=2))
+
+
 def _text_points(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     width = tsv.usual_width(spark, args.input) if args.width is None else args.width
     checked = args.checked or work_folder(spark, "text")
-    return tsv.load_labeled_tsv(spark, args.input, checked, width, args.strict).points
+    loaded = tsv.load_labeled_tsv(spark, args.input, f"{checked}/lines", width, args.strict)
+    folder = f"{checked}/quarantine"
+    _tell_set_aside(store(loaded.quarantine, folder), f"lines unfit for training on {width} features", folder)
+    return loaded.points
 
 
-def _table_points(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    table = spark.read.parquet(args.input)
-    weight = args.weight or ("weight" if "weight" in table.columns and not args.features else None)
-    points = training_set(table, args.features or "features", args.target, weight)
+def _usable_points(points: DataFrame, args: argparse.Namespace) -> DataFrame:
     width = usual_width(points) if args.width is None else args.width
-    return validate_points(points, width, args.checked or work_folder(spark, "validation"), args.strict).usable
+    checked = args.checked or work_folder(points.sparkSession, "validation")
+    validation = validate_points(points, width, checked, args.strict)
+    _tell_set_aside(validation.quarantine, f"rows unfit for training on {width} features", checked)
+    return validation.usable
 
 
 def _stored_tree(spark: SparkSession, args: argparse.Namespace) -> Tree:
@@ -68,18 +84,51 @@ def _stored_tree(spark: SparkSession, args: argparse.Namespace) -> Tree:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train on a folder of labeled text, score the same lines and print the report."""
-    print(json.dumps(train_score_report(_text_points(spark, args), args.max_depth).first().asDict(), indent=2))
+    _print_row(train_score_report(_text_points(spark, args), args.max_depth))
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Validate a Parquet table or labeled text, train a tree and save it as a node table."""
-    points = _text_points(spark, args) if args.text else _table_points(spark, args)
-    save_tree(spark, grow_tree(points, args.max_depth, args.exclude, args.tolerance), args.name, args.nodes)
+
+    def grow(points: DataFrame) -> DataFrame:
+        return grow_node_table(points, args.max_depth, args.exclude, args.tolerance)
+
+    if args.features:
+        encoding = ColumnEncoding(spark.read.parquet(args.input), args.features)
+        encoding.save(grow(_usable_points(encoding.points(args.target, args.weight), args)), args.name, args.nodes)
+        return
+    if args.text:
+        points = _text_points(spark, args)
+    else:
+        table = spark.read.parquet(args.input)
+        weight = args.weight or ("weight" if "weight" in table.columns else None)
+        points = _usable_points(training_set(table, "features", args.target, weight), args)
+    store(grow(points).select(F.lit(args.name).alias("tree_name"), "*"), args.nodes)
 
 
 def _classify(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Classify requests with a stored tree and upsert the predictions. Safe to run again."""
-    store_predictions(spark.read.parquet(args.input), spark.read.parquet(args.nodes), args.name, args.output)
+    """Classify labeled text, a table with the tree's columns, or a table of requests, with a stored tree."""
+    if args.text:
+        outcome = classify_text_files(spark, _stored_tree(spark, args), args.input, args.output)
+        _tell_set_aside(outcome.quarantine, "lines that do not parse", f"{args.output}/quarantine")
+        return
+    table, nodes = spark.read.parquet(args.input), spark.read.parquet(args.nodes)
+    if not (args.features or args.key) and {"request_id", "features"} <= set(table.columns):
+        store_predictions(table, nodes, args.name, args.output)
+    else:
+        model = ColumnTree.load(nodes, args.name, args.features)
+        store(model.classify(table, args.key or table.columns), args.output)
+
+
+def _evaluate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Pair a folder of result files with a folder of labeled text by position, and print the report."""
+    output = args.output or work_folder(spark, "evaluation")
+    pairs, quarantine = pair_result_files(spark, args.text, args.results, f"{output}/quarantine")
+    _tell_set_aside(quarantine, "lines that do not parse", f"{output}/quarantine")
+    found = store(findings(pairs), f"{output}/findings")
+    uncounted = found.where(~F.col("finding").startswith("false_"))
+    _tell_set_aside(uncounted, "pairs that lack a side or are not 0 or 1", f"{output}/findings")
+    _print_row(classification_report(pairs))
 
 
 def _export_json(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -132,16 +181,26 @@ def _parser() -> argparse.ArgumentParser:
     command("report", _report, fitting)
 
     train = command("train", _train, fitting, stored)
-    train.add_argument("--text", action="store_true", help="the input is labeled text, not Parquet")
-    train.add_argument("--features", nargs="+", help="feature columns (default: the array column 'features')")
+    kind = train.add_mutually_exclusive_group()
+    kind.add_argument("--text", action="store_true", help="the input is labeled text, not Parquet")
+    kind.add_argument("--features", nargs="+", help="number, time or text columns (default: the array 'features')")
     train.add_argument("--target", default="target", help="the target column")
     train.add_argument("--weight", help="the weight column")
     train.add_argument("--exclude", type=int, nargs="+", default=[], help="feature indexes to leave out")
     train.add_argument("--tolerance", type=float, default=0.0, help="bits of gain that a split may give away")
 
     classify = command("classify", _classify, stored)
-    classify.add_argument("input", help="a Parquet table with request_id and features")
-    classify.add_argument("output", help="the folder of the predictions table")
+    classify.add_argument("input", help="the rows to classify")
+    classify.add_argument("output", help="a new folder; for requests (request_id, features), the table to upsert into")
+    kind = classify.add_mutually_exclusive_group()
+    kind.add_argument("--text", action="store_true", help="the input is labeled text; write a result file per file")
+    kind.add_argument("--features", nargs="+", help="the feature columns, in order (default: those saved in training)")
+    classify.add_argument("--key", nargs="+", help="the columns to write beside each prediction (default: all)")
+
+    evaluate = command("evaluate", _evaluate)
+    evaluate.add_argument("text", help="the folder of labeled text")
+    evaluate.add_argument("results", help="the folder of result files with the same names")
+    evaluate.add_argument("--output", help="a new folder for the quarantine and for every pair that is not right")
 
     command("export-json", _export_json, stored).add_argument("--output", help="a new folder for the document")
     command("import-json", _import_json, stored).add_argument("document", help="the JSON file")

@@ -6,8 +6,10 @@ import pytest
 from gaintree import Tree
 from gaintree.cli import main
 from gaintree.operators.rollout import predictions_table
+from gaintree.sources import trees
 from gaintree.sources.frames import local_frame
-from tests.helpers import assert_rows, table, utc
+from tests import brute_force
+from tests.helpers import assert_rows, points_frame, table, utc
 
 
 @pytest.fixture
@@ -67,6 +69,50 @@ def test_training_and_classifying_are_separate_commands(spark, tmp_path, capsys)
     assert "no tree named 'other'" in capsys.readouterr().err
 
 
+def test_text_is_trained_on_classified_and_evaluated_as_report_does_in_one_go(spark, text_folder, tmp_path, capsys):
+    (tmp_path / "text" / "more").mkdir()
+    (tmp_path / "text" / "more" / "noisy points.tsv").write_text("1\t0\t0\n\n1\t1\t0\n0\t1\t0\n")
+    model = ["--nodes", f"{tmp_path}/nodes"]
+    assert main(["report", text_folder, "--checked", f"{tmp_path}/checked"]) == 0
+    out, err = capsys.readouterr()
+    assert f"set aside 2 lines unfit for training on 2 features; see {tmp_path}/checked/quarantine" in err
+    quarantine = spark.read.parquet(f"{tmp_path}/checked/quarantine").select("file_name", "line_no")
+    assert_rows(quarantine, [("points.tsv", 1), ("more/noisy points.tsv", 2)])
+
+    assert main(["train", text_folder, "--text", *model]) == 0
+    assert main(["classify", text_folder, f"{tmp_path}/scored", "--text", *model]) == 0
+    assert "set aside 2 lines that do not parse" in capsys.readouterr().err
+    assert main(["evaluate", text_folder, f"{tmp_path}/scored/results"]) == 0
+    assert json.loads(capsys.readouterr().out) | {"n_rows": 7} == json.loads(out)
+
+
+def test_a_model_of_named_columns_classifies_its_own_table(spark, text_folder, tmp_path, capsys):
+    rows = [(1, "apple", 0.0, 0), (2, "pear", 1.0, 1), (3, None, 1.0, 1)]
+    local_frame(spark, rows, "id int, fruit string, price double, target int").write.parquet(f"{tmp_path}/table")
+
+    def classify(model, output, *options):
+        folders = f"{tmp_path}/table", f"{tmp_path}/{output}", "--nodes", f"{tmp_path}/{model}"
+        return main(["classify", *folders, *options])
+
+    assert main(["train", f"{tmp_path}/table", "--nodes", f"{tmp_path}/named", "--features", "fruit", "price"]) == 0
+    assert classify("named", "all") == 0
+    assert_rows(spark.read.parquet(f"{tmp_path}/all"), [(*rows[0], 2, 0), (*rows[1], 3, 1), (*rows[2], 2, 0)])
+
+    assert main(["train", text_folder, "--text", "--nodes", f"{tmp_path}/unnamed"]) == 0
+    assert classify("unnamed", "failed") == 1
+    assert "saved without column names" in capsys.readouterr().err
+    assert classify("unnamed", "keyed", "--features", "price", "id", "--key", "id") == 0
+    assert_rows(spark.read.parquet(f"{tmp_path}/keyed").drop("node_no"), [(1, 1), (2, 0), (3, 0)])
+
+
+def test_a_tree_too_large_to_load_is_still_trained_and_saved(spark, tmp_path, monkeypatch):
+    points = [([*features, *features[:2]], *rest) for features, *rest in brute_force.random_points(120, seed=25)]
+    points_frame(spark, points).write.parquet(f"{tmp_path}/points")
+    monkeypatch.setattr(trees, "MAX_LOADED_NODES", 5)
+    assert main(["train", f"{tmp_path}/points", "--nodes", f"{tmp_path}/nodes", "--max-depth", "8"]) == 0
+    assert trees.tree_of(spark.read.parquet(f"{tmp_path}/nodes").collect()).to_dict() == brute_force.grow(points, 8)
+
+
 def test_a_model_travels_as_json(text_folder, tmp_path, capsys):
     assert main(["train", text_folder, "--text", "--exclude", "0", "--nodes", f"{tmp_path}/first"]) == 0
     assert main(["export-json", "--nodes", f"{tmp_path}/first", "--output", f"{tmp_path}/json"]) == 0
