@@ -19,7 +19,7 @@ from gaintree.llm.near_dedup import find_near_duplicates
 from gaintree.llm.sharding import assign_shards, group_links
 from gaintree.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from gaintree.llm.url_filter import ALLOW, BLOCK, declared_aliases, judge_urls
-from gaintree.operators.running import running_totals
+from gaintree.operators.running import distinct_ranks
 from gaintree.sources.folders import materialize
 from gaintree.sources.frames import local_frame
 from gaintree.sources.tables import read_table
@@ -121,11 +121,8 @@ def balanced_shards(spark: SparkSession, tables: str) -> DataFrame:
 
 def source_weights(docs: DataFrame) -> DataFrame:
     """Deal out `SOURCE_WEIGHTS` in turn to the sources, ordered by code point with null last."""
-    ranges = docs.select("source").distinct().repartitionByRange(F.asc_nulls_last("source"))
-    sources = materialize(ranges.withColumns({"range": F.spark_partition_id(), "one": F.lit(1)}), "sources")
-    numbered = running_totals(sources, [], "source NULLS LAST", ["one"], F.col("range"))
-    turn = ((F.col("left_one") - 1) % len(SOURCE_WEIGHTS)).cast("int")
-    return numbered.select("source", F.lit(list(SOURCE_WEIGHTS))[turn].alias("weight"))
+    turn = (F.col("rank") % len(SOURCE_WEIGHTS)).cast("int")
+    return distinct_ranks(docs, "source").select("source", F.get(F.lit(list(SOURCE_WEIGHTS)), turn).alias("weight"))
 
 
 def toxicity_model(docs: DataFrame, tables: str) -> ToxicityModel:
