@@ -12,13 +12,13 @@ from gaintree.functions.arrays import count_below
 from gaintree.sources.folders import materialize
 
 # Rows of a few numbers each: about 100 MB in a broadcast.
-MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_ROWS = 1_000_000
 
 # The rows of one key that a task is meant to get.
 ROWS_PER_SLICE = 50_000
 
 # Slices grow once there would be more of them than these, which is far more than a cluster has cores.
-_MAX_SALTS = 2_000_000
+_MAX_SALTS = 1_000_000
 _MAX_SLICES = 50_000
 
 _SAMPLED_ROWS_PER_SLICE = 30

@@ -32,7 +32,7 @@ from gaintree.model import Turn
 from gaintree.operators import blocks, profile
 from gaintree.operators.samples import Sampling, by_key
 from gaintree.operators.tallies import Split, Tally, best_of_scored, score_thresholds, tally_sums
-from gaintree.session import overridden
+from gaintree.session import SMALL_ARROW_BATCHES, overridden
 from gaintree.sources.folders import scratch_folder, store
 from gaintree.sources.frames import cached, collect_at_most
 
@@ -57,9 +57,6 @@ _TASK_VALUES = 150_000
 _TASKS_PER_CORE = 4
 _TASKS_ALWAYS_ALLOWED = 500
 
-# A block is one large row. Sending a few at a time lets the JVM and Python work side by side.
-_SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
-
 _log = logging.getLogger(__name__)
 
 
@@ -120,7 +117,7 @@ def open_search(points: DataFrame, key: Column | None = None, sampling: Sampling
     """
     packed = blocks.pack(points, F.lit(0) if key is None else key, sampling)
     cores = points.sparkSession.sparkContext.defaultParallelism
-    with overridden(points.sparkSession, _SMALL_ARROW_BATCHES), cached(packed):
+    with overridden(points.sparkSession, SMALL_ARROW_BATCHES), cached(packed):
         census = _take_census(packed)
         with cached(packed.repartition(cores) if census.is_lopsided(cores) else packed) as kept:
             yield SplitSearch(kept.coalesce(census.enough_tasks(cores)), sampling, census)
