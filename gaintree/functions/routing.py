@@ -14,6 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gaintree.functions.arrays import literal
+from gaintree.functions.points import feature, goes_right
 from gaintree.model import ROOT, Tree
 
 # The JVM does not compile a method with many more tests than this to machine code.
@@ -47,6 +48,46 @@ def leaf_value(tree: Tree, position: Column) -> Column:
     return literal([tree.nodes[no].leaf_value for no in tree.leaves], "array<int>")[position]
 
 
+class NodeArrays:
+    """Numbered trees as constant arrays, for rows that step through them a level at a time.
+
+    The column `SLOT` holds the node that a row is at. The generated code does not grow with the trees.
+    """
+
+    SLOT = "_slot"
+
+    def __init__(self, trees: Mapping[int, Tree]) -> None:
+        self._numbers = list(trees)
+        self._nodes = {(number, no): node for number, tree in trees.items() for no, node in tree.nodes.items()}
+        self._slots = {place: slot for slot, place in enumerate(self._nodes)}
+
+    def root(self, number: Column) -> Column:
+        """The slot at which a tree starts; null if there is no such tree."""
+        position = F.array_position(literal(self._numbers, "array<bigint>"), number).cast("int")
+        return literal([None, *(self._slots[number, ROOT] for number in self._numbers)], "array<int>")[position]
+
+    def node_no(self) -> Column:
+        return self._at_slot([no for _, no in self._nodes], "bigint")
+
+    def field(self, name: str, ddl: str) -> Column:
+        """A field of the row's `Node`."""
+        return self._at_slot([getattr(node, name) for node in self._nodes.values()], ddl)
+
+    def child(self, side: Column) -> Column:
+        """The slot of the left (0) or the right (1) child. A leaf leads to itself."""
+        slots = self._slots
+        pairs = [[slots.get((number, 2 * no + turn), slot) for turn in (0, 1)] for (number, no), slot in slots.items()]
+        return self._at_slot(pairs, "array<int>")[side]
+
+    def next(self) -> Column:
+        """The slot of the child that the row's `features` lead to."""
+        is_right = goes_right(feature(self.field("feature_index", "int")), self.field("threshold", "double"))
+        return self.child(F.when(is_right, 1).otherwise(0))
+
+    def _at_slot(self, values: list, ddl: str) -> Column:
+        return literal(values, f"array<{ddl}>")[F.col(self.SLOT)]
+
+
 def _route(trees: Sequence[Tree], outputs: Sequence[LeafOutputs]) -> Column:
     if sum(len(tree.splits) for tree in trees) > MAX_CASE_SPLITS:
         return _walk(trees, outputs)

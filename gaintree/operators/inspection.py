@@ -6,19 +6,21 @@ Each operator reduces the rows to counts per leaf in one scan. Everything after
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
+from collections import Counter
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaintree.functions.arrays import literal
+from gaintree.functions.arrays import count_below, literal
 from gaintree.functions.dates import utc_week_start
 from gaintree.functions.entropy import binary_entropy
 from gaintree.functions.points import is_binary
-from gaintree.functions.routing import prediction
+from gaintree.functions.routing import NodeArrays
 from gaintree.model import Node, Tree, depth_of, lineage
 from gaintree.operators.candidates import class_weight_sums
 from gaintree.operators.metrics import with_rates
+from gaintree.operators.points import feature_values
 from gaintree.operators.running import running_totals
 from gaintree.operators.scoring import predict
 from gaintree.operators.statistics import row_counts
@@ -134,37 +136,56 @@ def weekly_leaf_drift(training: DataFrame, requests: DataFrame, tree: Tree) -> D
 def permutation_importance(points: DataFrame, tree: Tree, width: int) -> DataFrame:
     """Each feature's `shuffled_accuracy`, after shuffling its values among usable points, and `base_accuracy`.
 
-    The result is the exact mean over all shuffles, which needs no shuffle of the data. The tree only sees which
-    of its thresholds a value passes, so points are grouped by those intervals, and a shuffled feature falls in
-    each interval as often as the points do.
+    The result is the exact mean over all shuffles, which needs no shuffle of the data. With one feature unknown, a
+    point takes both sides of the splits on it. It then ends in each of those leaves as often as the feature's values
+    lie in the leaf's interval. So the points are only counted, by leaf and by their places among the thresholds.
     """
-    thresholds = defaultdict(set)
-    for node in map(tree.nodes.get, tree.splits):
-        if node.threshold is not None and math.isfinite(node.threshold):
-            thresholds[node.feature_index].add(node.threshold)
-    # An interval is represented by its upper end, which takes the same side of every test as its values.
-    ends = [[*sorted(thresholds[index]), math.inf] for index in range(width)]
-
-    def snapped(index: int) -> Column:
-        uppers = (f"IF(features[{index}] <= double('{end}'), double('{end}'), NULL)" for end in ends[index])
-        return F.expr(f"coalesce({', '.join(uppers)})")
-
-    groups = points.groupBy(F.array(*map(snapped, range(width))).alias("own"), "target").count()
-    intervals = [{"feature_index": index, "end": end} for index in range(width) for end in ends[index]]
-    swapped = F.transform("own", lambda end, i: F.when(i == F.col("feature_index"), F.col("end")).otherwise(end))
-    trials = (
-        groups.select("*", F.inline(literal(intervals, "array<struct<feature_index:int,end:double>>")))
-        .withColumn("features", swapped)
-        .withColumn("is_right", prediction(tree) == F.col("target"))
-        .withColumn("is_own", F.col("own")[F.col("feature_index")] == F.col("end"))
-    )
-    by_interval = trials.groupBy("feature_index", "end").agg(
-        F.expr("sum(count) AS n_rows"),
-        F.expr("sum(IF(is_own, count, 0)) / sum(count) AS share"),
-        F.expr("sum(IF(is_right, count, 0)) AS right_if_moved_here"),
-        F.expr("sum(IF(is_right AND is_own, count, 0)) AS right_here"),
-    )
-    return by_interval.groupBy("feature_index").agg(
-        F.expr("sum(right_here) / max(n_rows) AS base_accuracy"),
-        F.expr("sum(share * right_if_moved_here) / max(n_rows) AS shuffled_accuracy"),
+    cuts = [sorted(_thresholds_on(tree, index)) for index in range(width)]
+    ascending = literal(cuts, "array<array<double>>")[F.col("feature_index")]
+    place = count_below(ascending, F.col("feature_value"), max(map(len, cuts), default=0))
+    counts = [[0] * (len(own) + 1) for own in cuts]
+    for index, position, n_rows in feature_values(points).groupBy("feature_index", place).count().collect():
+        counts[index][position] = n_rows
+    up_to = [dict(zip([-math.inf, *own, math.inf], accumulate(n, initial=0))) for own, n in zip(cuts, counts)]
+    n_points = sum(counts[0]) if counts else 0
+
+    n_right, tested = Counter(), [index for index in range(width) if cuts[index]]
+    for index, leaf, n_rows in _right_with_unknown(points, tree, [None, *tested]).collect():
+        n_right[index] += n_rows * (1 if index is None else _n_within(tree, leaf, index, up_to[index]) / n_points)
+    rows = (
+        (index, n_right[None] / n_points, n_right[index if cuts[index] else None] / n_points)
+        for index in range(width if n_points else 0)
     )
+    return local_frame(points.sparkSession, rows, "feature_index int, base_accuracy double, shuffled_accuracy double")
+
+
+def _divides(threshold: float | None) -> bool:
+    """Whether finite values can lie on both sides of a threshold."""
+    return threshold is not None and math.isfinite(threshold)
+
+
+def _thresholds_on(tree: Tree, index: int) -> set[float]:
+    splits = map(tree.nodes.get, tree.splits)
+    return {node.threshold for node in splits if node.feature_index == index and _divides(node.threshold)}
+
+
+def _n_within(tree: Tree, leaf: int, index: int, up_to: dict[float, int]) -> int:
+    """How many values of a feature pass its tests above a leaf, given how many lie up to each threshold."""
+    turns = [turn for turn in tree.path(leaf) if turn.feature_index == index and _divides(turn.threshold)]
+    low = max((turn.threshold for turn in turns if turn.goes_right), default=-math.inf)
+    high = min((turn.threshold for turn in turns if not turn.goes_right), default=math.inf)
+    return max(up_to[high] - up_to[low], 0)
+
+
+def _right_with_unknown(points: DataFrame, tree: Tree, unknowns: list[int | None]) -> DataFrame:
+    """For each unknown feature and leaf, the points that can reach the leaf and have its value as their target."""
+    table = NodeArrays({0: tree})
+    threshold = table.field("threshold", "double")
+    is_open = (table.field("feature_index", "int") == F.col("unknown")) & (F.abs(threshold) < math.inf)
+    both = F.array_distinct(F.array(table.child(F.lit(0)), table.child(F.lit(1))))
+    walk = points.select("features", "target", F.explode(literal(unknowns, "array<int>")).alias("unknown"))
+    walk = walk.withColumn(table.SLOT, table.root(F.lit(0)))
+    for _ in range(tree.depth):
+        walk = walk.withColumn(table.SLOT, F.explode(F.when(is_open, both).otherwise(F.array(table.next()))))
+    right = walk.where(table.field("leaf_value", "int") == F.col("target"))
+    return right.groupBy("unknown", table.node_no()).count()

@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaintree.functions.arrays import literal
-from gaintree.functions.points import feature, goes_right, is_binary, is_missing
-from gaintree.functions.routing import leaf_no, leaf_position, leaf_value, predictions
+from gaintree.functions.points import feature, is_binary, is_missing
+from gaintree.functions.routing import NodeArrays, leaf_no, leaf_position, leaf_value, predictions
 from gaintree.functions.tree_json import flat_tree
-from gaintree.model import ROOT, Tree, depth_of, lineage
+from gaintree.model import Tree, depth_of, lineage
 from gaintree.operators.joins import as_of_join
 from gaintree.operators.metrics import CONFUSION, confusion_counts, is_binary_pair, with_rates
 from gaintree.operators.node_tables import predict_by_join
@@ -37,25 +37,12 @@ def predict(rows: DataFrame, tree: Tree) -> DataFrame:
 
 
 def predict_by_key(rows: DataFrame, key: str, trees: Mapping[int, Tree]) -> DataFrame:
-    """Add the `prediction` of the one tree that each row's integer `key` names, or null if there is none.
-
-    Rows step through constant arrays, a level at a time, so the generated code does not grow with the trees.
-    """
-    nodes = {(number, no): node for number, tree in trees.items() for no, node in tree.nodes.items()}
-    slots = {place: slot for slot, place in enumerate(nodes)}
-    # A leaf leads to itself.
-    onward = [slots.get((number, 2 * no + side), slot) for (number, no), slot in slots.items() for side in (0, 1)]
-
-    def of_node(field: str, ddl: str) -> Column:
-        return literal([getattr(node, field) for node in nodes.values()], f"array<{ddl}>")[F.col("_slot")]
-
-    side = F.when(goes_right(feature(of_node("feature_index", "int")), of_node("threshold", "double")), 1).otherwise(0)
-    step = literal(onward, "array<int>")[2 * F.col("_slot") + side]
-    position = F.array_position(literal(list(trees), "array<bigint>"), F.col(key)).cast("int")
-    walk = rows.withColumn("_slot", literal([None, *(slots[number, ROOT] for number in trees)], "array<int>")[position])
+    """Add the `prediction` of the one tree that each row's integer `key` names, or null if there is none."""
+    table = NodeArrays(trees)
+    walk, step = rows.withColumn(table.SLOT, table.root(F.col(key))), table.next()
     for _ in range(max((tree.depth for tree in trees.values()), default=0)):
-        walk = walk.withColumn("_slot", step)
-    return walk.withColumn("prediction", of_node("leaf_value", "int")).drop("_slot")
+        walk = walk.withColumn(table.SLOT, step)
+    return walk.withColumn("prediction", table.field("leaf_value", "int")).drop(table.SLOT)
 
 
 def vote(rows: DataFrame, trees: Sequence[Tree]) -> DataFrame:
