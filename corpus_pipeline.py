@@ -7,6 +7,8 @@ null id is an id like any other, extra columns pass through, and an empty table
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,8 @@ from gaintree.llm.exact_dedup import drop_exact_duplicates
 from gaintree.llm.mixing import mix_sources
 from gaintree.llm.near_dedup import drop_near_duplicates
 from gaintree.llm.toxicity import drop_toxic
-from gaintree.sources.folders import materialize, scratch_tables
+from gaintree.session import build_session
+from gaintree.sources.folders import scratch_tables, store, work_folder
 from gaintree.sources.tables import read_table
 
 
@@ -55,11 +58,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the `documents` table. Each one's result is written as Parquet and read by the next."""
-    *filters, (_, last) = STAGES
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the `documents` table, and write the last result to the new folder `output`.
+
+    Each stage's result is written as Parquet and read by the next.
+    """
+    *earlier, (_, last) = STAGES
     docs = read_table(spark, sf_dir, "documents")
     with scratch_tables(spark, "corpus-stages") as keep:
-        for _, stage in filters:
+        for _, stage in earlier:
             docs = keep(stage(spark, docs, sf_dir))
-        return materialize(last(spark, docs, sf_dir), "corpus")
+        return store(last(spark, docs, sf_dir), output or work_folder(spark, "corpus"))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into a tokenised training mix.")
+    parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the token ids")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.tables, arguments.output)
