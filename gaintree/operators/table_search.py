@@ -1,6 +1,6 @@
 """The exact search for best splits, for any number of nodes whose tallies and results stay in tables.
 
-It screens and settles like `gaintree.operators.search`, but in Spark SQL alone, and the driver sees no node. Its
+It screens and settles like `gaintree.operators.search`, but in Spark SQL alone, and it collects no node. Its
 bins are cells of a fixed grid, so tallies made at different times can be added up.
 """
 

@@ -70,6 +70,7 @@ ENTROPY_BINS = f"""
         QUALIFY first(gain > (log2(7 * (n - 1)) - 2 * (h - hl - hr)) / n) OVER best)
     SELECT feature_index::INT AS feature_index,
         row_number() OVER (PARTITION BY feature_index ORDER BY bound)::INT AS bin_no,
-        nullif(bound, 'inf'::DOUBLE) AS upper_bound, sum(n_rows)::BIGINT AS n_rows, sum(n_positive)::BIGINT AS n_positive
+        nullif(bound, 'inf'::DOUBLE) AS upper_bound,
+        sum(n_rows)::BIGINT AS n_rows, sum(n_positive)::BIGINT AS n_positive
     FROM (SELECT feature_index, value, n_rows, n_positive, min(upper_bound) AS bound FROM placed GROUP BY ALL)
     GROUP BY feature_index, bound"""

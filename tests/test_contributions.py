@@ -46,8 +46,8 @@ def shapley_by_definition(tree, features, background):
     players = {tree.nodes[no].feature_index for no in tree.splits} - {None}
     for player in players:
         subsets = (frozenset(known) for size in range(len(players)) for known in combinations(players - {player}, size))
-        steps = ((worth(known | {player}) - worth(known)) / math.comb(len(players) - 1, len(known)) for known in subsets)
-        yield player, sum(steps) / len(players), worth(frozenset())
+        steps = ((worth(known | {player}) - worth(known), math.comb(len(players) - 1, len(known))) for known in subsets)
+        yield player, sum(step / n_alike for step, n_alike in steps) / len(players), worth(frozenset())
 
 
 @pytest.mark.parametrize("name", TREES)
