@@ -156,7 +156,7 @@ def _rounded(rated: DataFrame, n_units: int, n_sources: int, seed: int) -> DataF
     draw = (F.shiftrightunsigned(F.xxhash64("key", F.lit(seed)), 12) + 0.5) / 2.0**52
     queue = rated.where(fraction > 0).withColumn("turn", _logit(draw) - _logit(fraction))
     # No stretch of turns of width 1 is expected to hold more than a quarter of the rows.
-    bucket = F.floor(F.col("turn") * max(16, n_units // ROWS_PER_SLICE))
+    bucket = F.floor(F.col("turn") * max(128, n_units // ROWS_PER_SLICE))
     queued = running_totals(queue, ["source"], "turn", ["words"], bucket)
     goes_up = F.col("left_words") - F.col("words") / 2 < F.col("shortfall")
 
