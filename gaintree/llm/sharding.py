@@ -2,7 +2,7 @@
 
 Linked documents start in random shards. In each round a join tells every one of them where its neighbours are, it
 claims a place in the shard that holds most of them, and each shard admits its strongest claims up to its quota.
-Documents without links, and those that found no room, then fill every shard up to its quota.
+Small documents without links, and those that found no room, then fill every shard up to its quota.
 """
 
 from __future__ import annotations
@@ -25,7 +25,10 @@ MAX_ROUNDS = 10
 MAX_SHARDS = 100_000
 
 # Equally strong claims are divided into this many lots, which a shard admits or turns down as a whole.
-_LOTS = 4096
+_LOTS = 256
+
+# A document above this share of a quota would fill shards too coarsely, so it claims a place even without links.
+_FILLER_SHARE = 0.1
 
 
 def assign_shards(
@@ -49,8 +52,9 @@ def assign_shards(
         nodes = keep(_nodes(rows, arcs))
         n_nodes, total = nodes.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
         quota = total / n_shards
-        linked = _propagate(nodes.where("degree > 0"), arcs, n_shards, quota, max_rounds, seed, keep)
-        placed = linked.unionByName(nodes.where("degree = 0"), allowMissingColumns=True)
+        is_filler = (F.col("degree") == 0) & (F.col("size") <= quota * _FILLER_SHARE)
+        claimants = _propagate(nodes.where(~is_filler), arcs, n_shards, quota, max_rounds, seed, keep)
+        placed = claimants.unionByName(nodes.where(is_filler), allowMissingColumns=True)
         shards = materialize(_fill(placed, n_nodes, n_shards, quota, seed), "shards")
 
     queue = lookup_join(rows, shards, "doc_id", n_nodes).withColumns({"turn": _draw(seed, "slot"), "one": F.lit(1)})
@@ -91,7 +95,7 @@ def _nodes(rows: DataFrame, arcs: DataFrame) -> DataFrame:
 def _propagate(
     nodes: DataFrame, arcs: DataFrame, n_shards: int, quota: float, max_rounds: int, seed: int, keep: Keep
 ) -> DataFrame:
-    """Add a `shard` to the linked nodes, within the quota. It is null for those that found no room."""
+    """Add a `shard` to the nodes, within the quota. It is null for those that found no room."""
     n_nodes = nodes.count()
     placed = nodes.withColumn("shard", F.pmod(_draw(seed, "start"), F.lit(n_shards)).cast("int"))
     for _ in range(max(1, max_rounds)):
@@ -125,7 +129,7 @@ def _claims(placed: DataFrame, arcs: DataFrame, n_nodes: int, seed: int) -> Data
     chosen = placed.join(options, "doc_id", "left").withColumn("best", F.array_max(F.transform("options", appeal)))
     # Claims that save more links go first, then those of small groups, which a full shard can still keep whole.
     turn = F.struct(
-        -_magnitude(F.coalesce("best.votes", F.lit(1))),
+        -_magnitude(F.coalesce("best.votes", F.least("degree", F.lit(1)))),
         _magnitude(F.greatest("best.leader.degree", "degree")),
         F.pmod(_draw(seed, "lot"), F.lit(_LOTS)),
     )
