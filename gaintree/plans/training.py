@@ -109,7 +109,8 @@ def classify_named_columns(spark: SparkSession, tables: str, output: str | None
     encoding = ColumnEncoding(orders, ["o_totalprice", "o_orderdate", "o_orderpriority"])
     status = F.col("o_orderstatus")
     points = usable_points(encoding.points(F.when(status == "F", 1).when(status == "O", 0)), width=3)
-    nodes = encoding.save(growth.grow_node_table(points, growth.DEFAULT_DEPTH), TRAINED_TREE, f"{output}/model")
+    grown = growth.grow_node_table(points, growth.DEFAULT_DEPTH, strict=False)
+    nodes = encoding.save(grown, TRAINED_TREE, f"{output}/model")
     return store(ColumnTree.load(nodes, TRAINED_TREE).classify(orders, ["o_orderkey"]), f"{output}/predictions")
 
 

@@ -1,5 +1,5 @@
 """Structured Streaming jobs.
 
 Each job keeps its checkpoint and its output in one folder. Started again with that folder, it resumes without
-losing or doubling a row. None sets a watermark, because a late row must still count.
+losing or doubling a row. None sets a watermark or skips old files, because a late row must still count.
 """

@@ -27,6 +27,7 @@ from gaintree.errors import InvalidDataError
 from gaintree.functions.arrays import literal
 from gaintree.functions.entropy import NEGLIGIBLE_GAIN
 from gaintree.functions.grid import FINEST_BITS, finest_cell
+from gaintree.functions.points import UNUSABLE_POINTS, is_usable
 from gaintree.model import ROOT, Node, Tree, depth_of, lineage
 from gaintree.operators.metrics import CONFUSION, leaf_confusion, with_rates
 from gaintree.operators.scoring import predict
@@ -111,7 +112,7 @@ class OnlineTree(StreamJob):
                 step = self.rules.step_around(n_learned)
                 histograms = keep(self._with_points(histograms, queue.between(n_learned, step.stop), tree))
                 findings = _findings(histograms)
-                arrivals = {row.node_no: (row.new_rows, row.new_positives) for row in findings}
+                arrivals = _arrivals(findings)
 
                 report = step.start, len(tree.leaves), tree.depth
                 so_far = reports.get(report, [0] * len(CONFUSION))
@@ -164,10 +165,11 @@ class _Queue:
         ordered = points.orderBy("observed_at", F.xxhash64(*points.columns)).select("features", "target", "weight")
         places = {"part": F.spark_partition_id(), "row": F.monotonically_increasing_id()}
         self._points = keep(ordered.withColumns(places))
-        parts = self._points.groupBy("part").agg(F.min("row"), F.count("*"), F.count_if(F.size("features") > 0))
-        _, self._first_rows, sizes, with_features = zip((-1, -1, 0, 0), *sorted(parts.collect()))
-        if sizes != with_features:
-            raise InvalidDataError("some points have no features")
+        n_usable = F.count_if(is_usable() & (F.size("features") > 0))
+        parts = self._points.groupBy("part").agg(F.min("row"), F.count("*"), n_usable).collect()
+        _, self._first_rows, sizes, usable = zip((-1, -1, 0, 0), *sorted(parts))
+        if sizes != usable:
+            raise InvalidDataError(UNUSABLE_POINTS)
         *self._starts, self.end = accumulate(sizes, initial=start)
 
     def between(self, start: int, stop: int) -> DataFrame:
@@ -185,6 +187,11 @@ def _findings(histograms: DataFrame) -> list[Row]:
     return edges.agg(best_of_scored().alias("best"), *(F.sum(name).alias(name) for name in _NEW_COUNTS)).collect()
 
 
+def _arrivals(findings: Sequence[Row]) -> dict[int, tuple[int, int]]:
+    """Each leaf's new rows and positives, which all of its features count alike."""
+    return {row.node_no: (row.new_rows, row.new_positives) for row in findings if row.feature_index == 0}
+
+
 def _recounted(tree: Tree, arrivals: dict[int, tuple[int, int]]) -> Tree:
     """The tree with each leaf's new rows and positives added to the nodes that they passed."""
     nodes = dict(tree.nodes)
