@@ -7,7 +7,7 @@ balancing picks those closest, in relative entropy, to taking each document once
 
 so long documents carry most of a change and as many documents as possible stay as they are. The tilts minimise the
 convex dual of that problem. Newton's method finds them, with one aggregation for all gradients and curvatures per
-step. The rates are then rounded into copies. Everything is Spark SQL, and only totals reach the driver.
+step. The rates are then rounded into copies. Everything is Spark SQL, and only totals are collected.
 """
 
 from __future__ import annotations

@@ -21,7 +21,7 @@ from gaintree.sources.folders import Keep, materialize, scratch_tables
 
 MAX_ROUNDS = 10
 
-# The driver holds a few numbers for each shard.
+# A few numbers for each shard are collected and broadcast.
 MAX_SHARDS = 100_000
 
 # Equally strong claims are divided into this many lots, which a shard admits or turns down as a whole.

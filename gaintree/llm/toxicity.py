@@ -4,7 +4,8 @@ A text's terms are its words and their stems, so that the forms of a word suppor
 counts: a few insults make a text toxic however long it is. The machine also learns which terms matter in pairs, such
 as a harsh word and the mention of a group, which weights that merely add up cannot express.
 
-Spark counts the terms of the labelled texts and keeps the most telling ones. The driver fits the machine to those.
+Spark counts the terms of a bounded sample of labelled texts and keeps the most telling ones. The machine is fitted to
+those in one process, and then scores every text where it is read.
 """
 
 from __future__ import annotations
