@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -24,6 +25,7 @@ from gaintree.llm.bloom import build_shard, read_counts, shard_of
 from gaintree.llm.columns import packed, row_key, unpacked
 from gaintree.llm.hashing import GOLDEN, chunks, extend, find, positions, split_words, sum_by_key
 from gaintree.operators.joins import lookup_join
+from gaintree.session import SMALL_ARROW_BATCHES, overridden
 from gaintree.sources.folders import materialize, scratch_tables
 
 ORDER = 2
@@ -32,7 +34,7 @@ ORDER = 2
 MAX_BROADCAST_BYTES = 256 << 20
 
 # There is one shard for this much text and each n-gram order above the first.
-TEXT_BYTES_PER_SHARD = 8 << 20
+TEXT_BYTES_PER_SHARD = 2 << 20
 
 # Added to the count of every token, and of one more token that stands for all unknown ones.
 _ADDED_COUNT = 0.1
@@ -41,7 +43,7 @@ _ADDED_COUNT = 0.1
 _PRIOR_STRENGTH = 30.0
 
 # A task combines the counts of this many n-grams before it sends them to their shards.
-_NGRAMS_PER_FLUSH = 6_000_000
+_NGRAMS_PER_FLUSH = 2_000_000
 
 _END = ~GOLDEN
 _TALLY_DDL = "shard bigint, is_token boolean, keys binary, counts binary"
@@ -106,21 +108,24 @@ def train_language_model(docs: DataFrame, order: int = ORDER) -> LanguageModel:
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     n_shards = math.ceil(n_bytes * max(1, order - 1) / TEXT_BYTES_PER_SHARD)
     tallies = texts.mapInArrow(partial(_tally, order=order, n_shards=n_shards), _TALLY_DDL)
-    shards = materialize(tallies.groupBy("shard").applyInArrow(_merge_shard, _SHARD_DDL), "language-model")
+    with overridden(docs.sparkSession, SMALL_ARROW_BATCHES):
+        shards = materialize(tallies.groupBy("shard").applyInArrow(_merge_shard, _SHARD_DDL), "language-model")
     totals = shards.agg(F.sum("n_tokens"), F.sum(F.length("tokens")), F.sum(F.length("blocks"))).first()
     n_tokens, token_bytes, block_bytes = (total or 0 for total in totals)
     return LanguageModel(shards, n_shards, block_bytes // 8, Smoothing(order, n_tokens, token_bytes // 8))
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add four columns to every row, replacing any of the same names.
+    """A stored table in which four columns take the place of every row's `text`, and of any of the same names.
 
     `n_tokens` counts the text's tokens and `n_known` those seen in training. `base_score` is the text's log10
     probability under the exact unigram counts, and `score` that under the n-gram model, which interpolates each
     order with the next lower one. A null or empty text is just the end mark. A model trained on no rows scores 0.
     """
     scorer = _score_by_broadcast if model.n_bytes <= MAX_BROADCAST_BYTES else _score_by_join
-    return unpacked(scorer(docs, model), **{name: F.col("scores")[name] for name in _SCORES})
+    with overridden(docs.sparkSession, SMALL_ARROW_BATCHES), scorer(docs, model) as scored:
+        rows = unpacked(scored, **{name: F.col("scores")[name] for name in _SCORES})
+        return materialize(rows.drop("text"), "text-scores")
 
 
 def _ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
@@ -195,17 +200,23 @@ def _lookups(loaded: dict[str, np.ndarray]) -> tuple[Lookup, Lookup]:
     return exact, partial(read_counts, loaded["blocks"], loaded["starts"])
 
 
-def _score_by_broadcast(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    smoothing, loaded = model.smoothing, _load(model.shards.sort("shard").toLocalIterator(), model.n_shards)
-    shared = docs.sparkSession.sparkContext.broadcast(loaded)
+@contextmanager
+def _score_by_broadcast(docs: DataFrame, model: LanguageModel) -> Iterator[DataFrame]:
+    """Send every worker the whole model, and take it back on exit. The texts are not shuffled."""
+    smoothing, shards = model.smoothing, model.shards.sort("shard").toLocalIterator()
+    shared = docs.sparkSession.sparkContext.broadcast(_load(shards, model.n_shards))
 
     def score(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([smoothing.score(texts[chunk], *_lookups(shared.value)) for chunk in chunks(texts)])
 
-    return packed(docs, scores=F.arrow_udf(score, _SCORE_DDL)("text"))
+    try:
+        yield packed(docs, scores=F.arrow_udf(score, _SCORE_DDL)("text"))
+    finally:
+        shared.destroy()
 
 
-def _score_by_join(docs: DataFrame, model: LanguageModel) -> DataFrame:
+@contextmanager
+def _score_by_join(docs: DataFrame, model: LanguageModel) -> Iterator[DataFrame]:
     """Probe each distinct n-gram once, at its shard, and bring every text the answers that it needs."""
     smoothing, n_shards = model.smoothing, model.n_shards
 
@@ -242,5 +253,5 @@ def _score_by_join(docs: DataFrame, model: LanguageModel) -> DataFrame:
         answers = F.collect_list(F.struct(*counts.columns)).alias("answers")
         answered = texts.join(lookup_join(wanted, counts, "ngram", counts.count()).groupBy("key").agg(answers), "key")
         scores = F.arrow_udf(score, _SCORE_DDL)("text", "answers").alias("scores")
-        scored = materialize(answered.select("key", scores), "text-scores")
-    return lookup_join(packed(docs, key=row_key("text")), scored, "key", scored.count())
+        scored = keep(answered.select("key", scores))
+        yield lookup_join(packed(docs, key=row_key("text")), scored, "key", scored.count())

@@ -84,7 +84,7 @@ def test_a_model_too_large_to_broadcast_gives_the_same_scores(spark, monkeypatch
 def test_empty_tables_give_an_empty_model_and_no_scores(spark):
     model = train_language_model(documents(spark, []))
     assert score_texts(documents(spark, []), model).isEmpty()
-    assert_rows(score_texts(documents(spark, [(1, "a b")]), model), [(1, "a b", "web", 3, 0, 0.0, 0.0)])
+    assert_rows(score_texts(documents(spark, [(1, "a b")]), model), [(1, "web", 3, 0, 0.0, 0.0)])
 
 
 def test_the_job_beats_the_unigram_model_on_held_out_texts(spark, data_dir):
