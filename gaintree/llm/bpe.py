@@ -18,7 +18,7 @@ import heapq
 import struct
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from functools import lru_cache
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -33,9 +33,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _LEAF_BYTES = 4
 _LEAF_TOKENS = 4096
 
-# The size of each of a task's three caches, and the longest piece that enters them.
-_CACHE_ENTRIES = 1 << 17
-_CACHED_BYTES = 64
+# How many whole pieces a task remembers, how many halves and windows, and the longest piece whose halves it does.
+_REMEMBERED_PIECES = 340_000
+_REMEMBERED_SPANS = 170_000
+_REMEMBERED_BYTES = 64
 
 Tokens = tuple[bytes, ...]
 
@@ -93,7 +94,7 @@ class ByteBpe:
         return F.arrow_udf(round_trip, ddl)(text)
 
     def _encoded(self, texts: pa.Array) -> pa.ListArray:
-        find_pieces = regex.compile(self.pattern).findall
+        find_pieces = partial(regex.compile(self.pattern).findall, concurrent=False)
         ids, offsets = bytearray(), [0]
         with _piece_encoder(self.ranks) as packed_ids:
             for text in texts:
@@ -151,33 +152,46 @@ def merge_by_rank(data: bytes, ranks: Mapping[bytes, int]) -> Tokens:
     return tuple([data[start:end] for start, end in enumerate(end_of) if end])
 
 
+class _Memo(dict):
+    """The results of a function by argument. It starts afresh when full, which keeps a hit as fast as in a dict."""
+
+    def __init__(self, compute: Callable, capacity: int) -> None:
+        self.compute = compute
+        self.capacity = capacity
+
+    def __missing__(self, argument: object) -> object:
+        if len(self) >= self.capacity:
+            self.clear()
+        result = self[argument] = self.compute(argument)
+        return result
+
+
 @contextmanager
 def _piece_encoder(ranks: Mapping[bytes, int]) -> Iterator[Callable[[str], bytes]]:
-    """A function from one piece of text to its packed ids, with caches that are emptied on exit."""
+    """A function from one piece of text to its packed ids, with memos that are emptied on exit."""
+    shared = {token: token for token in ranks}
 
-    @lru_cache(_CACHE_ENTRIES)
     def merge(data: bytes) -> Tokens:
-        return merge_by_rank(data, ranks)
+        return tuple(map(shared.get, merge_by_rank(data, ranks)))
 
     def reduce(data: bytes) -> Tokens:
         if len(data) <= _LEAF_BYTES:
-            return merge(data)
-        half, middle = reduce_short if len(data) <= _CACHED_BYTES else reduce, len(data) // 2
-        return join(half(data[:middle]), half(data[middle:]), merge)
-
-    reduce_short = lru_cache(_CACHE_ENTRIES)(reduce)
+            return windows[data]
+        half, middle = halves.__getitem__ if len(data) <= _REMEMBERED_BYTES else reduce, len(data) // 2
+        return join(half(data[:middle]), half(data[middle:]), windows.__getitem__)
 
-    @lru_cache(_CACHE_ENTRIES)
-    def packed_ids(piece: str) -> bytes:
+    def pack(piece: str) -> bytes:
         data = piece.encode()
         tokens = (data,) if data in ranks else reduce(data)
         return struct.pack(f"<{len(tokens)}i", *map(ranks.get, tokens))
 
+    windows, halves = _Memo(merge, _REMEMBERED_SPANS), _Memo(reduce, _REMEMBERED_SPANS)
+    pieces = _Memo(pack, _REMEMBERED_PIECES)
     try:
-        yield packed_ids
+        yield pieces.__getitem__
     finally:
-        for cached in (merge, reduce_short, packed_ids):
-            cached.cache_clear()
+        for memo in (windows, halves, pieces):
+            memo.clear()
 
 
 def _concatenate(ids: pa.Array, vocabulary: pa.Array) -> bytes:
