@@ -137,7 +137,7 @@ def _pack(batch: pa.RecordBatch, sampling: Sampling) -> dict:
     return {
         "width": widths[0],
         "census": [entry for draw in sampling(block) for entry in _census(*draw)],
-        "specimens": values[np.unique(batch["hash"], return_index=True)[1][:N_SPECIMENS]].tolist(),
+        "specimens": values[batch["hash"].to_numpy().argsort()[:N_SPECIMENS]].tolist(),
         "block": _encode(block),
     }
 

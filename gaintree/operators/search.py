@@ -169,7 +169,7 @@ class SplitSearch:
     @cached_property
     def _scales(self) -> np.ndarray:
         """The features' centers and spreads, by which bins are laid out, in the feature lists of lowest hash."""
-        lowest = self._specimens.distinct().orderBy(F.xxhash64("features")).limit(blocks.N_SPECIMENS).collect()
+        lowest = self._specimens.orderBy(F.xxhash64("features")).limit(blocks.N_SPECIMENS).collect()
         return np.array([_center_and_spread(values) for values in zip(*(row.features for row in lowest))]).T
 
     @cached_property
