@@ -25,8 +25,9 @@ def connected_components(links: DataFrame, keep: Keep) -> DataFrame:
     Between such rounds every link jumps ahead to its target's smallest neighbour, which halves long chains. That
     goes on until only separate stars remain, or so few links that one task can finish.
     """
-    ends = links.where("node != other").select("node", "other")
-    links = keep(ends.mapInArrow(_stars_of_each_batch, LINK_DDL))
+    links = keep(links.where("node != other").select("node", "other"))
+    if links.count() > LINKS_PER_TASK:
+        links = keep(links.mapInArrow(_stars_of_each_batch, LINK_DDL))
     while (n_links := links.count()) > LINKS_PER_TASK:
         parents = keep(links.groupBy("node").agg(F.min("other")).toDF("other", "parent"))
         n_nodes = parents.count()

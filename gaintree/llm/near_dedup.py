@@ -26,6 +26,7 @@ from gaintree.llm.hashing import chunks
 from gaintree.llm.probminhash import probability_jaccard, shingle_bags, signatures
 from gaintree.llm.tiles import linked_components
 from gaintree.operators.joins import lookup_join
+from gaintree.session import SMALL_ARROW_BATCHES, overridden
 from gaintree.sources.folders import Keep, materialize, scratch_tables
 
 # Larger buckets and neighbourhoods are cut into blocks of about this size.
@@ -105,7 +106,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = docs.select(row_key("text").alias("key"), whole_text().alias("text"))
-    with scratch_tables(docs.sparkSession, "near-dedup") as keep:
+    with overridden(docs.sparkSession, SMALL_ARROW_BATCHES), scratch_tables(docs.sparkSession, "near-dedup") as keep:
         sketches = _with_nodes(keep(_sketches(texts, similarity)), keep)
         distinct = sketches.where("node = row_no")
         neighbourhoods = linked_components(_buckets(distinct, similarity, keep), similarity.plausible, keep)

@@ -22,6 +22,7 @@ from gaintree.llm.columns import packed, unpacked
 from gaintree.llm.factorization import FactorizationMachine, fit_machine
 from gaintree.llm.hashing import BYTE_MASKS, SPLIT_AT_PUNCTUATION, chunks, find, mix, owners, split_words
 from gaintree.operators.joins import lookup_join
+from gaintree.session import SMALL_ARROW_BATCHES, overridden
 from gaintree.sources.folders import scratch_tables
 
 THRESHOLD = 0.3
@@ -75,7 +76,7 @@ def train_toxicity(
     Other labels and null ids are ignored. An id gives one example: its highest label and its greatest text. Without
     examples, every text gets the same score, below the default threshold.
     """
-    with scratch_tables(docs.sparkSession, "toxicity") as keep:
+    with overridden(docs.sparkSession, SMALL_ARROW_BATCHES), scratch_tables(docs.sparkSession, "toxicity") as keep:
         chosen = keep(_chosen_labels(docs, labels, max_examples, seed))
         n_examples, n_toxic = chosen.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
         labelled = lookup_join(docs.select("doc_id", "text"), chosen, "doc_id", n_examples).where("toxic IS NOT NULL")
