@@ -26,7 +26,7 @@ MAX_CUTS = 2 * SUBSPACE_DIMS
 # The length of a coded unit vector. Sums of products of such coordinates are exact in single precision.
 _CODE_LENGTH = 2000
 
-_DISTANCES_AT_ONCE = 1 << 20
+_DISTANCES_AT_ONCE = 1 << 21
 _COORDINATES_AT_ONCE = 1 << 20
 
 
@@ -99,14 +99,26 @@ class SubspaceGrid:
         return cell
 
     def _within_budget(self, points: np.ndarray, n_left: int) -> Iterator[np.ndarray]:
-        """Pairs of indexes, as two rows. One matrix product gives 2ab - bb, to be compared with aa - budget."""
+        """Pairs of indexes, as two rows with the lower index in the first.
+
+        A sweep along the last axis pairs a few points at a time with those within the radius on that axis. For them,
+        one matrix product gives 2ab - bb, to be compared with aa - budget.
+        """
+        ascending = np.argsort(points[:, -1])
+        is_self_join = n_left == len(points)
+        ours, theirs = ascending[ascending < n_left], ascending if is_self_join else ascending[ascending >= n_left]
         squares = (points * points).sum(axis=1)
-        left = np.column_stack([points, np.ones(len(points))]).astype(np.float32)
-        right = np.column_stack([2 * points, -squares]).astype(np.float32)
-        least = (squares - self.budget).astype(np.float32)[:, None]
+        left = np.column_stack([points, np.ones(len(points))]).astype(np.float32)[ours]
+        right = np.column_stack([2 * points, -squares]).astype(np.float32)[theirs]
+        least = (squares - self.budget).astype(np.float32)[ours, None]
+
+        reach = math.isqrt(self.budget) + 0.5
+        opens, closes = (np.searchsorted(points[theirs, -1], points[ours, -1] + way * reach) for way in (-1, 1))
         step = max(1, _DISTANCES_AT_ONCE // len(points))
         for start in range(0, n_left, step):
-            stop, offset = min(start + step, n_left), start if n_left == len(points) else n_left
-            hits = np.flatnonzero(left[start:stop] @ right[offset:].T >= least[start:stop])
-            pairs = np.stack(np.divmod(hits, len(points) - offset)) + [[start], [offset]]
-            yield pairs[:, pairs[0] < pairs[1]]
+            stop = min(start + step, n_left)
+            low, high = start if is_self_join else opens[start], closes[stop - 1]
+            hits = np.flatnonzero(left[start:stop] @ right[low:high].T >= least[start:stop])
+            row, column = np.divmod(hits, max(high - low, 1)) + np.array([[start], [low]])
+            pairs = np.sort([ours[row], theirs[column]], axis=0)
+            yield pairs[:, row < column] if is_self_join else pairs
