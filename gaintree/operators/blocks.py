@@ -75,7 +75,7 @@ class Bins(NamedTuple):
 class Ranges(NamedTuple):
     """Tally probe p value by value from `edges[p, 0]` up to `edges[p, 1]`, from `edges[p, 2]` up to the next, ...
 
-    Each gap makes one bin. A row has 2 ** k - 1 edges, the spare ones infinite.
+    Each gap makes one bin. A row has 2 ** k - 1 edges, at most 255, the spare ones infinite.
     """
 
     edges: np.ndarray
@@ -262,9 +262,10 @@ def _tally_ranges(readings: Iterable[_Reading], n_probes: int, ranges: Ranges) -
     outside = _Histograms(n_probes, n_edges // 2 + 1)
     inside, n_inside = [], 0
     for _, column, probe, members in readings:
-        values, passed = column[members.point], 0
-        for stride in 1 << np.arange(n_edges.bit_length())[::-1]:
-            passed += stride * (ranges.edges.take(probe * n_edges + passed + (stride - 1)) <= values)
+        values, first_edge = column[members.point], probe * n_edges
+        passed = np.zeros(len(values), np.uint8)
+        for stride in (1 << bit for bit in reversed(range(n_edges.bit_length()))):
+            passed += (ranges.edges.take(first_edge + (passed + (stride - 1))) <= values) * np.uint8(stride)
         within = np.flatnonzero((passed & 1 > 0) & (probe >= 0))
         inside.append((probe[within], values[within], *members.at(within)))
         probe[within] = -1
