@@ -51,17 +51,27 @@ def build_shard(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def read_counts(blocks: np.ndarray, shard_starts: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """The middle count of each key's level. `shard_starts` says where each shard begins and the last one ends."""
+    """The quantised count of each key. `shard_starts` says where each shard begins and the last one ends."""
+    return middle_counts(read_levels(blocks, shard_starts, keys))
+
+
+def middle_counts(levels: np.ndarray) -> np.ndarray:
+    """The count that each level stands for."""
+    return _LEVEL_COUNTS[levels]
+
+
+def read_levels(blocks: np.ndarray, shard_starts: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The number of probes that each key passes, as one byte."""
     shard = shard_of(keys, len(shard_starts) - 1)
     start, size = shard_starts[shard], np.diff(shard_starts).astype(np.uint64)[shard]
-    levels, present = np.zeros(len(keys), np.intp), np.flatnonzero(size)
+    levels, present = np.zeros(len(keys), np.uint8), np.flatnonzero(size)
     for level in range(1, len(_LEVEL_COUNTS)):
         block, bits = _entry(keys[present], level, size[present])
         present = present[blocks[start[present] + block] & bits == bits]
         if not len(present):
             break
         levels[present] = level
-    return _LEVEL_COUNTS[levels]
+    return levels
 
 
 def _entry(keys: np.ndarray, level: int, n_blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

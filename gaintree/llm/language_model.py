@@ -17,14 +17,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaintree.errors import InvalidDataError
-from gaintree.llm.bloom import build_shard, read_counts, shard_of
-from gaintree.llm.columns import packed, row_key, unpacked
+from gaintree.llm.bloom import build_shard, middle_counts, read_counts, read_levels, shard_of
+from gaintree.llm.columns import packed, unpacked
 from gaintree.llm.hashing import GOLDEN, chunks, extend, find, positions, split_words, sum_by_key
-from gaintree.operators.joins import lookup_join
 from gaintree.session import SMALL_ARROW_BATCHES, overridden
 from gaintree.sources.folders import materialize, scratch_tables
 
@@ -36,6 +36,10 @@ MAX_BROADCAST_BYTES = 256 << 20
 # There is one shard for this much text and each n-gram order above the first.
 TEXT_BYTES_PER_SHARD = 2 << 20
 
+# Texts ask a model that is not broadcast in parcels of this size, divided by the order. A row counts as at least this.
+PARCEL_BYTES = 16 << 20
+_LEAST_ROW_BYTES = 64
+
 # Added to the count of every token, and of one more token that stands for all unknown ones.
 _ADDED_COUNT = 0.1
 
@@ -48,6 +52,8 @@ _NGRAMS_PER_FLUSH = 2_000_000
 _END = ~GOLDEN
 _TALLY_DDL = "shard bigint, is_token boolean, keys binary, counts binary"
 _SHARD_DDL = "shard bigint, n_tokens bigint, tokens binary, token_counts binary, blocks binary"
+_QUESTION_DDL = "sender bigint, shard bigint, keys binary"
+_ANSWER_DDL = "sender bigint, shard bigint, exact binary, levels binary"
 _SCORES = {"n_tokens": "bigint", "n_known": "bigint", "base_score": "double", "score": "double"}
 _SCORE_DDL = ", ".join(f"{name} {kind}" for name, kind in _SCORES.items())
 
@@ -122,7 +128,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     probability under the exact unigram counts, and `score` that under the n-gram model, which interpolates each
     order with the next lower one. A null or empty text is just the end mark. A model trained on no rows scores 0.
     """
-    scorer = _score_by_broadcast if model.n_bytes <= MAX_BROADCAST_BYTES else _score_by_join
+    scorer = _score_by_broadcast if model.n_bytes <= MAX_BROADCAST_BYTES else _score_by_exchange
     with overridden(docs.sparkSession, SMALL_ARROW_BATCHES), scorer(docs, model) as scored:
         rows = unpacked(scored, **{name: F.col("scores")[name] for name in _SCORES})
         return materialize(rows.drop("text"), "text-scores")
@@ -159,17 +165,14 @@ def _flush(tokens: list[np.ndarray], longer: list[np.ndarray], n_shards: int) ->
     for held in filter(None, (tokens, longer)):
         keys, counts = np.unique(np.concatenate(held), return_counts=True)
         held.clear()
-        shards = shard_of(keys, n_shards)
-        starts = np.flatnonzero(np.diff(shards, prepend=-1))
-        keys, counts = ([part.tobytes() for part in np.split(own, starts[1:])] for own in (keys, counts.astype("u4")))
-        is_token = np.full(len(starts), held is tokens)
-        yield pa.record_batch({"shard": shards[starts], "is_token": is_token, "keys": keys, "counts": counts})
+        shards, sizes = np.unique(shard_of(keys, n_shards), return_counts=True)
+        tallies = {"keys": _cut(keys, sizes), "counts": _cut(counts.astype(np.uint32), sizes)}
+        yield pa.record_batch({"shard": shards, "is_token": np.full(len(shards), held is tokens)} | tallies)
 
 
 def _merge_shard(tallies: pa.Table) -> pa.Table:
     def totals(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        keys, counts = (b"".join(rows[name].to_pylist()) for name in ("keys", "counts"))
-        return sum_by_key(np.frombuffer(keys, np.uint64), np.frombuffer(counts, np.uint32))
+        return sum_by_key(_joined(rows["keys"], np.uint64), _joined(rows["counts"], np.uint32))
 
     tokens, token_counts = totals(tallies.filter(tallies["is_token"]))
     arrays = {"tokens": tokens, "token_counts": token_counts, "blocks": build_shard(*totals(tallies))}
@@ -216,42 +219,71 @@ def _score_by_broadcast(docs: DataFrame, model: LanguageModel) -> Iterator[DataF
 
 
 @contextmanager
-def _score_by_join(docs: DataFrame, model: LanguageModel) -> Iterator[DataFrame]:
-    """Probe each distinct n-gram once, at its shard, and bring every text the answers that it needs."""
+def _score_by_exchange(docs: DataFrame, model: LanguageModel) -> Iterator[DataFrame]:
+    """Leave the model in its shards, and let parcels of texts ask them for counts.
+
+    A parcel asks once for each of its distinct n-grams, in one row per shard. The answers come in the order of the
+    questions, so they need no keys. Rows are dealt into parcels by a stored number: copies spread out like any other
+    rows, and a parcel that is computed again after a failure asks the same questions.
+    """
     smoothing, n_shards = model.smoothing, model.n_shards
 
-    def list_ngrams(texts: pa.Array) -> pa.Array:
-        lists = []
-        for chunk in chunks(texts):
-            lengths, ngrams = _ngrams(texts[chunk], smoothing.order)
-            by_token = np.column_stack([np.where(is_whole, keys, _END) for keys, is_whole in ngrams]).view(np.int64)
-            lists += map(np.unique, np.split(by_token, np.cumsum(lengths)[:-1]))
-        return pa.array(lists, pa.list_(pa.int64()))
-
-    def locate(ngrams: pa.Array) -> pa.Array:
-        return pa.array(shard_of(ngrams.to_numpy().view(np.uint64), n_shards))
-
-    def probe(asked: pa.Table, shard: pa.Table) -> pa.Table:
-        exact, quantised = _lookups(_load((row | {"shard": 0} for row in shard.to_pylist()), 1))
-        keys = asked["ngram"].to_numpy().view(np.uint64)
-        return pa.table({"ngram": asked["ngram"], "exact": exact(keys), "quantised": quantised(keys)})
-
-    def score(texts: pa.Array, answers: pa.Array) -> pa.Array:
-        scores = []
-        for chunk in chunks(texts):
-            ngrams, *counts = (field.to_numpy() for field in answers[chunk].flatten().flatten())
-            keys, first = np.unique(ngrams.view(np.uint64), return_index=True)
-            scores.append(smoothing.score(texts[chunk], *(partial(_values_of, keys, own[first]) for own in counts)))
-        return pa.concat_arrays(scores)
-
-    texts = docs.select(row_key("text").alias("key"), "text").dropDuplicates(["key"])
-    wanted = texts.select("key", F.explode(F.arrow_udf(list_ngrams, "array<bigint>")("text")).alias("ngram"))
-    asked = wanted.select("ngram").distinct().withColumn("shard", F.arrow_udf(locate, "bigint")("ngram"))
-    at_shards = asked.groupBy("shard").cogroup(model.shards.groupBy("shard"))
-    with scratch_tables(docs.sparkSession, "ngram-counts") as keep:
-        counts = keep(at_shards.applyInArrow(probe, "ngram bigint, exact double, quantised double"))
-        answers = F.collect_list(F.struct(*counts.columns)).alias("answers")
-        answered = texts.join(lookup_join(wanted, counts, "ngram", counts.count()).groupBy("key").agg(answers), "key")
-        scores = F.arrow_udf(score, _SCORE_DDL)("text", "answers").alias("scores")
-        scored = keep(answered.select("key", scores))
-        yield lookup_join(packed(docs, key=row_key("text")), scored, "key", scored.count())
+    def ask(parcel: pa.Table) -> pa.Table:
+        keys = _distinct_ngrams(parcel["text"].combine_chunks(), smoothing.order)
+        shards, sizes = np.unique(shard_of(keys, n_shards), return_counts=True)
+        sender = pa.repeat(parcel["parcel"][0], len(shards))
+        return pa.table({"sender": sender, "shard": shards, "keys": _cut(keys, sizes)})
+
+    def score(parcel: pa.Table, answers: pa.Table) -> pa.Table:
+        texts, answers = parcel["text"].combine_chunks(), answers.sort_by("shard")
+        keys = _distinct_ngrams(texts, smoothing.order)
+        exact = partial(_values_of, keys, _joined(answers["exact"], np.uint64))
+        quantised = partial(_values_of, keys, middle_counts(_joined(answers["levels"], np.uint8)))
+        scores = pa.concat_arrays([smoothing.score(texts[chunk], exact, quantised) for chunk in chunks(texts)])
+        return pa.table({"row_no": parcel["row_no"], "scores": scores})
+
+    with scratch_tables(docs.sparkSession, "text-parcels") as keep:
+        rows = keep(packed(docs, row_no=F.monotonically_increasing_id()))
+        n_bytes = rows.agg(F.sum(F.greatest(F.octet_length("row.text"), F.lit(_LEAST_ROW_BYTES)))).first()[0] or 1
+        parcel = F.pmod(F.xxhash64("row_no"), F.lit(math.ceil(n_bytes * smoothing.order / PARCEL_BYTES)))
+        parcels = rows.select(parcel.alias("parcel"), "row_no", F.col("row.text").alias("text")).groupBy("parcel")
+
+        queue = model.shards.unionByName(parcels.applyInArrow(ask, _QUESTION_DDL), allowMissingColumns=True)
+        answers = queue.repartition("shard").sortWithinPartitions("shard", "sender").mapInArrow(_answer, _ANSWER_DDL)
+        answered = parcels.cogroup(answers.groupBy("sender"))
+        yield rows.join(answered.applyInArrow(score, f"row_no bigint, scores struct<{_SCORE_DDL}>"), "row_no")
+
+
+def _distinct_ngrams(texts: pa.Array, order: int) -> np.ndarray:
+    """In ascending order, which is also that of their shards."""
+    whole = [keys[is_whole] for chunk in chunks(texts) for keys, is_whole in _ngrams(texts[chunk], order)[1]]
+    keys = np.sort(np.concatenate(whole))
+    return keys[np.append(True, keys[1:] != keys[:-1])]
+
+
+def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Answer the questions that follow each shard's own row, a batch at a time, however many there are."""
+    number = loaded = None
+    for batch in batches:
+        for shard, start, size in zip(*np.unique(batch["shard"], return_index=True, return_counts=True)):
+            rows = batch.slice(start, size)
+            n_own = rows["sender"].null_count
+            if shard != number:
+                number, loaded = shard, _load((row | {"shard": 0} for row in rows[:n_own].to_pylist()), 1)
+            questions = rows[n_own:]
+            keys, sizes = _joined(questions["keys"], np.uint64), pc.binary_length(questions["keys"]).to_numpy() // 8
+            exact = _values_of(loaded["tokens"], loaded["token_counts"], keys).astype(np.uint64)
+            levels = read_levels(loaded["blocks"], loaded["starts"], keys)
+            counts = {"exact": _cut(exact, sizes), "levels": _cut(levels, sizes)}
+            yield pa.record_batch({"sender": questions["sender"], "shard": questions["shard"]} | counts)
+
+
+def _cut(numbers: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Binary values that hold `sizes` of the numbers each."""
+    offsets = np.append(0, np.cumsum(sizes) * numbers.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(numbers)])
+
+
+def _joined(values: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
+    """The numbers in binary values, laid end to end."""
+    return np.frombuffer(b"".join(values.to_pylist()), dtype)

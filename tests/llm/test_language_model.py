@@ -66,7 +66,7 @@ def test_the_filter_returns_counts_within_their_quantisation():
 
 
 @pytest.mark.parametrize("order", [1, 3])
-def test_a_model_too_large_to_broadcast_gives_the_same_scores(spark, monkeypatch, request, order):
+def test_a_model_too_large_to_broadcast_gives_the_same_scores(spark, monkeypatch, order):
     monkeypatch.setattr(language_model, "TEXT_BYTES_PER_SHARD", 100_000)
     model = train_language_model(documents(spark, ODD_ROWS), order)
     rows = [*ODD_ROWS, (5, "words never seen")]
@@ -76,12 +76,26 @@ def test_a_model_too_large_to_broadcast_gives_the_same_scores(spark, monkeypatch
     assert_rows([row[:4] for row in broadcast], list(unigram_scores(rows, [text for _, text in ODD_ROWS])))
 
     monkeypatch.setattr(language_model, "MAX_BROADCAST_BYTES", 0)
-    if order == 1:
-        request.getfixturevalue("shuffled_lookups")
+    monkeypatch.setattr(language_model, "PARCEL_BYTES", 100_000)
     assert_rows(score_texts(docs, model).select(*results), broadcast)
 
 
-def test_empty_tables_give_an_empty_model_and_no_scores(spark):
+def test_shards_that_are_empty_or_asked_over_many_batches_answer_every_copy(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "TEXT_BYTES_PER_SHARD", 1)
+    model = train_language_model(documents(spark, [(1, "the cat sat on the cat")]))
+    assert model.shards.count() < model.n_shards
+    docs = documents(spark, [(7, "the cat sat")] * 200 + [(no, f"on the {prose(no, 30)} cat") for no in range(100)])
+    broadcast = rows_of(score_texts(docs, model))
+
+    monkeypatch.setattr(language_model, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(language_model, "PARCEL_BYTES", 2000)
+    monkeypatch.setattr(language_model, "SMALL_ARROW_BATCHES", {"spark.sql.execution.arrow.maxBytesPerBatch": "500"})
+    assert_rows(score_texts(docs, model), broadcast)
+
+
+@pytest.mark.parametrize("max_broadcast_bytes", [language_model.MAX_BROADCAST_BYTES, -1])
+def test_empty_tables_give_an_empty_model_and_no_scores(spark, monkeypatch, max_broadcast_bytes):
+    monkeypatch.setattr(language_model, "MAX_BROADCAST_BYTES", max_broadcast_bytes)
     model = train_language_model(documents(spark, []))
     assert score_texts(documents(spark, []), model).isEmpty()
     assert_rows(score_texts(documents(spark, [(1, "a b")]), model), [(1, "web", 3, 0, 0.0, 0.0)])
