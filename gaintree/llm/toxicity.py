@@ -1,8 +1,9 @@
 """Scoring toxicity with a factorization machine over hashed terms.
 
-A text's terms are its words and their stems, so that the forms of a word support each other. Only their presence
-counts: a few insults make a text toxic however long it is. The machine also learns which terms matter in pairs, such
-as a harsh word and the mention of a group, which weights that merely add up cannot express.
+A text's terms are its words and their stems, so that the forms of a word support each other. What counts is only
+whether a term is present and whether it recurs: a few insults make a text toxic however long it is, while one word
+that merely begins like an insult need not. The machine also learns which terms matter in pairs, such as a harsh word
+and the mention of a group, which weights that merely add up cannot express.
 
 Spark counts the terms of a bounded sample of labelled texts and keeps the most telling ones. The machine is fitted to
 those in one process, and then scores every text where it is read.
@@ -10,7 +11,7 @@ those in one process, and then scores every text where it is read.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -36,8 +37,10 @@ N_FACTORS = 4
 # A stem is the start of a word, of one of these lengths in bytes.
 _STEM_BYTES = (4, 5, 6, 7, 8)
 
+# A term is a hash below one more bit, which is set for its recurrence.
 _TERM_BITS = np.uint64(40)
-_TERM_MASK = np.uint64((1 << 40) - 1)
+_RECURS = np.uint64(1 << 39)
+_HASH_MASK = _RECURS - np.uint64(1)
 
 # Terms are first looked up by their low bits in a table of this size, which rules out nearly all unknown ones.
 _SIEVE_SIZE = 1 << 18
@@ -135,36 +138,39 @@ def _tally_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many texts of each chunk have each term, and how many of those are toxic."""
     for batch in batches:
         for chunk in chunks(batch["text"]):
-            text, term = _distinct_pairs(*map(np.concatenate, zip(*_terms(batch["text"][chunk]))))
+            text, term = _terms(_occurrences(batch["text"][chunk]))
             terms, at, present = np.unique(term, return_inverse=True, return_counts=True)
             toxic = np.bincount(at[batch["toxic"][chunk].to_numpy()[text] == 1], minlength=len(terms))
             yield pa.record_batch({"term": terms, "present": present, "toxic": toxic})
 
 
-def _terms(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _occurrences(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For the words, and then for the stems of each length: the text that each is in, and its hash."""
     words = split_words(texts, SPLIT_AT_PUNCTUATION)
     text, heads, lengths = owners(words.per_text), words.heads, words.lengths
-    yield text, words.hashes & _TERM_MASK
+    yield text, words.hashes & _HASH_MASK
     for n_bytes in _STEM_BYTES:
         long_enough = np.flatnonzero(lengths >= n_bytes)
         text, heads, lengths = text[long_enough], heads[long_enough], lengths[long_enough]
-        yield text, mix(heads & BYTE_MASKS[n_bytes]) & _TERM_MASK
+        yield text, mix(heads & BYTE_MASKS[n_bytes]) & _HASH_MASK
 
 
 def _features(texts: pa.Array, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of a text's index and the index of a known term in it, in ascending order."""
     sieve = np.zeros(_SIEVE_SIZE, bool)
     sieve[known.view(np.int64) & _SIEVE_SIZE - 1] = True
-    pairs = []
-    for text, term in _terms(texts):
-        sifted = np.flatnonzero(sieve[term.view(np.int64) & _SIEVE_SIZE - 1])
-        found, feature = find(known, term[sifted])
-        pairs.append((text[sifted[found]], feature))
-    return _distinct_pairs(*map(np.concatenate, zip(*pairs)))
-
-
-def _distinct_pairs(text: np.ndarray, term: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    keys = np.sort(text.astype(np.uint64) << _TERM_BITS | term.astype(np.uint64))
-    keys = keys[np.diff(keys.view(np.int64), prepend=-1) != 0]
-    return (keys >> _TERM_BITS).view(np.int64), (keys & _TERM_MASK).view(np.int64)
+    sifted = []
+    for text, hashes in _occurrences(texts):
+        passing = np.flatnonzero(sieve[hashes.view(np.int64) & _SIEVE_SIZE - 1])
+        sifted.append((text[passing], hashes[passing]))
+    text, term = _terms(sifted)
+    found, feature = find(known.view(np.int64), term)
+    return text[found], feature
+
+
+def _terms(occurrences: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a text's index and a term, in ascending order. A hash that recurs gives two terms."""
+    text, hashes = map(np.concatenate, zip(*occurrences))
+    keys, counts = np.unique(text.astype(np.uint64) << _TERM_BITS | hashes, return_counts=True)
+    keys = np.sort(np.concatenate([keys, keys[counts > 1] | _RECURS]), kind="stable")
+    return (keys >> _TERM_BITS).view(np.int64), (keys & (_RECURS | _HASH_MASK)).view(np.int64)

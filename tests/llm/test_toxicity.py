@@ -48,6 +48,17 @@ def test_factors_learn_pairs_that_weights_alone_cannot(spark):
     assert accuracy(n_factors=0) < 0.92
 
 
+def test_a_recurring_stem_can_be_toxic_although_one_use_is_not(spark):
+    # Words that begin with "grulk" are made-up insults. No form of them comes twice, so only their stem can tell.
+    def text(doc_id):
+        return " ".join([prose(doc_id, 20), *(f"grulk{use}x{doc_id}" for use in range(doc_id % 3))])
+
+    docs = documents(spark, [(doc_id, text(doc_id)) for doc_id in range(360)])
+    model = train_toxicity(docs, label_table(spark, [(doc_id, int(doc_id % 3 == 2)) for doc_id in range(300)]))
+    scored = score_toxicity(docs.where("doc_id >= 300"), model)
+    assert_rows(scored.select("doc_id", "predicted"), [(doc_id, int(doc_id % 3 == 2)) for doc_id in range(300, 360)])
+
+
 def test_odd_rows_are_learned_from_and_scored(spark):
     # "grulk" is a made-up insult.
     rows = [(doc_id, prose(doc_id, 20) + " grulk" * (doc_id % 4 == 0)) for doc_id in range(200)]
