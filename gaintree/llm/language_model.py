@@ -170,14 +170,19 @@ def _flush(tokens: list[np.ndarray], longer: list[np.ndarray], n_shards: int) ->
         yield pa.record_batch({"shard": shards, "is_token": np.full(len(shards), held is tokens)} | tallies)
 
 
-def _merge_shard(tallies: pa.Table) -> pa.Table:
-    def totals(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        return sum_by_key(_joined(rows["keys"], np.uint64), _joined(rows["counts"], np.uint32))
-
-    tokens, token_counts = totals(tallies.filter(tallies["is_token"]))
-    arrays = {"tokens": tokens, "token_counts": token_counts, "blocks": build_shard(*totals(tallies))}
-    facts = {"shard": tallies["shard"][:1], "n_tokens": [token_counts.sum()]}
-    return pa.table(facts | {name: [array.tobytes()] for name, array in arrays.items()})
+def _merge_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up a shard's tallies a batch at a time, since a frequent word draws one from every part of the corpus."""
+
+    def added(keys: np.ndarray, counts: np.ndarray, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        new_keys, new_counts = _joined(rows["keys"], np.uint64), _joined(rows["counts"], np.uint32)
+        return sum_by_key(np.append(keys, new_keys), np.append(counts, new_counts))
+
+    tokens = ngrams = np.empty(0, np.uint64), np.empty(0, np.int64)
+    for batch in batches:
+        tokens, ngrams = added(*tokens, batch.filter(batch["is_token"])), added(*ngrams, batch)
+    arrays = {"tokens": tokens[0], "token_counts": tokens[1], "blocks": build_shard(*ngrams)}
+    facts = {"shard": batch["shard"][:1], "n_tokens": [arrays["token_counts"].sum()]}
+    yield pa.record_batch(facts | {name: [array.tobytes()] for name, array in arrays.items()})
 
 
 def _load(shards: Iterable[Mapping], n_shards: int) -> dict[str, np.ndarray]:

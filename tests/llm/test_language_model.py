@@ -18,6 +18,8 @@ from tests.llm.corpora import documents, prose, with_clashing_columns, words_of
 
 END = " end "
 
+TINY_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "500"}
+
 ODD_ROWS = [
     (1, None), (2, ""), (3, "The cat\tsat\x0bon\r\nthe mat"), (3, "The cat\tsat\x0bon\r\nthe mat"),
     (3, "É é\xa0x \0"), (None, "the mat sat"), (4, prose(0, 150_000, 300)),
@@ -80,6 +82,13 @@ def test_a_model_too_large_to_broadcast_gives_the_same_scores(spark, monkeypatch
     assert_rows(score_texts(docs, model).select(*results), broadcast)
 
 
+def test_tallies_that_arrive_in_many_batches_make_the_same_model(spark, monkeypatch):
+    docs = documents(spark, [(no, f"the {prose(no, 40, 300)}") for no in range(60)])
+    at_once = rows_of(train_language_model(docs.coalesce(1)).shards)
+    monkeypatch.setattr(language_model, "SMALL_ARROW_BATCHES", TINY_ARROW_BATCHES)
+    assert rows_of(train_language_model(docs.repartition(6)).shards) == at_once
+
+
 def test_shards_that_are_empty_or_asked_over_many_batches_answer_every_copy(spark, monkeypatch):
     monkeypatch.setattr(language_model, "TEXT_BYTES_PER_SHARD", 1)
     model = train_language_model(documents(spark, [(1, "the cat sat on the cat")]))
@@ -89,7 +98,7 @@ def test_shards_that_are_empty_or_asked_over_many_batches_answer_every_copy(spar
 
     monkeypatch.setattr(language_model, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(language_model, "PARCEL_BYTES", 2000)
-    monkeypatch.setattr(language_model, "SMALL_ARROW_BATCHES", {"spark.sql.execution.arrow.maxBytesPerBatch": "500"})
+    monkeypatch.setattr(language_model, "SMALL_ARROW_BATCHES", TINY_ARROW_BATCHES)
     assert_rows(score_texts(docs, model), broadcast)
 
 
