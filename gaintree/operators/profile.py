@@ -15,33 +15,44 @@ BUCKET_ROWS = 250_000
 
 _MIN_KNOTS = 64
 _MAX_KNOTS = 1024
-_SAMPLED_ROWS_PER_KNOT = 100
+
+# Enough to estimate a bucket's rows with a standard error of 5%.
+_SAMPLED_ROWS_PER_BUCKET = 400
 
 
 @dataclass(frozen=True)
 class FeatureProfile:
-    """For each feature, the distinct quantiles of a sample, from its least to its greatest value."""
+    """For each feature, the distinct quantiles of a sample, from its least to its greatest value.
+
+    `n_values` estimates the most values that any one feature has.
+    """
 
     knots: list[list[float]]
-    buckets_per_knot: int = 1
+    buckets_per_knot: int
+    n_values: float
 
     @classmethod
-    def of(cls, rows: DataFrame, n_rows: int, values: Column | None = None, stride: float = 1) -> FeatureProfile:
-        """Sketch rows that hold at most `n_rows` values of any one feature.
+    def of(cls, rows: DataFrame, values: Column | None = None, stride: float = 1) -> FeatureProfile:
+        """Sketch rows in one scan. The sample grows with them, so it also tells how many buckets they need.
 
         `values` generates a row's `(feature_index, value)` pairs; by default they are its `features`.
-        With a `stride`, `rows` holds only one in that many of the `n_rows`.
+        With a `stride`, each of the `rows` stands for that many.
         """
+        rate = min(1.0, _SAMPLED_ROWS_PER_BUCKET * stride / BUCKET_ROWS)
+        pairs = (F.posexplode("features") if values is None else values).alias("feature_index", "value")
+        shares = literal([i / _MAX_KNOTS for i in range(_MAX_KNOTS + 1)], "array<double>")
+        quantiles = F.percentile_approx(F.col("value") + 0.0, shares, 4 * _MAX_KNOTS).alias("quantiles")
+        by_feature = rows.sample(rate, seed=0).select(pairs).where(F.isnotnull("value")).groupBy("feature_index")
+        sketches = by_feature.agg(F.count("*").alias("n_sampled"), quantiles).collect()
+
+        n_values = max((sketch.n_sampled for sketch in sketches), default=0) * stride / rate
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        n_buckets = max(_MIN_KNOTS, cores, math.ceil(n_rows / BUCKET_ROWS))
+        n_buckets = max(_MIN_KNOTS, cores, math.ceil(n_values / BUCKET_ROWS))
         n_knots = min(n_buckets, _MAX_KNOTS)
-        sample = rows.sample(min(1.0, n_knots * _SAMPLED_ROWS_PER_KNOT * stride / max(n_rows, 1)), seed=0)
-        pairs = (F.posexplode("features") if values is None else values).alias("feature_index", "value")
-        shares = literal([i / n_knots for i in range(n_knots + 1)], "array<double>")
-        quantiles = F.array_distinct(F.percentile_approx(F.col("value") + 0.0, shares, 4 * n_knots))
-        found = dict(sample.select(pairs).groupBy("feature_index").agg(quantiles).collect())
+        places = [i * _MAX_KNOTS // n_knots for i in range(n_knots + 1)]
+        found = {sketch.feature_index: sorted({sketch.quantiles[place] for place in places}) for sketch in sketches}
         knots = [found.get(index, []) for index in range(max(found, default=-1) + 1)]
-        return cls(knots, math.ceil(n_buckets / n_knots))
+        return cls(knots, math.ceil(n_buckets / n_knots), n_values)
 
     def bucket(self, feature_index: Column, value: Column) -> Column:
         """Number the stretches of a feature's values, in order, so that each holds a similar share."""
@@ -60,16 +71,13 @@ class FeatureProfile:
 
 def bucket_from_points(points: DataFrame) -> Column | None:
     """The bucket for running totals by `feature_index` over `threshold`; None if the points need only one."""
-    return _threshold_bucket(points, points.count(), values=None)
+    return _threshold_bucket(FeatureProfile.of(points))
 
 
 def bucket_from_thresholds(thresholds: DataFrame) -> Column | None:
     """The same, from a table of tallies by `feature_index` and `threshold`."""
-    n_values = thresholds.groupBy("feature_index").count().agg(F.max("count")).first()[0] or 0
-    return _threshold_bucket(thresholds, n_values, F.inline(F.array(F.struct("feature_index", "threshold"))))
+    return _threshold_bucket(FeatureProfile.of(thresholds, F.inline(F.array(F.struct("feature_index", "threshold")))))
 
 
-def _threshold_bucket(rows: DataFrame, n_rows: int, values: Column | None) -> Column | None:
-    if n_rows <= BUCKET_ROWS:
-        return None
-    return FeatureProfile.of(rows, n_rows, values).bucket(F.col("feature_index"), F.col("threshold"))
+def _threshold_bucket(profile: FeatureProfile) -> Column | None:
+    return profile.bucket(F.col("feature_index"), F.col("threshold")) if profile.n_values > BUCKET_ROWS else None

@@ -174,8 +174,7 @@ class SplitSearch:
 
     @cached_property
     def _profile(self) -> profile.FeatureProfile:
-        stride = self._n_points / self._specimens.count()
-        return profile.FeatureProfile.of(self._specimens, self._n_points, stride=stride)
+        return profile.FeatureProfile.of(self._specimens, stride=self._n_points / self._specimens.count())
 
     def _decide(self, contests: Sequence[Contest], tolerance: float) -> list[Split | None]:
         entrants = [[_Probe(c.region, index) for index in c.features if c.n_rows] for c in contests]

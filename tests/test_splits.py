@@ -164,3 +164,13 @@ def test_buckets_are_ordered_and_even_when_there_are_more_of_them_than_knots(spa
     assert buckets == sorted(buckets)
     assert len(set(buckets)) > 3000
     assert all(low != high for low, high in zip(buckets, buckets[100:]))
+
+
+@pytest.mark.parametrize("n_points", [0, 100_000, 2_000_000])
+def test_one_scan_tells_whether_buckets_are_needed_and_lays_them_out(spark, n_points):
+    points = spark.range(n_points).select(F.array(F.exp(F.randn(1) * 2)).alias("features"))
+    bucket = profile.bucket_from_points(points)
+    assert (bucket is None) == (n_points < profile.BUCKET_ROWS)
+    if bucket is not None:
+        sizes = points.selectExpr("0 AS feature_index", "features[0] AS threshold").groupBy(bucket).count()
+        assert sizes.agg(F.max("count")).first()[0] < profile.BUCKET_ROWS
