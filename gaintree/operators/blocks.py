@@ -26,7 +26,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Each block also keeps this many feature lists, those of lowest hash, in a form that Spark SQL can read.
 N_SPECIMENS = 256
 
-_MAX_BUFFERED_VALUES = 2_000_000
+# A task holds at most this many tallies of single values. Spark, which can spill, merges those that it passes on.
+_MAX_BUFFERED_VALUES = 100_000
 
 _TALLY_FIELDS = {"rows": pa.int64(), "positives": pa.int64(), "w0": pa.float64(), "w1": pa.float64()}
 _BLOCK_SCHEMA = pa.schema(
@@ -245,6 +246,55 @@ class _Histograms:
         return pa.record_batch([*np.divmod(used, self.n_bins), *fields], schema=_CELL_SCHEMA)
 
 
+class _ValueTallies:
+    """Tallies by probe and value in a buffer of fixed size, however many points a partition has.
+
+    A full buffer combines its repeats. If that frees less than half of it, the tallies are passed on.
+    """
+
+    def __init__(self) -> None:
+        kinds = (np.int64, np.float64, np.int64, np.int64, np.float64, np.float64)
+        self.columns = [np.empty(_MAX_BUFFERED_VALUES, kind) for kind in kinds]
+        self.size = 0
+
+    def add(self, probe: np.ndarray, values: np.ndarray, members: Members) -> Iterator[pa.RecordBatch]:
+        """Take in some members, and yield the cells that have to make room for them."""
+        _, target, copies, weight = members
+        waiting = [probe, values, copies, copies * target, np.where(target, 0, weight), np.where(target, weight, 0)]
+        while taken := min(len(waiting[0]), _MAX_BUFFERED_VALUES - self.size):
+            self._append([field[:taken] for field in waiting])
+            waiting = [field[taken:] for field in waiting]
+            if self.size == _MAX_BUFFERED_VALUES:
+                self._combine()
+                if 2 * self.size > _MAX_BUFFERED_VALUES:
+                    yield self._release()
+
+    def cells(self) -> Iterator[pa.RecordBatch]:
+        if self.size:
+            self._combine()
+            yield self._release()
+
+    def _append(self, fields: Sequence[np.ndarray]) -> None:
+        start, self.size = self.size, self.size + len(fields[0])
+        for column, field in zip(self.columns, fields):
+            column[start : self.size] = field
+
+    def _take_all(self) -> list[np.ndarray]:
+        size, self.size = self.size, 0
+        return [column[:size].copy() for column in self.columns]
+
+    def _combine(self) -> None:
+        probe, values, *tallies = self._take_all()
+        distinct, value_codes = _factorize(values)
+        pairs, cells = _factorize(probe * len(distinct) + value_codes)
+        probe, value_codes = np.divmod(pairs, len(distinct))
+        self._append([probe, distinct[value_codes], *(np.bincount(cells, tally) for tally in tallies)])
+
+    def _release(self) -> pa.RecordBatch:
+        probe, values, *tallies = self._take_all()
+        return pa.record_batch([probe, np.full(len(probe), -1), values, values, *tallies], schema=_CELL_SCHEMA)
+
+
 def _tally_bins(readings: Iterable[_Reading], n_probes: int, bins: Bins) -> Iterator[pa.RecordBatch]:
     histograms = _Histograms(n_probes, 2**bins.bits)
     for index, column, probe, members in readings:
@@ -259,37 +309,20 @@ def _tally_bins(readings: Iterable[_Reading], n_probes: int, bins: Bins) -> Iter
 
 def _tally_ranges(readings: Iterable[_Reading], n_probes: int, ranges: Ranges) -> Iterator[pa.RecordBatch]:
     n_edges = ranges.edges.shape[1]
-    outside = _Histograms(n_probes, n_edges // 2 + 1)
-    inside, n_inside = [], 0
+    inside, outside = _ValueTallies(), _Histograms(n_probes, n_edges // 2 + 1)
     for _, column, probe, members in readings:
         values, first_edge = column[members.point], probe * n_edges
         passed = np.zeros(len(values), np.uint8)
         for stride in (1 << bit for bit in reversed(range(n_edges.bit_length()))):
             passed += (ranges.edges.take(first_edge + (passed + (stride - 1))) <= values) * np.uint8(stride)
         within = np.flatnonzero((passed & 1 > 0) & (probe >= 0))
-        inside.append((probe[within], values[within], *members.at(within)))
+        yield from inside.add(probe[within], values[within], members.at(within))
         probe[within] = -1
         outside.add(probe, passed >> 1, values, members)
-        n_inside += len(within)
-        if n_inside > _MAX_BUFFERED_VALUES:
-            yield _cells_by_value(inside)
-            inside, n_inside = [], 0
-    if n_inside:
-        yield _cells_by_value(inside)
+    yield from inside.cells()
     yield outside.cells()
 
 
-def _cells_by_value(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-    probe, values, *members = map(np.concatenate, zip(*parts))
-    distinct, value_codes = _factorize(values)
-    pairs, cells = _factorize(probe * len(distinct) + value_codes)
-    totals = _Totals(len(pairs))
-    totals.add(cells, Members(*members))
-    thresholds = distinct[pairs % len(distinct)]
-    keys = [pairs // len(distinct), np.full(len(pairs), -1), thresholds, thresholds]
-    return pa.record_batch([*keys, *totals.columns()], schema=_CELL_SCHEMA)
-
-
 def _factorize(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys, and each key's position among them."""
     encoded = pa.array(keys).dictionary_encode()
