@@ -23,6 +23,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def once(value: Column) -> Column:
+    """`value` as a column to select and then filter by, which Spark would otherwise compute again for the filter."""
+    return F.explode(F.array(value))
+
+
 def count_below(ascending: Column, value: Column, max_length: int) -> Column:
     """Count, by binary search, the elements of a sorted array that are below `value`; 0 for a null array."""
     strides = literal([1 << bit for bit in reversed(range(max_length.bit_length()))], "array<int>")

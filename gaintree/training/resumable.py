@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaintree.errors import InvalidDataError
+from gaintree.functions.arrays import once
 from gaintree.operators.search import SplitSearch, open_search
 from gaintree.sources.commits import KeyedTable, SnapshotTable
 from gaintree.sources.folders import scratch_folder, store
@@ -88,7 +89,8 @@ def _grow_in_groups(points: DataFrame, growing: GrowingTree, subtrees: KeyedTabl
     """Grow and save the small subtrees. The points are sorted out once, so that each group reads only its own."""
     tops, cores = sorted(growing.unsearched), points.sparkSession.sparkContext.defaultParallelism
     n_groups = min(len(tops), max(_LEAST_GROUPS, math.ceil(len(tops) / (_SUBTREES_PER_CORE * cores))))
-    grouped = points.select("features", "target", "weight", (growing.position_among(tops) % n_groups).alias("group"))
+    group_no = once(growing.position_among(tops) % n_groups)
+    grouped = points.select("features", "target", "weight", group_no.alias("group"))
     with scratch_folder(points.sparkSession, "small-nodes") as folder:
         grouped = store(grouped.where(F.isnotnull("group")), folder, partition_by="group")
         for group in range(n_groups):

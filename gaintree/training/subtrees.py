@@ -19,15 +19,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
+from gaintree.functions.arrays import once
 from gaintree.functions.entropy import GAIN_SCALE
 from gaintree.sources.trees import NODE_DDL
 
 # Tasks receive this module's code with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Rows times features of the largest node that one task takes. It needs about 100 bytes for each.
+# Rows times features of the largest node that one task takes. It holds two copies of them.
 MAX_TASK_VALUES = 3_000_000
 
+# Scoring a value takes over 100 bytes, so a task scores this many at a time, or else a single feature.
+_MAX_SCORED_VALUES = 100_000
+
 _POINT = ("features", "target", "weight")
 
 
@@ -58,7 +62,7 @@ def grow_each_sprout(points: DataFrame, position: Column, sprouts: Sequence[Spro
 
     Points with a null position are left out. The caller must have checked the others against `task_row_limit`.
     """
-    placed = points.select(position.alias("key"), *_POINT).where(F.col("key").isNotNull())
+    placed = points.select(once(position).alias("key"), *_POINT).where(F.col("key").isNotNull())
     grouped = placed.repartitionById(len(sprouts), "key").withColumn("sprout", F.col("key"))
     return _grow_in_tasks(grouped, sprouts).drop("key")
 
@@ -85,11 +89,18 @@ def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in filter(len, batches):
         last_start = int(_group_numbers(batch).argmax())
         if last_start or (pending and pending[-1]["key"][-1] != batch["key"][0]):
-            yield pa.concat_batches([*pending, batch[:last_start]])
-            pending = []
+            pending.append(batch[:last_start])
+            yield _drain(pending)
         pending.append(batch[last_start:])
     if pending:
-        yield pa.concat_batches(pending)
+        yield _drain(pending)
+
+
+def _drain(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """Join batches and empty their list, so that the rows are not held twice while they are worked on."""
+    whole = pa.concat_batches(parts)
+    parts.clear()
+    return whole
 
 
 class _Level(NamedTuple):
@@ -127,7 +138,7 @@ def _first_level(points: pa.RecordBatch, sprouts: Sequence[Sprout], width: int)
 
 def _grow(points: pa.RecordBatch, sprouts: Sequence[Sprout]) -> Iterator[list]:
     """Yield the columns of the node table, for one level of all groups' subtrees at a time."""
-    values = points["features"].flatten().to_numpy().reshape(len(points), -1).astype(np.float64) + 0.0
+    values = points["features"].flatten().to_numpy().reshape(len(points), -1).astype(np.float64, copy=False) + 0.0
     target, weight = points["target"].to_numpy().astype(np.int64), points["weight"].to_numpy().astype(np.float64)
     class_weights = np.stack([weight * (1 - target), weight * target])
 
@@ -160,12 +171,18 @@ def _choose_splits(
         places = np.arange(lengths.max())
         padded = level.rows[level.starts[alike, None] + np.minimum(places, lengths - 1)]
         columns = (~allowed).argsort(kind="stable")[:, : allowed.sum(axis=1).max()]
-        column, threshold[alike], gain[alike] = _best_splits(
-            values.ravel()[padded[:, None, :] * values.shape[1] + columns[:, :, None]],
-            class_weights[:, padded] * (places < lengths),
-            np.take_along_axis(allowed, columns, axis=1),
-        )
-        feature[alike] = np.where(column < 0, -1, columns[np.arange(len(alike)), column])
+        weights, nodes = class_weights[:, padded] * (places < lengths), np.arange(len(alike))
+        step, leaders = max(_MAX_SCORED_VALUES // padded.size, 1), []
+        for some in (columns[:, start : start + step] for start in range(0, columns.shape[1], step)):
+            column, *split = _best_splits(
+                values.ravel()[padded[:, None, :] * values.shape[1] + some[:, :, None]],
+                weights,
+                np.take_along_axis(allowed, some, axis=1),
+            )
+            leaders.append((np.where(column < 0, -1, some[nodes, column]), *split))
+        features, thresholds, gains = map(np.array, zip(*leaders))
+        best = np.rint(gains * GAIN_SCALE).argmax(axis=0), nodes
+        feature[alike], threshold[alike], gain[alike] = features[best], thresholds[best], gains[best]
     return feature, threshold, gain
 
 

@@ -4,10 +4,14 @@ import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from gaintree import Tree
+from gaintree.functions import routing
 from gaintree.operators import blocks
 from gaintree.operators.samples import Members
+from gaintree.training import subtrees
 from gaintree.training.discretize import entropy_bins
 from tests.helpers import points_frame
 
@@ -54,3 +58,40 @@ def test_bins_do_not_depend_on_how_often_tasks_pass_their_tallies_on(spark, monk
     assert [interval.upper_bound for interval in expected[0]] == [99.0, 219.0, np.inf]
     monkeypatch.setattr(blocks, "_MAX_BUFFERED_VALUES", 7)
     assert entropy_bins(points) == expected
+
+
+def one_group(values, target):
+    features = pa.FixedSizeListArray.from_arrays(values.ravel(), values.shape[1])
+    zeros, ones = np.zeros(len(values), np.int32), np.ones(len(values))
+    return pa.record_batch({"key": zeros, "sprout": zeros, "features": features, "target": target * 1, "weight": ones})
+
+
+def subtree(points, depth):
+    """Each node's number, whether it is a leaf, its feature, its threshold and the rest of its row."""
+    levels = subtrees._grow(points, [subtrees.Sprout(1, depth, range(points["features"].type.list_size))])
+    return [row for _, *level in levels for row in zip(*(column.tolist() for column in level))]
+
+
+def test_the_largest_node_of_a_task_is_searched_in_little_memory():
+    values = np.random.default_rng(0).random((subtrees.MAX_TASK_VALUES // 12, 12))
+    points = one_group(values, values[:, 7] > 0.3)
+    nodes, peak_mb = with_peak_mb(lambda: subtree(points, depth=2))
+    assert len(nodes) == 3 and nodes[0][:4] == (1, False, 7, values[values[:, 7] <= 0.3, 7].max())
+    assert peak_mb < 120
+
+
+def test_a_subtree_and_its_ties_do_not_depend_on_how_many_features_are_scored_at_once(monkeypatch):
+    rng = np.random.default_rng(1)
+    varied = rng.integers(0, 5, (400, 3)).astype(np.float64)
+    points = one_group(np.hstack([np.ones((400, 1)), varied, varied]), rng.random(400) < 0.4)
+    expected = subtree(points, depth=7)
+    monkeypatch.setattr(subtrees, "_MAX_SCORED_VALUES", 1)
+    assert len(expected) > 30 and subtree(points, depth=7) == expected
+
+
+def test_points_are_sent_to_their_subtrees_by_one_python_worker_per_task(spark, monkeypatch, capsys):
+    monkeypatch.setattr(routing, "MAX_CASE_SPLITS", -1)
+    position = routing.leaf_position(Tree.split(0, 1.0, 0, 1))
+    sprouts = [subtrees.Sprout(no, 1, [1]) for no in (2, 3)]
+    subtrees.grow_each_sprout(points_frame(spark, [([1.0, 1.0], 0), ([2.0, 1.0], 1)]), position, sprouts).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
