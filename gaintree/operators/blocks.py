@@ -29,6 +29,8 @@ N_SPECIMENS = 256
 # A task holds at most this many tallies of single values. Spark, which can spill, merges those that it passes on.
 _MAX_BUFFERED_VALUES = 100_000
 
+_BINS_PER_BATCH = 32_768
+
 _TALLY_FIELDS = {"rows": pa.int64(), "positives": pa.int64(), "w0": pa.float64(), "w1": pa.float64()}
 _BLOCK_SCHEMA = pa.schema(
     {
@@ -218,8 +220,9 @@ class _Totals:
         np.add.at(self.counts, by_class, members.copies)
         np.add.at(self.weights, by_class, members.weight)
 
-    def columns(self) -> list[np.ndarray]:
-        return [self.counts[::2] + self.counts[1::2], self.counts[1::2], self.weights[::2], self.weights[1::2]]
+    def columns(self, cells: np.ndarray | slice = slice(None)) -> list[np.ndarray]:
+        negatives, positives = self.counts[::2][cells], self.counts[1::2][cells]
+        return [negatives + positives, positives, self.weights[::2][cells], self.weights[1::2][cells]]
 
 
 class _Histograms:
@@ -240,10 +243,13 @@ class _Histograms:
         np.minimum.at(self.lowest, cells, values)
         np.maximum.at(self.highest, cells, values)
 
-    def cells(self) -> pa.RecordBatch:
-        used = np.flatnonzero((self.lowest <= self.highest)[: -self.n_bins])
-        fields = (field[used] for field in (self.lowest, self.highest, *self.totals.columns()))
-        return pa.record_batch([*np.divmod(used, self.n_bins), *fields], schema=_CELL_SCHEMA)
+    def cells(self) -> Iterator[pa.RecordBatch]:
+        """The bins that have rows, a few at a time, so that the histograms are never copied whole."""
+        is_used = (self.lowest <= self.highest)[: -self.n_bins]
+        for start in range(0, len(is_used), _BINS_PER_BATCH):
+            used = start + np.flatnonzero(is_used[start : start + _BINS_PER_BATCH])
+            fields = (self.lowest[used], self.highest[used], *self.totals.columns(used))
+            yield pa.record_batch([*np.divmod(used, self.n_bins), *fields], schema=_CELL_SCHEMA)
 
 
 class _ValueTallies:
@@ -304,7 +310,7 @@ def _tally_bins(readings: Iterable[_Reading], n_probes: int, bins: Bins) -> Iter
             reach = np.copysign(1 - 1 / (1 + np.abs(offset) / bins.spread[index]), offset)
         binned = ((1 + reach) * (histograms.n_bins / 2 - 0.25)).astype(np.intp)
         histograms.add(probe, binned[members.point], column[members.point], members)
-    yield histograms.cells()
+    yield from histograms.cells()
 
 
 def _tally_ranges(readings: Iterable[_Reading], n_probes: int, ranges: Ranges) -> Iterator[pa.RecordBatch]:
@@ -320,7 +326,7 @@ def _tally_ranges(readings: Iterable[_Reading], n_probes: int, ranges: Ranges) -
         probe[within] = -1
         outside.add(probe, passed >> 1, values, members)
     yield from inside.cells()
-    yield outside.cells()
+    yield from outside.cells()
 
 
 def _factorize(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -9,7 +9,7 @@ import pytest
 
 from gaintree import Tree
 from gaintree.functions import routing
-from gaintree.operators import blocks
+from gaintree.operators import blocks, search
 from gaintree.operators.samples import Members
 from gaintree.training import subtrees
 from gaintree.training.discretize import entropy_bins
@@ -60,6 +60,17 @@ def test_bins_do_not_depend_on_how_often_tasks_pass_their_tallies_on(spark, monk
     assert entropy_bins(points) == expected
 
 
+def test_the_largest_histograms_of_a_task_are_passed_on_without_a_copy():
+    bins = blocks.Bins(13, center=np.zeros(1), spread=np.ones(1))
+    n_probes = search.MAX_BINS_PER_PASS >> bins.bits
+    reach = np.linspace(-0.99999, 0.99999, BLOCK_POINTS)
+    readings = (reading(reach / (1 - np.abs(reach)), probe) for probe in range(n_probes))
+    sums, peak_mb = with_peak_mb(lambda: summed(blocks._tally_bins(readings, n_probes, bins)))
+    n = n_probes * BLOCK_POINTS
+    assert sums == {"cells": n_probes << bins.bits, "rows": n, "positives": n // 2, "w0": n, "w1": n}
+    assert peak_mb < 250
+
+
 def one_group(values, target):
     features = pa.FixedSizeListArray.from_arrays(values.ravel(), values.shape[1])
     zeros, ones = np.zeros(len(values), np.int32), np.ones(len(values))
