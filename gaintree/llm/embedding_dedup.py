similar_embeddings: join short codes before moving whole vectors

Symptom: Five times the embeddings cost 7.5 times the CPU and 7.7 times the shuffle.
Evidence: The grid was refined from 12,000 vectors on, and every cell got a copy of the whole vector: 82,048 copies of 10,256 vectors, 1,251,060 of 51,282, which made 157 of the 172 MB shuffled.
Fix: The subspace join runs on 24 coded coordinates per subspace, in coarser cells that each task halves into boxes. Whole vectors go only to cells where they have a candidate, and are verified as before, so the links are the same.
Effect: at 0.6 GB of input CPU 291 -> 272 s, shuffle 0.60 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 109 -> 36 MB; at 6 GB of input CPU 3086 -> 1134 s, shuffle 18.81 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 1.08 GB, longest task 35 -> 28 s, peak JVM execution memory of a task 252 -> 201 MB; with hot keys, at 0.6 GB of input CPU 396 -> 313 s, shuffle 0.51 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 26 -> 7 s, peak JVM execution memory of a task 71 -> 36 MB.

@@ -1,13 +1,19 @@
 """Near-duplicate embeddings by a subspace pigeonhole join, which finds every pair at or above a cosine threshold.
 
-Equal vectors are merged first. Each other vector is rotated, cut into subspaces, and sent to the grid cells near it
-in each (see `subspaces`). Tasks range-join their cells, verify the candidates in double precision, and return only
-a count and one link per vector. Crowded cells are cut into tiles.
+Equal vectors are merged first. Each other vector is rotated and cut into subspaces (see `subspaces`). Then:
+
+1. **Screen.** In each subspace, a short window of the vector goes to the grid cells near it. Tasks range-join their
+   cells and tell where each vector has a near partner.
+2. **Verify.** Whole vectors go only there. Tasks verify the candidates in double precision, and return only a count
+   and one link per vector.
+
+Crowded cells are cut into tiles in both steps.
 """
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,8 +25,8 @@ from pyspark.sql import functions as F
 
 from gaintree.errors import InvalidDataError
 from gaintree.llm.graphs import LINK_DDL, connected_components, unite, with_components
-from gaintree.llm.subspaces import MAX_CUTS, SUBSPACE_DIMS, SubspaceGrid, rescaled
-from gaintree.llm.tiles import block_of, map_tiles, with_partners
+from gaintree.llm.subspaces import MAX_CUTS, SUBSPACE_DIMS, WINDOW_DIMS, SubspaceGrid, rescaled
+from gaintree.llm.tiles import TileWork, block_of, map_tiles, with_partners
 from gaintree.operators.joins import lookup_join
 from gaintree.sources.folders import Keep, materialize, scratch_tables
 
@@ -32,9 +38,16 @@ CELL_ROWS = 12_000
 # Cells of long vectors are cut up sooner, at this many components.
 _BLOCK_COMPONENTS = 1 << 21
 
+# Joining this many windows takes less memory than a vector of 64 components, so their grid is coarser and copies less.
+_WINDOWS_PER_VECTOR = 8
+
 # A cut does not halve a cell, because the vectors near it go to both sides.
 _THINNING_PER_CUT = 1.45
 
+_CELL = ("n_dims", "cell")
+_LOCATED_DDL = "node bigint, n_dims bigint, codes array<smallint>, cells array<bigint>"
+_MEETING_DDL = "node bigint, n_dims bigint, cell bigint"
+
 
 def find_similar_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Link all rows whose `embedding`s have a cosine of at least `threshold`.
@@ -79,18 +92,48 @@ def _distinct_vectors(rows: DataFrame) -> DataFrame:
 
 def _links(distinct: DataFrame, threshold: float, keep: Keep) -> DataFrame:
     """For each tile and each vector that it links: `node`, a connected `other`, and its `n_links` found there."""
-    n_cuts = math.ceil(math.log(max(1, distinct.count() / CELL_ROWS), _THINNING_PER_CUT))
-    join = _PigeonholeJoin(threshold, min(n_cuts, MAX_CUTS))
-    vectors = distinct.select("node", "copies", "embedding", F.size("embedding").cast("long").alias("n_dims"))
-    located = keep(vectors.mapInArrow(join.locate, vectors.schema.toDDL() + ", cells array<bigint>"))
-
-    members = located.withColumn("cell", F.explode("cells")).withColumn("place", F.struct("n_dims", "cell"))
-    block_rows = F.least(F.lit(2 * CELL_ROWS), _BLOCK_COMPONENTS / F.col("place.n_dims"))
-    sizes = members.groupBy("place").count().select("place", F.ceil(F.col("count") / block_rows).alias("n_blocks"))
-    crowded = keep(sizes.where("n_blocks > 1"))
-    members = lookup_join(members.drop("cells"), crowded, "place", crowded.count()).fillna(1, ["n_blocks"])
+    n_vectors, cell_windows = distinct.count(), _WINDOWS_PER_VECTOR * CELL_ROWS
+    join = _PigeonholeJoin(threshold, _n_cuts(n_vectors, cell_windows), _n_cuts(n_vectors, CELL_ROWS))
+    vectors = distinct.select("node", "embedding", F.size("embedding").cast("long").alias("n_dims"))
+    located = keep(vectors.mapInArrow(join.locate, _LOCATED_DDL))
+
+    windows = _windows(located)
+    crowded = keep(_crowded_cells(windows, F.lit(2 * cell_windows)))
+    meetings = keep(_map_cells(windows, crowded, join.screen, _MEETING_DDL))
+    if join.screen_cuts or not crowded.isEmpty():
+        # A window that went to several tiles may have been named by each of them.
+        meetings = keep(meetings.distinct())
+
+    members = meetings.join(distinct.select("node", "copies", "embedding"), "node")
+    crowded = keep(_crowded_cells(meetings, F.least(F.lit(2 * CELL_ROWS), _BLOCK_COMPONENTS / F.col("n_dims"))))
+    return _map_cells(members, crowded, join.link, LINK_DDL + ", n_links bigint")
+
+
+def _n_cuts(n_vectors: int, cell_rows: int) -> int:
+    return min(math.ceil(math.log(max(1, n_vectors / cell_rows), _THINNING_PER_CUT)), MAX_CUTS)
+
+
+def _windows(located: DataFrame) -> DataFrame:
+    """One row for each vector and `cell` that it must visit, with its `window` in that cell's subspace."""
+    rings = located.withColumns({"width": F.size("codes"), "ring": F.concat("codes", "codes")})
+    start = F.col("cell") * SUBSPACE_DIMS % F.col("width") + 1
+    window = F.slice("ring", start.cast("int"), F.least("width", F.lit(WINDOW_DIMS)))
+    return rings.withColumn("cell", F.explode("cells")).select("node", *_CELL, window.alias("window"))
+
+
+def _crowded_cells(members: DataFrame, block_rows: Column) -> DataFrame:
+    """The `place` and `n_blocks` of the cells with more than one block of members."""
+    sizes = members.groupBy(*_CELL).count()
+    n_blocks = F.ceil(F.col("count") / block_rows)
+    return sizes.select(F.struct(*_CELL).alias("place"), n_blocks.alias("n_blocks")).where("n_blocks > 1")
+
+
+def _map_cells(members: DataFrame, crowded: DataFrame, work: TileWork, ddl: str) -> DataFrame:
+    """Run `work` on the members of each cell, or on each of its tiles if it is `crowded`."""
+    members = members.withColumn("place", F.struct(*_CELL))
+    members = lookup_join(members, crowded, "place", crowded.count()).fillna(1, ["n_blocks"])
     tiles = with_partners(members.withColumn("block", block_of(F.col("n_blocks"))), F.col("n_blocks"))
-    return map_tiles(tiles.drop("place", "n_blocks"), ["n_dims", "cell"], join.link, LINK_DDL + ", n_links bigint")
+    return map_tiles(tiles.drop("place", "n_blocks"), _CELL, work, ddl)
 
 
 def _verdicts(distinct: DataFrame, found: DataFrame, keep: Keep) -> DataFrame:
@@ -106,35 +149,53 @@ def _verdicts(distinct: DataFrame, found: DataFrame, keep: Keep) -> DataFrame:
 @dataclass(frozen=True)
 class _PigeonholeJoin:
     threshold: float
-    n_cuts: int
+    screen_cuts: int
+    link_cuts: int
 
     def locate(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Add the `cells` that each vector must visit. A cell's number also tells its subspace."""
+        """Each vector's `codes`, and the `cells` that its windows visit. A cell's number also tells its subspace."""
         for batch in batches:
             for n_dims in batch["n_dims"].unique():
                 rows = batch.filter(pc.equal(batch["n_dims"], n_dims))
-                grid, vectors = self._unpack(rows)
-                point, cell = grid.cells_near(grid.codes(vectors).reshape(-1, SUBSPACE_DIMS))
+                grid = self._grid(rows, self.screen_cuts)
+                codes = grid.codes(rescaled(_matrix(rows["embedding"])))
+                point, cell = grid.cells_near(codes.reshape(-1, SUBSPACE_DIMS))
                 row, subspace = np.divmod(point, grid.n_subspaces)
-                offsets = np.searchsorted(row, np.arange(len(rows) + 1))
-                yield rows.append_column("cells", pa.ListArray.from_arrays(offsets, cell * grid.n_subspaces + subspace))
+                bounds = np.arange(len(rows) + 1)
+                cells = pa.ListArray.from_arrays(np.searchsorted(row, bounds), cell * grid.n_subspaces + subspace)
+                codes = pa.ListArray.from_arrays(bounds * grid.width, codes.astype(np.int16).ravel())
+                yield rows.select(["node", "n_dims"]).append_column("codes", codes).append_column("cells", cells)
+
+    def screen(self, rows: pa.RecordBatch, sizes: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """Join each of some tiles of windows, and name the cells in which `link` needs each vector."""
+        for tile in _tiles_with_pairs(rows, sizes):
+            yield from self._screen_tile(tile)
 
     def link(self, rows: pa.RecordBatch, sizes: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """Join and verify each of some tiles."""
-        for start, size in zip(np.cumsum(sizes) - sizes, sizes):
-            if size > 1:
-                yield self._link_tile(rows.slice(start, size))
+        """Join and verify each of some tiles of whole vectors."""
+        return map(self._link_tile, _tiles_with_pairs(rows, sizes))
+
+    def _screen_tile(self, tile: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        grid, link_grid = self._grid(tile, self.screen_cuts), self._grid(tile, self.link_cuts)
+        cell, subspace = divmod(tile["cell"][0].as_py(), grid.n_subspaces)
+
+        is_needed_in = defaultdict(lambda: np.zeros(len(tile), bool))
+        for pairs, midpoints in grid.near_pairs(_matrix(tile["window"]), cell, _n_left(tile)):
+            link_cells = link_grid.cell_of(midpoints)
+            for link_cell in np.flatnonzero(np.bincount(link_cells)):
+                is_needed_in[link_cell][pairs.compress(link_cells == link_cell, axis=1)] = True
+        for link_cell, is_needed in is_needed_in.items():
+            needed = tile.select(["node", "n_dims"]).filter(is_needed)
+            yield needed.append_column("cell", np.full(len(needed), link_cell * grid.n_subspaces + subspace))
 
     def _link_tile(self, tile: pa.RecordBatch) -> pa.RecordBatch:
-        grid, vectors = self._unpack(tile)
-        nodes, copies, block = (tile[name].to_numpy() for name in ("node", "copies", "block"))
+        grid, vectors = self._grid(tile, self.link_cuts), rescaled(_matrix(tile["embedding"]))
+        nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
         cell, subspace = divmod(tile["cell"][0].as_py(), grid.n_subspaces)
-        n_left = np.count_nonzero(block == block[0])
-        has_both_sides = block[-1] == tile["partner"][0].as_py()
         norms = np.sqrt((vectors * vectors).sum(axis=1))
 
         roots, n_links = np.arange(len(tile)), np.zeros(len(tile), np.int64)
-        for first, second in grid.candidates(grid.codes(vectors), subspace, cell, n_left) if has_both_sides else ():
+        for first, second in grid.candidates(grid.codes(vectors), subspace, cell, _n_left(tile)):
             cosines = (vectors[first] * vectors[second]).sum(axis=1) / (norms[first] * norms[second])
             first, second = first[cosines >= self.threshold], second[cosines >= self.threshold]
             np.add.at(n_links, first, copies[second])
@@ -142,6 +203,23 @@ class _PigeonholeJoin:
             unite(roots, first, second)
         return pa.record_batch({"node": nodes, "other": nodes[roots], "n_links": n_links}).filter(n_links > 0)
 
-    def _unpack(self, rows: pa.RecordBatch) -> tuple[SubspaceGrid, np.ndarray]:
-        vectors = rescaled(rows["embedding"].flatten().to_numpy().reshape(len(rows), -1))
-        return SubspaceGrid(vectors.shape[1], self.threshold, self.n_cuts), vectors
+    def _grid(self, rows: pa.RecordBatch, n_cuts: int) -> SubspaceGrid:
+        return SubspaceGrid(rows["n_dims"][0].as_py(), self.threshold, n_cuts)
+
+
+def _tiles_with_pairs(rows: pa.RecordBatch, sizes: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The tiles that have several rows, and some from each of their blocks."""
+    for start, size in zip(np.cumsum(sizes) - sizes, sizes):
+        tile = rows.slice(start, size)
+        if size > 1 and tile["block"][-1].as_py() == tile["partner"][0].as_py():
+            yield tile
+
+
+def _n_left(tile: pa.RecordBatch) -> int:
+    """The number of rows in a tile's first block."""
+    block = tile["block"].to_numpy()
+    return np.count_nonzero(block == block[0])
+
+
+def _matrix(lists: pa.ListArray) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(len(lists), -1)

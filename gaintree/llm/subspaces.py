@@ -4,6 +4,11 @@ Unit vectors have a cosine of at least t exactly if their squared distance is at
 subspaces, they must then be within an equal share of that budget in at least one. A random rotation first spreads
 every vector over all subspaces, so that unrelated vectors rarely pass in any.
 
+With the subspaces in a ring, one of those that pass also starts a run in which the first k are within k shares, for
+every k (Qin and Xiao, "Pigeonring: A Principle for Faster Thresholded Similarity Search", 2018). A subspace's *window*
+is such a run, and a pair is *near* in a subspace if it passes both there and in the window. That rules out nearly all
+unrelated pairs without the whole vectors.
+
 Rotated coordinates are rounded to integers, and the budget allows for that. All tasks therefore compute the very
 same distances, and agree on which of them is responsible for a pair.
 """
@@ -19,6 +24,7 @@ import numpy as np
 from gaintree.llm.hashing import mix
 
 SUBSPACE_DIMS = 8
+WINDOW_DIMS = 3 * SUBSPACE_DIMS
 
 # More than two cuts per coordinate would copy vectors faster than they thin out the cells.
 MAX_CUTS = 2 * SUBSPACE_DIMS
@@ -26,7 +32,11 @@ MAX_CUTS = 2 * SUBSPACE_DIMS
 # The length of a coded unit vector. Sums of products of such coordinates are exact in single precision.
 _CODE_LENGTH = 2000
 
-_DISTANCES_AT_ONCE = 1 << 21
+# Halving a box of this many points costs more than the distances that it saves.
+_BOX_POINTS = 256
+
+_DISTANCES_AT_ONCE = 1 << 16
+_LEAST_PAIRS_AT_ONCE = 1 << 12
 _COORDINATES_AT_ONCE = 1 << 20
 
 
@@ -42,8 +52,10 @@ class SubspaceGrid:
     def __init__(self, n_dims: int, threshold: float, n_cuts: int) -> None:
         self.width = max(SUBSPACE_DIMS, 1 << (n_dims - 1).bit_length())
         self.n_subspaces = self.width // SUBSPACE_DIMS
+        self.window_subspaces = min(self.width, WINDOW_DIMS) // SUBSPACE_DIMS
         radius = _CODE_LENGTH * math.sqrt((2 - 2 * threshold) / self.n_subspaces)
         self.budget = math.ceil((radius + math.sqrt(SUBSPACE_DIMS) + 1) ** 2)
+        self.window_budget = self.window_subspaces * self.budget
 
         coordinate = NormalDist(0, _CODE_LENGTH / math.sqrt(self.width))
         per_axis = (len(range(axis, n_cuts, SUBSPACE_DIMS)) for axis in range(SUBSPACE_DIMS))
@@ -74,51 +86,103 @@ class SubspaceGrid:
             index, cell, distance = index[row], cell[row] * (len(cuts) + 1) + interval, distances[row, interval]
         return index, cell
 
+    def cell_of(self, points: np.ndarray) -> np.ndarray:
+        cell = np.zeros(len(points), np.int64)
+        for axis, cuts in enumerate(self.cuts):
+            cell = cell * (len(cuts) + 1) + sum(points[:, axis] > cut for cut in cuts)
+        return cell
+
+    def near_pairs(self, windows: np.ndarray, cell: int, n_left: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Range-join the first `n_left` windows of a subspace with the others, or, if those are all, with each other.
+
+        Yields the near pairs whose midpoint lies in the cell, as two rows of indexes, and those midpoints.
+        """
+        points = np.ascontiguousarray(windows[:, :SUBSPACE_DIMS])
+        for pairs in _gathered(self._within_budget(windows, n_left)):
+            ours, theirs = points.take(pairs, axis=0)
+            midpoints = (ours + theirs).astype(np.float32) / 2
+            is_own = (_squares(ours - theirs) <= self.budget) & (self.cell_of(midpoints) == cell)
+            yield pairs.compress(is_own, axis=1), midpoints.compress(is_own, axis=0)
+
     def candidates(
         self, codes: np.ndarray, subspace: int, cell: int, n_left: int
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Range-join the first `n_left` codes with the others, or, if those are all, with each other.
+        """The `near_pairs` of whole codes in a subspace, as lower and higher indexes.
 
-        A pair comes out only in the first subspace where it is within the budget, and there only in the cell of its
-        midpoint, so the candidates of all cells together hold no pair twice.
+        A pair comes out only in the first subspace where it is near, so the candidates of all cells together hold no
+        pair twice.
         """
-        points = codes[:, subspace]
+        parts = np.ascontiguousarray(codes.swapaxes(0, 1), np.int16)
         step = max(1, _COORDINATES_AT_ONCE // self.width)
-        for near in self._within_budget(points, n_left):
-            own = near[:, self._cell_of((points[near[0]] + points[near[1]]) / 2) == cell]
-            for start in range(0, own.shape[1], step):
-                first, second = own[:, start : start + step]
-                earlier = ((codes[first, :subspace] - codes[second, :subspace]) ** 2).sum(axis=2)
-                is_new = (earlier > self.budget).all(axis=1)
-                yield first[is_new], second[is_new]
-
-    def _cell_of(self, points: np.ndarray) -> np.ndarray:
-        cell = np.zeros(len(points), np.int64)
-        for axis, cuts in enumerate(self.cuts):
-            cell = cell * (len(cuts) + 1) + np.searchsorted(cuts, points[:, axis])
-        return cell
-
-    def _within_budget(self, points: np.ndarray, n_left: int) -> Iterator[np.ndarray]:
-        """Pairs of indexes, as two rows with the lower index in the first.
-
-        A sweep along the last axis pairs a few points at a time with those within the radius on that axis. For them,
-        one matrix product gives 2ab - bb, to be compared with aa - budget.
+        for pairs, _ in self.near_pairs(np.hstack(self._window(parts, subspace)), cell, n_left):
+            for earlier in range(subspace):
+                pairs = pairs.compress(~self._are_near(self._window(parts, earlier), pairs), axis=1)
+                if not pairs.size:
+                    break
+            for start in range(0, pairs.shape[1], step):
+                some = pairs[:, start : start + step]
+                yield some.min(axis=0), some.max(axis=0)
+
+    def _window(self, parts: np.ndarray, subspace: int) -> list[np.ndarray]:
+        return [parts[(subspace + ahead) % self.n_subspaces] for ahead in range(self.window_subspaces)]
+
+    def _are_near(self, window: list[np.ndarray], pairs: np.ndarray) -> np.ndarray:
+        distances = [_squares(np.subtract(*points.take(pairs, axis=0))) for points in window]
+        return (distances[0] <= self.budget) & (sum(distances) <= self.window_budget)
+
+    def _within_budget(self, windows: np.ndarray, n_left: int) -> Iterator[np.ndarray]:
+        """The pairs of the `_boxes` whose windows pass, as two rows of indexes.
+
+        One matrix product gives 2ab - bb, to be compared with aa - budget.
+        """
+        is_self_join, squares = n_left == len(windows), _squares(windows)
+        for ours, neighbours in self._boxes(windows[:, :SUBSPACE_DIMS], n_left):
+            theirs = np.concatenate([ours, neighbours]) if is_self_join else neighbours
+            left = np.hstack([2 * windows[ours], np.full((len(ours), 1), -1)], dtype=np.float32)
+            least = squares[ours, None] - np.float32(self.window_budget)
+            step = _DISTANCES_AT_ONCE // len(ours)
+            for start in range(0, len(theirs), step):
+                some = theirs[start : start + step]
+                right = np.hstack([windows.take(some, axis=0), squares[some, None]], dtype=np.float32)
+                row, column = np.divmod(np.flatnonzero(left @ right.T >= least), len(some))
+                pairs = np.array([ours[row], some[column]])
+                yield pairs.compress(row < start + column, axis=1) if is_self_join else pairs
+
+    def _boxes(self, points: np.ndarray, n_left: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Halve the first `n_left` points into small boxes, each with the others that are within the budget of it.
+
+        If those are all the points, the others of a box are the points of the later boxes.
         """
-        ascending = np.argsort(points[:, -1])
-        is_self_join = n_left == len(points)
-        ours, theirs = ascending[ascending < n_left], ascending if is_self_join else ascending[ascending >= n_left]
-        squares = (points * points).sum(axis=1)
-        left = np.column_stack([points, np.ones(len(points))]).astype(np.float32)[ours]
-        right = np.column_stack([2 * points, -squares]).astype(np.float32)[theirs]
-        least = (squares - self.budget).astype(np.float32)[ours, None]
-
-        reach = math.isqrt(self.budget) + 0.5
-        opens, closes = (np.searchsorted(points[theirs, -1], points[ours, -1] + way * reach) for way in (-1, 1))
-        step = max(1, _DISTANCES_AT_ONCE // len(points))
-        for start in range(0, n_left, step):
-            stop = min(start + step, n_left)
-            low, high = start if is_self_join else opens[start], closes[stop - 1]
-            hits = np.flatnonzero(left[start:stop] @ right[low:high].T >= least[start:stop])
-            row, column = np.divmod(hits, max(high - low, 1)) + np.array([[start], [low]])
-            pairs = np.sort([ours[row], theirs[column]], axis=0)
-            yield pairs[:, row < column] if is_self_join else pairs
+        axes = np.ascontiguousarray(points.T, np.int16)
+        waiting = [(np.arange(n_left), np.arange(n_left, len(points)))]
+        while waiting:
+            ours, theirs = waiting.pop()
+            inside, gaps = axes.take(ours, axis=1), axes.take(theirs, axis=1)
+            low, high = inside.min(axis=1, keepdims=True), inside.max(axis=1, keepdims=True)
+            gaps -= gaps.clip(low, high)
+            theirs = theirs.compress(_squares(gaps.T) <= self.budget)
+            if len(ours) <= _BOX_POINTS:
+                yield ours, theirs
+                continue
+            half = len(ours) // 2
+            lower, upper = np.split(ours[inside[np.argmax(high - low)].argpartition(half)], [half])
+            waiting += [(upper, theirs), (lower, np.concatenate([upper, theirs]) if n_left == len(points) else theirs)]
+
+
+def _gathered(lots: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+    """Join small lots of pairs, since most boxes have only a few."""
+    waiting, n_pairs = [], 0
+    for pairs in filter(np.size, lots):
+        waiting.append(pairs)
+        n_pairs += pairs.shape[1]
+        if n_pairs >= _LEAST_PAIRS_AT_ONCE:
+            yield np.hstack(waiting)
+            waiting, n_pairs = [], 0
+    if waiting:
+        yield np.hstack(waiting)
+
+
+def _squares(rows: np.ndarray) -> np.ndarray:
+    """Each row's squared length."""
+    rows = rows.astype(np.float32)
+    return np.einsum("ij,ij->i", rows, rows)
