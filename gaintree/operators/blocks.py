entropy_bins: stop rescoring values that cannot become a cut

Symptom: The job tallied, shuffled and sorted the same values level after level, and read three times as many rows as its table has.
Evidence: On 1,217,280 points it shuffled 6.2 million tallies, and twice stored over 300,000 candidates to scan them two more times. Screening ruled out too little: a short interval got only a few of its feature's bins, and the best cut was sought even where none could pay for itself.
Fix: Each interval is screened in bins over its own values, and against the least gain that a cut needs. Only bins that can reach it are scored value by value, so the cuts are the same.
Effect: at 1 GB of input CPU 1502 -> 900 s, shuffle 1.81 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 10.82 -> 9.96 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 268 -> 136 MB; at 6 GB of input CPU 6547 -> 3531 s, shuffle 11.81 -> 2.02 GB, spill 1.76 -> 0.00 GB, read 67.51 -> 61.98 GB, longest task 39 -> 43 s, peak JVM execution memory of a task 1174 -> 235 MB; with hot keys, at 1 GB of input CPU 1442 -> 905 s, shuffle 1.81 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 10.82 -> 9.96 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 268 -> 136 MB.

@@ -68,11 +68,31 @@ class Routes(NamedTuple):
 
 
 class Bins(NamedTuple):
-    """Tally each probe in 2 ** bits bins, laid out around the `center` of its feature by its `spread`."""
+    """Tally each probe in 2 ** bits bins, laid out around the `center` of its feature by its `spread`.
+
+    With `spans`, probe p spends all its bins on the part of that layout from `spans[p, 0]` to `spans[p, 1]`.
+    """
 
     bits: int
     center: np.ndarray
     spread: np.ndarray
+    spans: np.ndarray | None = None
+
+    def places(self, feature_index: int, values: np.ndarray) -> np.ndarray:
+        """Where values lie in the layout of their whole feature, counted in bins."""
+        # Bins widen with the distance from the center, so any tail fits. Each step keeps the values' order.
+        with np.errstate(over="ignore"):
+            offset = values - self.center[feature_index]
+            reach = np.copysign(1 - 1 / (1 + np.abs(offset) / self.spread[feature_index]), offset)
+        return (1 + reach) * (2**self.bits / 2 - 0.25)
+
+    def numbers(self, probe: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """The bin of each place among those of its probe."""
+        if self.spans is not None:
+            start, stop = self.spans.T
+            zoom = 2**self.bits / np.where(stop > start, stop - start, 1)
+            places = np.clip((places - start[probe]) * zoom[probe], 0, 2**self.bits - 1)
+        return places.astype(np.intp)
 
 
 class Ranges(NamedTuple):
@@ -304,12 +324,8 @@ class _ValueTallies:
 def _tally_bins(readings: Iterable[_Reading], n_probes: int, bins: Bins) -> Iterator[pa.RecordBatch]:
     histograms = _Histograms(n_probes, 2**bins.bits)
     for index, column, probe, members in readings:
-        # Bins widen with the distance from the center, so any tail fits. Each step keeps the values' order.
-        with np.errstate(over="ignore"):
-            offset = column - bins.center[index]
-            reach = np.copysign(1 - 1 / (1 + np.abs(offset) / bins.spread[index]), offset)
-        binned = ((1 + reach) * (histograms.n_bins / 2 - 0.25)).astype(np.intp)
-        histograms.add(probe, binned[members.point], column[members.point], members)
+        binned = bins.numbers(probe, bins.places(index, column)[members.point])
+        histograms.add(probe, binned, column[members.point], members)
     yield from histograms.cells()
 
 

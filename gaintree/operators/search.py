@@ -68,11 +68,15 @@ class Region(NamedTuple):
 
 
 class Contest(NamedTuple):
-    """A request for the best split of a region of `n_rows` rows among some features."""
+    """A request for the best split of a region of `n_rows` rows among some features.
+
+    If no split reaches `least_gain`, any of them may win: the search does not rank splits that are of no use.
+    """
 
     region: Region
     n_rows: int
     features: Sequence[int]
+    least_gain: float = -math.inf
 
 
 class _Probe(NamedTuple):
@@ -81,6 +85,13 @@ class _Probe(NamedTuple):
     region: Region
     feature_index: int
 
+    def bounds(self) -> np.ndarray:
+        """The values between which the region's path confines this feature."""
+        own = [turn for turn in self.region.path if turn.feature_index == self.feature_index]
+        low = max((turn.threshold for turn in own if turn.goes_right), default=-math.inf)
+        high = min((turn.threshold for turn in own if not turn.goes_right), default=math.inf)
+        return np.array([low, high])
+
 
 class _Doubt(NamedTuple):
     """A stretch of a probe's values that might hide a threshold with a gain of up to `ceiling`, and its rows."""
@@ -186,9 +197,10 @@ class SplitSearch:
             self._doubts |= {probe: [_Doubt(n_rows)] for probe, n_rows in new.items()}
 
         bars: dict[_Probe, float] = {}
-        for probes in entrants:
+        for contest, probes in zip(contests, entrants):
             leader = self._leader(probes)
-            bar = leader.gain + tolerance - TIE_MARGIN if leader and leader.divides else -math.inf
+            to_beat = leader.gain + tolerance if leader and leader.divides else -math.inf
+            bar = max(to_beat, contest.least_gain) - TIE_MARGIN
             bars |= {probe: min(bar, bars.get(probe, bar)) for probe in probes}
         due = {probe: [doubt for doubt in self._doubts[probe] if doubt.ceiling >= bar] for probe, bar in bars.items()}
         if contenders := {probe: doubts for probe, doubts in due.items() if doubts}:
@@ -203,7 +215,7 @@ class SplitSearch:
         probes = list(rows_by_probe)
         _log.info("screening %d values in %d pairs of node and feature", sum(rows_by_probe.values()), len(probes))
         bits = _bin_bits(list(rows_by_probe.values()))
-        cells = self._cells(probes, blocks.Bins(bits, *self._scales), self._n_partitions << bits)
+        cells = self._cells(probes, self._bins(probes, bits), self._n_partitions << bits)
         edges = score_thresholds(cells, ["probe"], bucket=None).withColumns(
             {
                 "ceiling": F.when(F.expr("lowest < threshold"), gain_ceiling("w0", "w1")),
@@ -223,6 +235,13 @@ class SplitSearch:
             self._best[probe] = Split.of(probe.feature_index, best)
             self._doubts[probe] = [_Doubt(*fields) for fields in doubts]
 
+    def _bins(self, probes: Sequence[_Probe], bits: int) -> blocks.Bins:
+        """Bins over the values that each probe can have. Those of a whole feature leave a short interval in doubt."""
+        bins, bounds = blocks.Bins(bits, *self._scales), [probe.bounds() for probe in probes]
+        if np.isinf(bounds).all():
+            return bins
+        return bins._replace(spans=np.array([bins.places(p.feature_index, own) for p, own in zip(probes, bounds)]))
+
     def _settle(self, doubts: dict[_Probe, list[_Doubt]]) -> None:
         """Score every value in these stretches, which are then no longer in doubt."""
         probes = list(doubts)

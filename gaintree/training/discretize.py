@@ -33,7 +33,11 @@ class Interval(NamedTuple):
 
     def contest(self) -> Contest:
         """The search for the best cut. It is empty where no cut can gain anything."""
-        return Contest(Region(path=self.path), self.tally.rows, [self.feature_index] if self.tally.entropy else [])
+        region, n_rows, entropy = Region(path=self.path), self.tally.rows, self.tally.entropy
+        if not entropy:
+            return Contest(region, n_rows, [])
+        # No cut has a lower price than one that leaves both sides pure.
+        return Contest(region, n_rows, [self.feature_index], least_gain=_price(n_rows, entropy))
 
     def sides(self, cut: Split) -> list[Interval]:
         return [
@@ -77,5 +81,9 @@ def recode(points: DataFrame, bins: Sequence[Sequence[Interval]]) -> DataFrame:
 
 
 def _pays_for_itself(cut: Split) -> bool:
-    n_rows, entropy_change = cut.total.rows, cut.total.entropy - cut.left.entropy - cut.right.entropy
-    return cut.divides and cut.gain > (math.log2(7 * (n_rows - 1)) - 2 * entropy_change) / n_rows
+    return cut.divides and cut.gain > _price(cut.total.rows, cut.total.entropy - cut.left.entropy - cut.right.entropy)
+
+
+def _price(n_rows: int, entropy_change: float) -> float:
+    """The gain that a cut must exceed."""
+    return (math.log2(7 * (n_rows - 1)) - 2 * entropy_change) / n_rows

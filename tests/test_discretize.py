@@ -2,7 +2,14 @@ import math
 import random
 from bisect import bisect_left
 
-from gaintree.training.discretize import bin_table, entropy_bins, recode
+import pytest
+from pyspark.sql import functions as F
+
+from gaintree import training_set, usable_points
+from gaintree.model import Turn
+from gaintree.operators import blocks, profile, search
+from gaintree.operators.tallies import Tally
+from gaintree.training.discretize import Interval, bin_table, entropy_bins, recode
 from tests import brute_force
 from tests.helpers import assert_rows, points_frame
 
@@ -45,3 +52,43 @@ def test_no_points_give_no_bins_and_no_weight_gives_one(spark):
     assert recode(points_frame(spark, []), []).isEmpty()
     weightless = entropy_bins(points_frame(spark, [([1.0], 0, 0.0), ([2.0], 1, 0.0)]))
     assert_rows(bin_table(spark, weightless), [(0, 1, None, 2, 1)])
+
+
+@pytest.fixture
+def values_scored(monkeypatch):
+    """How many single values each scan of the points has passed on, with every search screened as on large data."""
+    counts, partial_cells = [], blocks.partial_cells
+
+    def counting(*args):
+        cells = partial_cells(*args)
+        counts.append(cells.where("bin < 0").count())
+        return cells
+
+    monkeypatch.setattr(search, "UNSCREENED_VALUES", 0)
+    monkeypatch.setattr(blocks, "partial_cells", counting)
+    return counts
+
+
+def test_only_the_ends_of_an_uninformative_feature_are_scored_value_by_value(spark, values_scored):
+    (bins,) = entropy_bins(training_set(spark.range(400), ["id"], F.col("id") % 2))
+    assert len(bins) == 1 and sum(values_scored) < 100
+
+
+def test_a_short_interval_is_screened_in_bins_of_its_own_and_stores_no_candidates(spark, monkeypatch, values_scored):
+    monkeypatch.setattr(profile, "BUCKET_ROWS", 200)
+    monkeypatch.setattr(search, "store", lambda *_: pytest.fail("candidates were stored to be read again"))
+    ends = [([float(value)], int(value > 0)) for value in (*range(-2000, -1000), *range(1000, 2000))]
+    mixed = [([step / 4], step % 2) for step in range(400)]
+    with search.open_search(points_frame(spark, ends + mixed)) as opened:
+        interval = Interval(0, (Turn(0, -0.25, True), Turn(0, 99.75, False)), Tally(400, 200, 200.0, 200.0))
+        opened.best_splits([interval.contest()])
+    assert values_scored == [0]
+
+
+def test_unusable_repeated_and_extreme_points_are_binned_by_the_definition(spark, values_scored):
+    extremes = [-1.7e308, -1e300, 0.0, 5e-324, 1e300, 1.7e308]
+    usable = [([value, 1 + step * 2.0**-52], int(step in (1, 2, 5)), 1.0) for step, value in enumerate(extremes)] * 60
+    unusable = [(None, 1, 1.0), ([], 0, 1.0), ([1.0, None], 1, 1.0), ([1.0, 1.0], None, 1.0), ([1.0, 1.0], 1, None)]
+    bins = entropy_bins(usable_points(points_frame(spark, usable + unusable), 2))
+    cuts = [[interval.upper_bound for interval in own[:-1]] for own in bins]
+    assert cuts == [cuts_by_definition(usable, index) for index in range(2)] and len(cuts[0]) == 3
